@@ -1,0 +1,167 @@
+"""Per-image helpers: recognise, measure and decode PNG bytes; recognise and measure JPEG bytes.
+
+These run inside Arrow-batched Python tasks (``pandas_udf`` / ``mapInPandas``); Spark spreads
+the files over tasks. PNG is decoded fully (zlib and the five scan-line filters), which also
+proves the stream complete: a truncated file fails its CRC, its inflate or its IEND check. JPEG
+streams are validated by walking their segment structure (SOI, a frame header, a scan, EOI at
+the end); their pixels are not decoded here.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# Channels per PNG colour type: grey, RGB, palette, grey + alpha, RGBA.
+_PNG_CHANNELS = {0: 1, 2: 3, 3: 3, 4: 2, 6: 4}
+# JPEG start-of-frame markers that carry the image size (all but DHT/JPG/DAC).
+_SOF_MARKERS = {0xC0, 0xC1, 0xC2, 0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF}
+
+
+class ImageError(ValueError):
+    pass
+
+
+def _png_chunks(data: bytes):
+    pos = len(PNG_SIGNATURE)
+    while pos + 12 <= len(data):
+        (length,) = struct.unpack(">I", data[pos:pos + 4])
+        ctype = data[pos + 4:pos + 8]
+        end = pos + 12 + length
+        if end > len(data):
+            raise ImageError("truncated chunk")
+        body = data[pos + 8:pos + 8 + length]
+        (crc,) = struct.unpack(">I", data[pos + 8 + length:end])
+        if zlib.crc32(ctype + body) & 0xFFFFFFFF != crc:
+            raise ImageError("bad crc")
+        yield ctype, body
+        pos = end
+        if ctype == b"IEND":
+            return
+    raise ImageError("no IEND")
+
+
+def decode_png(data: bytes) -> np.ndarray:
+    """Pixels as uint8 (height, width, channels); palette images are expanded to RGB(A)."""
+    if not data.startswith(PNG_SIGNATURE):
+        raise ImageError("not png")
+    ihdr, idat, palette, trns = None, [], None, None
+    for ctype, body in _png_chunks(data):
+        if ctype == b"IHDR":
+            ihdr = struct.unpack(">IIBBBBB", body)
+        elif ctype == b"IDAT":
+            idat.append(body)
+        elif ctype == b"PLTE":
+            palette = np.frombuffer(body, np.uint8).reshape(-1, 3)
+        elif ctype == b"tRNS":
+            trns = np.frombuffer(body, np.uint8)
+    if ihdr is None or not idat:
+        raise ImageError("missing header or data")
+    width, height, depth, ctype_, _, _, interlace = ihdr
+    if depth != 8 or interlace != 0 or ctype_ not in _PNG_CHANNELS:
+        raise ImageError("unsupported png layout")
+    ch = 1 if ctype_ == 3 else _PNG_CHANNELS[ctype_]
+    stride = width * ch
+    try:
+        raw = zlib.decompress(b"".join(idat))
+    except zlib.error as exc:
+        raise ImageError("bad deflate") from exc
+    if len(raw) != height * (stride + 1):
+        raise ImageError("wrong data size")
+    rows = np.frombuffer(raw, np.uint8).reshape(height, stride + 1)
+    out = np.zeros((height, stride), np.uint8)
+    prev = np.zeros(stride, np.uint8)
+    for y in range(height):
+        f, line = rows[y, 0], rows[y, 1:]
+        cur = line.copy()
+        if f == 1:
+            sums = np.cumsum(line.reshape(-1, ch).astype(np.uint32), axis=0) & 0xFF
+            cur = sums.astype(np.uint8).reshape(-1)
+        elif f == 2:
+            cur = (line.astype(np.uint16) + prev).astype(np.uint8)
+        elif f == 3:
+            for x in range(stride):
+                left = int(cur[x - ch]) if x >= ch else 0
+                cur[x] = (int(line[x]) + ((left + int(prev[x])) >> 1)) & 0xFF
+        elif f == 4:
+            for x in range(stride):
+                a = int(cur[x - ch]) if x >= ch else 0
+                c = int(prev[x - ch]) if x >= ch else 0
+                b = int(prev[x])
+                p = a + b - c
+                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+                pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
+                cur[x] = (int(line[x]) + pred) & 0xFF
+        elif f != 0:
+            raise ImageError("bad filter")
+        out[y] = cur
+        prev = cur
+    img = out.reshape(height, width, ch)
+    if ctype_ == 3:
+        if palette is None or img.max(initial=0) >= len(palette):
+            raise ImageError("bad palette")
+        rgb = palette[img[..., 0]]
+        if trns is not None:
+            alpha = np.full(len(palette), 255, np.uint8)
+            alpha[: len(trns)] = trns[: len(palette)]
+            rgb = np.concatenate([rgb, alpha[img[..., 0]][..., None]], axis=2)
+        img = rgb
+    return img
+
+
+def jpeg_size(data: bytes) -> tuple[int, int, int]:
+    """(height, width, channels) of a structurally complete JPEG stream, else ImageError."""
+    if not data.startswith(b"\xff\xd8") or not data.rstrip(b"\x00").endswith(b"\xff\xd9"):
+        raise ImageError("not a complete jpeg")
+    pos, size, scanned = 2, None, False
+    while pos + 4 <= len(data):
+        if data[pos] != 0xFF:
+            raise ImageError("bad marker")
+        marker = data[pos + 1]
+        if marker == 0xFF:
+            pos += 1
+            continue
+        (seglen,) = struct.unpack(">H", data[pos + 2:pos + 4])
+        if marker in _SOF_MARKERS:
+            if pos + 10 > len(data):
+                raise ImageError("short frame header")
+            h, w = struct.unpack(">HH", data[pos + 5:pos + 9])
+            size = (h, w, data[pos + 9])
+        if marker == 0xDA:
+            scanned = True
+            break
+        pos += 2 + seglen
+    if size is None or not scanned or size[0] == 0 or size[1] == 0:
+        raise ImageError("incomplete jpeg")
+    return size
+
+
+def probe(data: bytes | None) -> tuple[bool, int | None, int | None, int | None]:
+    """(is_image, height, width, channels) for PNG or JPEG bytes, whatever the file name says."""
+    if not data:
+        return False, None, None, None
+    try:
+        if data.startswith(PNG_SIGNATURE):
+            img = decode_png(bytes(data))
+            return True, img.shape[0], img.shape[1], img.shape[2]
+        if data.startswith(b"\xff\xd8"):
+            h, w, c = jpeg_size(bytes(data))
+            return True, h, w, c
+    except (ImageError, struct.error, IndexError, ValueError):
+        pass
+    return False, None, None, None
+
+
+def decode_rgb(data: bytes) -> np.ndarray:
+    """RGB pixels (height, width, 3) float32 in [0, 1] from PNG bytes."""
+    img = decode_png(bytes(data))
+    if img.shape[2] == 1:
+        img = np.repeat(img, 3, axis=2)
+    elif img.shape[2] == 2:
+        img = np.repeat(img[..., :1], 3, axis=2)
+    elif img.shape[2] == 4:
+        img = img[..., :3]
+    return img.astype(np.float32) / 255.0
