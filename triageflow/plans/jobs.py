@@ -196,7 +196,7 @@ def ingest_epoch_logs_job(spark: SparkSession, source: str, table: str, checkpoi
         if cur is not None:
             payload = [c for c in fresh.columns if c not in ("run_name", "epoch", "logged_at", "line_no")]
             fresh = cur.unionByName(fresh).groupBy("run_name", "epoch").agg(
-                F.max(F.struct("logged_at", "line_no", *payload)).alias("_b")
+                F.max_by(F.struct("logged_at", "line_no", *payload), F.struct("logged_at", "line_no")).alias("_b")
             ).select("run_name", "epoch", "_b.*")
         store.commit(spark, f"{table}/epochs", {"data": fresh})
         parsed.unpersist()

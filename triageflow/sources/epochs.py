@@ -70,7 +70,7 @@ def latest_epochs(parsed: DataFrame, keep_extra: bool = False) -> DataFrame:
     usable = parsed.filter("usable")
     payload = [c for _, c in METRIC_KEYS] + (["extra"] if keep_extra else [])
     best = usable.groupBy("run_name", "epoch").agg(
-        F.max(F.struct("logged_at", "line_no", *payload)).alias("_b")
+        F.max_by(F.struct("logged_at", "line_no", *payload), F.struct("logged_at", "line_no")).alias("_b")
     )
     keep = ["line_no"] if keep_extra else []
     return best.select(
