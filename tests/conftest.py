@@ -13,10 +13,9 @@ sys.path.insert(0, os.path.dirname(__file__))
 def spark():
     from triageflow.session import local_session
 
-    s = local_session(cores=8, app="triageflow-tests")
+    s = local_session(cores=8, app="triageflow-tests",
+                      checkpoint_dir=tempfile.mkdtemp(prefix="triageflow-tests-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="triageflow-tests-"))
     yield s
     s.stop()
 

@@ -66,18 +66,22 @@ def mean_log_loss(rows: DataFrame, temperature) -> DataFrame:
     return _moments(rows, 1.0 / F.greatest(t, F.lit(1e-6))).select("run_name", "n", "loss")
 
 
-def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1e-10) -> DataFrame:
+def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1e-12) -> DataFrame:
     """Per run: the T in [0.01, 100] minimising validation log-loss, and the loss at 1 and at T."""
     rows = loss_rows(eval_logits, "val").persist()
     b_lo, b_hi = 1.0 / T_MAX, 1.0 / T_MIN
-    # One pass at β = 1/100, 1 and 1/0.01 brackets every run and settles the bound cases.
-    probes = rows.withColumn("_beta", F.explode(F.array(F.lit(b_lo), F.lit(1.0), F.lit(b_hi))))
+    # One pass at 17 quarter-decade points from β = 1/100 to 1/0.01 brackets every run's root
+    # within a factor of 1.78 and settles the cases where the optimum lies on a bound.
+    probes_b = [10.0 ** (k / 4.0 - 2.0) for k in range(17)]
+    probes = rows.withColumn("_beta", F.explode(F.array(*[F.lit(b) for b in probes_b])))
     start = _moments(probes, F.col("_beta"), ["_beta"]).withColumnRenamed("_beta", "beta")
+    neg = F.col("grad") < 0
     first = start.groupBy("run_name").agg(
         F.first("n").alias("n"),
         F.max(F.when(F.col("beta") == 1.0, F.col("loss"))).alias("loss_at_1"),
-        F.max(F.when(F.col("beta") == 1.0, F.col("grad"))).alias("g1"),
-        F.max(F.when(F.col("beta") == 1.0, F.col("curv"))).alias("h1"),
+        F.max(F.when(neg, F.col("beta"))).alias("lo"),
+        F.min(F.when(~neg, F.col("beta"))).alias("hi"),
+        F.max_by(F.struct("beta", "grad", "curv"), -F.abs(F.col("grad"))).alias("_best"),
         F.max(F.when(F.col("beta") == b_lo, F.col("grad"))).alias("g_lo"),
         F.max(F.when(F.col("beta") == b_hi, F.col("grad"))).alias("g_hi"),
     )
@@ -86,9 +90,9 @@ def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1
         "run_name", "n", "loss_at_1",
         F.when(F.col("g_hi") <= 0, F.lit(b_hi)).when(F.col("g_lo") >= 0, F.lit(b_lo))
         .otherwise(F.lit(None).cast("double")).alias("fixed"),
-        F.when(F.col("g1") > 0, F.lit(b_lo)).otherwise(F.lit(1.0)).alias("lo"),
-        F.when(F.col("g1") > 0, F.lit(1.0)).otherwise(F.lit(b_hi)).alias("hi"),
-        F.lit(1.0).alias("beta"), F.col("g1").alias("g"), F.col("h1").alias("h"),
+        F.coalesce(F.col("lo"), F.lit(b_lo)).alias("lo"),
+        F.coalesce(F.col("hi"), F.lit(b_hi)).alias("hi"),
+        F.col("_best.beta").alias("beta"), F.col("_best.grad").alias("g"), F.col("_best.curv").alias("h"),
         F.lit(False).alias("done"),
     )
     state = cut_lineage(state)
@@ -99,7 +103,8 @@ def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1
         stepped = state.withColumn(
             "done",
             F.col("done") | F.col("fixed").isNotNull() | (F.abs(F.col("g")) <= tol)
-            | (F.col("hi") / F.col("lo") - 1.0 <= tol),
+            | (F.col("hi") / F.col("lo") - 1.0 <= tol)
+            | ((F.col("h") > 0) & (F.abs(F.col("g") / F.col("h")) <= tol * F.col("beta"))),
         ).withColumn("_next", F.when(F.col("done"), F.col("beta")).otherwise(proposal))
         todo = stepped.filter(~F.col("done")).select("run_name", F.col("_next").alias("_b"))
         mom = _moments(rows.join(todo, "run_name"), F.col("_b"))
@@ -126,7 +131,9 @@ def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1
         "run_name", F.col("n").cast("long"), "temperature",
         F.col("loss_at_1").alias("log_loss_at_1"), "log_loss_at_t",
     )
-    return cut_lineage(out)
+    out = cut_lineage(out)
+    rows.unpersist()
+    return out
 
 
 def tune_thresholds(scored_val: DataFrame, target_sensitivity: float = 0.90,

@@ -15,12 +15,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_LOCAL_WORK: dict[int, str] = {}
 
 
-def local_session(cores: int = 8, app: str = "triageflow") -> SparkSession:
-    """A local session sized for small tables: few shuffle partitions, adaptive execution, UTC."""
+def local_session(cores: int = 8, app: str = "triageflow", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session sized for small tables: few shuffle partitions, adaptive execution, UTC.
+
+    Without ``checkpoint_dir`` a fresh temporary folder serves as the shared work folder, which
+    is right for tests and single-machine runs only.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     return (
         SparkSession.builder.master(f"local[{cores}]")
+        .config(_CHECKPOINT_KEY, checkpoint_dir or tempfile.mkdtemp(prefix="triageflow-"))
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.default.parallelism", str(cores))
@@ -42,17 +51,17 @@ def work_dir(spark: SparkSession) -> str:
     A local-mode session with no ``spark.checkpoint.dir`` gets a fresh temporary folder, which is
     then recorded in the session so every later call agrees. Any other session must name one.
     """
-    path = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get(_CHECKPOINT_KEY, None) or _LOCAL_WORK.get(id(sc))
     if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 f"set {_CHECKPOINT_KEY} to a folder shared by all executors before running this job"
             )
         path = tempfile.mkdtemp(prefix="triageflow-")
-        spark.conf.set(_CHECKPOINT_KEY, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        _LOCAL_WORK[id(sc)] = path
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
