@@ -1,90 +1,157 @@
 """Percentile bootstrap intervals for macro F1, urgent sensitivity and ROC AUC.
 
-A replicate is a resample of the n scored rows with replacement. Drawing row indexes and joining
-them back would shuffle n × B rows; instead each row carries, per replicate, a Poisson(1) count
-drawn from a seeded hash of (seed, replicate, row). That is the standard large-n form of the
-bootstrap: counts are independent, so replicates need no row index, no join and no driver state,
-and the metric code is the same weighted count tables as the exact metrics. The B copies of a
-row are generated inside the task that holds it and are pre-aggregated before any shuffle, so the
-shuffle carries only cells, bins and scores per replicate.
-
-Replicate AUCs are computed over scores snapped to a 2⁻¹⁴ grid (ties within a cell count half),
-which moves an AUC by far less than the resampling noise; point values are exact.
+A replicate resamples the n scored rows with replacement. In its large-n (Poisson) form every
+row is drawn Poisson(1) times, independently; rows that agree on label, arg-max, decision and
+score bin are interchangeable for all three metrics, and the sum of m independent Poisson(1)
+counts is Poisson(m). So Spark first aggregates the rows of each group into such cells (a
+map-side pre-aggregated count, whatever the data size), and one Arrow-batched task per group
+draws Poisson(m) weights for each cell and replicate (stratified over replicates) and evaluates
+all replicates as NumPy array operations. The work per group is bounded by the number of cells (at most
+classes × predictions × decisions × bins), not by the number of rows, and all three metrics of a
+replicate share one draw. Draws come from a generator seeded by (seed, group), over cells in a
+fixed order, so they do not depend on partitioning.
+
+Replicate AUCs use scores in 2,048 bins (pairs within a bin count half), which moves an AUC far
+less than the resampling noise; point values are exact.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triageflow.functions.hashing import seeded_uniform
 from triageflow.operators import metrics as M
-from triageflow.operators import ranking
 
-_SNAP = float(1 << 14)
+N_BINS = 2048
+_CHUNK = 100
+# Cells up to this size get stratified draws from a Poisson quantile table; larger ones plain draws.
+_TABLE_LIMIT = 5000
+
+
+def _poisson_cdf(m: int) -> np.ndarray:
+    k = np.arange(0, int(m + 12 * math.sqrt(m) + 25))
+    logp = k * math.log(m) - m - np.array([math.lgamma(x + 1.0) for x in k])
+    cdf = np.cumsum(np.exp(logp))
+    cdf[-1] = 1.0
+    return cdf
+
+
+def stratified_poisson(rng: np.random.Generator, m: np.ndarray, n_boot: int) -> np.ndarray:
+    """(cells, n_boot) Poisson(m) draws, stratified over replicates for each cell.
 
+    Each cell's n_boot uniforms are one per stratum [b/B, (b+1)/B) in random order (a Latin
+    hypercube), which keeps every replicate an exact Poisson draw while lowering the Monte-Carlo
+    error of the percentiles at a given number of replicates.
+    """
+    out = np.empty((len(m), n_boot), dtype=np.int64)
+    tables: dict[int, np.ndarray] = {}
+    for i, mi in enumerate(m):
+        mi = int(mi)
+        if mi > _TABLE_LIMIT:
+            out[i] = rng.poisson(mi, n_boot)
+            continue
+        cdf = tables.get(mi)
+        if cdf is None:
+            cdf = tables[mi] = _poisson_cdf(mi)
+        u = (rng.permutation(n_boot) + rng.random(n_boot)) / n_boot
+        out[i] = np.searchsorted(cdf, u, side="left")
+    return out
 
-def poisson1(u: Column, kmax: int = 12) -> Column:
-    """Inverse-CDF Poisson(1) draw from a uniform column."""
-    cdf, term, acc = [], math.exp(-1.0), 0.0
-    for k in range(kmax + 1):
-        acc += term
-        cdf.append(acc)
-        term /= k + 1
-    expr = F.lit(kmax)
-    for k in reversed(range(kmax)):
-        expr = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(expr)
-    return expr
 
+def _cells(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    p = F.col("p_urgent")
+    b = F.when(F.isnan(p), F.lit(-1)).otherwise(
+        F.least(F.floor(p * float(N_BINS)), F.lit(N_BINS - 1)).cast("int"))
+    return scored.groupBy(
+        *by, "label", F.coalesce(F.col("y_pred"), F.lit(-1)).alias("y_pred"), "decision", b.alias("bin")
+    ).agg(F.count(F.lit(1)).alias("m"))
 
-def replicate_weights(scored: DataFrame, n_boot: int, seed: int) -> DataFrame:
-    """Explode each row into (replicate b, weight w > 0)."""
-    row_key = [F.col("image_path"), F.col("label"), F.col("logits")]
-    rep = scored.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))))
-    w = poisson1(seeded_uniform(seed, "bootstrap", F.col("run_name"), F.col("eval_set"), F.col("b"), *row_key))
-    return rep.withColumn("w", w).filter(F.col("w") > 0)
+
+def _replicate_metrics(cells: pd.DataFrame, weights: np.ndarray) -> dict[str, np.ndarray]:
+    lab = cells["label"].to_numpy()
+    pred = cells["y_pred"].to_numpy()
+    dec = cells["decision"].to_numpy()
+    bins = cells["bin"].to_numpy()
+    W = weights.astype(np.float64)
+    pos = lab == 0
+    P = W[pos].sum(axis=0)
+    tp = W[pos & (dec == 0)].sum(axis=0)
+    sens = np.where(P > 0, tp / np.where(P > 0, P, 1), 0.0)
+    classes = np.union1d(np.unique(lab), np.unique(pred[pred >= 0]))
+    f1_sum = np.zeros(W.shape[1])
+    present = np.zeros(W.shape[1])
+    for c in classes:
+        t = W[lab == c].sum(axis=0)
+        pr = W[pred == c].sum(axis=0)
+        hit = W[(lab == c) & (pred == c)].sum(axis=0)
+        den = t + pr
+        f1_sum += np.where(den > 0, 2 * hit / np.where(den > 0, den, 1), 0.0)
+        present += den > 0
+    f1 = np.where(present > 0, f1_sum / np.where(present > 0, present, 1), np.nan)
+    valid = bins >= 0
+    nan_w = W[~valid].sum(axis=0)
+    posb = np.zeros((N_BINS, W.shape[1]))
+    negb = np.zeros((N_BINS, W.shape[1]))
+    np.add.at(posb, bins[valid & pos], W[valid & pos])
+    np.add.at(negb, bins[valid & ~pos], W[valid & ~pos])
+    below = np.cumsum(negb, axis=0) - negb
+    Pv, Nv = posb.sum(axis=0), negb.sum(axis=0)
+    num = (posb * (below + negb / 2.0)).sum(axis=0)
+    ok = (Pv > 0) & (Nv > 0) & (nan_w == 0)
+    auc = np.where(ok, num / np.where(ok, Pv * Nv, 1), np.nan)
+    return {"macro_f1": f1, "sensitivity": sens, "roc_auc": auc}
+
+
+def _interval_fn(by: Sequence[str], n_boot: int, seed: int, alpha: float):
+    def fn(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(["label", "y_pred", "decision", "bin"], kind="mergesort").reset_index(drop=True)
+        key = "\u0000".join(str(cells[c].iloc[0]) for c in by)
+        rng = np.random.default_rng([seed, zlib.crc32(key.encode("utf-8"))])
+        weights = stratified_poisson(rng, cells["m"].to_numpy(), n_boot)
+        out = {k: [] for k in ("macro_f1", "sensitivity", "roc_auc")}
+        for start in range(0, n_boot, _CHUNK):
+            for k, v in _replicate_metrics(cells, weights[:, start:start + _CHUNK]).items():
+                out[k].append(v)
+        rows = []
+        for k, parts in out.items():
+            v = np.concatenate(parts)
+            v = v[~np.isnan(v)]
+            lo, hi = (np.percentile(v, [100 * alpha / 2, 100 * (1 - alpha / 2)]) if len(v) else (np.nan, np.nan))
+            rows.append({**{c: cells[c].iloc[0] for c in by}, "metric": k, "lower": float(lo), "upper": float(hi)})
+        return pd.DataFrame(rows)
+    return fn
 
 
 def bootstrap_ci(scored: DataFrame, by: Sequence[str] = ("run_name",), n_boot: int = 500,
                  seed: int = 42, alpha: float = 0.05) -> DataFrame:
     """(by..., metric, value, lower, upper) for macro_f1, sensitivity and roc_auc."""
+    from triageflow.session import ship_package
+
     by = list(by)
-    rb = [*by, "b"]
-    # Exact point values.
+    ship_package(scored.sparkSession)
     cells = M.cell_counts(scored, by)
-    point_cls = M.classification_metrics(cells, by).select(*by, "macro_f1")
-    point_tri = M.triage_metrics(cells, by).select(*by, "sensitivity")
-    point_auc = M.roc_auc(scored, by).select(*by, "roc_auc")
-    points = point_cls.join(point_tri, by).join(point_auc, by, "left")
-
-    reps = replicate_weights(scored, n_boot, seed)
-    rcells = reps.groupBy(*rb, "label", "y_pred", "decision").agg(F.sum("w").alias("n"))
-    r_f1 = M.classification_metrics(rcells, rb).select(*rb, "macro_f1")
-    r_sens = M.triage_metrics(rcells, rb).select(*rb, "sensitivity")
-    snapped = reps.withColumn("_ps", F.when(F.isnan("p_urgent"), F.col("p_urgent"))
-                              .otherwise(F.floor(F.col("p_urgent") * _SNAP) / _SNAP))
-    counts = ranking.score_counts(snapped, rb, score="_ps", weight=F.col("w"))
-    auc = ranking.auc_and_ap(ranking.cumulative_counts(counts, rb), rb).select(*rb, "auc")
-    nan_w = reps.groupBy(*rb).agg(F.sum(F.isnan("p_urgent").cast("long")).alias("_nan"))
-    r_auc = nan_w.join(auc, rb, "left").select(
-        *rb, F.when(F.col("_nan") > 0, None).otherwise(F.col("auc")).alias("roc_auc")
+    points = (
+        M.classification_metrics(cells, by).select(*by, "macro_f1")
+        .join(M.triage_metrics(cells, by).select(*by, "sensitivity"), by)
+        .join(M.roc_auc(scored, by).select(*by, "roc_auc"), by, "left")
     )
-    per_rep = r_f1.join(r_sens, rb, "full").join(r_auc, rb, "full")
-    long = per_rep.select(*rb, F.explode(F.array(
-        F.struct(F.lit("macro_f1").alias("metric"), F.col("macro_f1").alias("v")),
-        F.struct(F.lit("sensitivity").alias("metric"), F.col("sensitivity").alias("v")),
-        F.struct(F.lit("roc_auc").alias("metric"), F.col("roc_auc").alias("v")),
-    )).alias("m")).select(*rb, "m.metric", "m.v").filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    q = [alpha / 2, 1 - alpha / 2]
-    bounds = long.groupBy(*by, "metric").agg(F.percentile("v", F.array(*[F.lit(x) for x in q])).alias("_q"))
     point_long = points.select(*by, F.explode(F.array(
         F.struct(F.lit("macro_f1").alias("metric"), F.col("macro_f1").alias("value")),
         F.struct(F.lit("sensitivity").alias("metric"), F.col("sensitivity").alias("value")),
         F.struct(F.lit("roc_auc").alias("metric"), F.col("roc_auc").alias("value")),
     )).alias("m")).select(*by, "m.metric", "m.value")
-    return point_long.join(bounds, [*by, "metric"], "left").select(
-        *by, "metric", "value", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper")
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in scored.select(*by).schema.fields]
+                       + ["metric string", "lower double", "upper double"])
+    bounds = _cells(scored, by).groupBy(*by).applyInPandas(_interval_fn(by, n_boot, seed, alpha), schema)
+    bounds = bounds.select(
+        *by, "metric",
+        F.when(~F.isnan("lower"), F.col("lower")).alias("lower"),
+        F.when(~F.isnan("upper"), F.col("upper")).alias("upper"),
     )
+    return point_long.join(bounds, [*by, "metric"], "left").select(*by, "metric", "value", "lower", "upper")

@@ -164,16 +164,20 @@ def read_images(spark: SparkSession, d: str) -> DataFrame:
     return I.read_images(_manifest(spark, d), _t(spark, d, "image_files"))
 
 
+# The stored images are 8-16 pixels a side; the catalog's image queries make 64-pixel tensors.
+IMAGE_SIZE = 64
+
+
 def preprocess_images(spark: SparkSession, d: str) -> DataFrame:
-    return I.preprocess_images(_t(spark, d, "image_files"))
+    return I.preprocess_images(_t(spark, d, "image_files"), IMAGE_SIZE)
 
 
 def augment_images(spark: SparkSession, d: str) -> DataFrame:
-    return I.augment_images(_t(spark, d, "image_files"))
+    return I.augment_images(_t(spark, d, "image_files"), size=IMAGE_SIZE)
 
 
 def embed_images(spark: SparkSession, d: str) -> DataFrame:
-    tensors = I.preprocess_images(_t(spark, d, "image_files"))
+    tensors = I.preprocess_images(_t(spark, d, "image_files"), IMAGE_SIZE)
     return I.embed_images(tensors)
 
 
