@@ -209,12 +209,14 @@ def calibrate(eval_logits: DataFrame, target_sensitivity: float = 0.90) -> DataF
     )
     scored = scored_rows(val, temperature=F.col("_t"))
     tuned = tune_thresholds(scored, target_sensitivity)
-    return temps.join(tuned, "run_name", "left").select(
+    out = temps.join(tuned, "run_name", "left").select(
         "run_name", "temperature",
         F.coalesce(F.col("t_high"), F.lit(DEFAULT_T_HIGH)).alias("t_high"),
         F.coalesce(F.col("t_low"), F.lit(DEFAULT_T_LOW)).alias("t_low"),
         F.coalesce(F.col("tuned"), F.lit(False)).alias("tuned"),
     )
+    # One row per run, read by every evaluation branch: materialise it once.
+    return cut_lineage(out)
 
 
 def calibration_gain(eval_logits: DataFrame, temps: DataFrame) -> DataFrame:

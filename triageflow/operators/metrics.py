@@ -69,36 +69,27 @@ def classification_metrics(cells: DataFrame, by: Sequence[str] = BY) -> DataFram
     """n, accuracy and macro F1 of the arg-max prediction per group.
 
     Macro F1 averages 2TP / (2TP + FP + FN) over the classes seen as a label or a prediction;
-    a null prediction (NaN logits) is simply wrong.
+    a null prediction (NaN logits) is simply wrong. Each cell contributes to its label's class
+    (as truth) and its prediction's class (as a call), so one aggregation by class gives every
+    class's TP, truths and calls, and a second one the group's averages.
     """
     by = list(by)
-    totals = cells.groupBy(*by).agg(
-        F.sum("n").alias("n"),
-        F.sum(F.when(F.col("label") == F.col("y_pred"), F.col("n")).otherwise(0)).alias("_hit"),
-    )
-    true_c = cells.groupBy(*by, F.col("label").alias("c")).agg(F.sum("n").alias("_t"))
-    pred_c = (
-        cells.filter(F.col("y_pred").isNotNull())
-        .groupBy(*by, F.col("y_pred").alias("c")).agg(F.sum("n").alias("_p"))
-    )
-    diag = (
-        cells.filter(F.col("label") == F.col("y_pred"))
-        .groupBy(*by, F.col("label").alias("c")).agg(F.sum("n").alias("_tp"))
+    n = F.col("n")
+    hit = F.when(F.col("label") == F.col("y_pred"), n).otherwise(F.lit(0))
+    parts = F.array(
+        F.struct(F.col("label").alias("c"), n.alias("t"), F.lit(0).cast("long").alias("p"), hit.cast("long").alias("tp")),
+        F.struct(F.col("y_pred").alias("c"), F.lit(0).cast("long").alias("t"), n.alias("p"), F.lit(0).cast("long").alias("tp")),
     )
     per_class = (
-        true_c.join(pred_c, [*by, "c"], "full")
-        .join(diag, [*by, "c"], "left")
-        .select(
-            *by,
-            _ratio(2 * F.coalesce(F.col("_tp"), F.lit(0)),
-                   F.coalesce(F.col("_t"), F.lit(0)) + F.coalesce(F.col("_p"), F.lit(0))).alias("f1"),
-        )
-        .groupBy(*by).agg(F.avg("f1").alias("macro_f1"))
-    )
-    return totals.join(per_class, by, "left").select(
-        *by, F.col("n").cast("long").alias("n"),
-        _ratio(F.col("_hit"), F.col("n")).alias("accuracy"), "macro_f1",
+        cells.select(*by, F.explode(parts).alias("x"))
+        .filter(F.col("x.c").isNotNull())
+        .groupBy(*by, F.col("x.c").alias("c"))
+        .agg(F.sum("x.t").alias("_t"), F.sum("x.p").alias("_p"), F.sum("x.tp").alias("_tp"))
     )
+    return per_class.groupBy(*by).agg(
+        F.sum("_t").alias("n"), F.sum("_tp").alias("_hit"),
+        F.avg(_ratio(2 * F.col("_tp"), F.col("_t") + F.col("_p"))).alias("macro_f1"),
+    ).select(*by, F.col("n").cast("long").alias("n"), _ratio(F.col("_hit"), F.col("n")).alias("accuracy"), "macro_f1")
 
 
 def triage_metrics(cells: DataFrame, by: Sequence[str] = BY) -> DataFrame:
@@ -233,12 +224,20 @@ def average_precision(scored: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     )
 
 
-def ranking_metrics(scored: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """roc_auc and average_precision from one shared score scan."""
+def ranking_metrics(scored: DataFrame, by: Sequence[str] = BY, cells: DataFrame | None = None) -> DataFrame:
+    """roc_auc and average_precision from one shared score scan.
+
+    With the cell table of the same rows, NaN scores are counted from it (a NaN score is the
+    only way to get a null arg-max) instead of from another pass over the rows.
+    """
     by = list(by)
     cum = ranking.cumulative_counts(ranking.score_counts(scored, by), by)
     both = ranking.auc_and_ap(cum, by)
-    return _nan_groups(scored, by).join(both, by, "left").select(
+    if cells is not None:
+        groups = cells.groupBy(*by).agg(F.sum(F.when(F.col("y_pred").isNull(), F.col("n")).otherwise(0)).alias("_nan"))
+    else:
+        groups = _nan_groups(scored, by)
+    return groups.join(both, by, "left").select(
         *by,
         F.when(F.col("_nan") > 0, None).otherwise(F.col("auc")).alias("roc_auc"),
         F.when(F.col("_nan") > 0, None).otherwise(F.col("ap")).alias("average_precision"),
@@ -457,7 +456,7 @@ def metric_suite(scored: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     cells = cell_counts(scored, by)
     cls = classification_metrics(cells, by)
     tri = triage_metrics(cells, by).drop("n")
-    rank = ranking_metrics(scored, by)
+    rank = ranking_metrics(scored, by, cells)
     cal = ece(scored, by).drop("n")
     return (
         cls.join(tri, by).join(rank, by, "left").join(cal, by, "left")

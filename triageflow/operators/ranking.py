@@ -53,12 +53,14 @@ def cumulative_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     above = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
+    whole = Window.partitionBy(*by)
     offsets = per_bucket.select(
         *by, "_b",
         F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_pos_above"),
         F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_neg_above"),
+        F.sum("_bp").over(whole).alias("tot_pos"),
+        F.sum("_bn").over(whole).alias("tot_neg"),
     )
-    totals = per_bucket.groupBy(*by).agg(F.sum("_bp").alias("tot_pos"), F.sum("_bn").alias("tot_neg"))
     inside = Window.partitionBy(*by, "_b").orderBy(F.col("s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -66,7 +68,6 @@ def cumulative_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         b.join(offsets, [*by, "_b"])
         .withColumn("tp", F.col("_pos_above") + F.sum("pos").over(inside))
         .withColumn("fp", F.col("_neg_above") + F.sum("neg").over(inside))
-        .join(totals, by)
         .drop("_pos_above", "_neg_above")
     )
 
