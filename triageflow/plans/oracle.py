@@ -399,6 +399,84 @@ BATCH_INFERENCE_SQL = "WITH " + _HEADS + """, feats AS (
                  FROM image_features) WHERE rn = 1
 ), """ + _SCORE_HEADS
 
+TRIAGE_SQL = """
+WITH z AS (SELECT *, logits[1] AS z0, logits[2] AS z1, CASE WHEN len(logits) >= 3 THEN logits[3] END AS z2 FROM eval_logits),
+e AS (
+  SELECT *, exp(z0 - greatest(z0, z1, coalesce(z2, z0))) AS e0, exp(z1 - greatest(z0, z1, coalesce(z2, z0))) AS e1,
+    CASE WHEN z2 IS NULL THEN 0.0 * exp(z0 - greatest(z0, z1, z0)) ELSE exp(z2 - greatest(z0, z1, z2)) END AS e2
+  FROM z
+), p AS (
+  SELECT e.run_name, eval_set, image_path, e0 / (e0 + e1 + e2) AS p_urgent,
+    coalesce(r.t_high, 0.6) AS t_high, coalesce(r.t_low, 0.3) AS t_low
+  FROM e LEFT JOIN train_runs r ON r.run_name = e.run_name
+)
+SELECT *, (CASE WHEN isnan(p_urgent) THEN 2 WHEN p_urgent <= t_low THEN 1 WHEN p_urgent >= t_high THEN 0 ELSE 2 END)::INT
+  AS decision FROM p
+"""
+
+SPLIT_LEAKAGE_SQL = """
+WITH m AS (
+  SELECT DISTINCT l.run_name, l.eval_set, x.patient_id FROM eval_logits l
+  JOIN lesion_export x ON x.image_id || '.jpg' = l.image_path WHERE x.patient_id IS NOT NULL
+), pairs AS (
+  SELECT a.run_name, a.eval_set AS split_a, b.eval_set AS split_b, a.patient_id
+  FROM m a JOIN m b ON a.run_name = b.run_name AND a.patient_id = b.patient_id AND a.eval_set < b.eval_set
+)
+SELECT run_name, split_a, split_b, count(*)::BIGINT AS n_shared, list_sort(list(patient_id ORDER BY patient_id)[1:5]) AS examples
+FROM pairs GROUP BY ALL
+"""
+
+FUSE_FEATURES_SQL = _MANIFEST + """,
+meta AS (
+  SELECT image_path,
+    CASE WHEN sex IS NULL THEN 2 WHEN lower(sex) = 'male' THEN 0 WHEN lower(sex) = 'female' THEN 1
+         WHEN lower(sex) = 'unknown' THEN 2 ELSE 0 END AS sex_idx,
+    CASE WHEN anatom_site IS NULL THEN 6
+    ELSE coalesce((SELECT min(i) FROM (VALUES (0, 'head/neck'), (1, 'upper extremity'), (2, 'lower extremity'),
+         (3, 'torso'), (4, 'palms/soles'), (5, 'oral/genital'), (6, 'unknown')) v(i, e)
+         WHERE contains(e, lower(anatom_site)) OR contains(lower(anatom_site), e)), 6) END AS site_idx,
+    age / 100.0 AS age_scaled
+  FROM manifest
+)
+SELECT f.image_id, f.backbone, f.extracted_at,
+  list_concat(CAST(f.feature AS DOUBLE[]), [coalesce(m.age_scaled, 0.0)],
+    list_transform(range(3), lambda i: CASE WHEN i = coalesce(m.sex_idx, 2) THEN 1.0 ELSE 0.0 END),
+    list_transform(range(7), lambda i: CASE WHEN i = coalesce(m.site_idx, 6) THEN 1.0 ELSE 0.0 END)) AS fused,
+  f.label
+FROM image_features f LEFT JOIN meta m ON m.image_path = f.image_id || '.jpg'
+"""
+
+COHORT_METRICS_SQL = _MANIFEST + "," + _SCORED + f""",
+cs AS (
+  SELECT s.*, coalesce(CASE WHEN lower(regexp_replace(m.sex, '^{_WS}+|{_WS}+$', '', 'g')) IN ('male', 'female')
+                            THEN lower(regexp_replace(m.sex, '^{_WS}+|{_WS}+$', '', 'g')) END, 'unknown') AS cohort
+  FROM scored s LEFT JOIN manifest m USING (image_path)
+), tri AS (
+  SELECT run_name, eval_set, cohort, count(*)::BIGINT AS n,
+    coalesce(sum(CASE WHEN label = 0 AND decision = 0 THEN 1 ELSE 0 END)
+      / nullif(sum(CASE WHEN label = 0 THEN 1 ELSE 0 END), 0), 0.0) AS sensitivity,
+    coalesce(sum(CASE WHEN label <> 0 AND decision <> 0 THEN 1 ELSE 0 END)
+      / nullif(sum(CASE WHEN label <> 0 THEN 1 ELSE 0 END), 0), 0.0) AS specificity,
+    sum(CASE WHEN decision = 2 THEN 1 ELSE 0 END) / count(*) AS abstain_rate,
+    sum(CASE WHEN isnan(p_urgent) THEN 1 ELSE 0 END) AS n_nan
+  FROM cs GROUP BY ALL
+), cnt AS (
+  SELECT run_name, eval_set, cohort, p_urgent AS s, sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS pos,
+         sum(CASE WHEN label <> 0 THEN 1 ELSE 0 END) AS neg
+  FROM cs WHERE NOT isnan(p_urgent) GROUP BY ALL
+), cum AS (
+  SELECT *, sum(neg) OVER (PARTITION BY run_name, eval_set, cohort ORDER BY s DESC
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+         sum(pos) OVER (PARTITION BY run_name, eval_set, cohort) AS P, sum(neg) OVER (PARTITION BY run_name, eval_set, cohort) AS N
+  FROM cnt
+), auc AS (
+  SELECT run_name, eval_set, cohort, sum(pos * (N - fp + neg / 2.0)) / nullif(max(P) * max(N), 0) AS a FROM cum GROUP BY ALL
+)
+SELECT t.run_name, t.eval_set, t.cohort, t.n, t.sensitivity, t.specificity, t.abstain_rate,
+  CASE WHEN t.n_nan > 0 THEN NULL ELSE a.a END AS roc_auc
+FROM tri t LEFT JOIN auc a USING (run_name, eval_set, cohort)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "triage_metrics": TRIAGE_METRICS_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
@@ -429,4 +507,8 @@ ORACLE_SQL: dict[str, str] = {
     "class_weights": CLASS_WEIGHTS_SQL,
     "score_batch": SCORE_BATCH_SQL,
     "batch_inference": BATCH_INFERENCE_SQL,
+    "triage": TRIAGE_SQL,
+    "split_leakage": SPLIT_LEAKAGE_SQL,
+    "fuse_features": FUSE_FEATURES_SQL,
+    "cohort_metrics": COHORT_METRICS_SQL,
 }

@@ -23,6 +23,7 @@ from triageflow.plans import jobs
 from triageflow.session import fresh_dir
 from triageflow.sources import epochs as EP
 from triageflow.sources import export as EX
+from triageflow.functions.text import strip_unicode
 from triageflow.sources.tables import read_table
 from triageflow.streaming import epochs as SE
 from triageflow.streaming import uploads as SU
@@ -249,10 +250,8 @@ def metric_suite(spark: SparkSession, d: str) -> DataFrame:
 
 
 def cohort_metrics(spark: SparkSession, d: str) -> DataFrame:
-    manifest = _manifest(spark, d).select(
-        "image_path",
-        F.when(F.lower(F.trim("sex")).isin("male", "female"), F.lower(F.trim("sex"))).alias("_sex"),
-    )
+    sex = F.lower(strip_unicode(F.col("sex")))
+    manifest = _manifest(spark, d).select("image_path", F.when(sex.isin("male", "female"), sex).alias("_sex"))
     scored = _scored(spark, d).join(manifest, "image_path", "left").withColumn(
         "cohort", F.coalesce(F.col("_sex"), F.lit("unknown"))
     )
