@@ -270,3 +270,51 @@ def test_validate_image_set_counts(spark, sf001):
     assert r.total == spark.read.parquet(f"{sf001}/lesion_export.parquet").count()
     assert r.n_urgent + r.n_monitor + r.n_uncertain == r.total
     assert r.is_valid == (r.n_missing == 0 and r.n_invalid_labels == 0 and r.n_duplicate_paths == 0)
+
+
+def _py_round4(x):
+    if x is None:
+        return -1.0
+    if isinstance(x, float) and math.isnan(x):
+        return x
+    return float(np.round(x, 4))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_leaderboard_and_plateau_against_python(spark, data_root, folder):
+    import hashlib
+
+    sf001 = f"{data_root}/{folder}"
+    runs = _table(sf001, "train_runs")
+    last_epoch = {}
+    for e in Q.ingest_epoch_logs(spark, sf001).collect():
+        if e.run_name not in last_epoch or e.epoch > last_epoch[e.run_name].epoch:
+            last_epoch[e.run_name] = e
+    board = {r.run_name: r for r in Q.leaderboard(spark, sf001).collect()}
+    finished = runs[runs.finished_at.notna()]
+    assert set(board) == set(finished.run_name)
+    rows = []
+    for r in finished.itertuples():
+        last = last_epoch.get(r.run_name)
+        f1 = -1.0 if last is None else _py_round4(last.val_macro_f1)
+        b = board[r.run_name]
+        assert b.config_hash == hashlib.md5(r.config_yaml.encode("utf-8")).hexdigest()[:8]
+        assert (b.macro_f1 == pytest.approx(f1)) or (math.isnan(b.macro_f1) and math.isnan(f1))
+        rows.append((r.study, r.finished_at, r.run_name, b.macro_f1, b.sensitivity))
+    for r in rows:
+        f = r[3]
+        higher = sum(1 for o in rows if not math.isnan(o[3]) and (math.isnan(f) or o[3] > f))
+        assert board[r[2]].rank == 1 + higher
+    stop = {r.study: r for r in Q.plateau_stop(spark, sf001).collect()}
+    for study in runs.study.unique():
+        seq = sorted([r for r in rows if r[0] == study], key=lambda r: (r[1], r[2]))
+        bf, bs, k = -1.0, -1.0, 0
+        for _, _, _, f, s in seq:
+            if (f - bf) >= 0.005 or (s - bs) >= 0.01:
+                bf, bs, k = (max(bf, f) if not math.isnan(f) else bf), (max(bs, s) if not math.isnan(s) else bs), 0
+            else:
+                k += 1
+        got = stop[study]
+        assert (got.n_runs, got.streak) == (len(seq), k)
+        assert got.best_f1 == pytest.approx(bf) and got.best_sensitivity == pytest.approx(bs)
+        assert got.decision == ("continue" if not seq else ("stop" if len(seq) >= 12 or k >= 3 else "continue"))
