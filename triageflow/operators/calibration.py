@@ -66,7 +66,7 @@ def mean_log_loss(rows: DataFrame, temperature) -> DataFrame:
     return _moments(rows, 1.0 / F.greatest(t, F.lit(1e-6))).select("run_name", "n", "loss")
 
 
-def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1e-12) -> DataFrame:
+def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1e-10) -> DataFrame:
     """Per run: the T in [0.01, 100] minimising validation log-loss, and the loss at 1 and at T."""
     rows = loss_rows(eval_logits, "val").persist()
     b_lo, b_hi = 1.0 / T_MAX, 1.0 / T_MIN
@@ -97,27 +97,35 @@ def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1
     )
     state = cut_lineage(state)
     for _ in range(max_passes):
-        newton = F.col("beta") - F.col("g") / F.col("h")
-        inside = (F.col("h") > 0) & (newton > F.col("lo")) & (newton < F.col("hi"))
-        proposal = F.when(inside, newton).otherwise(F.sqrt(F.col("lo") * F.col("hi")))
-        stepped = state.withColumn(
+        state = state.withColumn(
             "done",
             F.col("done") | F.col("fixed").isNotNull() | (F.abs(F.col("g")) <= tol)
             | (F.col("hi") / F.col("lo") - 1.0 <= tol)
             | ((F.col("h") > 0) & (F.abs(F.col("g") / F.col("h")) <= tol * F.col("beta"))),
-        ).withColumn("_next", F.when(F.col("done"), F.col("beta")).otherwise(proposal))
-        todo = stepped.filter(~F.col("done")).select("run_name", F.col("_next").alias("_b"))
-        mom = _moments(rows.join(todo, "run_name"), F.col("_b"))
-        mom = mom.select("run_name", F.col("grad").alias("_g"), F.col("curv").alias("_h"))
-        state = stepped.join(mom, "run_name", "left").select(
+        )
+        # Candidates: the Newton point when it stays inside the bracket, and 7 geometric
+        # subdivisions of the bracket, so the bracket shrinks at least 8-fold every pass.
+        newton = F.col("beta") - F.col("g") / F.col("h")
+        inside = (F.col("h") > 0) & (newton > F.col("lo")) & (newton < F.col("hi"))
+        ratio = F.col("hi") / F.col("lo")
+        grid = [F.col("lo") * F.pow(ratio, F.lit(k / 8.0)) for k in range(1, 8)]
+        todo = state.filter(~F.col("done")).select(
+            "run_name", F.explode(F.array(F.when(inside, newton), *grid)).alias("_b")
+        ).filter(F.col("_b").isNotNull())
+        mom = _moments(rows.join(todo, "run_name"), F.col("_b"), ["_b"])
+        step = mom.groupBy("run_name").agg(
+            F.max(F.when(F.col("grad") < 0, F.col("_b"))).alias("_lo"),
+            F.min(F.when(F.col("grad") >= 0, F.col("_b"))).alias("_hi"),
+            F.max_by(F.struct(F.col("_b").alias("b"), F.col("grad").alias("g"), F.col("curv").alias("h")),
+                     -F.abs(F.col("grad"))).alias("_best"),
+        )
+        state = state.join(step, "run_name", "left").select(
             "run_name", "n", "loss_at_1", "fixed",
-            F.when(F.col("_g").isNull(), F.col("lo"))
-            .when(F.col("_g") < 0, F.col("_next")).otherwise(F.col("lo")).alias("lo"),
-            F.when(F.col("_g").isNull(), F.col("hi"))
-            .when(F.col("_g") > 0, F.col("_next")).otherwise(F.col("hi")).alias("hi"),
-            F.col("_next").alias("beta"),
-            F.coalesce(F.col("_g"), F.col("g")).alias("g"),
-            F.coalesce(F.col("_h"), F.col("h")).alias("h"),
+            F.greatest(F.col("lo"), F.coalesce(F.col("_lo"), F.col("lo"))).alias("lo"),
+            F.least(F.col("hi"), F.coalesce(F.col("_hi"), F.col("hi"))).alias("hi"),
+            F.coalesce(F.col("_best.b"), F.col("beta")).alias("beta"),
+            F.coalesce(F.col("_best.g"), F.col("g")).alias("g"),
+            F.coalesce(F.col("_best.h"), F.col("h")).alias("h"),
             "done",
         )
         state = cut_lineage(state)
