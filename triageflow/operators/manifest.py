@@ -103,11 +103,19 @@ def required_nulls(manifest: DataFrame, required: Sequence[str] = ("image_path",
     )
 
 
-def check_required(manifest: DataFrame, required: Sequence[str] = ("image_path", "diagnosis")) -> None:
-    """Fail naming the required columns that are absent or hold nulls."""
-    bad = [r.column_name for r in required_nulls(manifest, required).collect() if not r.ok]
+def check_required(manifest: DataFrame, required: Sequence[str] = ("image_path", "diagnosis"),
+                   nulls_allowed: Sequence[str] = ()) -> dict[str, int]:
+    """Fail naming the required columns that are absent or hold nulls; returns null counts.
+
+    Columns in ``nulls_allowed`` must exist, but their nulls are only counted (for example a
+    null diagnosis, which labelling maps to the uncertain class).
+    """
+    rows = required_nulls(manifest, required).collect()
+    bad = [r.column_name for r in rows
+           if not r.present or (r.n_null and r.column_name not in nulls_allowed)]
     if bad:
         raise ValueError(f"required columns missing or with nulls: {', '.join(bad)}")
+    return {r.column_name: r.n_null for r in rows}
 
 
 def class_name_of(diagnosis, urgent: Sequence[str] = URGENT_DIAGNOSES,

@@ -79,8 +79,14 @@ def read_manifest_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def split_dataset_job(spark: SparkSession, manifest: DataFrame, out: str, seed: int = 42) -> dict:
-    """Check, label, split by patient, verify no leakage, write by split, reload and re-check."""
-    MF.check_required(manifest)
+    """Check, label, split by patient, verify no leakage, write by split, reload and re-check.
+
+    A missing column or a null path fails the job; null diagnoses are reported and labelled
+    uncertain like any other unmapped diagnosis.
+    """
+    nulls = MF.check_required(manifest, nulls_allowed=("diagnosis",))
+    if nulls.get("diagnosis"):
+        log.warning("%d manifest rows have no diagnosis; they are labelled uncertain", nulls["diagnosis"])
     labelled = MF.map_labels(manifest)
     splits = SP.group_split(labelled, MF.majority_label(labelled), seed=seed).persist()
     SP.verify_no_leakage(splits)
