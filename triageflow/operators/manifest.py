@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triageflow.functions.text import normalize_label_text
+from triageflow.operators.ordered import number_in_order
 from triageflow.sources.export import MANIFEST_COLUMNS, normalize_export
 
 # Manifest order within an image path: earliest export, then these fields ascending, nulls first.
@@ -62,23 +63,31 @@ def dedup_first(export: DataFrame) -> DataFrame:
     return first_per_key(export, "image_id", EXPORT_ORDER, export.columns).select(*export.columns)
 
 
-def duplicate_paths(export: DataFrame) -> DataFrame:
-    """Every occurrence of an image path after its first, numbered in manifest order.
+# Occurrence order within an image path of normalized export rows.
+PATH_OCCURRENCE_ORDER = ("exported_at", "export_batch", "image_id", "diagnosis", "patient_id", "age", "sex",
+                         "anatom_site")
+
 
-    Paths seen once are dropped by a pre-aggregation before any sort, so only repeated paths
-    are windowed.
+def with_occurrence(rows: DataFrame, out: str = "occurrence", repeated_only: bool = False) -> DataFrame:
+    """Add ``out``: each normalized export row's occurrence number within its image path.
+
+    Rows are numbered in ``PATH_OCCURRENCE_ORDER`` (ascending, nulls first) on range slices, so a
+    path exported a very large number of times is still spread over many tasks. With
+    ``repeated_only`` paths seen once are dropped first by a pre-aggregation that reads only the
+    path columns.
     """
-    rows = normalize_export(export)
-    repeated = rows.groupBy("image_path").count().filter(F.col("count") > 1).select("image_path")
-    order = [F.col(c).asc_nulls_first() for c in
-             ("exported_at", "export_batch", "image_id", "diagnosis", "patient_id", "age", "sex",
-              "anatom_site")]
-    w = Window.partitionBy("image_path").orderBy(*order)
-    return (
-        rows.join(repeated, "image_path", "left_semi")
-        .withColumn("occurrence", F.row_number().over(w))
-        .filter(F.col("occurrence") >= 2)
-        .select("image_path", F.col("occurrence").cast("int"), "image_id", "export_batch", "exported_at")
+    if repeated_only:
+        repeated = rows.groupBy("image_path").count().filter(F.col("count") > 1).select("image_path")
+        rows = rows.join(repeated, "image_path", "left_semi")
+    order = [F.col(c).asc_nulls_first() for c in PATH_OCCURRENCE_ORDER]
+    return number_in_order(rows, ["image_path"], order, out=out)
+
+
+def duplicate_paths(export: DataFrame) -> DataFrame:
+    """Every occurrence of an image path after its first, numbered in manifest order."""
+    numbered = with_occurrence(normalize_export(export), repeated_only=True)
+    return numbered.filter(F.col("occurrence") >= 2).select(
+        "image_path", F.col("occurrence").cast("int"), "image_id", "export_batch", "exported_at"
     )
 
 
