@@ -1,10 +1,11 @@
 """Run history: best epoch per run, the leaderboard, and the per-study stopping rule.
 
-The best-epoch and plateau rules are folds over an ordered sequence (a run's epochs, a study's
-runs). They run as Spark higher-order ``aggregate`` calls over the sorted sequence of each key,
-so every run or study is processed in parallel and nothing reaches the driver. NaN never passes
-a comparison here, unlike Spark's default ordering where NaN is the largest value, so the
-comparisons are guarded explicitly.
+The best-epoch rule is a fold over a run's epochs (a bounded sequence); it runs as a Spark
+higher-order ``aggregate`` over each run's sorted epochs, so runs are processed in parallel and
+nothing reaches the driver. The plateau rule is a fold over a study's runs, which may be many;
+it is evaluated with sliced ordered scans and a fold over the few runs that can change its state
+(see ``study_trace``). NaN never passes a comparison here, unlike Spark's default ordering where
+NaN is the largest value, so the comparisons are guarded explicitly.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triageflow.functions.probs import round4
+from triageflow.operators.ordered import scan_sliced, slice_by_order
 
 
 def _gt(a: Column, b: Column) -> Column:
@@ -97,42 +99,92 @@ def rank_by_f1(board: DataFrame) -> DataFrame:
     ).drop("_rank")
 
 
-def _study_fold(board: DataFrame, max_runs: int, patience: int, min_f1_delta: float,
-                min_sens_delta: float) -> DataFrame:
-    """Per study: the sequence of fold states after each run, in finish order."""
+def study_trace(board: DataFrame, min_f1_delta: float = 0.005, min_sens_delta: float = 0.01) -> DataFrame:
+    """Per leaderboard row: its 1-based ``seq`` in its study (by finished_at, run_name), whether
+    it improved on the study's bests, and the streak and bests after it.
+
+    The rule is a fold: a run improves when (f1 − best_f1) >= min_f1_delta or (sens −
+    best_sens) >= min_sens_delta; then both bests rise to the run's values if higher and the
+    streak resets, else the streak grows. It is evaluated without walking every run of a study
+    in one task. With positive deltas a best always lies within its delta below the running
+    maximum of earlier runs, so only a run that sets a new running maximum of F1 or sensitivity
+    can pass the test. The running maxima come from a sliced ordered scan; the fold then walks
+    only those record-setting runs per study (at most one per distinct rounded value, and
+    improvements are fewer still, as each raises a best by a whole delta). The last improvement
+    at or before each run, found by a second sliced scan, gives its streak and bests.
+    """
+    f, s = F.col("macro_f1"), F.col("sensitivity")
+    runs = board.select(
+        "study", "run_name", "finished_at", f.alias("_f"), s.alias("_s"),
+        F.when(~F.isnan(f), f).alias("_fv"), F.when(~F.isnan(s), s).alias("_sv"),
+    )
+    order = [F.col("finished_at").asc_nulls_first(), F.col("run_name").asc_nulls_first()]
+    sliced = slice_by_order(runs, ["study"], order)
+    scanned = scan_sliced(sliced, ["study"], order, number="_seq", max_before=["_fv", "_sv"], keep_slice=True)
+
+    def may_pass(x: Column, top: Column, delta: float) -> Column:
+        return _gt(x, F.greatest(F.lit(-1.0), top)) if delta > 0 else ~F.isnan(x)
+
+    candidates = scanned.filter(
+        may_pass(F.col("_f"), F.col("max_before__fv"), min_f1_delta)
+        | may_pass(F.col("_s"), F.col("max_before__sv"), min_sens_delta)
+    )
     items = F.array_sort(F.collect_list(F.struct(
-        F.col("finished_at").alias("t"), F.col("run_name").alias("r"),
-        F.col("macro_f1").alias("f"), F.col("sensitivity").alias("s"),
-    )))
+        F.col("_seq").alias("q"), F.col("_f").alias("f"), F.col("_s").alias("s"))))
     init = F.struct(
-        F.lit(-1.0).alias("bf"), F.lit(-1.0).alias("bs"), F.lit(0).alias("k"),
-        F.array().cast("array<struct<r:string,f:double,s:double,imp:boolean,k:int,bf:double,bs:double>>").alias("trace"),
+        F.lit(-1.0).alias("bf"), F.lit(-1.0).alias("bs"),
+        F.array().cast("array<struct<q:bigint,bf:double,bs:double>>").alias("imps"),
     )
 
     def step(acc, x):
         imp = _ge(x["f"] - acc["bf"], F.lit(min_f1_delta)) | _ge(x["s"] - acc["bs"], F.lit(min_sens_delta))
         bf = F.when(imp & _gt(x["f"], acc["bf"]), x["f"]).otherwise(acc["bf"])
         bs = F.when(imp & _gt(x["s"], acc["bs"]), x["s"]).otherwise(acc["bs"])
-        k = F.when(imp, F.lit(0)).otherwise(acc["k"] + 1)
-        rec = F.struct(x["r"].alias("r"), x["f"].alias("f"), x["s"].alias("s"), imp.alias("imp"),
-                       k.alias("k"), bf.alias("bf"), bs.alias("bs"))
-        return F.struct(bf.alias("bf"), bs.alias("bs"), k.alias("k"),
-                        F.concat(acc["trace"], F.array(rec)).alias("trace"))
-
-    return board.groupBy("study").agg(F.aggregate(items, init, step).alias("_fold"), F.count(F.lit(1)).alias("n_runs"))
+        rec = F.struct(x["q"].alias("q"), bf.alias("bf"), bs.alias("bs"))
+        imps = F.when(imp, F.concat(acc["imps"], F.array(rec))).otherwise(acc["imps"])
+        return F.struct(bf.alias("bf"), bs.alias("bs"), imps.alias("imps"))
+
+    improvements = (
+        candidates.groupBy("study").agg(F.aggregate(items, init, step).alias("_fold"))
+        .select(F.col("study").alias("_istudy"), F.explode("_fold.imps").alias("_imp"))
+        .select("_istudy", F.col("_imp.q").alias("_iq"), "_imp")
+    )
+    marked = scanned.join(
+        improvements,
+        scanned["study"].eqNullSafe(improvements["_istudy"]) & (scanned["_seq"] == improvements["_iq"]),
+        "left",
+    ).drop("_istudy", "_iq", "max_before__fv", "max_before__sv")
+    traced = scan_sliced(marked, ["study"], order, last_non_null=["_imp"])
+    last = F.col("last__imp")
+    return traced.select(
+        "study", F.col("_seq").cast("int").alias("seq"), "run_name",
+        F.col("_f").alias("macro_f1"), F.col("_s").alias("sensitivity"),
+        F.col("_imp").isNotNull().alias("improved"),
+        (F.col("_seq") - F.coalesce(last["q"], F.lit(0))).cast("int").alias("streak"),
+        F.coalesce(last["bf"], F.lit(-1.0)).alias("best_f1"),
+        F.coalesce(last["bs"], F.lit(-1.0)).alias("best_sensitivity"),
+    )
 
 
 def plateau_stop(train_runs: DataFrame, board: DataFrame, max_runs: int = 12, patience: int = 3,
                  min_f1_delta: float = 0.005, min_sens_delta: float = 0.01) -> DataFrame:
-    """Per study of train_runs: stop or continue launching runs."""
-    fold = _study_fold(board, max_runs, patience, min_f1_delta, min_sens_delta)
+    """Per study of train_runs: stop or continue launching runs.
+
+    The fold's final state is that after each study's last run; studies without leaderboard rows
+    have no runs and continue.
+    """
+    trace = study_trace(board, min_f1_delta, min_sens_delta)
+    final = trace.groupBy("study").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.max_by(F.struct("streak", "best_f1", "best_sensitivity"), F.col("seq")).alias("_last"),
+    )
     studies = train_runs.select("study").distinct()
-    out = studies.join(fold, "study", "left").select(
+    out = studies.join(final, "study", "left").select(
         "study",
         F.coalesce(F.col("n_runs"), F.lit(0)).cast("long").alias("n_runs"),
-        F.coalesce(F.col("_fold.k"), F.lit(0)).cast("int").alias("streak"),
-        F.coalesce(F.col("_fold.bf"), F.lit(-1.0)).alias("best_f1"),
-        F.coalesce(F.col("_fold.bs"), F.lit(-1.0)).alias("best_sensitivity"),
+        F.coalesce(F.col("_last.streak"), F.lit(0)).cast("int").alias("streak"),
+        F.coalesce(F.col("_last.best_f1"), F.lit(-1.0)).alias("best_f1"),
+        F.coalesce(F.col("_last.best_sensitivity"), F.lit(-1.0)).alias("best_sensitivity"),
     )
     return out.withColumn(
         "decision",
@@ -144,11 +196,9 @@ def plateau_stop(train_runs: DataFrame, board: DataFrame, max_runs: int = 12, pa
 
 def study_progress(board: DataFrame, max_runs: int = 12, patience: int = 3,
                    min_f1_delta: float = 0.005, min_sens_delta: float = 0.01) -> DataFrame:
-    """One row per leaderboard run: its position in its study and the fold state after it."""
-    fold = _study_fold(board, max_runs, patience, min_f1_delta, min_sens_delta)
-    return fold.select("study", F.posexplode("_fold.trace").alias("_i", "_x")).select(
-        "study", (F.col("_i") + 1).cast("int").alias("seq"), F.col("_x.r").alias("run_name"),
-        F.col("_x.f").alias("macro_f1"), F.col("_x.s").alias("sensitivity"),
-        F.col("_x.imp").alias("improved"), F.col("_x.k").cast("int").alias("streak"),
-        F.col("_x.bf").alias("best_f1"), F.col("_x.bs").alias("best_sensitivity"),
-    )
+    """One row per leaderboard run: its position in its study and the fold state after it.
+
+    ``max_runs`` and ``patience`` only shape the stop decision of ``plateau_stop``; they are
+    accepted here so both take the same parameters.
+    """
+    return study_trace(board, min_f1_delta, min_sens_delta)
