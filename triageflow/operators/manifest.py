@@ -71,16 +71,18 @@ PATH_OCCURRENCE_ORDER = ("exported_at", "export_batch", "image_id", "diagnosis",
 def with_occurrence(rows: DataFrame, out: str = "occurrence", repeated_only: bool = False) -> DataFrame:
     """Add ``out``: each normalized export row's occurrence number within its image path.
 
-    Rows are numbered in ``PATH_OCCURRENCE_ORDER`` (ascending, nulls first) on range slices, so a
-    path exported a very large number of times is still spread over many tasks. With
-    ``repeated_only`` paths seen once are dropped first by a pre-aggregation that reads only the
-    path columns.
+    A pre-aggregation that reads only the path finds the repeated paths; rows of paths seen once
+    get 1 without any sort. Rows of repeated paths are numbered in ``PATH_OCCURRENCE_ORDER``
+    (ascending, nulls first) on range slices, so a path exported a very large number of times is
+    still spread over many tasks. With ``repeated_only`` the single rows are left out.
     """
-    if repeated_only:
-        repeated = rows.groupBy("image_path").count().filter(F.col("count") > 1).select("image_path")
-        rows = rows.join(repeated, "image_path", "left_semi")
+    repeated = rows.groupBy("image_path").count().filter(F.col("count") > 1).select("image_path")
     order = [F.col(c).asc_nulls_first() for c in PATH_OCCURRENCE_ORDER]
-    return number_in_order(rows, ["image_path"], order, out=out)
+    numbered = number_in_order(rows.join(repeated, "image_path", "left_semi"), ["image_path"], order, out=out)
+    if repeated_only:
+        return numbered
+    singles = rows.join(repeated, "image_path", "left_anti").withColumn(out, F.lit(1).cast("long"))
+    return singles.unionByName(numbered)
 
 
 def duplicate_paths(export: DataFrame) -> DataFrame:

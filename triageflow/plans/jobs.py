@@ -214,6 +214,14 @@ def ingest_epoch_logs_job(spark: SparkSession, source: str, table: str, checkpoi
     q.awaitTermination()
 
 
+def leaderboard_job(spark: SparkSession, train_runs: DataFrame, epochs: DataFrame, table: str) -> DataFrame:
+    """Build the leaderboard and upsert it into ``table`` by run_name; return the stored table."""
+    from triageflow.operators import history as HI
+
+    store.upsert(spark, table, HI.leaderboard(train_runs, epochs), ["run_name"])
+    return store.read_current(spark, table)
+
+
 # ------------------------------------------------------------------ images and inference
 
 

@@ -19,7 +19,7 @@ from triageflow.operators import manifest as MF
 from triageflow.operators import metrics as M
 from triageflow.operators import scoring as S
 from triageflow.operators import splits as SP
-from triageflow.plans import jobs
+from triageflow.plans import jobs, store
 from triageflow.session import fresh_dir
 from triageflow.sources import epochs as EP
 from triageflow.sources import export as EX
@@ -69,7 +69,10 @@ def normalize_export(spark: SparkSession, d: str) -> DataFrame:
 
 
 def prepare_manifest(spark: SparkSession, d: str) -> DataFrame:
-    return _manifest(spark, d)
+    """Build the manifest with the preparation job (checks, write, report) and read it back."""
+    table = fresh_dir(spark, "manifest")
+    jobs.prepare_manifest_job(spark, _t(spark, d, "lesion_export"), table)
+    return store.read_current(spark, table)
 
 
 def dedup_first(spark: SparkSession, d: str) -> DataFrame:
@@ -120,10 +123,10 @@ def row_split(spark: SparkSession, d: str) -> DataFrame:
 
 
 def split_dataset(spark: SparkSession, d: str) -> DataFrame:
-    labelled = _labelled(spark, d)
-    return SP.group_split(labelled, MF.majority_label(labelled)).select(
-        "image_path", "patient_id", "class_name", "label", "split"
-    )
+    """Run the split job (checks, leakage guard, write by split) and return the reloaded splits."""
+    out = fresh_dir(spark, "splits")
+    jobs.split_dataset_job(spark, _manifest(spark, d), out)
+    return jobs.load_splits(spark, out).select("image_path", "patient_id", "class_name", "label", "split")
 
 
 def split_leakage(spark: SparkSession, d: str) -> DataFrame:
@@ -153,12 +156,17 @@ def duplicate_content(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validate_image_set(spark: SparkSession, d: str) -> DataFrame:
+    """Write the findings table of flagged rows and return the one-row summary."""
     rows = EX.normalize_export(_t(spark, d, "lesion_export"))
-    return I.validate_image_set(rows, _t(spark, d, "image_files"))
+    return jobs.validate_image_set_job(spark, rows, _t(spark, d, "image_files"), fresh_dir(spark, "findings"))
 
 
 def ingest_image_files(spark: SparkSession, d: str) -> DataFrame:
-    return I.ingest_image_files(_t(spark, d, "image_files"))
+    """Decode new files into the image and quarantine tables; return the stored file index."""
+    table = fresh_dir(spark, "images")
+    return jobs.ingest_images_job(spark, _t(spark, d, "image_files"), table).select(
+        "path", "name", "length", "is_image", "height", "width", "n_channels", "error"
+    )
 
 
 def read_images(spark: SparkSession, d: str) -> DataFrame:
@@ -281,19 +289,29 @@ def calibration_gain(spark: SparkSession, d: str) -> DataFrame:
 
 
 def calibrate_run(spark: SparkSession, d: str) -> DataFrame:
-    return C.calibrate(_t(spark, d, "eval_logits"))
+    """Upsert each run's temperature and thresholds into a calibration table and read it back."""
+    table = fresh_dir(spark, "calibration")
+    return jobs.calibrate_job(spark, _t(spark, d, "eval_logits"), table).select(
+        "run_name", "temperature", "t_high", "t_low", "tuned"
+    )
 
 
 def evaluate_run(spark: SparkSession, d: str) -> DataFrame:
+    """Calibrate, then write metrics, confusion rows, top errors and bootstrap intervals per run."""
+    work = fresh_dir(spark, "evaluation")
     logits = _t(spark, d, "eval_logits")
-    return jobs.evaluate(logits, C.calibrate(logits))
+    jobs.calibrate_job(spark, logits, f"{work}/calibration")
+    return jobs.evaluate_job(spark, logits, f"{work}/calibration", f"{work}/tables")
 
 
 # ------------------------------------------------------------------ run history
 
 
 def ingest_epoch_logs(spark: SparkSession, d: str) -> DataFrame:
-    return _epochs(spark, d)
+    """Ingest the log lines with the resumable job (quarantine, upsert) and read the epoch table."""
+    work = fresh_dir(spark, "epochs")
+    jobs.ingest_epoch_logs_job(spark, d, f"{work}/table", f"{work}/checkpoint", pattern="epoch_log.parquet")
+    return store.read_current(spark, f"{work}/table/epochs").select(*EP.EPOCH_COLUMNS)
 
 
 def best_epoch(spark: SparkSession, d: str) -> DataFrame:
@@ -301,7 +319,8 @@ def best_epoch(spark: SparkSession, d: str) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, d: str) -> DataFrame:
-    return _board(spark, d)
+    """Upsert the leaderboard table by run name and read it back."""
+    return jobs.leaderboard_job(spark, _t(spark, d, "train_runs"), _epochs(spark, d), fresh_dir(spark, "leaderboard"))
 
 
 def plateau_stop(spark: SparkSession, d: str) -> DataFrame:
@@ -350,9 +369,11 @@ def score_batch(spark: SparkSession, d: str) -> DataFrame:
 
 
 def batch_inference(spark: SparkSession, d: str) -> DataFrame:
-    heads = H.stored_heads(_t(spark, d, "head_weights"))
-    latest = H.latest_extraction(_t(spark, d, "image_features"), cols=("feature",))
-    return H.score_features(latest, heads)
+    """Upsert predictions of the latest extractions, partitioned by backbone, and read them back."""
+    table = fresh_dir(spark, "predictions")
+    stored = jobs.batch_inference_job(spark, _t(spark, d, "image_features"), _t(spark, d, "head_weights"), table)
+    return stored.select("image_id", "backbone", "image_path", "p_urgent", "p_monitor", "p_uncertain",
+                         "triage_decision", "confidence", "disclaimer")
 
 
 def train_run(spark: SparkSession, d: str) -> DataFrame:
