@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triageflow.functions.probs import DEFAULT_T_HIGH, DEFAULT_T_LOW, logit_columns
 from triageflow.operators import metrics as M
 from triageflow.operators.scoring import scored_rows
-from triageflow.session import cut_lineage
+from triageflow.session import broadcast_if_small, cut_lineage
 
 T_MIN, T_MAX = 0.01, 100.0
 
@@ -66,8 +66,27 @@ def mean_log_loss(rows: DataFrame, temperature) -> DataFrame:
     return _moments(rows, 1.0 / F.greatest(t, F.lit(1e-6))).select("run_name", "n", "loss")
 
 
-def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1e-10) -> DataFrame:
-    """Per run: the T in [0.01, 100] minimising validation log-loss, and the loss at 1 and at T."""
+def _settled(tol: float, newton_tol: float) -> Column:
+    """A run's fit is final: fixed on a bound, zero gradient, closed bracket or a tiny Newton step."""
+    return (
+        F.col("fixed").isNotNull() | (F.abs(F.col("g")) <= tol)
+        | (F.col("hi") / F.col("lo") - 1.0 <= tol)
+        | ((F.col("h") > 0) & (F.abs(F.col("g") / F.col("h")) <= newton_tol * F.col("beta")))
+    )
+
+
+# Candidate tables up to this many rows (runs still fitting × candidates) are broadcast.
+MAX_BROADCAST_CANDIDATES = 200_000
+
+
+def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1e-10,
+                    newton_tol: float = 1e-7) -> DataFrame:
+    """Per run: the T in [0.01, 100] minimising validation log-loss, and the loss at 1 and at T.
+
+    A run is settled when its bracket or gradient is within ``tol``, or when its Newton step is
+    at most ``newton_tol`` of β: Newton's method converges quadratically, so one more step, taken
+    without another pass, leaves a relative error of order ``newton_tol``².
+    """
     rows = loss_rows(eval_logits, "val").persist()
     b_lo, b_hi = 1.0 / T_MAX, 1.0 / T_MIN
     # One pass at 17 quarter-decade points from β = 1/100 to 1/0.01 brackets every run's root
@@ -93,26 +112,21 @@ def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1
         F.coalesce(F.col("lo"), F.lit(b_lo)).alias("lo"),
         F.coalesce(F.col("hi"), F.lit(b_hi)).alias("hi"),
         F.col("_best.beta").alias("beta"), F.col("_best.grad").alias("g"), F.col("_best.curv").alias("h"),
-        F.lit(False).alias("done"),
     )
-    state = cut_lineage(state)
+    state = cut_lineage(state.withColumn("done", _settled(tol, newton_tol)))
     for _ in range(max_passes):
-        state = state.withColumn(
-            "done",
-            F.col("done") | F.col("fixed").isNotNull() | (F.abs(F.col("g")) <= tol)
-            | (F.col("hi") / F.col("lo") - 1.0 <= tol)
-            | ((F.col("h") > 0) & (F.abs(F.col("g") / F.col("h")) <= tol * F.col("beta"))),
-        )
-        # Candidates: the Newton point when it stays inside the bracket, and 7 geometric
-        # subdivisions of the bracket, so the bracket shrinks at least 8-fold every pass.
+        if state.filter(~F.col("done")).limit(1).count() == 0:
+            break
+        # Candidates: the Newton point when it stays inside the bracket, and 15 geometric
+        # subdivisions of the bracket, so the bracket shrinks at least 16-fold every pass.
         newton = F.col("beta") - F.col("g") / F.col("h")
         inside = (F.col("h") > 0) & (newton > F.col("lo")) & (newton < F.col("hi"))
         ratio = F.col("hi") / F.col("lo")
-        grid = [F.col("lo") * F.pow(ratio, F.lit(k / 8.0)) for k in range(1, 8)]
+        grid = [F.col("lo") * F.pow(ratio, F.lit(k / 16.0)) for k in range(1, 16)]
         todo = state.filter(~F.col("done")).select(
             "run_name", F.explode(F.array(F.when(inside, newton), *grid)).alias("_b")
         ).filter(F.col("_b").isNotNull())
-        mom = _moments(rows.join(todo, "run_name"), F.col("_b"), ["_b"])
+        mom = _moments(rows.join(broadcast_if_small(todo, MAX_BROADCAST_CANDIDATES), "run_name"), F.col("_b"), ["_b"])
         step = mom.groupBy("run_name").agg(
             F.max(F.when(F.col("grad") < 0, F.col("_b"))).alias("_lo"),
             F.min(F.when(F.col("grad") >= 0, F.col("_b"))).alias("_hi"),
@@ -128,10 +142,10 @@ def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1
             F.coalesce(F.col("_best.h"), F.col("h")).alias("h"),
             "done",
         )
-        state = cut_lineage(state)
-        if state.filter(~F.col("done")).limit(1).count() == 0:
-            break
-    beta = F.coalesce(F.col("fixed"), F.col("beta"))
+        state = cut_lineage(state.withColumn("done", F.col("done") | _settled(tol, newton_tol)))
+    newton = F.col("beta") - F.col("g") / F.col("h")
+    polished = F.when((F.col("h") > 0) & (newton >= F.col("lo")) & (newton <= F.col("hi")), newton).otherwise(F.col("beta"))
+    beta = F.coalesce(F.col("fixed"), polished)
     fitted = state.select("run_name", "n", "loss_at_1", (1.0 / beta).alias("temperature"))
     at_t = mean_log_loss(rows.join(fitted.select("run_name", "temperature"), "run_name"),
                          F.col("temperature")).select("run_name", F.col("loss").alias("log_loss_at_t"))

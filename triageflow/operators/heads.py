@@ -31,6 +31,7 @@ from triageflow.functions.probs import (
     triage_decision,
 )
 from triageflow.operators.manifest import SEX_VOCAB, SITE_VOCAB, encode_metadata
+from triageflow.session import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -210,15 +211,10 @@ def stored_heads(head_weights: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_HEADS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else left to the planner."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def score_features(features: DataFrame, heads: DataFrame, t_high: float = DEFAULT_T_HIGH,
                    t_low: float = DEFAULT_T_LOW, disclaimer: str = DISCLAIMER) -> DataFrame:
     """Prediction rows for every feature row whose backbone has a head."""
-    hp = broadcast_if_small(pivot_heads(heads))
+    hp = broadcast_if_small(pivot_heads(heads), MAX_BROADCAST_HEADS)
     x = F.col("feature").cast("array<double>")
     scored = features.join(hp, "backbone").select(
         "image_id", "backbone",

@@ -79,6 +79,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else left to the planner.
+
+    The row count is checked first (reading at most ``limit + 1`` rows), so a table that grows
+    with the data is never broadcast on trust.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
