@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triageflow.functions.probs import (
+    CLASS_NAMES,
     DEFAULT_T_HIGH,
     DEFAULT_T_LOW,
     decision_name,
@@ -172,6 +173,16 @@ def train_head(rows: DataFrame, weights: DataFrame, vec: str = "feature", smooth
     )
 
 
+def as_head_weights(head: DataFrame, version: str = "v1") -> DataFrame:
+    """A trained head in the stored layout of head weights, named ``head_<backbone>_<version>``:
+    (model_name, backbone, class_index, class_name, bias, weight)."""
+    names = F.element_at(F.array(*[F.lit(n) for n in CLASS_NAMES]), F.col("class_index") + 1)
+    return head.select(
+        F.concat(F.lit("head_"), F.col("backbone"), F.lit(f"_{version}")).alias("model_name"),
+        "backbone", F.col("class_index").cast("int"), names.alias("class_name"), "bias", "weight",
+    )
+
+
 def fuse_features(features: DataFrame, manifest: DataFrame) -> DataFrame:
     """Append scaled age, one-hot sex (3) and one-hot site (7) to each feature vector."""
     meta = encode_metadata(manifest)

@@ -222,6 +222,20 @@ def leaderboard_job(spark: SparkSession, train_runs: DataFrame, epochs: DataFram
     return store.read_current(spark, table)
 
 
+def train_head_job(spark: SparkSession, features: DataFrame, table: str, version: str = "v1") -> DataFrame:
+    """Train a head per backbone and store it in the head-weights layout, replacing earlier rows
+    of the same model and class; returns the trained head with its objective.
+
+    The objective of every optimiser pass is logged by ``heads.train_head``.
+    """
+    rows = H.training_rows(features)
+    head = H.train_head(rows, H.class_weights(rows)).persist()
+    store.upsert(spark, table, H.as_head_weights(head, version), ["model_name", "class_index"])
+    for r in head.select("backbone", "n_train", "objective").distinct().collect():
+        log.info("head %s: %d training rows, objective %.6f", r.backbone, r.n_train, r.objective)
+    return head
+
+
 # ------------------------------------------------------------------ images and inference
 
 

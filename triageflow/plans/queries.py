@@ -349,8 +349,8 @@ def invalid_labels(spark: SparkSession, d: str) -> DataFrame:
 
 
 def train_head(spark: SparkSession, d: str) -> DataFrame:
-    rows = H.training_rows(_t(spark, d, "image_features"))
-    return H.train_head(rows, H.class_weights(rows))
+    """Train the heads and store them in the head-weights layout; return the trained heads."""
+    return jobs.train_head_job(spark, _t(spark, d, "image_features"), fresh_dir(spark, "heads"))
 
 
 def fuse_features(spark: SparkSession, d: str) -> DataFrame:
