@@ -144,7 +144,11 @@ def scored_test_rows(eval_logits: DataFrame, calib: DataFrame | None) -> DataFra
 
 def evaluate(eval_logits: DataFrame, calib: DataFrame | None) -> DataFrame:
     """Metric suite of each run's test set at its calibration, with the parameters used."""
-    scored = scored_test_rows(eval_logits, calib)
+    return evaluate_scored(scored_test_rows(eval_logits, calib))
+
+
+def evaluate_scored(scored: DataFrame) -> DataFrame:
+    """Metric suite per run of rows from ``scored_test_rows``, with the parameters used."""
     suite = M.metric_suite(scored, ["run_name"])
     params = scored.groupBy("run_name").agg(
         F.first("_t").alias("temperature"), F.first("_th").alias("t_high"), F.first("_tl").alias("t_low")
@@ -165,7 +169,7 @@ def evaluate_job(spark: SparkSession, eval_logits: DataFrame, calibration_table:
     """
     calib = store.read_current(spark, calibration_table)
     scored = scored_test_rows(eval_logits, calib).persist()
-    metrics = evaluate(eval_logits, calib)
+    metrics = evaluate_scored(scored)
     store.upsert(spark, f"{out}/metrics", metrics, ["run_name"])
     store.upsert(spark, f"{out}/confusion", M.confusion_matrix(M.cell_counts(scored, ["run_name"]), ["run_name"]),
                  ["run_name", "y_true", "decision"])
