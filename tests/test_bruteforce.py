@@ -318,3 +318,35 @@ def test_leaderboard_and_plateau_against_python(spark, data_root, folder):
         assert (got.n_runs, got.streak) == (len(seq), k)
         assert got.best_f1 == pytest.approx(bf) and got.best_sensitivity == pytest.approx(bs)
         assert got.decision == ("continue" if not seq else ("stop" if len(seq) >= 12 or k >= 3 else "continue"))
+
+
+def test_run_calibration_report_against_numpy(spark, sf001):
+    got = {(r.run_name, r.bin): r for r in Q.run_calibration_report(spark, sf001).collect()}
+    temps = {run: r.temperature for (run, _), r in got.items()}
+    df = _table(sf001, "eval_logits")
+    df = df[(df.eval_set == "test") & df.label.notna() & df.run_name.isin(list(temps))]
+    df = df.assign(_k=df.logits.map(tuple)).drop_duplicates(
+        ["run_name", "eval_set", "image_path", "_k", "label", "scored_at"])
+    edges = np.array([i / 15 for i in range(16)])
+    want = {}
+    for run, g in df.groupby("run_name"):
+        z = np.array([list(x) + [-np.inf] * (3 - len(x)) for x in g.logits])
+        y = g.label.astype(int).to_numpy()
+        for side, t in (("before", 1.0), ("after", temps[run])):
+            zt = z / t
+            e = np.exp(zt - np.max(zt, axis=1, keepdims=True))
+            p = e[:, 0] / e.sum(axis=1)
+            ok = ~np.isnan(p)
+            b = np.clip(np.searchsorted(edges, p[ok], side="left") - 1, 0, 14)
+            for i in np.unique(b):
+                m = b == i
+                want.setdefault((run, int(i)), {})[side] = (int(m.sum()), p[ok][m].mean(), (y[ok][m] == 0).mean())
+    assert set(got) == set(want)
+    for key, sides in want.items():
+        r = got[key]
+        for side in ("before", "after"):
+            n, mean_p, rate = sides.get(side, (0, None, None))
+            assert r[f"n_{side}"] == n
+            if n:
+                assert r[f"mean_score_{side}"] == pytest.approx(mean_p, abs=1e-9)
+                assert r[f"positive_rate_{side}"] == pytest.approx(rate, abs=1e-12)

@@ -260,3 +260,31 @@ def calibration_gain(eval_logits: DataFrame, temps: DataFrame) -> DataFrame:
         .select("run_name", "temperature", F.col("n_test").cast("long"), "ece_before", "ece_after",
                 "log_loss_before", "log_loss_after")
     )
+
+
+def calibration_report(eval_logits: DataFrame, temps: DataFrame, eval_set: str = "test",
+                       n_bins: int = M.N_BINS) -> DataFrame:
+    """Per run and probability bin, the reliability curve of ``eval_set`` at T = 1 and at the run's
+    fitted temperature side by side: the data behind a before / after calibration chart.
+
+    Bins are (lo, hi] with 0 in the first, as in ``metrics.reliability_curve``; a bin that is empty
+    on one side has nulls on that side. Runs without a temperature give no rows.
+    """
+    t = temps.select("run_name", F.col("temperature").alias("_t"))
+    rows = eval_logits.filter(F.col("eval_set") == eval_set).join(t, "run_name")
+
+    def curve(temperature, side: str) -> DataFrame:
+        return M.reliability_curve(scored_rows(rows, temperature=temperature), ["run_name"], n_bins).select(
+            "run_name", "bin", F.col("n").alias(f"n_{side}"), F.col("mean_score").alias(f"mean_score_{side}"),
+            F.col("positive_rate").alias(f"positive_rate_{side}"),
+        )
+
+    both = curve(1.0, "before").join(curve(F.col("_t"), "after"), ["run_name", "bin"], "full")
+    return both.join(t, "run_name").select(
+        "run_name", F.col("_t").alias("temperature"), F.col("bin").cast("int").alias("bin"),
+        (F.col("bin") / float(n_bins)).alias("lo"), ((F.col("bin") + 1) / float(n_bins)).alias("hi"),
+        F.coalesce(F.col("n_before"), F.lit(0)).cast("long").alias("n_before"), "mean_score_before",
+        "positive_rate_before",
+        F.coalesce(F.col("n_after"), F.lit(0)).cast("long").alias("n_after"), "mean_score_after",
+        "positive_rate_after",
+    )

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triageflow.functions.text import normalize_label_text
+from triageflow.functions.text import normalize_label_text, strip_unicode
 from triageflow.operators.ordered import number_in_order
 from triageflow.sources.export import MANIFEST_COLUMNS, normalize_export
 
@@ -245,3 +245,56 @@ def export_batch_profile(export: DataFrame) -> DataFrame:
         F.col("n_exact_repeats").cast("long"), F.col("n_null_diagnosis").cast("long"),
         F.col("n_null_patient").cast("long"), "has_image_path", "first_exported_at", "last_exported_at",
     )
+
+
+# Dimensions compared between an export batch and all batches before it.
+DRIFT_DIMENSIONS = ("class_name", "sex", "site", "age")
+
+
+def export_drift(export: DataFrame) -> DataFrame:
+    """Per export batch and dimension (class, sex, body site, age): how far the batch's value
+    distribution lies from that of all earlier batches together, as a total variation distance.
+
+    Batches are ordered by their first export time, then name; each batch's own normalized rows
+    count, repeats included. Values: class name as mapped, sex as male / female / unknown, site as
+    its metadata category, age as a whole number or ``unknown``. The distance needs no batch ×
+    value grid: with p the batch's shares and e the earlier shares,
+    Σ_v |p_v − e_v| = Σ_{v in batch} |p_v − e_v| + (1 − Σ_{v in batch} e_v), and the earlier count of
+    each value comes from a window over the small (batch, dimension, value) count table.
+    ``tvd`` and ``new_values`` (values never seen before) are null for a batch with no earlier rows.
+    """
+    rows = map_labels(normalize_export(export))
+    sex = F.lower(strip_unicode(F.col("sex")))
+    site = F.element_at(F.array(*[F.lit(v) for v in SITE_VOCAB]), site_index(F.col("anatom_site")) + 1)
+    age = F.when(F.col("age").isNull(), F.lit("unknown")).otherwise(F.floor("age").cast("long").cast("string"))
+    values = rows.select(
+        "export_batch", "exported_at", "class_name",
+        F.when(sex.isin("male", "female"), sex).otherwise(F.lit("unknown")).alias("sex"),
+        site.alias("site"), age.alias("age"),
+    )
+    long = values.select("export_batch", F.explode(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DRIFT_DIMENSIONS
+    ])).alias("_d")).select("export_batch", "_d.dimension", "_d.value")
+    counts = long.groupBy("export_batch", "dimension", "value").agg(F.count(F.lit(1)).alias("n"))
+    batches = rows.groupBy("export_batch").agg(F.min("exported_at").alias("first_exported_at"))
+    counts = counts.join(batches, "export_batch")
+    order = ["first_exported_at", "export_batch"]
+    before_value = Window.partitionBy("dimension", "value").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_e", F.coalesce(F.sum("n").over(before_value), F.lit(0)))
+    totals = counts.groupBy("export_batch", "first_exported_at", "dimension").agg(F.sum("n").alias("n_rows"))
+    before_batch = Window.partitionBy("dimension").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("n_earlier", F.coalesce(F.sum("n_rows").over(before_batch), F.lit(0)))
+    j = counts.join(totals, ["export_batch", "first_exported_at", "dimension"])
+    per = j.groupBy("export_batch", "first_exported_at", "dimension", "n_rows", "n_earlier").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.sum((F.col("_e") == 0).cast("long")).alias("_new"),
+        F.sum(F.abs(F.col("n") / F.col("n_rows") - F.try_divide(F.col("_e"), F.col("n_earlier")))).alias("_abs"),
+        F.sum(F.try_divide(F.col("_e"), F.col("n_earlier"))).alias("_pe"),
+    )
+    has_earlier = F.col("n_earlier") > 0
+    return per.select(
+        "export_batch", "first_exported_at", "dimension",
+        F.col("n_rows").cast("long"), F.col("n_earlier").cast("long"), F.col("n_values").cast("long"),
+        F.when(has_earlier, F.col("_new")).cast("long").alias("new_values"),
+        F.when(has_earlier, 0.5 * (F.col("_abs") + F.greatest(F.lit(0.0), 1.0 - F.col("_pe")))).alias("tvd"),
+    )

@@ -477,6 +477,48 @@ SELECT t.run_name, t.eval_set, t.cohort, t.n, t.sensitivity, t.specificity, t.ab
 FROM tri t LEFT JOIN auc a USING (run_name, eval_set, cohort)
 """
 
+_SITES = "['head/neck', 'upper extremity', 'lower extremity', 'torso', 'palms/soles', 'oral/genital', 'unknown']"
+
+# Drift of each batch against all earlier batches, over the full batch x value grid.
+EXPORT_DRIFT_SQL = "WITH " + _NORMALIZED + f""",
+v AS (
+  SELECT export_batch, exported_at,
+    CASE diagnosis WHEN 'malignant' THEN 'urgent' WHEN 'benign' THEN 'monitor' ELSE 'uncertain' END AS class_name,
+    CASE WHEN lower(regexp_replace(sex, '^{_WS}+|{_WS}+$', '', 'g')) IN ('male', 'female')
+         THEN lower(regexp_replace(sex, '^{_WS}+|{_WS}+$', '', 'g')) ELSE 'unknown' END AS sex,
+    {_SITES}[1 + CASE WHEN anatom_site IS NULL THEN 6
+     ELSE coalesce((SELECT min(i) FROM (VALUES (0, 'head/neck'), (1, 'upper extremity'), (2, 'lower extremity'),
+          (3, 'torso'), (4, 'palms/soles'), (5, 'oral/genital'), (6, 'unknown')) s(i, e)
+          WHERE contains(e, lower(anatom_site)) OR contains(lower(anatom_site), e)), 6) END] AS site,
+    CASE WHEN age IS NULL THEN 'unknown' ELSE CAST(CAST(floor(age) AS BIGINT) AS VARCHAR) END AS age
+  FROM norm
+), batches AS (
+  SELECT export_batch, min(exported_at) AS first_exported_at FROM v GROUP BY ALL
+), long AS (
+  SELECT export_batch, 'class_name' AS dimension, class_name AS value FROM v
+  UNION ALL SELECT export_batch, 'sex', sex FROM v
+  UNION ALL SELECT export_batch, 'site', site FROM v
+  UNION ALL SELECT export_batch, 'age', age FROM v
+), cnt AS (
+  SELECT export_batch, dimension, value, count(*) AS n FROM long GROUP BY ALL
+), grid AS (
+  SELECT b.export_batch, b.first_exported_at, d.dimension, d.value, coalesce(c.n, 0) AS n
+  FROM batches b CROSS JOIN (SELECT DISTINCT dimension, value FROM cnt) d
+  LEFT JOIN cnt c ON c.export_batch = b.export_batch AND c.dimension = d.dimension AND c.value = d.value
+), cum AS (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY dimension, value ORDER BY first_exported_at, export_batch
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS e FROM grid
+), tot AS (
+  SELECT *, sum(n) OVER (PARTITION BY export_batch, dimension) AS n_rows,
+    sum(e) OVER (PARTITION BY export_batch, dimension) AS n_earlier FROM cum
+)
+SELECT export_batch, first_exported_at, dimension, n_rows::BIGINT AS n_rows, n_earlier::BIGINT AS n_earlier,
+  count(*) FILTER (WHERE n > 0)::BIGINT AS n_values,
+  (CASE WHEN n_earlier > 0 THEN count(*) FILTER (WHERE n > 0 AND e = 0) END)::BIGINT AS new_values,
+  CASE WHEN n_earlier > 0 THEN 0.5 * sum(abs(n / n_rows - e / n_earlier)) END AS tvd
+FROM tot GROUP BY export_batch, first_exported_at, dimension, n_rows, n_earlier
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "triage_metrics": TRIAGE_METRICS_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
@@ -511,4 +553,5 @@ ORACLE_SQL: dict[str, str] = {
     "split_leakage": SPLIT_LEAKAGE_SQL,
     "fuse_features": FUSE_FEATURES_SQL,
     "cohort_metrics": COHORT_METRICS_SQL,
+    "export_drift": EXPORT_DRIFT_SQL,
 }

@@ -103,6 +103,11 @@ def majority_label(spark: SparkSession, d: str) -> DataFrame:
     return MF.majority_label(_labelled(spark, d))
 
 
+def export_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Distance of each export batch's class, sex, site and age mix from all earlier batches."""
+    return MF.export_drift(_t(spark, d, "lesion_export"))
+
+
 def export_batch_profile(spark: SparkSession, d: str) -> DataFrame:
     return MF.export_batch_profile(_t(spark, d, "lesion_export"))
 
@@ -288,6 +293,12 @@ def calibration_gain(spark: SparkSession, d: str) -> DataFrame:
     return C.calibration_gain(logits, C.fit_temperature(logits))
 
 
+def run_calibration_report(spark: SparkSession, d: str) -> DataFrame:
+    """Test reliability bins of each run at T = 1 and at its validation-fitted temperature."""
+    logits = _t(spark, d, "eval_logits")
+    return C.calibration_report(logits, C.fit_temperature(logits))
+
+
 def calibrate_run(spark: SparkSession, d: str) -> DataFrame:
     """Upsert each run's temperature and thresholds into a calibration table and read it back."""
     table = fresh_dir(spark, "calibration")
