@@ -6,7 +6,7 @@ a window over the whole stratum (there are only three strata, which would mean t
 units are spread over hash buckets, each bucket is ranked on its own, and the sizes of the
 earlier buckets (a table of at most 1,024 rows per stratum) are added as offsets.
 
-Quotas follow the reference rules: ``h = ceil((val + test) × n)`` units are held out and
+Quotas follow these rules: ``h = ceil((val + test) × n)`` units are held out and
 ``ceil(test / (val + test) × h)`` of those go to test. Each stratum's count in each split is
 within one of its proportional share (a controlled rounding of the stratum × split table, which
 has one row per class and is settled on the driver).
