@@ -350,3 +350,47 @@ def test_run_calibration_report_against_numpy(spark, sf001):
             if n:
                 assert r[f"mean_score_{side}"] == pytest.approx(mean_p, abs=1e-9)
                 assert r[f"positive_rate_{side}"] == pytest.approx(rate, abs=1e-12)
+
+
+def test_expand_grid_with_weights_against_numpy(spark):
+    grid = M.threshold_grid()
+    m = len(grid)
+    rng = np.random.default_rng(3)
+    cells = []
+    for g in ("a", "b"):
+        for _ in range(60):
+            hi = int(rng.integers(0, m + 1))
+            lo = max(0, hi - int(rng.integers(0, 2)))
+            w = int(rng.integers(0, 5))
+            pos = int(rng.integers(0, 2))
+            cells.append((g, hi, lo, w, w * pos))
+    placed = spark.createDataFrame(cells, "g string, _hi int, _lo int, _n long, _np long")
+    got = {(r.g, r.i): r for r in M.expand_grid(placed, ["g"], grid).collect()}
+    for g in ("a", "b"):
+        mine = [c for c in cells if c[0] == g]
+        for i in range(m):
+            r = got[(g, i)]
+            assert r.n == sum(c[3] for c in mine) and r.n_pos == sum(c[4] for c in mine)
+            assert r.n_ge == sum(c[3] for c in mine if c[1] > i)
+            assert r.pos_ge == sum(c[4] for c in mine if c[1] > i)
+            assert r.n_le == sum(c[3] for c in mine if c[2] <= i)
+            assert r.threshold == grid[i]
+
+
+def test_threshold_stability_invariants(spark, sf001):
+    from triageflow.operators import bootstrap as B
+    from triageflow.operators import calibration as C
+    from triageflow.operators.scoring import scored_rows
+
+    scored = scored_rows(spark.read.parquet(f"{sf001}/eval_logits.parquet"), eval_set="val")
+    got = {r.run_name: r for r in B.threshold_stability(scored, n_boot=50).collect()}
+    again = {r.run_name: r for r in B.threshold_stability(scored.repartition(5), n_boot=50).collect()}
+    point = {r.run_name: r for r in C.tune_thresholds(scored).collect()}
+    grid = set(M.threshold_grid()) | {0.6, 0.3}
+    assert set(got) == set(point) and got == again
+    for run, r in got.items():
+        assert (r.t_high, r.t_low, r.tuned) == (point[run].t_high, point[run].t_low, point[run].tuned)
+        assert r.n_replicates == 50 and 0.0 <= r.tuned_share <= 1.0
+        assert r.t_high_lower <= r.t_high_median <= r.t_high_upper
+        assert r.t_low_lower <= r.t_low_median <= r.t_low_upper
+        assert min(grid) <= r.t_high_lower and r.t_high_upper <= max(grid)

@@ -158,18 +158,16 @@ def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1
     return out
 
 
-def tune_thresholds(scored_val: DataFrame, target_sensitivity: float = 0.90,
-                    grid: Sequence[float] | None = None, by: Sequence[str] = ("run_name",),
-                    default_high: float = DEFAULT_T_HIGH, default_low: float = DEFAULT_T_LOW) -> DataFrame:
-    """Per run: the (t_high, t_low) pair reaching the target sensitivity with fewest abstentions.
-
-    Ties: highest specificity, then lowest t_high, then lowest t_low. Falls back to the default
-    pair (tuned false) when no pair qualifies or the best abstains on everything with zero
-    specificity. Metrics are those of the pair returned.
+def best_pairs(gc: DataFrame, by: Sequence[str], grid: Sequence[float], target: float) -> DataFrame:
+    """Per group of a grid count table: the pair t_low < t_high reaching ``target`` sensitivity with
+    the fewest abstentions (then highest specificity, lowest t_high, lowest t_low), with its
+    sensitivity, specificity and abstain rate; groups where none qualifies, or where the best
+    abstains on everything with zero specificity, have no row.
+
+    For each t_high the best t_low is the lowest grid point with the most rows at or below it
+    among points under t_high, so only one candidate per t_high is compared.
     """
     by = list(by)
-    grid = list(grid) if grid is not None else M.threshold_grid()
-    gc = M.grid_counts(scored_val, by, grid)
     w = Window.partitionBy(*by).orderBy("i")
     first_same = F.min("i").over(Window.partitionBy(*by, "n_le"))
     gc = gc.withColumn("_first_le", first_same)
@@ -188,7 +186,7 @@ def tune_thresholds(scored_val: DataFrame, target_sensitivity: float = 0.90,
         (F.col("n") - F.col("n_ge") - F.col("_prev_le")).alias("_abstain"),
     )
     best = (
-        cand.filter(F.col("sensitivity") >= target_sensitivity)
+        cand.filter(F.col("sensitivity") >= target)
         .groupBy(*by).agg(F.min(F.struct(
             F.col("_abstain"), -F.col("specificity"), F.col("_a"), F.col("_b"),
             "t_high", "t_low", "sensitivity", "specificity", "n",
@@ -197,6 +195,21 @@ def tune_thresholds(scored_val: DataFrame, target_sensitivity: float = 0.90,
         .withColumn("abstain_rate", M._ratio(F.col("_abstain"), F.col("n")))
     )
     best = best.filter(~((F.col("abstain_rate") == 1.0) & (F.col("specificity") == 0.0)))
+    return best
+
+
+def tune_thresholds(scored_val: DataFrame, target_sensitivity: float = 0.90,
+                    grid: Sequence[float] | None = None, by: Sequence[str] = ("run_name",),
+                    default_high: float = DEFAULT_T_HIGH, default_low: float = DEFAULT_T_LOW) -> DataFrame:
+    """Per run: the (t_high, t_low) pair reaching the target sensitivity with fewest abstentions.
+
+    Ties: highest specificity, then lowest t_high, then lowest t_low. Falls back to the default
+    pair (tuned false) when no pair qualifies or the best abstains on everything with zero
+    specificity. Metrics are those of the pair returned.
+    """
+    by = list(by)
+    grid = list(grid) if grid is not None else M.threshold_grid()
+    best = best_pairs(M.grid_counts(scored_val, by, grid), by, grid, target_sensitivity)
     decided = scored_val.withColumn(
         "decision",
         M_decision(F.col("p_urgent"), default_high, default_low),

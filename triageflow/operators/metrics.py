@@ -393,47 +393,72 @@ def threshold_grid(steps: int = 50, lo: float = 0.01, hi: float = 0.99) -> list[
     return [lo + i * step for i in range(steps - 1)] + [hi]
 
 
-def grid_counts(scored: DataFrame, by: Sequence[str], grid: Sequence[float]) -> DataFrame:
-    """Per group and grid index i: rows, positives and negatives with p >= g_i, and rows with p <= g_i.
+def place_on_grid(scored: DataFrame, by: Sequence[str], grid: Sequence[float], by_label: bool = False) -> DataFrame:
+    """Rows pre-aggregated by their place on the grid: (by..., _hi, _lo[, _pos], _n, _np).
 
-    One pass: each row finds its place on the grid, rows are pre-aggregated by that place, and
-    only the small place table is expanded to grid points. NaN scores are never at or above, nor
-    at or below, any point.
+    ``_hi`` counts grid points at or below p (so p >= g_i for i < _hi) and ``_lo`` counts points
+    strictly below p (so p <= g_i for i >= _lo). NaN scores are never at or above, nor at or
+    below, any point. With ``by_label`` positives and negatives are separate cells.
     """
     by = list(by)
     m = len(grid)
     g = F.array(*[F.lit(float(x)) for x in grid])
     p = F.col("p_urgent")
     nan = F.isnan(p)
-    placed = scored.select(
+    keys = [*by, "_hi", "_lo"] + (["_pos"] if by_label else [])
+    return scored.select(
         *by,
         F.when(nan, F.lit(0)).otherwise(F.size(F.filter(g, lambda x: x <= p))).alias("_hi"),
         F.when(nan, F.lit(m)).otherwise(F.size(F.filter(g, lambda x: x < p))).alias("_lo"),
         (F.col("label") == 0).cast("long").alias("_pos"),
-    ).groupBy(*by, "_hi", "_lo").agg(F.count(F.lit(1)).alias("_n"), F.sum("_pos").alias("_np"))
-    ge = (
-        placed.filter(F.col("_hi") > 0)
-        .select(*by, F.explode(F.sequence(F.lit(0), F.col("_hi") - 1)).alias("i"), "_n", "_np")
-        .groupBy(*by, "i").agg(F.sum("_n").alias("n_ge"), F.sum("_np").alias("pos_ge"))
-    )
-    le = (
-        placed.filter(F.col("_lo") < m)
-        .select(*by, F.explode(F.sequence(F.col("_lo"), F.lit(m - 1))).alias("i"), "_n")
-        .groupBy(*by, "i").agg(F.sum("_n").alias("n_le"))
-    )
+    ).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("_pos").alias("_np"))
+
+
+def expand_grid(placed: DataFrame, by: Sequence[str], grid: Sequence[float]) -> DataFrame:
+    """Per group and grid index i, from placed cells (``_hi``, ``_lo``, ``_n``, ``_np``, where ``_n``
+    may be a resampling weight): rows, positives and negatives in total, rows and positives with
+    p >= g_i, and rows with p <= g_i.
+
+    Each cell adds its weight at one index (``_hi`` − 1 for the at-or-above sums, ``_lo`` for the
+    at-or-below sums); running sums over the grid's indexes, a window of ``len(grid)`` rows per
+    group, finish the counts.
+    """
+    by = list(by)
+    m = len(grid)
+    g = F.array(*[F.lit(float(x)) for x in grid])
+    zero = F.lit(0).cast("long")
     totals = placed.groupBy(*by).agg(F.sum("_n").alias("n"), F.sum("_np").alias("n_pos"))
-    frame = totals.select(*by, "n", "n_pos", F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias("i"))
-    out = frame.join(ge, [*by, "i"], "left").join(le, [*by, "i"], "left")
-    return out.select(
+    frame = totals.select(*by, F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias("i"),
+                          zero.alias("_gn"), zero.alias("_gp"), zero.alias("_ln"))
+    ge = placed.filter(F.col("_hi") > 0).select(
+        *by, (F.col("_hi") - 1).alias("i"), F.col("_n").cast("long").alias("_gn"),
+        F.col("_np").cast("long").alias("_gp"), zero.alias("_ln"))
+    le = placed.filter(F.col("_lo") < m).select(
+        *by, F.col("_lo").alias("i"), zero.alias("_gn"), zero.alias("_gp"), F.col("_n").cast("long").alias("_ln"))
+    cells = frame.unionByName(ge).unionByName(le).groupBy(*by, "i").agg(
+        F.sum("_gn").alias("_gn"), F.sum("_gp").alias("_gp"), F.sum("_ln").alias("_ln"))
+    order = Window.partitionBy(*by).orderBy("i")
+    at_or_above = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_or_below = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return cells.join(totals, by).select(
         *by, F.col("i").cast("int"), F.col("n").cast("long"), F.col("n_pos").cast("long"),
         (F.col("n") - F.col("n_pos")).cast("long").alias("n_neg"),
         F.element_at(g, F.col("i") + 1).alias("threshold"),
-        F.coalesce(F.col("n_ge"), F.lit(0)).cast("long").alias("n_ge"),
-        F.coalesce(F.col("pos_ge"), F.lit(0)).cast("long").alias("pos_ge"),
-        F.coalesce(F.col("n_le"), F.lit(0)).cast("long").alias("n_le"),
+        F.sum("_gn").over(at_or_above).cast("long").alias("n_ge"),
+        F.sum("_gp").over(at_or_above).cast("long").alias("pos_ge"),
+        F.sum("_ln").over(at_or_below).cast("long").alias("n_le"),
     )
 
 
+def grid_counts(scored: DataFrame, by: Sequence[str], grid: Sequence[float]) -> DataFrame:
+    """Per group and grid index i: rows, positives and negatives with p >= g_i, and rows with p <= g_i.
+
+    One pass: each row finds its place on the grid and rows are pre-aggregated by that place;
+    only the small place table is summed along the grid.
+    """
+    return expand_grid(place_on_grid(scored, by, grid), by, grid)
+
+
 def operating_points(scored: DataFrame, by: Sequence[str] = BY,
                      grid: Sequence[float] | None = None) -> DataFrame:
     """Sensitivity and specificity of the cut-off p >= g_i at each grid threshold."""

@@ -288,6 +288,12 @@ def tune_thresholds(spark: SparkSession, d: str) -> DataFrame:
     return C.tune_thresholds(scored)
 
 
+def threshold_stability(spark: SparkSession, d: str) -> DataFrame:
+    """Tuned thresholds of each run and their spread over 200 validation resamples."""
+    scored = S.scored_rows(_t(spark, d, "eval_logits"), eval_set="val")
+    return B.threshold_stability(scored, ["run_name"], n_boot=200, seed=42)
+
+
 def calibration_gain(spark: SparkSession, d: str) -> DataFrame:
     logits = _t(spark, d, "eval_logits")
     return C.calibration_gain(logits, C.fit_temperature(logits))
