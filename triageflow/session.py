@@ -90,6 +90,23 @@ def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+_STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (local disk, checkpointed to the shared folder) rather
+    than executor heap, unless the session already chose a provider other than the default.
+
+    Exact de-duplication of ids that may be redelivered at any time keeps every id seen; on disk
+    that state can grow with the data without exhausting executor memory.
+    """
+    current = spark.conf.get(_STATE_PROVIDER_KEY, _HEAP_STATE)
+    if current == _HEAP_STATE:
+        spark.conf.set(_STATE_PROVIDER_KEY, _DISK_STATE)
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
