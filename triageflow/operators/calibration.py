@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from triageflow.functions.probs import DEFAULT_T_HIGH, DEFAULT_T_LOW, logit_columns
 from triageflow.operators import metrics as M
 from triageflow.operators.scoring import scored_rows
-from triageflow.session import broadcast_if_small, cut_lineage
+from triageflow.session import cut_lineage
 
 T_MIN, T_MAX = 0.01, 100.0
 
@@ -114,8 +114,10 @@ def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1
         F.col("_best.beta").alias("beta"), F.col("_best.grad").alias("g"), F.col("_best.curv").alias("h"),
     )
     state = cut_lineage(state.withColumn("done", _settled(tol, newton_tol)))
+    per_run = 16
     for _ in range(max_passes):
-        if state.filter(~F.col("done")).limit(1).count() == 0:
+        open_runs = state.filter(~F.col("done")).count()
+        if open_runs == 0:
             break
         # Candidates: the Newton point when it stays inside the bracket, and 15 geometric
         # subdivisions of the bracket, so the bracket shrinks at least 16-fold every pass.
@@ -126,7 +128,10 @@ def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1
         todo = state.filter(~F.col("done")).select(
             "run_name", F.explode(F.array(F.when(inside, newton), *grid)).alias("_b")
         ).filter(F.col("_b").isNotNull())
-        mom = _moments(rows.join(broadcast_if_small(todo, MAX_BROADCAST_CANDIDATES), "run_name"), F.col("_b"), ["_b"])
+        # The candidate table has at most 16 rows per open run: broadcast it only when that bound is small.
+        if open_runs * per_run <= MAX_BROADCAST_CANDIDATES:
+            todo = F.broadcast(todo)
+        mom = _moments(rows.join(todo, "run_name"), F.col("_b"), ["_b"])
         step = mom.groupBy("run_name").agg(
             F.max(F.when(F.col("grad") < 0, F.col("_b"))).alias("_lo"),
             F.min(F.when(F.col("grad") >= 0, F.col("_b"))).alias("_hi"),
