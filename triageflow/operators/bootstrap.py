@@ -188,7 +188,7 @@ def threshold_stability(scored_val: DataFrame, by: Sequence[str] = ("run_name",)
     """
     from triageflow.functions.probs import DEFAULT_T_HIGH, DEFAULT_T_LOW
     from triageflow.operators import calibration as C
-    from triageflow.session import ship_package
+    from triageflow.session import cut_lineage, ship_package
 
     by = list(by)
     ship_package(scored_val.sparkSession)
@@ -196,7 +196,8 @@ def threshold_stability(scored_val: DataFrame, by: Sequence[str] = ("run_name",)
     placed = M.place_on_grid(scored_val, by, grid, by_label=True)
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in scored_val.select(*by).schema.fields]
                        + ["replicate int", "_hi int", "_lo int", "_n bigint", "_np bigint"])
-    draws = placed.groupBy(*by).applyInPandas(_replicate_cells_fn(by, n_boot, seed), schema)
+    # Materialised once: the grid sums read the draws in several branches.
+    draws = cut_lineage(placed.groupBy(*by).applyInPandas(_replicate_cells_fn(by, n_boot, seed), schema))
     keys = [*by, "replicate"]
     best = C.best_pairs(M.expand_grid(draws, keys, grid), keys, grid, target_sensitivity)
     used = draws.select(*keys).distinct().join(best.select(*keys, "t_high", "t_low"), keys, "left").select(
