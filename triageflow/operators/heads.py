@@ -17,6 +17,7 @@ logits are dot products computed with ``zip_with`` and ``aggregate`` inside the
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,8 @@ DISCLAIMER = "Research use only; not a diagnostic device."
 K = 3
 # Broadcast the pivoted head table only below this many backbones (each row holds 3 × d weights).
 MAX_BROADCAST_HEADS = 10_000
+# Backbone heads fitted at the same time.
+MAX_CONCURRENT_FITS = 4
 
 
 def latest_extraction(features: DataFrame, cols: Sequence[str] = ("feature", "label")) -> DataFrame:
@@ -143,9 +146,9 @@ def train_head(rows: DataFrame, weights: DataFrame, vec: str = "feature", smooth
         "backbone", array_to_vector("_x").alias("features"), F.col("_c").cast("double").alias("target"),
         F.col("_a").alias("a"), F.col("_wy"), F.col("label"),
     ).persist()
-    heads = []
     backbones = [r[0] for r in expanded.select("backbone").distinct().orderBy("backbone").collect()]
-    for bb in backbones:
+
+    def fit(bb: str) -> list[tuple]:
         part = expanded.filter(F.col("backbone") == bb)
         sums = part.agg(F.sum("a").alias("sa"),
                         F.sum(F.when(F.col("target") == F.col("label"), F.col("_wy"))).alias("sw")).first()
@@ -156,15 +159,23 @@ def train_head(rows: DataFrame, weights: DataFrame, vec: str = "feature", smooth
         )
         model = lr.fit(part)
         hist = model.summary.objectiveHistory
+        for i, value in enumerate(hist):
+            log.debug("head %s pass %d: objective %s", bb, i, value)
         log.info("head %s: %d passes, objective %s -> %s", bb, len(hist), hist[0] if hist else None,
                  hist[-1] if hist else None)
         coef = model.coefficientMatrix.toArray()
         icpt = model.interceptVector.toArray()
         n_classes = coef.shape[0]
+        out = []
         for c in range(K):
             w = [float(x) for x in coef[c]] if c < n_classes else [0.0] * coef.shape[1]
             b = float(icpt[c]) if c < n_classes else -1e9
-            heads.append((bb, c, b, w))
+            out.append((bb, c, b, w))
+        return out
+
+    # Each backbone is one distributed fit; a few fit at once so their small jobs overlap.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(backbones), MAX_CONCURRENT_FITS))) as pool:
+        heads = [h for part in pool.map(fit, backbones) for h in part]
     expanded.unpersist()
     head = spark.createDataFrame(heads, "backbone string, class_index int, bias double, weight array<double>")
     obj = head_objective(rows.withColumn("_v", F.col(vec).cast("array<double>")), head, weights, "_v", smoothing, reg)

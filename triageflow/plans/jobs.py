@@ -285,7 +285,8 @@ def validate_image_set_job(spark: SparkSession, rows: DataFrame, files: DataFram
 
 
 def train_run(spark: SparkSession, files: DataFrame, export: DataFrame, image_size: int = 32,
-              copies: int = 1, seed: int = 42, run_name: str = "train_run") -> DataFrame:
+              copies: int = 1, seed: int = 42, run_name: str = "train_run", max_passes: int = 50,
+              tol: float = 1e-6) -> DataFrame:
     """Decode, augment and embed images, fit a head on the train split, validate, one board row.
 
     Images are joined to their manifest labels and patient-level splits; training images get
@@ -306,7 +307,7 @@ def train_run(spark: SparkSession, files: DataFrame, export: DataFrame, image_si
     data = feats.join(lab, "path").withColumn("backbone", F.lit(run_name)).persist()
     train = data.filter(F.col("split") == "train")
     weights = H.class_weights(train)
-    head = H.train_head(train, weights)
+    head = H.train_head(train, weights, max_iter=max_passes, tol=tol)
     val = data.filter(F.col("split") == "val").dropDuplicates(["path"])
     hp = H.pivot_heads(head)
     x = F.col("feature").cast("array<double>")

@@ -191,8 +191,11 @@ def augment_images(spark: SparkSession, d: str) -> DataFrame:
 
 
 def embed_images(spark: SparkSession, d: str) -> DataFrame:
+    """Embed every decodable image with the default pooled network; write and return the features."""
+    out = fresh_dir(spark, "features")
     tensors = I.preprocess_images(_t(spark, d, "image_files"), IMAGE_SIZE)
-    return I.embed_images(tensors)
+    I.embed_images(tensors).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # ------------------------------------------------------------------ scoring and evaluation
