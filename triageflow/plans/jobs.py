@@ -23,6 +23,7 @@ from triageflow.plans import store
 from triageflow.sources import epochs as EP
 from triageflow.sources.export import MANIFEST_COLUMNS, check_dialect
 from triageflow.sources.tables import EPOCH_LOG
+from triageflow.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -320,5 +321,7 @@ def train_run(spark: SparkSession, files: DataFrame, export: DataFrame, image_si
     out = suite.join(head.groupBy().agg(F.first("objective").alias("objective"),
                                         F.first("n_train").alias("n_train")).withColumn("run_name", F.lit(run_name)),
                      "run_name")
+    # The one-row result is materialised while the embedded images are still cached.
+    out = cut_lineage(out)
     data.unpersist()
     return out
