@@ -17,7 +17,6 @@ logits are dot products computed with ``zip_with`` and ``aggregate`` inside the
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,8 +40,6 @@ DISCLAIMER = "Research use only; not a diagnostic device."
 K = 3
 # Broadcast the pivoted head table only below this many backbones (each row holds 3 × d weights).
 MAX_BROADCAST_HEADS = 10_000
-# Backbone heads fitted at the same time.
-MAX_CONCURRENT_FITS = 4
 
 
 def latest_extraction(features: DataFrame, cols: Sequence[str] = ("feature", "label")) -> DataFrame:
@@ -173,9 +170,8 @@ def train_head(rows: DataFrame, weights: DataFrame, vec: str = "feature", smooth
             out.append((bb, c, b, w))
         return out
 
-    # Each backbone is one distributed fit; a few fit at once so their small jobs overlap.
-    with ThreadPoolExecutor(max_workers=max(1, min(len(backbones), MAX_CONCURRENT_FITS))) as pool:
-        heads = [h for part in pool.map(fit, backbones) for h in part]
+    # Each backbone is one distributed fit.
+    heads = [h for bb in backbones for h in fit(bb)]
     expanded.unpersist()
     head = spark.createDataFrame(heads, "backbone string, class_index int, bias double, weight array<double>")
     obj = head_objective(rows.withColumn("_v", F.col(vec).cast("array<double>")), head, weights, "_v", smoothing, reg)
