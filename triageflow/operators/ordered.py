@@ -48,8 +48,9 @@ def scan_sliced(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column],
     * ``max_before_c`` for c in ``max_before``: the largest non-null c of earlier rows (or null);
     * ``last_c`` for c in ``last_non_null``: the last non-null c at or before the row (or null).
 
-    Rows equal in keys and order take an arbitrary but consistent order. Null keys form one key,
-    as in a window.
+    Rows equal in keys and order take an arbitrary order, which a recomputation may change; end
+    ``order`` with a unique column when numbers or previous values must name particular rows.
+    Null keys form one key, as in a window.
     """
     keys = list(keys)
     inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
