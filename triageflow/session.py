@@ -116,27 +116,22 @@ def ensure_parent(path: str) -> None:
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per session).
+    """Make this package importable by Python workers (once per application).
 
-    Clusters usually install the package on every node; when it is not installed there, a zip
-    of it is placed in the shared work folder and added to the session's Python files.
+    A zip of the package is added to the session's Python files; the driver serves it to every
+    executor, so nothing needs to be installed there and no shared folder is involved.
     """
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
     import zipfile
 
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles")
-    if not is_local_path(target):
-        _SHIPPED.add(id(sc))
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
         return
-    ensure_parent(target)
-    zpath = f"{target.replace('file:', '', 1)}/triageflow.zip"
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zpath = os.path.join(tempfile.mkdtemp(prefix="triageflow-py-"), "triageflow.zip")
     with zipfile.ZipFile(zpath, "w") as zf:
         for root, _, names in os.walk(pkg_dir):
             for n in names:
@@ -144,4 +139,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, n)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zpath)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
