@@ -6,9 +6,9 @@ meet: a distributed join on these prefixes gives the candidates. Before two cand
 compared in full, they must also share a prefix token under two further orders, rising and
 falling hash value. The result is exact: an order only decides which pairs are looked at early.
 
-Groups of many near copies are not expanded into all pairs. In a first step every document is
-compared with one document it shares a prefix token with; in a second, only pairs that this has
-not yet joined into one group.
+Groups of many near copies are not expanded into rows of pairs. Documents that share most of their
+prefix tokens with one and the same text are first compared among themselves, block by block, and
+only their groups leave a task; pairs are then made only across such hubs and groups.
 """
 
 from __future__ import annotations
@@ -197,25 +197,27 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     signed = cut_lineage(rows.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"))
     tokens = signed.where(F.col("doc_id").isNotNull()).select(F.struct("entity", "n").alias("set"), F.explode("prefix").alias("token"))
     same = Window.partitionBy("token")
-    shared = cut_lineage(tokens.withColumn("first", F.min("set").over(same)).withColumn("last", F.max("set").over(same))
-                         .where("first != last").select("token", "set", "first").distinct())
+    counted = tokens.distinct().withColumn("held", F.count(F.lit(1)).over(same)).where("held > 1")
+    shared = cut_lineage(counted)
 
     sets = _sets_of(rows, signed, shared, size)
+    # A text that many others were copied from shares more tokens than any of its copies do.
+    weights = shared.groupBy("set").agg(F.sum("held").alias("weight"))
+    leading = shared.join(weights, "set").withColumn("first", F.max(F.struct("weight", "set")).over(same)["set"])
+    often = leading.groupBy(F.col("set.entity").alias("entity"), F.col("first.entity").alias("hub")).count()
+    hubs = cut_lineage(often.groupBy("entity").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
+    groups = cut_lineage(connected_components(_links_around_hubs(hubs, sets, percent)))
+
+    grouped = (shared.select("token", "set", F.col("set.entity").alias("entity")).join(hubs, "entity")
+               .join(groups, F.col("entity") == F.col("id"), "left")
+               .select("token", "set", "hub", F.coalesce("component", "entity").alias("group")))
+    mixed = (grouped.withColumn("low", F.min(F.struct("hub", "group")).over(same)).withColumn("high", F.max(F.struct("hub", "group")).over(same))
+             .where("low.hub != high.hub").select("token", "set", "hub", "group"))
     near = lambda x, y: 100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"])
-    first = cut_lineage(shared.where((F.col("set") != F.col("first")) & near(F.col("set"), F.col("first")))
-                        .select(F.col("first.entity").alias("a"), F.col("set.entity").alias("b")).distinct())
-    links = cut_lineage(_alike_pairs(first, sets, percent))
-    groups = cut_lineage(connected_components(links))
-
-    grouped = (shared.select("token", "set").join(groups, F.col("set.entity") == F.col("id"), "left")
-               .select("token", "set", F.coalesce("component", "set.entity").alias("group")))
-    mixed = (grouped.withColumn("low", F.min("group").over(same)).withColumn("high", F.max("group").over(same))
-             .where("low != high").select("token", "set", "group"))
     x, y = mixed.alias("x"), mixed.alias("y")
-    across = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group"))
+    across = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group")) & (F.col("x.hub") != F.col("y.hub"))
                      & (F.col("x.set.entity") < F.col("y.set.entity")) & near(F.col("x.set"), F.col("y.set")))
-              .select(F.col("x.set.entity").alias("a"), F.col("y.set.entity").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
+              .select(F.col("x.set.entity").alias("a"), F.col("y.set.entity").alias("b")).distinct())
     more = _alike_pairs(across, sets, percent)
     joined = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
@@ -240,6 +242,62 @@ def _sets_of(rows: DataFrame, signed: DataFrame, shared: DataFrame, size: int) -
     return cut_lineage(texts.select("entity", whole("text").alias("s")).where(F.col("entity") == F.col("s.entity")).select("s.*"))
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Intersection sizes of all pairs of sets, by products of 0/1 matrices over the tokens they share."""
+    tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(tokens, kind="stable")
+    tokens, owner = tokens[order], owner[order]
+    new = np.concatenate(([True], tokens[1:] != tokens[:-1]))
+    number = np.cumsum(new) - 1
+    common = np.bincount(number)[number] > 1
+    number, owner = np.unique(number[common], return_inverse=True)[1], owner[common]
+    total = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    cuts = np.searchsorted(number, np.arange(0, (number[-1] if len(number) else -1) + 4097, 4096))
+    for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
+        has = np.zeros((len(sets), 4096), dtype=np.float32)
+        has[owner[lo:hi], number[lo:hi] % 4096] = 1
+        total += has @ has.T
+    return total
+
+
+def _links_around_hubs(hubs: DataFrame, sets: DataFrame, percent: int, block_rows: int = 256) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar sets with one hub into groups.
+
+    A hub with very many sets is cut into blocks, and pairs of blocks are compared in separate tasks.
+    """
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("cell")
+        cell, entity = rows["cell"].to_numpy(), rows["entity"].to_numpy()
+        tokens = rows["tokens"].combine_chunks()
+        starts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True]))).tolist()
+        out = []
+        for lo, hi in zip(starts[:-1], starts[1:], strict=True):
+            if hi - lo < 2:
+                continue
+            own = [np.frombuffer(t.as_buffer(), dtype=np.uint64) for t in tokens[lo:hi]]
+            n, shared = np.array([len(s) for s in own]), shared_counts(own)
+            a, b = np.nonzero(np.triu(100 * shared >= percent * (n[:, None] + n[None, :] - shared), 1))
+            root = entity[lo:hi].copy()
+            while True:
+                before, low = root.copy(), np.minimum(root[a], root[b])
+                np.minimum.at(root, a, low)
+                np.minimum.at(root, b, low)
+                if (root == before).all():
+                    break
+            linked = root != entity[lo:hi]
+            out.append((entity[lo:hi][linked], root[linked]))
+        a, b = (np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.zeros(0, dtype=np.int64),) * 2
+        return pa.table({"a": a, "b": b})
+
+    sizes = hubs.groupBy("hub").count().where("count > 1").select("hub", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
+    placed = hubs.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("entity"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = cut_lineage(placed.select("entity", F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
+    tasks = max(1, placed.count() // 1000)
+    return (placed.join(sets, "entity").withColumn("task", F.pmod("cell", F.lit(tasks)))
+            .groupBy("task").applyInArrow(compare, "a long, b long"))
+
+
 def _alike_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar."""
     @F.arrow_udf("boolean")
