@@ -59,6 +59,15 @@ def text_blocks(texts: pa.Array, size: int = 2_000_000) -> Iterator[list[bytes]]
         yield block
 
 
+def _id_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Blocks of texts with the values of the first column that belong to them."""
+    for batch in batches:
+        at = 0
+        for block in text_blocks(batch["text"]):
+            yield batch.column(0)[at:at + len(block)], block
+            at += len(block)
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, A-Z lower-cased, and each text's first word's number (and the end).
 
@@ -174,30 +183,27 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     classes = spark.sparkContext.broadcast(word_classes(rows))
 
-    @F.arrow_udf("n int, entity long, prefix array<long>")
-    def sign(texts: pa.Array) -> pa.Array:
-        n, entities, prefixes, seen = [], [], [], set()
-        for block in text_blocks(texts):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, block in _id_blocks(batches):
+            n, entities, prefixes, seen = [], [], [], set()
             for tokens, common in shingle_sets(block, size, classes.value):
                 n.append(len(tokens))
                 entity = _entity(tokens.tobytes()) if len(tokens) else None
                 entities.append(entity)
-                if entity is None or entity in seen:  # copies within a batch need one prefix only
+                if entity is None or entity in seen:  # copies within a block need one prefix only
                     prefixes.append(np.zeros(0, dtype=np.uint64))
                 else:
                     seen.add(entity)
                     order = np.argsort(common, kind="stable")
                     prefixes.append(tokens[order[:prefix_length(len(tokens), percent)]])
-        ends = np.cumsum([0] + [len(p) for p in prefixes]).astype(np.int32)
-        values = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, dtype=np.int64)
-        return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int32()), pa.array(entities, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-            ["n", "entity", "prefix"])
+            ends = np.cumsum([0] + [len(p) for p in prefixes]).astype(np.int32)
+            prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(n, pa.int32()), pa.array(entities, pa.int64()), prefix], ["doc_id", "n", "entity", "prefix"])
 
-    signed = cut_lineage(rows.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"))
+    signed = cut_lineage(rows.mapInArrow(sign, "doc_id long, n int, entity long, prefix array<long>"))
     tokens = signed.where(F.col("doc_id").isNotNull()).select(F.struct("entity", "n").alias("set"), F.explode("prefix").alias("token"))
     same = Window.partitionBy("token")
-    counted = tokens.distinct().withColumn("held", F.count(F.lit(1)).over(same)).where("held > 1")
+    counted = tokens.repartition("token").distinct().withColumn("held", F.count(F.lit(1)).over(same)).where("held > 1")
     shared = cut_lineage(counted)
 
     sets = _sets_of(rows, signed, shared, size)
@@ -231,15 +237,16 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
 
 def _sets_of(rows: DataFrame, signed: DataFrame, shared: DataFrame, size: int) -> DataFrame:
     """The shingle set of every entity that shares a prefix token: ``entity`` and ``tokens``."""
-    @F.arrow_udf("entity long, tokens binary")
-    def whole(texts: pa.Array) -> pa.Array:
-        found = [s.tobytes() for block in text_blocks(texts) for s, _ in shingle_sets(block, size)]
-        return pa.StructArray.from_arrays([pa.array([_entity(s) for s in found], pa.int64()), pa.array(found, pa.binary())], ["entity", "tokens"])
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for wanted, block in _id_blocks(batches):
+            found = [s.tobytes() for s, _ in shingle_sets(block, size)]
+            rows = [(e, f) for e, f in zip(wanted.to_pylist(), found, strict=True) if _entity(f) == e]
+            yield pa.RecordBatch.from_arrays([pa.array([e for e, _ in rows], pa.int64()), pa.array([f for _, f in rows], pa.binary())], ["entity", "tokens"])
 
     one_each = signed.groupBy("entity").agg(F.min("doc_id").alias("doc_id"))
     wanted = cut_lineage(one_each.join(shared.select("set.entity").distinct(), "entity").select("doc_id", "entity"))
     texts = rows.join(broadcast_if_small(wanted, 1 << 20), "doc_id")
-    return cut_lineage(texts.select("entity", whole("text").alias("s")).where(F.col("entity") == F.col("s.entity")).select("s.*"))
+    return cut_lineage(texts.select("entity", "text").mapInArrow(whole, "entity long, tokens binary"))
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
