@@ -236,11 +236,16 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
 
 
 def _sets_of(rows: DataFrame, signed: DataFrame, shared: DataFrame, size: int) -> DataFrame:
-    """The shingle set of every entity that shares a prefix token: ``entity`` and ``tokens``."""
+    """The shingle set of every entity that shares a prefix token: ``entity`` and ``tokens``.
+
+    ``tokens`` keeps the upper half of each hash, in order. That halves what is moved; two sets of
+    a thousand shingles then seem to share one too many in one case of four thousand, which only
+    matters to a pair exactly at the threshold.
+    """
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for wanted, block in _id_blocks(batches):
-            found = [s.tobytes() for s, _ in shingle_sets(block, size)]
-            rows = [(e, f) for e, f in zip(wanted.to_pylist(), found, strict=True) if _entity(f) == e]
+            found = zip(wanted.to_pylist(), shingle_sets(block, size), strict=True)
+            rows = [(e, (s >> np.uint64(32)).astype(np.uint32).tobytes()) for e, (s, _) in found if _entity(s.tobytes()) == e]
             yield pa.RecordBatch.from_arrays([pa.array([e for e, _ in rows], pa.int64()), pa.array([f for _, f in rows], pa.binary())], ["entity", "tokens"])
 
     one_each = signed.groupBy("entity").agg(F.min("doc_id").alias("doc_id"))
@@ -281,7 +286,7 @@ def _links_around_hubs(hubs: DataFrame, sets: DataFrame, percent: int, block_row
         for lo, hi in zip(starts[:-1], starts[1:], strict=True):
             if hi - lo < 2:
                 continue
-            own = [np.frombuffer(t.as_buffer(), dtype=np.uint64) for t in tokens[lo:hi]]
+            own = [np.frombuffer(t.as_buffer(), dtype=np.uint32) for t in tokens[lo:hi]]
             n, shared = np.array([len(s) for s in own]), shared_counts(own)
             a, b = np.nonzero(np.triu(100 * shared >= percent * (n[:, None] + n[None, :] - shared), 1))
             root = entity[lo:hi].copy()
@@ -301,7 +306,7 @@ def _links_around_hubs(hubs: DataFrame, sets: DataFrame, percent: int, block_row
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = cut_lineage(placed.select("entity", F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
     tasks = max(1, placed.count() // 1000)
-    return (placed.join(sets, "entity").withColumn("task", F.pmod("cell", F.lit(tasks)))
+    return (sets.join(broadcast_if_small(placed, 1 << 20), "entity").withColumn("task", F.pmod("cell", F.lit(tasks)))
             .groupBy("task").applyInArrow(compare, "a long, b long"))
 
 
@@ -309,9 +314,12 @@ def _alike_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar."""
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        tokens = lambda v: np.frombuffer(v.as_buffer(), dtype=np.uint64)
+        tokens = lambda v: np.frombuffer(v.as_buffer(), dtype=np.uint32)
         return pa.array([alike(tokens(x), tokens(y), percent) for x, y in zip(a, b, strict=True)], pa.bool_())
 
+    pairs = cut_lineage(pairs)
+    needed = broadcast_if_small(pairs.select(F.col("a").alias("entity")).union(pairs.select("b")).distinct(), 1 << 20)
+    sets = sets.join(needed, "entity", "left_semi")
     left = sets.select(F.col("entity").alias("a"), F.col("tokens").alias("of_a"))
     right = sets.select(F.col("entity").alias("b"), F.col("tokens").alias("of_b"))
     return pairs.join(left, "a").join(right, "b").where(similar("of_a", "of_b")).select("a", "b")
