@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import base64
 import re
-import struct
+from array import array
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
@@ -69,25 +70,38 @@ class PerfectHash:
 
 
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Merge a word's bytes by rank; of equal ranks the leftmost pair goes first."""
-    n = len(word)
+    """Merge a word's bytes by rank; of equal ranks the leftmost pair goes first.
+
+    Pieces form a linked list by their starts. A heap entry holds a pair's rank, start and end in
+    one integer; it is stale if a piece between these has changed since.
+    """
+    n, rank_of = len(word), ranks.get
+    bits = (n + 1).bit_length()
+    low, up = (1 << bits) - 1, 2 * bits
     after, before = list(range(1, n + 2)), list(range(-1, n))
-    heap = [(r, i, i + 2) for i in range(n - 1) if (r := ranks.get(word[i:i + 2])) is not None]
+    heap = []
+    for i in range(n - 1):
+        r = rank_of(word[i:i + 2])
+        if r is not None:
+            heap.append(r << up | i << bits | i + 2)
     heapify(heap)
-    gone = bytearray(n + 1)
     while heap:
-        _, i, end = heappop(heap)
-        if gone[i]:
-            continue
+        top = heappop(heap)
+        i, end = top >> bits & low, top & low
         mid = after[i]
-        if mid >= n or after[mid] != end:
+        if not i < mid < end or after[mid] != end:
             continue
-        after[i], before[end] = end, i
-        gone[mid] = 1
-        if end < n and (r := ranks.get(word[i:after[end]])) is not None:
-            heappush(heap, (r, i, after[end]))
-        if i and (r := ranks.get(word[before[i]:end])) is not None:
-            heappush(heap, (r, before[i], end))
+        after[i], before[end], after[mid] = end, i, 0
+        if end < n:
+            far = after[end]
+            r = rank_of(word[i:far])
+            if r is not None:
+                heappush(heap, r << up | i << bits | far)
+        if i:
+            start = before[i]
+            r = rank_of(word[start:end])
+            if r is not None:
+                heappush(heap, r << up | start << bits | end)
     out, i = [], 0
     while i < n:
         out.append(ranks[word[i:after[i]]])
@@ -128,13 +142,13 @@ class Encoder:
     def _word_ids(self, word: str) -> bytes:
         raw = word.encode()
         rank = self.words.get(raw)
-        return struct.pack("<i", rank) if rank is not None else np.array(merge_bytes(raw, self.ranks), dtype="<i4").tobytes()
+        return array("i", [rank] if rank is not None else merge_bytes(raw, self.ranks)).tobytes()
 
     def _encode(self, text: str) -> bytes:
         return b"".join(map(self.merged.__getitem__, self.split.findall(text)))
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian 32-bit integers.
+        """Ids as 32-bit integers.
 
         No pre-token reaches across a space that follows a visible character, so the text is cut
         there and each piece, with its leading space, is looked up on its own.
@@ -152,27 +166,37 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-_encoders: dict[int, Encoder] = {}
+_encoders: dict[tuple, Encoder] = {}
 
 
 class BpeTokenizer:
-    """``encode`` and ``decode`` columns by one vocabulary, which is sent to each worker once."""
+    """Encoding and decoding by one vocabulary, which is sent to each worker once."""
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str):
         self._vocabulary = spark.sparkContext.broadcast((ranks, pattern))
 
-    def encode(self, text: Column) -> Column:
-        """The token ids of a text, without special tokens; none for a null or empty text."""
+    def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batch_ids: int = 1 << 20) -> DataFrame:
+        """``doc_id`` and ``ids``, the token ids of each text, without special tokens.
+
+        A null or empty text has none. Every row is encoded, repeated ones too. Results leave a
+        worker in batches of about ``batch_ids`` ids.
+        """
         encoder = self._encoder_of()
 
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = encoder()
-            ids = [own.encode(t) if t else b"" for t in texts.to_pylist()]
-            ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
-
-        return encode(text)
+            for batch in batches:
+                ids, ends, first = bytearray(), [0], 0
+                for i, text in enumerate(batch.column(1), 1):
+                    if text.is_valid:
+                        ids += own.encode(text.as_py())
+                    ends.append(len(ids) // 4)
+                    if ends[-1] >= batch_ids or i == len(batch):
+                        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, dtype=np.int32)))
+                        yield pa.RecordBatch.from_arrays([batch.column(0)[first:i], lists], ["doc_id", "ids"])
+                        ids, ends, first = bytearray(), [0], i
+
+        return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(encode, "doc_id long, ids array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes of a list of token ids."""
@@ -181,7 +205,7 @@ class BpeTokenizer:
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
             own = encoder()
-            return pa.array([own.decode(i) if i else b"" for i in lists.to_pylist()], pa.binary())
+            return pa.array((own.decode(i.values.to_numpy().tolist()) if i.is_valid else b"" for i in lists), pa.binary())
 
         return decode(ids)
 
@@ -189,7 +213,7 @@ class BpeTokenizer:
         vocabulary = self._vocabulary
 
         def own() -> Encoder:
-            key = vocabulary._jbroadcast.id() if vocabulary._jbroadcast else id(vocabulary)
+            key = hash(vocabulary.value[1]), len(vocabulary.value[0]), id(vocabulary.value)
             if key not in _encoders:
                 _encoders.clear()
                 _encoders[key] = Encoder(*vocabulary.value)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,56 +71,49 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """A byte-level BPE tokenizer from a JSON definition that lower-cases and drops white space.
 
-    Its tokens never reach across white space, so words are tokenized once and remembered, up to a
-    fixed number of them. Plain words go straight to the merge model; all others take the whole
-    tokenizer.
+    Its tokens never reach across white space, so a word is tokenized when first met and then
+    remembered, up to ``limit`` words. Plain words go straight to the merge model; all others take
+    the whole tokenizer.
     """
 
-    def __init__(self, definition: str, end_id: int, limit: int = 250_000):
+    def __init__(self, definition: str, end_id: int, limit: int = 600_000):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.end, self.limit = end_id, limit
+        self.merge, self.limit, self.letters = self.tokenizer.model.tokenize, limit, _byte_letters()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4")
+        self.kind = "H" if self.dtype.itemsize == 2 else "I"
         self.last = self.dtype.type(end_id).tobytes()
-        self.known: dict[str, bytes] = {"": b""}
-        self.plain: dict[str, bytes] = {}
-        self.letters = _byte_letters()
+        self.marks = {m: self._plain(m) for m in ("", ".", ",")}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, then the end id, as unsigned integers of ``dtype``."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        if len(known) > self.limit:
-            known = self.known = {"": b""}
-        others = []
-        for word in set().union(*words) - known.keys():
-            plain = _PLAIN_WORD.fullmatch(word)
-            if plain:
-                known[word] = self._plain(plain[1].lower()) + (self._plain(plain[2]) if plain[2] else b"")
-            else:
-                others.append(word)
-        for i in range(0, len(others), 4096):
-            part = others[i:i + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, dtype=self.dtype).tobytes()
-        return [b"".join(map(known.__getitem__, w)) + self.last for w in words]
-
+        find = self.__getitem__
+        return [b"".join(map(find, (t or "").replace("\n", " ").split(" "))) + self.last for t in texts]
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            found = array(self.kind, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif plain[2]:
+            found = self[plain[1].lower()] + self.marks[plain[2]]
+        else:
+            found = self._plain(word.lower())
+        if len(word) <= 64:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = found
+        return found
 
     def _plain(self, word: str) -> bytes:
-        found = self.plain.get(word)
-        if found is None:
-            if len(self.plain) > self.limit:
-                self.plain.clear()
-            seen = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            ids = [t.id for t in self.tokenizer.model.tokenize(seen)]
-            found = self.plain[word] = np.array(ids, dtype=self.dtype).tobytes()
-        return found
+        seen = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return array(self.kind, [t.id for t in self.merge(seen)]).tobytes()
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

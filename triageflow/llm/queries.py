@@ -87,7 +87,7 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and checksums of every document's ids and of the bytes they decode to."""
     bpe = byte_bpe.BpeTokenizer(spark, byte_bpe.read_ranks(_tokenizer_path(RANK_FILE)), SPLIT_PATTERN)
-    ids = _table(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    ids = bpe.encode(_table(spark, tables_dir, "documents"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                       F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
