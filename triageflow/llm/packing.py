@@ -71,6 +71,15 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _lower(text: str) -> str:
+    """Lower-case a Latin-1 text, so that fewer words differ; others are left to the tokenizer."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
+
+
 class WordTokenizer(dict):
     """A byte-level BPE tokenizer from a JSON definition that lower-cases and drops white space.
 
@@ -95,7 +104,7 @@ class WordTokenizer(dict):
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, then the end id, as unsigned integers of ``dtype``."""
         find = self.__getitem__
-        return [b"".join(map(find, (t or "").replace("\n", " ").split(" "))) + self.last for t in texts]
+        return [b"".join(map(find, _lower(t or "").replace("\n", " ").split(" "))) + self.last for t in texts]
 
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word)
