@@ -112,7 +112,7 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 class RecentWords(dict):
     """Remembers what ``make`` returned for recent keys: two generations of ``limit`` short keys."""
 
-    def __init__(self, make, limit: int = 200_000, longest: int = 64):
+    def __init__(self, make, limit: int = 120_000, longest: int = 64):
         super().__init__()
         self.make, self.limit, self.longest, self.old = make, limit, longest, {}
 
