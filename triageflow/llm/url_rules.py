@@ -90,13 +90,16 @@ def url_path(url: Column) -> Column:
 
 
 def word_frequency(urls: DataFrame, rules: list[UrlRule]) -> dict[str, int]:
-    """For each word of the rules, the number of rows whose ``target`` holds it."""
+    """For each word of the rules, the number of rows whose ``target`` holds it.
+
+    The words are as few as the rule list, which every worker holds anyway, so they are broadcast.
+    """
     wanted = sorted({w for rule in rules for w in rule.words()})
     if not wanted:
         return {}
     words = F.array_distinct(F.split(F.translate("target", UPPER, LOWER), "[^a-z0-9]+"))
     wanted_rows = urls.sparkSession.createDataFrame([(w,) for w in wanted], "word string")
-    counts = urls.select(F.explode(words).alias("word")).join(wanted_rows, "word").groupBy("word").count()
+    counts = urls.select(F.explode(words).alias("word")).join(F.broadcast(wanted_rows), "word").groupBy("word").count()
     return {r["word"]: r["count"] for r in counts.collect()}
 
 
