@@ -220,10 +220,17 @@ def ingest_epoch_logs_job(spark: SparkSession, source: str, table: str, checkpoi
 
 
 def leaderboard_job(spark: SparkSession, train_runs: DataFrame, epochs: DataFrame, table: str) -> DataFrame:
-    """Build the leaderboard and upsert it into ``table`` by run_name; return the stored table."""
+    """Build the leaderboard and upsert it into ``table`` by run_name; return the stored table.
+
+    Ranks are those of the merged table, so they stay right when runs are added later.
+    """
     from triageflow.operators import history as HI
 
-    store.upsert(spark, table, HI.leaderboard(train_runs, epochs), ["run_name"])
+    board, old = HI.leaderboard(train_runs, epochs), store.read_current(spark, table)
+    if old is not None:
+        others = old.join(board.select("run_name"), "run_name", "left_anti")
+        board = HI.rank_by_f1(others.unionByName(board).drop("rank"))
+    store.commit(spark, table, {"data": board})
     return store.read_current(spark, table)
 
 

@@ -31,6 +31,14 @@ from triageflow.streaming import uploads as SU
 BY = ["run_name", "eval_set"]
 
 
+def _stream_path(d: str, name: str) -> str:
+    """A table's path for a file stream, be the table one file or a folder of part files.
+
+    A stream takes a single file only through a pattern, so the last letter is written as one.
+    """
+    return f"{d}/{name}.parque[t]"
+
+
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
@@ -330,7 +338,7 @@ def evaluate_run(spark: SparkSession, d: str) -> DataFrame:
 def ingest_epoch_logs(spark: SparkSession, d: str) -> DataFrame:
     """Ingest the log lines with the resumable job (quarantine, upsert) and read the epoch table."""
     work = fresh_dir(spark, "epochs")
-    jobs.ingest_epoch_logs_job(spark, d, f"{work}/table", f"{work}/checkpoint", pattern="epoch_log.parquet")
+    jobs.ingest_epoch_logs_job(spark, _stream_path(d, "epoch_log"), f"{work}/table", f"{work}/checkpoint")
     return store.read_current(spark, f"{work}/table/epochs").select(*EP.EPOCH_COLUMNS)
 
 
@@ -353,7 +361,7 @@ def study_progress(spark: SparkSession, d: str) -> DataFrame:
 
 def live_best_epoch(spark: SparkSession, d: str) -> DataFrame:
     work = fresh_dir(spark, "live-best-epoch")
-    SE.run_live_best_epoch(spark, d, f"{work}/changes", f"{work}/checkpoint", pattern="epoch_log.parquet")
+    SE.run_live_best_epoch(spark, _stream_path(d, "epoch_log"), f"{work}/changes", f"{work}/checkpoint")
     return SE.read_live_best_epoch(spark, f"{work}/changes")
 
 
@@ -406,12 +414,11 @@ def train_run(spark: SparkSession, d: str) -> DataFrame:
 def score_stream(spark: SparkSession, d: str) -> DataFrame:
     work = fresh_dir(spark, "score-stream")
     heads = H.stored_heads(_t(spark, d, "head_weights"))
-    SU.run_score_stream(spark, d, heads, "efficientnet_b3", f"{work}/out", f"{work}/checkpoint",
-                        pattern="uploads.parquet")
+    SU.run_score_stream(spark, _stream_path(d, "uploads"), heads, "efficientnet_b3", f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 
 def hourly_upload_counts(spark: SparkSession, d: str) -> DataFrame:
     work = fresh_dir(spark, "hourly-uploads")
-    SU.run_hourly_counts(spark, d, f"{work}/changes", f"{work}/checkpoint", pattern="uploads.parquet")
+    SU.run_hourly_counts(spark, _stream_path(d, "uploads"), f"{work}/changes", f"{work}/checkpoint")
     return SU.read_hourly_counts(spark, f"{work}/changes")

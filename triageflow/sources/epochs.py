@@ -44,12 +44,12 @@ def parse_epoch_lines(epoch_log: DataFrame) -> DataFrame:
     epoch_text = F.trim(as_map["epoch"])
     ts_text = as_map["timestamp"]
     is_object = F.trim(line).startswith("{") & as_map.isNotNull()
-    int_epoch = epoch_text.rlike(r"^-?\d+$") & rec["epoch"].isNotNull()
+    int_epoch = epoch_text.rlike(r"^-?\d+$") & rec["epoch"].try_cast("int").isNotNull()
     good_ts = ts_text.rlike(_ISO_OFFSET)
     parsed = epoch_log.select(
         "run_name", "line_no", "ingested_at", "line",
-        F.when(is_object & int_epoch, rec["epoch"].cast("int")).alias("epoch"),
-        F.when(good_ts, ts_text.cast("timestamp")).alias("logged_at"),
+        F.when(is_object & int_epoch, rec["epoch"].try_cast("int")).alias("epoch"),
+        F.when(good_ts, ts_text.try_cast("timestamp")).alias("logged_at"),
         *[rec[k].alias(c) for k, c in METRIC_KEYS],
         F.map_filter(as_map, lambda k, v: ~k.isin(*_KNOWN)).alias("extra"),
         is_object.alias("_obj"), int_epoch.alias("_int"), good_ts.alias("_ts"),
