@@ -60,8 +60,8 @@ def project(documents: list[np.ndarray]) -> np.ndarray:
     return counts @ np.random.default_rng(7).standard_normal((HASHED, DIMENSIONS))
 
 
-#: Letters that lower-casing and composition leave as one letter each, then a full stop or comma.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Letters that lower-casing and composition leave as one letter each, then ASCII marks but no apostrophe.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -99,7 +99,6 @@ class WordTokenizer(dict):
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4")
         self.kind = "H" if self.dtype.itemsize == 2 else "I"
         self.last = self.dtype.type(end_id).tobytes()
-        self.marks = {m: self._plain(m) for m in ("", ".", ",")}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, then the end id, as unsigned integers of ``dtype``."""
@@ -111,7 +110,7 @@ class WordTokenizer(dict):
         if plain is None:
             found = array(self.kind, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         elif plain[2]:
-            found = self[plain[1].lower()] + self.marks[plain[2]]
+            found = self[plain[1].lower()] + self[plain[2]]
         else:
             found = self._plain(word.lower())
         if len(word) <= 64:
