@@ -1,10 +1,8 @@
-"""Per-image helpers: recognise, measure and decode PNG bytes; recognise and measure JPEG bytes.
+"""Per-image helpers: recognise, measure and decode PNG and JPEG bytes, whatever a file name says.
 
 These run inside Arrow-batched Python tasks (``pandas_udf`` / ``mapInPandas``); Spark spreads
-the files over tasks. PNG is decoded fully (zlib and the five scan-line filters), which also
-proves the stream complete: a truncated file fails its CRC, its inflate or its IEND check. JPEG
-streams are validated by walking their segment structure (SOI, a frame header, a scan, EOI at
-the end); their pixels are not decoded here.
+the files over tasks. Measuring an image (``probe``) proves its stream complete without
+reconstructing pixels: PNG checksums, data size and filter types, or JPEG segments up to the end marker.
 """
 
 from __future__ import annotations
@@ -14,17 +12,23 @@ import zlib
 
 import numpy as np
 
+from triageflow.functions import jpeg
+
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-# Channels per PNG colour type: grey, RGB, palette, grey + alpha, RGBA.
-_PNG_CHANNELS = {0: 1, 2: 3, 3: 3, 4: 2, 6: 4}
-# JPEG start-of-frame markers that carry the image size (all but DHT/JPG/DAC).
-_SOF_MARKERS = {0xC0, 0xC1, 0xC2, 0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF}
+# Samples per pixel and allowed bit depths of each PNG colour type: grey, RGB, palette, grey + alpha, RGBA.
+_PNG_TYPES = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8)), 4: (2, (8, 16)), 6: (4, (8, 16))}
+# First row, first column, row step and column step of each pass of an interlaced PNG.
+_PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
 
 
 class ImageError(ValueError):
     pass
 
 
+# What malformed bytes raise on their way through the decoders.
+UNREADABLE = (ValueError, IndexError, KeyError, TypeError, StopIteration, OverflowError, struct.error, zlib.error)
+
+
 def _png_chunks(data: bytes):
     pos = len(PNG_SIGNATURE)
     while pos + 12 <= len(data):
@@ -44,124 +48,130 @@ def _png_chunks(data: bytes):
     raise ImageError("no IEND")
 
 
-def decode_png(data: bytes) -> np.ndarray:
-    """Pixels as uint8 (height, width, channels); palette images are expanded to RGB(A)."""
-    if not data.startswith(PNG_SIGNATURE):
-        raise ImageError("not png")
-    ihdr, idat, palette, trns = None, [], None, None
-    for ctype, body in _png_chunks(data):
-        if ctype == b"IHDR":
-            ihdr = struct.unpack(">IIBBBBB", body)
-        elif ctype == b"IDAT":
-            idat.append(body)
-        elif ctype == b"PLTE":
-            palette = np.frombuffer(body, np.uint8).reshape(-1, 3)
-        elif ctype == b"tRNS":
-            trns = np.frombuffer(body, np.uint8)
-    if ihdr is None or not idat:
-        raise ImageError("missing header or data")
-    width, height, depth, ctype_, _, _, interlace = ihdr
-    if depth != 8 or interlace != 0 or ctype_ not in _PNG_CHANNELS:
-        raise ImageError("unsupported png layout")
-    ch = 1 if ctype_ == 3 else _PNG_CHANNELS[ctype_]
-    stride = width * ch
-    try:
-        raw = zlib.decompress(b"".join(idat))
-    except zlib.error as exc:
-        raise ImageError("bad deflate") from exc
-    if len(raw) != height * (stride + 1):
-        raise ImageError("wrong data size")
-    rows = np.frombuffer(raw, np.uint8).reshape(height, stride + 1)
-    out = np.zeros((height, stride), np.uint8)
-    prev = np.zeros(stride, np.uint8)
-    for y in range(height):
-        f, line = rows[y, 0], rows[y, 1:]
-        cur = line.copy()
-        if f == 1:
-            sums = np.cumsum(line.reshape(-1, ch).astype(np.uint32), axis=0) & 0xFF
-            cur = sums.astype(np.uint8).reshape(-1)
-        elif f == 2:
-            cur = (line.astype(np.uint16) + prev).astype(np.uint8)
-        elif f == 3:
-            for x in range(stride):
-                left = int(cur[x - ch]) if x >= ch else 0
-                cur[x] = (int(line[x]) + ((left + int(prev[x])) >> 1)) & 0xFF
-        elif f == 4:
-            for x in range(stride):
-                a = int(cur[x - ch]) if x >= ch else 0
-                c = int(prev[x - ch]) if x >= ch else 0
-                b = int(prev[x])
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
-                cur[x] = (int(line[x]) + pred) & 0xFF
-        elif f != 0:
-            raise ImageError("bad filter")
-        out[y] = cur
-        prev = cur
-    img = out.reshape(height, width, ch)
-    if ctype_ == 3:
-        if palette is None or img.max(initial=0) >= len(palette):
-            raise ImageError("bad palette")
-        rgb = palette[img[..., 0]]
-        if trns is not None:
-            alpha = np.full(len(palette), 255, np.uint8)
-            alpha[: len(trns)] = trns[: len(palette)]
-            rgb = np.concatenate([rgb, alpha[img[..., 0]][..., None]], axis=2)
-        img = rgb
-    return img
-
-
-def jpeg_size(data: bytes) -> tuple[int, int, int]:
-    """(height, width, channels) of a structurally complete JPEG stream, else ImageError."""
-    if not data.startswith(b"\xff\xd8") or not data.rstrip(b"\x00").endswith(b"\xff\xd9"):
-        raise ImageError("not a complete jpeg")
-    pos, size, scanned = 2, None, False
-    while pos + 4 <= len(data):
-        if data[pos] != 0xFF:
-            raise ImageError("bad marker")
-        marker = data[pos + 1]
-        if marker == 0xFF:
-            pos += 1
-            continue
-        (seglen,) = struct.unpack(">H", data[pos + 2:pos + 4])
-        if marker in _SOF_MARKERS:
-            if pos + 10 > len(data):
-                raise ImageError("short frame header")
-            h, w = struct.unpack(">HH", data[pos + 5:pos + 9])
-            size = (h, w, data[pos + 9])
-        if marker == 0xDA:
-            scanned = True
-            break
-        pos += 2 + seglen
-    if size is None or not scanned or size[0] == 0 or size[1] == 0:
-        raise ImageError("incomplete jpeg")
-    return size
+class _Png:
+    """A PNG's header, palette and filtered scan lines, checked for completeness."""
+
+    def __init__(self, data: bytes):
+        header, packed, self.palette, self.alphas = None, [], None, None
+        for ctype, body in _png_chunks(data):
+            if ctype == b"IHDR":
+                header = struct.unpack(">IIBBBBB", body)
+            elif ctype == b"IDAT":
+                packed.append(body)
+            elif ctype == b"PLTE":
+                self.palette = np.frombuffer(body, np.uint8).reshape(-1, 3)
+            elif ctype == b"tRNS":
+                self.alphas = np.frombuffer(body, np.uint8)
+        if header is None or not packed:
+            raise ImageError("missing header or data")
+        self.width, self.height, self.depth, self.colour, _, _, self.interlaced = header
+        self.samples, depths = _PNG_TYPES.get(self.colour, (0, ()))
+        if self.depth not in depths or self.interlaced > 1 or not self.width or not self.height:
+            raise ImageError("bad header")
+        if self.colour == 3 and self.palette is None:
+            raise ImageError("no palette")
+        raw = np.frombuffer(zlib.decompress(b"".join(packed)), np.uint8)
+        self.parts, at = [], 0
+        for y, x, down, across in _PASSES if self.interlaced else ((0, 0, 1, 1),):
+            rows, columns = -(-(self.height - y) // down), -(-(self.width - x) // across)
+            if rows <= 0 or columns <= 0:
+                continue
+            line = 1 + (columns * self.samples * self.depth + 7) // 8
+            lines = raw[at:at + rows * line]
+            if len(lines) < rows * line or lines[::line].max() > 4:
+                raise ImageError("bad scan lines")
+            self.parts.append(((slice(y, None, down), slice(x, None, across)), columns, lines.reshape(rows, line)))
+            at += rows * line
+        if at != len(raw):
+            raise ImageError("wrong data size")
+
+    @property
+    def channels(self) -> int:
+        """Channels of the decoded image; a palette gives colours, with alpha if it has any."""
+        return (3 if self.alphas is None else 4) if self.colour == 3 else self.samples
+
+    def pixels(self) -> np.ndarray:
+        out = np.empty((self.height, self.width, self.samples), np.uint8)
+        for place, columns, lines in self.parts:
+            flat = _unfilter(lines, max(1, self.samples * self.depth // 8))
+            if self.depth == 16:
+                flat = flat[:, ::2]
+            elif self.depth < 8:
+                shifts = np.arange(8 - self.depth, -1, -self.depth)
+                flat = (flat[:, :, None] >> shifts & (1 << self.depth) - 1).reshape(len(flat), -1)[:, :columns]
+                if self.colour == 0:
+                    flat = flat * (255 // ((1 << self.depth) - 1))
+            out[place] = flat.reshape(len(flat), columns, self.samples)
+        if self.colour != 3:
+            return out
+        colours = np.zeros((256, self.channels), np.uint8)
+        colours[:len(self.palette), :3] = self.palette
+        if self.alphas is not None:
+            colours[:, 3] = 255
+            colours[:len(self.alphas), 3] = self.alphas
+        return colours[out[..., 0]]
+
+
+def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
+    """Undo the line filters; ``step`` is the distance in bytes to the pixel on the left.
+
+    A pixel needs its left, upper and upper-left neighbours, so all pixels of one anti-diagonal
+    are computed together, whatever the filters of their lines.
+    """
+    kinds, rows = lines[:, 0], len(lines)
+    if not kinds.any():
+        return lines[:, 1:]
+    columns = (lines.shape[1] - 1) // step
+    coded = lines[:, 1:].reshape(rows * columns, step).astype(np.int16)
+    done = np.zeros(((rows + 1) * (columns + 1), step), np.int16)
+    sub, up, average, paeth = ((kinds == k).astype(np.int16)[:, None] for k in (1, 2, 3, 4))
+    for d in range(rows + columns - 1):
+        top, bottom = max(0, d - columns + 1), min(rows, d + 1)
+        n = bottom - top
+
+        def diagonal(cells: np.ndarray, y: int, x: int, stride: int) -> np.ndarray:
+            first = (top + y) * stride + d - top + x
+            return cells[first:first + (n - 1) * (stride - 1) + 1:max(1, stride - 1)]
+
+        left, above = diagonal(done, 1, 0, columns + 1), diagonal(done, 0, 1, columns + 1)
+        corner = diagonal(done, 0, 0, columns + 1)
+        by_left, by_above = abs(above - corner), abs(left - corner)
+        by_corner = abs(left + above - 2 * corner)
+        nearest = np.where((by_left <= by_above) & (by_left <= by_corner), left, np.where(by_above <= by_corner, above, corner))
+        here = slice(top, bottom)
+        guess = sub[here] * left + up[here] * above + average[here] * (left + above >> 1) + paeth[here] * nearest
+        source = coded[d - top + top * columns:][:(n - 1) * (columns - 1) + 1:max(1, columns - 1)] if columns > 1 else coded[d:d + 1]
+        diagonal(done, 1, 1, columns + 1)[:] = source + guess & 255
+    return done.reshape(rows + 1, columns + 1, step)[1:, 1:].astype(np.uint8).reshape(rows, -1)
 
 
 def probe(data: bytes | None) -> tuple[bool, int | None, int | None, int | None]:
     """(is_image, height, width, channels) for PNG or JPEG bytes, whatever the file name says."""
-    if not data:
-        return False, None, None, None
     try:
-        if data.startswith(PNG_SIGNATURE):
-            img = decode_png(bytes(data))
-            return True, img.shape[0], img.shape[1], img.shape[2]
-        if data.startswith(b"\xff\xd8"):
-            h, w, c = jpeg_size(bytes(data))
-            return True, h, w, c
-    except (ImageError, struct.error, IndexError, ValueError):
+        if data and data.startswith(PNG_SIGNATURE):
+            png = _Png(bytes(data))
+            return True, png.height, png.width, png.channels
+        if data and data.startswith(b"\xff\xd8"):
+            return True, *jpeg.size(bytes(data))
+    except UNREADABLE:
         pass
     return False, None, None, None
 
 
-def decode_rgb(data: bytes) -> np.ndarray:
-    """RGB pixels (height, width, 3) float32 in [0, 1] from PNG bytes."""
-    img = decode_png(bytes(data))
-    if img.shape[2] == 1:
-        img = np.repeat(img, 3, axis=2)
-    elif img.shape[2] == 2:
-        img = np.repeat(img[..., :1], 3, axis=2)
-    elif img.shape[2] == 4:
-        img = img[..., :3]
-    return img.astype(np.float32) / 255.0
+def decode(data: bytes | None) -> np.ndarray:
+    """Pixels as uint8 (height, width, channels); anything but a complete image raises ImageError."""
+    try:
+        if data and data.startswith(PNG_SIGNATURE):
+            return _Png(bytes(data)).pixels()
+        if data and data.startswith(b"\xff\xd8"):
+            return jpeg.decode(bytes(data))
+    except UNREADABLE as problem:
+        raise ImageError("undecodable") from problem
+    raise ImageError("neither PNG nor JPEG")
+
+
+def decode_rgb(data: bytes | None) -> np.ndarray:
+    """RGB pixels (height, width, 3) float32 in [0, 1]; grey gives three equal channels, alpha is left out."""
+    pixels = decode(data)
+    colours = pixels[..., :3] if pixels.shape[2] > 2 else np.repeat(pixels[..., :1], 3, axis=2)
+    return colours.astype(np.float32) / 255.0

@@ -1,0 +1,290 @@
+"""Pixels of JPEG bytes: sequential and progressive Huffman streams, in grey or colour.
+
+Symbols are read one at a time through 16-bit lookup tables; everything after them (dequantising,
+inverse cosine transform, upsampling, colour) is done for all blocks at once.
+"""
+
+from __future__ import annotations
+
+import re
+import struct
+from array import array
+from functools import lru_cache
+
+import numpy as np
+
+# End of a scan's data: the first marker that is neither a stuffed zero nor a restart.
+_NEXT_MARKER = re.compile(rb"\xff+[^\x00\xff\xd0-\xd7]")
+_RESTART = re.compile(rb"\xff+[\xd0-\xd7]")
+# Markers without a segment of their own: TEM and the restarts.
+_BARE = {0x01, *range(0xD0, 0xD8)}
+# Frames that carry an image size: all start-of-frame markers (0xC4, 0xC8 and 0xCC are others).
+FRAMES = set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
+_HUFFMAN_FRAMES = {0xC0, 0xC1, 0xC2}
+
+
+class JpegError(ValueError):
+    pass
+
+
+def _zigzag() -> list[int]:
+    """Place of each coefficient, in stream order, in its row-major 8 x 8 block."""
+    cells = [(y, x) for y in range(8) for x in range(8)]
+    return [y * 8 + x for y, x in sorted(cells, key=lambda c: (sum(c), c[0] if sum(c) % 2 else c[1]))]
+
+
+_ORDER = _zigzag()
+_K = np.arange(8)
+_COSINES = np.cos((2 * _K[None, :] + 1) * _K[:, None] * np.pi / 16) * np.where(_K == 0, np.sqrt(0.125), 0.5)[:, None]
+
+
+def segments(data: bytes):
+    """(marker, body, scan data) of each segment up to the end marker, which must be there."""
+    pos = 2
+    while True:
+        while data[pos:pos + 2] == b"\xff\xff":
+            pos += 1
+        if len(data) < pos + 2 or data[pos] != 0xFF:
+            raise JpegError("no end marker")
+        marker = data[pos + 1]
+        pos += 2
+        if marker == 0xD9:
+            return
+        if marker in _BARE:
+            continue
+        end = pos + int.from_bytes(data[pos:pos + 2], "big")
+        if end < pos + 2 or end > len(data):
+            raise JpegError("truncated segment")
+        body, scan = data[pos + 2:end], b""
+        if marker == 0xDA:
+            following = _NEXT_MARKER.search(data, end)
+            if following is None:
+                raise JpegError("truncated scan")
+            scan, end = data[end:following.start()], following.start()
+        yield marker, body, scan
+        pos = end
+
+
+def size(data: bytes) -> tuple[int, int, int]:
+    """(height, width, channels) of a complete stream, read without decoding its pixels."""
+    frame, scanned = None, False
+    for marker, body, scan in segments(data):
+        if marker in FRAMES:
+            if marker not in _HUFFMAN_FRAMES or body[0] != 8:
+                raise JpegError("unsupported coding")
+            frame = struct.unpack(">HH", body[1:5]) + (1 if body[5] == 1 else 3,)
+        scanned |= marker == 0xDA and len(scan) > 0
+    if frame is None or not scanned or 0 in frame:
+        raise JpegError("no image")
+    return frame
+
+
+@lru_cache(maxsize=64)
+def _codes(counts: bytes, symbols: bytes) -> array:
+    """For every 16-bit window: code length << 8 | symbol of the code it starts with (0: none)."""
+    lengths = np.repeat(np.arange(1, 17), np.frombuffer(counts, np.uint8))
+    values = lengths << 8 | np.frombuffer(symbols, np.uint8)[:len(lengths)]
+    table = np.repeat(values, 1 << (16 - lengths))
+    if len(table) > 1 << 16:
+        raise JpegError("bad code table")
+    return array("H", np.pad(table, (0, (1 << 16) - len(table))).astype(np.uint16).tobytes())
+
+
+class _Component:
+    def __init__(self, key: int, h: int, v: int, table: int):
+        self.key, self.h, self.v, self.table = key, h, v, table
+
+    def allocate(self, width: int, height: int, h_max: int, v_max: int) -> None:
+        """Room for whole units of the interleaved order; a scan of its own covers ``wide x high`` blocks."""
+        self.wide = -(-width * self.h // (8 * h_max))
+        self.high = -(-height * self.v // (8 * v_max))
+        self.stride = -(-width // (8 * h_max)) * self.h
+        self.rows = -(-height // (8 * v_max)) * self.v
+        self.blocks = array("i", bytes(256 * self.stride * self.rows))
+
+
+def _scan_blocks(parts: list[_Component], across: int, down: int) -> list[list[tuple[int, int]]]:
+    """Per unit of a scan: (index in ``parts``, offset of the block's coefficients)."""
+    if len(parts) == 1:
+        c = parts[0]
+        return [[(0, 64 * (y * c.stride + x))] for y in range(c.high) for x in range(c.wide)]
+    return [
+        [(i, 64 * ((y * c.v + v) * c.stride + x * c.h + h)) for i, c in enumerate(parts) for v in range(c.v) for h in range(c.h)]
+        for y in range(down) for x in range(across)
+    ]
+
+
+def _windows(data: bytes) -> array:
+    """The 24 bits that start at each byte; zeros follow the end."""
+    b = np.frombuffer(data + bytes(66), np.uint8).astype(np.uint32)
+    return array("I", (b[:-2] << 16 | b[1:-1] << 8 | b[2:]).tobytes())
+
+
+def _read_first(data, units, parts, codes, first, last, shift) -> None:
+    """Decode the first (or only) pass over coefficients ``first`` to ``last`` of each block."""
+    words, pos, skip = _windows(data), 0, 0
+    previous = [0] * len(parts)
+    for unit in units:
+        for i, at in unit:
+            out, (dc, ac), k = parts[i].blocks, codes[i], first
+            if k == 0:
+                code = dc[words[pos >> 3] >> (8 - (pos & 7)) & 0xFFFF]
+                pos, bits = pos + (code >> 8), code & 255
+                if not code or bits > 15:
+                    raise JpegError("bad code")
+                if bits:
+                    value = (words[pos >> 3] >> (8 - (pos & 7)) & 0xFFFF) >> (16 - bits)
+                    pos += bits
+                    previous[i] += value if value >> (bits - 1) else value - (1 << bits) + 1
+                out[at] = previous[i] << shift
+                k = 1
+            if skip:
+                skip -= 1
+                continue
+            while k <= last:
+                code = ac[words[pos >> 3] >> (8 - (pos & 7)) & 0xFFFF]
+                if not code:
+                    raise JpegError("bad code")
+                pos, run, bits = pos + (code >> 8), code >> 4 & 15, code & 15
+                if bits:
+                    k += run
+                    value = (words[pos >> 3] >> (8 - (pos & 7)) & 0xFFFF) >> (16 - bits)
+                    pos += bits
+                    out[at + _ORDER[k]] = (value if value >> (bits - 1) else value - (1 << bits) + 1) << shift
+                    k += 1
+                elif run == 15:
+                    k += 16
+                else:
+                    # This block ends here, and so do the next 2^run + extra - 1 blocks.
+                    extra = (words[pos >> 3] >> (8 - (pos & 7)) & 0xFFFF) >> (16 - run)
+                    pos, skip = pos + run, (1 << run) + extra - 1
+                    break
+    if pos > 8 * len(data):
+        raise JpegError("scan data end early")
+
+
+def _read_refinement(data, units, parts, codes, first, last, shift) -> None:
+    """Decode a later pass, which adds one bit to coefficients ``first`` to ``last``."""
+    words, pos, skip, one = _windows(data), 0, 0, 1 << shift
+
+    def bit() -> int:
+        nonlocal pos
+        pos += 1
+        return words[pos - 1 >> 3] >> (23 - (pos - 1 & 7)) & 1
+
+    def refine(out, place: int) -> None:
+        if bit() and not abs(out[place]) & one:
+            out[place] += one if out[place] > 0 else -one
+
+    for unit in units:
+        for i, at in unit:
+            out, ac, k = parts[i].blocks, codes[i][1], first
+            if k == 0:
+                out[at] |= bit() << shift
+                continue
+            while k <= last and not skip:
+                code = ac[words[pos >> 3] >> (8 - (pos & 7)) & 0xFFFF]
+                if not code:
+                    raise JpegError("bad code")
+                pos, run, value = pos + (code >> 8), code >> 4 & 15, 0
+                if code & 15:
+                    value = one if bit() else -one
+                elif run < 15:
+                    skip = 1 << run
+                    for j in range(run):
+                        skip += bit() << (run - 1 - j)
+                    break
+                while k <= last:
+                    place = at + _ORDER[k]
+                    k += 1
+                    if out[place]:
+                        refine(out, place)
+                    elif run:
+                        run -= 1
+                    else:
+                        out[place] = value
+                        break
+            if skip:
+                skip -= 1
+                for j in range(k, last + 1):
+                    if out[at + _ORDER[j]]:
+                        refine(out, at + _ORDER[j])
+    if pos > 8 * len(data):
+        raise JpegError("scan data end early")
+
+
+def _plane(c: _Component, steps: np.ndarray, h_max: int, v_max: int) -> np.ndarray:
+    """The component's samples at full resolution."""
+    coefficients = np.frombuffer(c.blocks, np.int32).reshape(-1, 8, 8) * steps
+    samples = _COSINES.T @ coefficients @ _COSINES + 128.0
+    plane = samples.reshape(c.rows, c.stride, 8, 8).transpose(0, 2, 1, 3).reshape(c.rows * 8, c.stride * 8)
+    return np.clip(plane, 0, 255).repeat(v_max // c.v, 0).repeat(h_max // c.h, 1)
+
+
+def decode(data: bytes) -> np.ndarray:
+    """Pixels as uint8 (height, width, 1 or 3); a stream that is not complete raises an error."""
+    steps, tables, parts, restart, adobe = {}, {}, [], 0, None
+    height = width = across = down = h_max = v_max = 0
+    scanned = set()
+    for marker, body, scan in segments(data):
+        if marker == 0xDB:
+            while body:
+                wide = body[0] >> 4
+                values = np.frombuffer(body[1:65 + 64 * wide], ">u2" if wide else np.uint8)
+                steps[body[0] & 15] = table = np.zeros(64)
+                table[_ORDER] = values
+                body = body[65 + 64 * wide:]
+        elif marker == 0xC4:
+            while body:
+                n = sum(body[1:17])
+                tables[body[0]] = _codes(body[1:17], body[17:17 + n])
+                body = body[17 + n:]
+        elif marker == 0xDD:
+            (restart,) = struct.unpack(">H", body)
+        elif marker == 0xEE and body.startswith(b"Adobe") and len(body) > 11:
+            adobe = body[11]
+        elif marker in FRAMES:
+            if marker not in _HUFFMAN_FRAMES or body[0] != 8 or parts:
+                raise JpegError("unsupported coding")
+            height, width, n = struct.unpack(">HHB", body[1:6])
+            parts = [_Component(body[i], body[i + 1] >> 4, body[i + 1] & 15, body[i + 2]) for i in range(6, 6 + 3 * n, 3)]
+            if not height or not width or n not in (1, 3, 4) or any(not c.h or not c.v for c in parts):
+                raise JpegError("bad frame")
+            h_max, v_max = max(c.h for c in parts), max(c.v for c in parts)
+            if any(h_max % c.h or v_max % c.v for c in parts):
+                raise JpegError("unsupported sampling")
+            across, down = -(-width // (8 * h_max)), -(-height // (8 * v_max))
+            for c in parts:
+                c.allocate(width, height, h_max, v_max)
+        elif marker == 0xDA:
+            n = body[0]
+            chosen = [next(c for c in parts if c.key == body[1 + 2 * i]) for i in range(n)]
+            codes = [(tables.get(body[2 + 2 * i] >> 4), tables.get(16 | body[2 + 2 * i] & 15)) for i in range(n)]
+            first, last, bits = body[1 + 2 * n:4 + 2 * n]
+            units = _scan_blocks(chosen, across, down)
+            pieces = _RESTART.split(scan) if restart else [scan]
+            every = restart or len(units)
+            if len(pieces) < -(-len(units) // every):
+                raise JpegError("missing restart intervals")
+            read = _read_refinement if bits >> 4 else _read_first
+            for i in range(0, len(units), every):
+                read(pieces[i // every].replace(b"\xff\x00", b"\xff"), units[i:i + every], chosen, codes, first, last, bits & 15)
+            scanned |= {c.key for c in chosen}
+    if not parts or len(scanned) < len(parts):
+        raise JpegError("no image")
+    planes = [_plane(c, steps[c.table].reshape(8, 8), h_max, v_max)[:height, :width] for c in parts]
+    return np.rint(np.clip(_colours(planes, parts, adobe), 0, 255)).astype(np.uint8)
+
+
+def _colours(planes: list[np.ndarray], parts: list[_Component], adobe: int | None) -> np.ndarray:
+    """Grey or RGB from the stored colour space, which an Adobe segment or the components' names tell."""
+    pixels = np.stack(planes, axis=2)
+    plain = adobe == 0 or (adobe is None and bytes(c.key for c in parts) == b"RGB")
+    if len(planes) >= 3 and not plain and not (len(planes) == 4 and adobe is None):
+        y, cb, cr = planes[0], planes[1] - 128.0, planes[2] - 128.0
+        pixels[..., :3] = np.stack([y + 1.402 * cr, y - 0.344136 * cb - 0.714136 * cr, y + 1.772 * cb], axis=2).clip(0, 255)
+    if len(planes) == 4:
+        # Adobe writers store the four inks inverted.
+        inks = pixels if adobe is not None else 255.0 - pixels
+        return inks[..., :3] * inks[..., 3:] / 255.0
+    return pixels

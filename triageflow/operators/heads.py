@@ -1,25 +1,17 @@
 """Linear softmax heads on pooled image features: class weights, training, fusion and scoring.
 
-Training. The label-smoothed, class-weighted loss of a row equals a weighted cross-entropy over
-three soft targets: l = −Σ_c a_c log p_c with a_c = (1 − ε) w_y [c = y] + ε w_c / K. So each row
-is expanded into three (features, target c, weight a_c) rows and fitted with MLlib's
-multinomial logistic regression, which minimises Σ a_c CE / Σ a_c + (r / 2) ‖W‖² by distributed
-L-BFGS (gradients are tree-aggregated; only the 3 × d coefficients reach the driver). The
-objective here divides by Σ w_y instead of Σ a_c, so r = λ Σ w_y / Σ a_c gives the same
-minimiser. Standardisation is off so the penalty is on the raw weights, and the intercept is not
-penalised, as required.
+Training is in :mod:`triageflow.operators.head_fit`.
 
 Scoring. Head weights are a few rows per backbone; they are pivoted to one row per backbone and
-joined to the features (broadcast when the head table is small enough, checked by size), then
+joined to the features (broadcast if the optimizer finds the head table small enough), then
 logits are dot products computed with ``zip_with`` and ``aggregate`` inside the JVM.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triageflow.functions.probs import (
@@ -31,15 +23,10 @@ from triageflow.functions.probs import (
     round4,
     triage_decision,
 )
+from triageflow.operators.head_fit import Head, K, Loss, Pass, fit_heads
 from triageflow.operators.manifest import SEX_VOCAB, SITE_VOCAB, encode_metadata
-from triageflow.session import broadcast_if_small
-
-log = logging.getLogger(__name__)
 
 DISCLAIMER = "Research use only; not a diagnostic device."
-K = 3
-# Broadcast the pivoted head table only below this many backbones (each row holds 3 × d weights).
-MAX_BROADCAST_HEADS = 10_000
 
 
 def latest_extraction(features: DataFrame, cols: Sequence[str] = ("feature", "label")) -> DataFrame:
@@ -84,100 +71,25 @@ def invalid_labels(features: DataFrame) -> DataFrame:
     )
 
 
-def _weights_by_backbone(weights: DataFrame) -> DataFrame:
-    return weights.groupBy("backbone").agg(
-        *[F.max(F.when(F.col("class_index") == c, F.col("weight"))).alias(f"_w{c}") for c in range(K)]
-    )
+HEAD_SCHEMA = "backbone string, class_index int, bias double, weight array<double>, n_train bigint, objective double"
 
 
-def smoothed_targets(rows: DataFrame, weights: DataFrame, smoothing: float) -> DataFrame:
-    """Expand each row to K (target, weight a_c) rows; also keeps w_y for the objective."""
-    wb = _weights_by_backbone(weights)
-    r = rows.join(wb, "backbone")
-    wy = F.when(F.col("label") == 0, F.col("_w0")).when(F.col("label") == 1, F.col("_w1")).otherwise(F.col("_w2"))
-    wsum = F.col("_w0") + F.col("_w1") + F.col("_w2")
-    r = r.withColumn("_wy", wy).withColumn("_c", F.explode(F.sequence(F.lit(0), F.lit(K - 1))))
-    wc = F.when(F.col("_c") == 0, F.col("_w0")).when(F.col("_c") == 1, F.col("_w1")).otherwise(F.col("_w2"))
-    a = F.when(F.col("_c") == F.col("label"), (1.0 - smoothing) * F.col("_wy")).otherwise(0.0) + smoothing * wc / K
-    return r.withColumn("_a", a).withColumn("_wsum", wsum)
-
-
-def head_objective(rows: DataFrame, head: DataFrame, weights: DataFrame, vec: str,
-                   smoothing: float, reg: float) -> DataFrame:
-    """J = Σ l / Σ w_y + (λ / 2) Σ W² per backbone, at the given head."""
-    wb = _weights_by_backbone(weights)
-    hp = pivot_heads(head)
-    r = rows.join(wb, "backbone").join(hp, "backbone")
-    z = [F.col("_b0") + _dot(F.col(vec), F.col("_w0v")),
-         F.col("_b1") + _dot(F.col(vec), F.col("_w1v")),
-         F.col("_b2") + _dot(F.col(vec), F.col("_w2v"))]
-    m = F.greatest(*z)
-    lse = m + F.log(F.exp(z[0] - m) + F.exp(z[1] - m) + F.exp(z[2] - m))
-    logp = [zc - lse for zc in z]
-    wc = [F.col("_w0"), F.col("_w1"), F.col("_w2")]
-    y = F.col("label")
-    wy = F.when(y == 0, wc[0]).when(y == 1, wc[1]).otherwise(wc[2])
-    a = [F.when(y == c, (1.0 - smoothing) * wy).otherwise(0.0) + smoothing * wc[c] / K for c in range(K)]
-    loss = -(a[0] * logp[0] + a[1] * logp[1] + a[2] * logp[2])
-    data = r.groupBy("backbone").agg(F.sum(loss).alias("_l"), F.sum(wy).alias("_sw"), F.count(F.lit(1)).alias("n_train"))
-    penalty = head.groupBy("backbone").agg(
-        F.sum(F.aggregate(F.col("weight"), F.lit(0.0), lambda acc, x: acc + x * x)).alias("_w2")
-    )
-    return data.join(penalty, "backbone").select(
-        "backbone", "n_train", (F.col("_l") / F.col("_sw") + reg / 2.0 * F.col("_w2")).alias("objective")
-    )
+def head_rows(spark: SparkSession, chosen: dict[str, tuple[Head, Pass]]) -> DataFrame:
+    """Fitted heads at the given passes: (backbone, class_index, bias, weight, n_train, objective)."""
+    return spark.createDataFrame([
+        (name, c, float(done.theta[c, 0]), done.theta[c, 1:].tolist(), head.n_train, float(done.objective))
+        for name, (head, done) in chosen.items() for c in range(K)
+    ], HEAD_SCHEMA)
 
 
-def train_head(rows: DataFrame, weights: DataFrame, vec: str = "feature", smoothing: float = 0.1,
-               reg: float = 1e-4, max_iter: int = 500, tol: float = 1e-10) -> DataFrame:
+def train_head(rows: DataFrame, weights: DataFrame, vec: str = "feature", loss: Loss = Loss(),
+               max_passes: int = 500, tol: float = 1e-6) -> DataFrame:
     """Fit one linear softmax head per backbone; rows need backbone, ``vec`` (array) and label.
 
     Returns (backbone, class_index, bias, weight, n_train, objective).
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
-
-    spark = rows.sparkSession
-    expanded = smoothed_targets(rows.withColumn("_x", F.col(vec).cast("array<double>")), weights, smoothing)
-    expanded = expanded.select(
-        "backbone", array_to_vector("_x").alias("features"), F.col("_c").cast("double").alias("target"),
-        F.col("_a").alias("a"), F.col("_wy"), F.col("label"),
-    ).persist()
-    backbones = [r[0] for r in expanded.select("backbone").distinct().orderBy("backbone").collect()]
-
-    def fit(bb: str) -> list[tuple]:
-        part = expanded.filter(F.col("backbone") == bb)
-        sums = part.agg(F.sum("a").alias("sa"),
-                        F.sum(F.when(F.col("target") == F.col("label"), F.col("_wy"))).alias("sw")).first()
-        lr = LogisticRegression(
-            family="multinomial", featuresCol="features", labelCol="target", weightCol="a",
-            regParam=reg * sums.sw / sums.sa, elasticNetParam=0.0, standardization=False,
-            fitIntercept=True, maxIter=max_iter, tol=tol,
-        )
-        model = lr.fit(part)
-        hist = model.summary.objectiveHistory
-        for i, value in enumerate(hist):
-            log.debug("head %s pass %d: objective %s", bb, i, value)
-        log.info("head %s: %d passes, objective %s -> %s", bb, len(hist), hist[0] if hist else None,
-                 hist[-1] if hist else None)
-        coef = model.coefficientMatrix.toArray()
-        icpt = model.interceptVector.toArray()
-        n_classes = coef.shape[0]
-        out = []
-        for c in range(K):
-            w = [float(x) for x in coef[c]] if c < n_classes else [0.0] * coef.shape[1]
-            b = float(icpt[c]) if c < n_classes else -1e9
-            out.append((bb, c, b, w))
-        return out
-
-    # Each backbone is one distributed fit.
-    heads = [h for bb in backbones for h in fit(bb)]
-    expanded.unpersist()
-    head = spark.createDataFrame(heads, "backbone string, class_index int, bias double, weight array<double>")
-    obj = head_objective(rows.withColumn("_v", F.col(vec).cast("array<double>")), head, weights, "_v", smoothing, reg)
-    return head.join(obj, "backbone").select(
-        "backbone", "class_index", "bias", "weight", F.col("n_train").cast("long"), "objective"
-    )
+    heads = fit_heads(rows, weights, loss, vec, max_passes, tol)
+    return head_rows(rows.sparkSession, {name: (h, h.passes[-1]) for name, h in heads.items() if h.passes})
 
 
 def as_head_weights(head: DataFrame, version: str = "v1") -> DataFrame:
@@ -232,7 +144,7 @@ def stored_heads(head_weights: DataFrame) -> DataFrame:
 def score_features(features: DataFrame, heads: DataFrame, t_high: float = DEFAULT_T_HIGH,
                    t_low: float = DEFAULT_T_LOW, disclaimer: str = DISCLAIMER) -> DataFrame:
     """Prediction rows for every feature row whose backbone has a head."""
-    hp = broadcast_if_small(pivot_heads(heads), MAX_BROADCAST_HEADS)
+    hp = pivot_heads(heads)
     x = F.col("feature").cast("array<double>")
     scored = features.join(hp, "backbone").select(
         "image_id", "backbone",
