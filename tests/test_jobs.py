@@ -89,9 +89,30 @@ def test_image_ingest_only_new_paths(spark, sf001):
     jobs.ingest_images_job(spark, half, table)
     index = jobs.ingest_images_job(spark, files, table)
     assert rows_of_spark(index) == rows_of_spark(Q.ingest_image_files(spark, sf001))
-    q = store.read_current(spark, f"{table}/quarantine")
+    q, images = jobs.quarantined_files(spark, table), jobs.ingested_images(spark, table)
     assert q.filter(F.col("error").isNull()).count() == 0
-    assert q.count() + store.read_current(spark, f"{table}/images").count() == files.count()
+    assert q.count() + images.count() == files.count()
+    assert images.filter(F.length("pixels") != F.col("height") * F.col("width") * F.col("n_channels")).count() == 0
+
+
+def test_image_ingest_after_a_stop_between_writing_and_committing(spark, sf001):
+    table = tempfile.mkdtemp(prefix="images-")
+    files = read_table(spark, sf001, "image_files").limit(20).persist()
+    files.write.parquet(f"{table}/v=1/data")
+    assert jobs.ingest_images_job(spark, files, table).count() == 20
+    assert jobs.ingested_images(spark, table).count() + jobs.quarantined_files(spark, table).count() == 20
+
+
+def test_evaluation_rerun_with_fewer_errors_leaves_none_behind(spark, sf001):
+    work = tempfile.mkdtemp(prefix="errors-")
+    logits = read_table(spark, sf001, "eval_logits").where("eval_set = 'test' and label is not null and size(logits) = 3")
+    one = logits.where(F.col("run_name") == logits.agg(F.min("run_name")).first()[0])
+    jobs.evaluate_job(spark, one, f"{work}/none", f"{work}/eval", n_boot=5)
+    assert store.read_current(spark, f"{work}/eval/top_errors").count() > 0
+    # Made-up logits that put every row in its own class.
+    right = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda c: F.when(c == F.col("label"), 9.0).otherwise(0.0))
+    jobs.evaluate_job(spark, one.withColumn("logits", right), f"{work}/none", f"{work}/eval", n_boot=5)
+    assert store.read_current(spark, f"{work}/eval/top_errors").count() == 0
 
 
 def test_validation_findings(spark, sf001):

@@ -55,9 +55,9 @@ def test_score_stream_equals_batch_and_drops_redeliveries(spark, sf001):
     files = _split_by_arrival(f"{sf001}/uploads.parquet", staged, "arrived_at")
     heads = H.stored_heads(read_table(spark, sf001, "head_weights"))
     os.rename(files[0], f"{src}/a.parquet")
-    SU.run_score_stream(spark, src, heads, "efficientnet_b3", f"{work}/out", f"{work}/ckpt", image_size=32)
+    SU.run_score_stream(spark, src, heads, f"{work}/out", f"{work}/ckpt", "efficientnet_b3", image_size=32)
     os.rename(files[1], f"{src}/b.parquet")
-    SU.run_score_stream(spark, src, heads, "efficientnet_b3", f"{work}/out", f"{work}/ckpt", image_size=32)
+    SU.run_score_stream(spark, src, heads, f"{work}/out", f"{work}/ckpt", "efficientnet_b3", image_size=32)
     out = spark.read.parquet(f"{work}/out")
     uploads = read_table(spark, sf001, "uploads")
     assert out.count() == uploads.select("upload_id").distinct().count()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pytest
 
+from triageflow.operators import heads as H
 from triageflow.operators import images as I
-from triageflow.plans import jobs
+from triageflow.operators.head_fit import Loss
+from triageflow.plans import jobs, store
 
 
 @pytest.fixture(scope="module")
@@ -18,10 +18,9 @@ def small(data_root) -> str:
 
 def test_embed_images_matches_the_network_applied_in_numpy(spark, small):
     files = spark.read.parquet(f"{small}/image_files.parquet")
-    tensors = I.preprocess_images(files, 16)
-    got = {r.path: np.array(r.feature) for r in I.embed_images(tensors).collect()}
+    got = {r.path: np.array(r.feature) for r in I.embed_images(files, 16, copies=1).where("copy is null").collect()}
     predict = I.pooled_projection(64)()
-    rows = tensors.select("path", "tensor").collect()
+    rows = I.preprocess_images(files, 16).select("path", "tensor").collect()
     assert len(got) == len(rows) > 0
     for r in rows:
         want = predict(np.array(r.tensor, dtype=np.float32).reshape(1, -1))[0]
@@ -29,11 +28,47 @@ def test_embed_images_matches_the_network_applied_in_numpy(spark, small):
         np.testing.assert_allclose(got[r.path], want, rtol=1e-5, atol=1e-6)
 
 
-def test_train_run_gives_one_board_row(spark, small):
+def test_train_run_writes_its_tables_and_gives_a_board_row(spark, small, tmp_path):
     files = spark.read.parquet(f"{small}/image_files.parquet")
     export = spark.read.parquet(f"{small}/lesion_export.parquet")
-    rows = jobs.train_run(spark, files, export, image_size=16, max_passes=10, run_name="smoke").collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert r.run_name == "smoke" and r.n_train > 0 and math.isfinite(r.objective)
-    assert 0.0 <= r.accuracy <= 1.0 and 0.0 <= r.sensitivity <= 1.0
+    (row,) = jobs.train_run(spark, files, export, str(tmp_path), image_size=16, epochs=6).collect()
+    assert row.run_name == "head_pooled_projection" and row["rank"] == 1
+    assert 0.0 <= row.macro_f1 <= 1.0 and 0.0 <= row.roc_auc <= 1.0
+    epochs = store.read_current(spark, f"{tmp_path}/epochs").orderBy("epoch").collect()
+    assert [r.epoch for r in epochs] == list(range(len(epochs))) and 1 < len(epochs) <= 6
+    losses = [r.train_loss for r in epochs]
+    assert losses == sorted(losses, reverse=True)
+    best = max(epochs, key=lambda r: (r.val_sensitivity, r.val_macro_f1, -r.epoch))
+    assert row.best_epoch == best.epoch
+    assert store.read_current(spark, f"{tmp_path}/heads").count() == 3
+    assert {r.eval_set for r in store.read_current(spark, f"{tmp_path}/logits").collect()} == {"val", "test"}
+
+
+@pytest.mark.parametrize("gamma", [None, 2.0])
+def test_fitted_heads_have_no_slope_left(spark, small, gamma):
+    """Slopes by central differences of the loss, written out row by row."""
+    rows = H.training_rows(spark.read.parquet(f"{small}/image_features.parquet"))
+    weights = H.class_weights(rows)
+    head = sorted(H.train_head(rows, weights, loss=Loss(gamma)).where("backbone = 'efficientnet_b3'").collect(),
+                  key=lambda r: r.class_index)
+    w = np.array([r.weight for r in sorted(weights.where("backbone = 'efficientnet_b3'").collect(), key=lambda r: r.class_index)])
+    data = rows.where("backbone = 'efficientnet_b3'").collect()
+    theta = np.array([[r.bias, *r.weight] for r in head])
+
+    def objective(theta):
+        total = size = 0.0
+        for r in data:
+            z = theta[:, 0] + theta[:, 1:] @ np.array(r.feature, dtype=np.float64)
+            log_p = z - z.max() - np.log(np.exp(z - z.max()).sum())
+            loss = -(0.9 * w[r.label] * log_p[r.label] + 0.1 / 3 * (w * log_p).sum())
+            total += loss if gamma is None else (1 - np.exp(log_p[r.label])) ** gamma * loss
+            size += w[r.label] if gamma is None else 1
+        return total / size + 0.5e-4 * (theta[:, 1:] ** 2).sum()
+
+    assert head[0].n_train == len(data)
+    assert head[0].objective == pytest.approx(objective(theta), rel=1e-9)
+    assert objective(theta) < objective(np.zeros_like(theta))
+    for place in [(0, 0), (1, 0), (2, 5), (0, 17), (1, 64)]:
+        move = np.zeros_like(theta)
+        move[place] = 1e-4
+        assert abs(objective(theta + move) - objective(theta - move)) / 2e-4 < 1e-5

@@ -30,16 +30,21 @@ from triageflow.operators import metrics as M
 
 N_BINS = 2048
 _CHUNK = 100
-# Cells up to this size get stratified draws from a Poisson quantile table; larger ones plain draws.
-_TABLE_LIMIT = 5000
 
 
-def _poisson_cdf(m: int) -> np.ndarray:
-    k = np.arange(0, int(m + 12 * math.sqrt(m) + 25))
-    logp = k * math.log(m) - m - np.array([math.lgamma(x + 1.0) for x in k])
-    cdf = np.cumsum(np.exp(logp))
-    cdf[-1] = 1.0
-    return cdf
+def _poisson_cdf(m: int) -> tuple[int, np.ndarray]:
+    """First value and cumulative probabilities of Poisson(m) within 12 deviations of its mean.
+
+    The probabilities outside are below 1e-15, so the table is exact to double precision and
+    its length grows with the square root of ``m`` only.
+    """
+    reach = 12 * math.sqrt(m) + 25
+    first = max(0, int(m - reach))
+    k = np.arange(first, int(m + reach))
+    steps = np.log(m) - np.log(np.maximum(k, 1))
+    steps[0] = first * math.log(m) - m - math.lgamma(first + 1.0)
+    cdf = np.cumsum(np.exp(np.cumsum(steps)))
+    return first, cdf / cdf[-1]
 
 
 def stratified_poisson(rng: np.random.Generator, m: np.ndarray, n_boot: int) -> np.ndarray:
@@ -50,17 +55,14 @@ def stratified_poisson(rng: np.random.Generator, m: np.ndarray, n_boot: int) ->
     error of the percentiles at a given number of replicates.
     """
     out = np.empty((len(m), n_boot), dtype=np.int64)
-    tables: dict[int, np.ndarray] = {}
+    tables: dict[int, tuple[int, np.ndarray]] = {}
     for i, mi in enumerate(m):
         mi = int(mi)
-        if mi > _TABLE_LIMIT:
-            out[i] = rng.poisson(mi, n_boot)
-            continue
-        cdf = tables.get(mi)
-        if cdf is None:
-            cdf = tables[mi] = _poisson_cdf(mi)
+        if mi not in tables:
+            tables[mi] = _poisson_cdf(mi)
+        first, cdf = tables[mi]
         u = (rng.permutation(n_boot) + rng.random(n_boot)) / n_boot
-        out[i] = np.searchsorted(cdf, u, side="left")
+        out[i] = first + np.searchsorted(cdf, u, side="left")
     return out
 
 

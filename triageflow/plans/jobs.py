@@ -7,10 +7,12 @@ previous committed version readable and can simply be rerun.
 from __future__ import annotations
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triageflow.functions.probs import DEFAULT_T_HIGH, DEFAULT_T_LOW
 from triageflow.operators import bootstrap as B
 from triageflow.operators import calibration as C
 from triageflow.operators import heads as H
@@ -19,11 +21,11 @@ from triageflow.operators import manifest as MF
 from triageflow.operators import metrics as M
 from triageflow.operators import scoring as S
 from triageflow.operators import splits as SP
+from triageflow.operators.head_fit import Loss, best_pass, fit_heads
 from triageflow.plans import store
 from triageflow.sources import epochs as EP
 from triageflow.sources.export import MANIFEST_COLUMNS, check_dialect
 from triageflow.sources.tables import EPOCH_LOG
-from triageflow.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -32,15 +34,17 @@ log = logging.getLogger(__name__)
 
 
 def prepare_manifest_job(spark: SparkSession, export: DataFrame, table: str) -> dict:
-    """Check the dialect, build the manifest, write it as the table's next version, and report."""
+    """Check the dialect, build the manifest, write it as the table's next version, and report.
+
+    Row counts per diagnosis are written beside it, as part ``diagnoses``.
+    """
     check_dialect(export)
     manifest = MF.prepare_manifest(export).persist()
-    store.commit(spark, table, {"data": manifest})
+    store.commit(spark, table, {"data": manifest, "diagnoses": manifest.groupBy("diagnosis").count()})
     n_in = export.count()
     n_out = manifest.count()
-    per_dx = {r["diagnosis"]: r["count"] for r in manifest.groupBy("diagnosis").count().collect()}
     manifest.unpersist()
-    report = {"rows_in": n_in, "rows_out": n_out, "repeats_removed": n_in - n_out, "per_diagnosis": per_dx}
+    report = {"rows_in": n_in, "rows_out": n_out, "repeats_removed": n_in - n_out}
     log.info("manifest: %s", report)
     return report
 
@@ -174,7 +178,8 @@ def evaluate_job(spark: SparkSession, eval_logits: DataFrame, calibration_table:
     store.upsert(spark, f"{out}/metrics", metrics, ["run_name"])
     store.upsert(spark, f"{out}/confusion", M.confusion_matrix(M.cell_counts(scored, ["run_name"]), ["run_name"]),
                  ["run_name", "y_true", "decision"])
-    store.upsert(spark, f"{out}/top_errors", M.top_errors(scored, ["run_name"]), ["run_name", "kind", "rank"])
+    store.upsert(spark, f"{out}/top_errors", M.top_errors(scored, ["run_name"]), ["run_name"],
+                 replaced=scored.select("run_name"))
     store.upsert(spark, f"{out}/bootstrap", B.bootstrap_ci(scored, ["run_name"], n_boot, seed),
                  ["run_name", "metric"])
     scored.unpersist()
@@ -234,37 +239,88 @@ def leaderboard_job(spark: SparkSession, train_runs: DataFrame, epochs: DataFram
     return store.read_current(spark, table)
 
 
-def train_head_job(spark: SparkSession, features: DataFrame, table: str, version: str = "v1") -> DataFrame:
+def train_head_job(spark: SparkSession, features: DataFrame, table: str, version: str = "v1",
+                   loss: Loss = Loss()) -> DataFrame:
     """Train a head per backbone and store it in the head-weights layout, replacing earlier rows
     of the same model and class; returns the trained head with its objective.
 
-    The objective of every optimiser pass is logged by ``heads.train_head``.
+    The objective of every pass is logged by ``head_fit.fit_heads``.
     """
     rows = H.training_rows(features)
-    head = H.train_head(rows, H.class_weights(rows)).persist()
+    head = H.train_head(rows, H.class_weights(rows), loss=loss)
     store.upsert(spark, table, H.as_head_weights(head, version), ["model_name", "class_index"])
-    for r in head.select("backbone", "n_train", "objective").distinct().collect():
-        log.info("head %s: %d training rows, objective %.6f", r.backbone, r.n_train, r.objective)
     return head
 
 
+def train_validated_heads(spark: SparkSession, rows: DataFrame, out: str, loss: Loss = Loss(), epochs: int = 30,
+                          version: str = "v1") -> DataFrame:
+    """Train a head per backbone, validate every epoch, keep the best, and score held-out rows with it.
+
+    ``rows`` need backbone, image_path, feature, label and split; a backbone without rows in every
+    split is left out. Under ``out`` the job writes the tables ``epochs`` (metrics of every
+    epoch), ``heads`` (head-weights layout), ``leaderboard`` and ``logits``, replacing earlier rows
+    of the same runs. Returns the logits of this run's validation and test rows.
+    """
+    rows = rows.select("backbone", "image_path", "feature", "label", "split").persist()
+    full = rows.groupBy("backbone").agg(F.count_distinct("split").alias("n")).where(F.col("n") == len(SP.SPLITS))
+    complete = [r.backbone for r in full.collect()]
+    started = datetime.now(UTC)
+    seen = rows.where((F.col("split") != "test") & F.col("backbone").isin(complete))
+    fitted = fit_heads(seen.withColumn("held", F.col("split") == "val"), H.class_weights(seen.where("split = 'train'")),
+                       loss, max_passes=epochs, must_settle=False)
+    last = H.head_rows(spark, {name: (head, head.passes[-1]) for name, head in fitted.items()})
+    kept = H.head_rows(spark, {name: (head, best_pass(head)) for name, head in fitted.items()})
+
+    # Ranking metrics need every score, so they are measured once, for the last epoch.
+    scored = S.scored_rows(H.head_logits(rows.where("split = 'val'"), last)).persist()
+    auc = {r.run_name: r.roc_auc for r in M.roc_auc(scored, ["run_name"]).collect()}
+    ece = {r.run_name: r.ece for r in M.ece(scored, ["run_name"]).collect()}
+    scored.unpersist()
+    log_rows = [
+        {"run_name": f"head_{name}", "epoch": p.number, "logged_at": datetime.now(UTC), "train_loss": float(p.objective),
+         **{k: float(v) for k, v in p.metrics.items()},
+         **({"val_roc_auc": auc.get(f"head_{name}"), "val_ece": ece.get(f"head_{name}")} if p is head.passes[-1] else {})}
+        for name, head in fitted.items() for p in head.passes
+    ]
+    metrics = ", ".join(f"{c} double" for c in EP.EPOCH_COLUMNS[3:])
+    epoch_rows = spark.createDataFrame(log_rows, f"run_name string, epoch int, logged_at timestamp, {metrics}")
+    store.upsert(spark, f"{out}/epochs", epoch_rows, ["run_name"])
+    store.upsert(spark, f"{out}/heads", H.as_head_weights(kept, version), ["model_name", "class_index"])
+    runs = spark.createDataFrame(
+        [(f"head_{name}", "heads", started, datetime.now(UTC), name, DEFAULT_T_HIGH, DEFAULT_T_LOW, "unknown",
+          f"epochs: {epochs}\ngamma: {loss.gamma}\nsmoothing: {loss.smoothing}\nreg: {loss.reg}\n") for name in fitted],
+        "run_name string, study string, started_at timestamp, finished_at timestamp, backbone string, t_high double, "
+        "t_low double, git_hash string, config_yaml string")
+    leaderboard_job(spark, runs, epoch_rows, f"{out}/leaderboard")
+    store.upsert(spark, f"{out}/logits", H.head_logits(rows.where("split <> 'train'"), kept), ["run_name"])
+    rows.unpersist()
+    return store.read_current(spark, f"{out}/logits").join(runs.select("run_name"), "run_name", "left_semi")
+
+
 # ------------------------------------------------------------------ images and inference
 
 
 def ingest_images_job(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
-    """Decode new files only: decoded images (with pixels) and a quarantine, both upserted by path."""
-    done = store.read_current(spark, f"{table}/index")
+    """Decode files not ingested yet and add them to ``table``; returns its index of all files.
+
+    Each run commits one version with only the new files, images and quarantined files in folders
+    of their own, so a stopped run leaves nothing behind and the next one does its files again.
+    """
+    done = store.read_all(spark, table)
     todo = files if done is None else files.join(done.select("path"), "path", "left_anti")
-    index = I.ingest_image_files(todo).persist()
-    pixels = todo.join(index.filter("is_image").select("path"), "path", "left_semi").select(
-        "path", "content"
-    )
-    store.upsert(spark, f"{table}/index", index, ["path"])
-    store.upsert(spark, f"{table}/images", index.filter("is_image").join(pixels, "path"), ["path"])
-    store.upsert(spark, f"{table}/quarantine", index.filter(~F.col("is_image")).select("path", "name", "length", "error"),
-                 ["path"])
-    index.unpersist()
-    return store.read_current(spark, f"{table}/index")
+    folder = F.when(F.col("is_image"), "images").otherwise("quarantine")
+    store.commit(spark, table, {"data": I.ingest_image_files(todo).withColumn("folder", folder)}, {"data": ["folder"]})
+    return store.read_all(spark, table).drop("pixels", "folder")
+
+
+def ingested_images(spark: SparkSession, table: str) -> DataFrame:
+    """Decoded images with their pixels."""
+    return store.read_all(spark, table).where("folder = 'images'").drop("error", "folder")
+
+
+def quarantined_files(spark: SparkSession, table: str) -> DataFrame:
+    """Files that are no complete image, with the reason."""
+    return store.read_all(spark, table).where("folder = 'quarantine'").select("path", "name", "length", "error")
 
 
 def batch_inference_job(spark: SparkSession, features: DataFrame, head_weights: DataFrame, table: str) -> DataFrame:
@@ -292,43 +348,18 @@ def validate_image_set_job(spark: SparkSession, rows: DataFrame, files: DataFram
     return I.validate_image_set(rows, files)
 
 
-def train_run(spark: SparkSession, files: DataFrame, export: DataFrame, image_size: int = 32,
-              copies: int = 1, seed: int = 42, run_name: str = "train_run", max_passes: int = 50,
-              tol: float = 1e-6) -> DataFrame:
-    """Decode, augment and embed images, fit a head on the train split, validate, one board row.
+def train_run(spark: SparkSession, files: DataFrame, export: DataFrame, out: str, image_size: int = 224,
+              copies: int = 1, seed: int = 42, backbone: str = I.POOLED, model_loader=None, epochs: int = 30) -> DataFrame:
+    """Train an image classifier end to end; returns its leaderboard row.
 
-    Images are joined to their manifest labels and patient-level splits; training images get
-    ``copies`` augmented versions in addition to the original. Validation metrics are those of
-    the metric suite at default thresholds.
+    Images are decoded, augmented and embedded where they are read, so only feature vectors are
+    joined to labels and patient-level splits. Training images count with ``copies`` augmented
+    versions besides the original. See ``train_validated_heads`` for the tables written to ``out``.
     """
-    manifest = MF.prepare_manifest(export)
-    labelled = MF.map_labels(manifest)
+    labelled = MF.map_labels(MF.prepare_manifest(export))
     splits = SP.group_split(labelled, MF.majority_label(labelled), seed=seed)
-    keyed = splits.select(I.resolve_path(F.col("image_path")).alias("path"), "label", "split")
-    img = files.join(keyed, "path")
-    plain = I.preprocess_images(img, image_size).withColumn("copy", F.lit(-1))
-    train_paths = img.filter(F.col("split") == "train")
-    aug = I.augment_images(train_paths, copies, image_size, seed)
-    tensors = plain.unionByName(aug.select("path", "size", "tensor", "copy"))
-    feats = I.embed_images(tensors)
-    lab = keyed.select("path", "label", "split")
-    data = feats.join(lab, "path").withColumn("backbone", F.lit(run_name)).persist()
-    train = data.filter(F.col("split") == "train")
-    weights = H.class_weights(train)
-    head = H.train_head(train, weights, max_iter=max_passes, tol=tol)
-    val = data.filter(F.col("split") == "val").dropDuplicates(["path"])
-    hp = H.pivot_heads(head)
-    x = F.col("feature").cast("array<double>")
-    z = [F.col(f"_b{c}") + H._dot(x, F.col(f"_w{c}v")) for c in range(3)]
-    logits = val.join(hp, "backbone").select(
-        F.lit(run_name).alias("run_name"), F.lit("val").alias("eval_set"), F.col("path").alias("image_path"),
-        F.array(*z).alias("logits"), "label", F.current_timestamp().alias("scored_at"),
-    )
-    suite = M.metric_suite(S.scored_rows(logits))
-    out = suite.join(head.groupBy().agg(F.first("objective").alias("objective"),
-                                        F.first("n_train").alias("n_train")).withColumn("run_name", F.lit(run_name)),
-                     "run_name")
-    # The one-row result is materialised while the embedded images are still cached.
-    out = cut_lineage(out)
-    data.unpersist()
-    return out
+    keyed = splits.select(I.resolve_path(F.col("image_path")).alias("path"), "image_path", "label", "split")
+    I.embed_images(files, image_size, model_loader, copies, seed).write.mode("overwrite").parquet(f"{out}/features")
+    rows = spark.read.parquet(f"{out}/features").join(keyed, "path").where(F.col("copy").isNull() | (F.col("split") == "train"))
+    train_validated_heads(spark, rows.withColumn("backbone", F.lit(backbone)), out, epochs=epochs)
+    return store.read_current(spark, f"{out}/leaderboard").where(F.col("run_name") == f"head_{backbone}")

@@ -19,6 +19,7 @@ from triageflow.operators import manifest as MF
 from triageflow.operators import metrics as M
 from triageflow.operators import scoring as S
 from triageflow.operators import splits as SP
+from triageflow.operators.head_fit import Loss
 from triageflow.plans import jobs, store
 from triageflow.session import fresh_dir
 from triageflow.sources import epochs as EP
@@ -186,26 +187,39 @@ def read_images(spark: SparkSession, d: str) -> DataFrame:
     return I.read_images(_manifest(spark, d), _t(spark, d, "image_files"))
 
 
-# The stored images are 8-16 pixels a side; the catalog's image queries make 64-pixel tensors.
-IMAGE_SIZE = 64
+def _written_tensors(tensors: DataFrame, name: str) -> DataFrame:
+    """Write a tensor table and return its index: a tensor takes 600 KB, so they stay in the table."""
+    out = fresh_dir(tensors.sparkSession, name)
+    tensors.write.parquet(out)
+    return tensors.sparkSession.read.parquet(out).drop("tensor").withColumn("tensor_table", F.lit(out))
 
 
 def preprocess_images(spark: SparkSession, d: str) -> DataFrame:
-    return I.preprocess_images(_t(spark, d, "image_files"), IMAGE_SIZE)
+    """Write the tensor of every decodable image and return the table's index."""
+    return _written_tensors(I.preprocess_images(_t(spark, d, "image_files")), "tensors")
 
 
 def augment_images(spark: SparkSession, d: str) -> DataFrame:
-    return I.augment_images(_t(spark, d, "image_files"), size=IMAGE_SIZE)
+    """Write augmented copies of every decodable image and return the table's index."""
+    return _written_tensors(I.augment_images(_t(spark, d, "image_files")), "augmented")
 
 
 def embed_images(spark: SparkSession, d: str) -> DataFrame:
     """Embed every decodable image with the default pooled network; write and return the features."""
     out = fresh_dir(spark, "features")
-    tensors = I.preprocess_images(_t(spark, d, "image_files"), IMAGE_SIZE)
-    I.embed_images(tensors).write.parquet(out)
+    I.embed_images(_t(spark, d, "image_files")).select("path", "feature").write.parquet(out)
     return spark.read.parquet(out)
 
 
+def photo_statistics(spark: SparkSession, d: str) -> DataFrame:
+    """Measure every photo and write the collection's own channel statistics beside the rows."""
+    work = fresh_dir(spark, "photos")
+    I.photo_statistics(_t(spark, d, "photo_files")).write.parquet(f"{work}/photos")
+    photos = spark.read.parquet(f"{work}/photos")
+    I.collection_statistics(photos).write.parquet(f"{work}/channels")
+    return photos
+
+
 # ------------------------------------------------------------------ scoring and evaluation
 
 
@@ -381,6 +395,19 @@ def train_head(spark: SparkSession, d: str) -> DataFrame:
     return jobs.train_head_job(spark, _t(spark, d, "image_features"), fresh_dir(spark, "heads"))
 
 
+def train_focal_head(spark: SparkSession, d: str) -> DataFrame:
+    """Train and store heads as ``train_head`` does, with focal loss."""
+    return jobs.train_head_job(spark, _t(spark, d, "image_features"), fresh_dir(spark, "heads"), loss=Loss(gamma=2.0))
+
+
+def train_validate_heads(spark: SparkSession, d: str) -> DataFrame:
+    """Train heads on patient-level splits, keep each one's best epoch, and return its held-out logits."""
+    rows = H.training_rows(_t(spark, d, "image_features")).withColumn("image_path", F.concat("image_id", F.lit(".jpg")))
+    rows = rows.join(split_dataset(spark, d).select("image_path", "split"), "image_path")
+    return jobs.train_validated_heads(spark, rows, fresh_dir(spark, "training")).select(
+        "run_name", "eval_set", "image_path", "logits", "label")
+
+
 def fuse_features(spark: SparkSession, d: str) -> DataFrame:
     return H.fuse_features(_t(spark, d, "image_features"), _manifest(spark, d))
 
@@ -405,16 +432,18 @@ def batch_inference(spark: SparkSession, d: str) -> DataFrame:
 
 
 def train_run(spark: SparkSession, d: str) -> DataFrame:
-    return jobs.train_run(spark, _t(spark, d, "image_files"), _t(spark, d, "lesion_export"))
+    return jobs.train_run(spark, _t(spark, d, "image_files"), _t(spark, d, "lesion_export"), fresh_dir(spark, "training"))
 
 
 # ------------------------------------------------------------------ streams
 
 
 def score_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Train a classifier on the labelled images, then score the upload stream with it."""
     work = fresh_dir(spark, "score-stream")
-    heads = H.stored_heads(_t(spark, d, "head_weights"))
-    SU.run_score_stream(spark, _stream_path(d, "uploads"), heads, "efficientnet_b3", f"{work}/out", f"{work}/checkpoint")
+    jobs.train_run(spark, _t(spark, d, "image_files"), _t(spark, d, "lesion_export"), f"{work}/training", copies=0)
+    heads = H.stored_heads(store.read_current(spark, f"{work}/training/heads"))
+    SU.run_score_stream(spark, _stream_path(d, "uploads"), heads, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 

@@ -48,6 +48,14 @@ def read_current(spark: SparkSession, table: str, part: str = "data") -> DataFra
     return spark.read.parquet(f"{table}/v={v}/{part}")
 
 
+def read_all(spark: SparkSession, table: str, part: str = "data") -> DataFrame | None:
+    """All committed versions together, for tables whose versions hold only what was added; or None."""
+    versions = _versions(spark, table)
+    if not versions:
+        return None
+    return spark.read.option("basePath", table).parquet(*[f"{table}/v={v}/{part}" for v in versions]).drop("v")
+
+
 def commit(spark: SparkSession, table: str, parts: dict[str, DataFrame],
            partition_by: dict[str, Sequence[str]] | None = None) -> int:
     """Write ``parts`` as the next version and mark it committed; returns the version."""
@@ -64,10 +72,14 @@ def commit(spark: SparkSession, table: str, parts: dict[str, DataFrame],
 
 
 def upsert(spark: SparkSession, table: str, new: DataFrame, keys: Sequence[str],
-           partition_by: Sequence[str] | None = None) -> int:
-    """Replace rows of ``table`` whose ``keys`` appear in ``new``, add the others; commit."""
+           partition_by: Sequence[str] | None = None, replaced: DataFrame | None = None) -> int:
+    """Replace rows of ``table`` whose ``keys`` appear in ``new``, add the others; commit.
+
+    ``replaced`` names the keys to replace where some of them may have no new rows.
+    """
     old = read_current(spark, table)
-    merged = new if old is None else old.join(new.select(*keys).distinct(), list(keys), "left_anti").unionByName(
+    gone = (new if replaced is None else replaced).select(*keys).distinct()
+    merged = new if old is None else old.join(gone, list(keys), "left_anti").unionByName(
         new.select(*old.columns)
     )
     return commit(spark, table, {"data": merged}, {"data": partition_by} if partition_by else None)

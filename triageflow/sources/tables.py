@@ -107,6 +107,8 @@ HEAD_WEIGHTS = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "lesion_export": LESION_EXPORT,
     "image_files": IMAGE_FILES,
+    "photo_files": IMAGE_FILES,
+    "export_files": IMAGE_FILES,
     "image_features": IMAGE_FEATURES,
     "train_runs": TRAIN_RUNS,
     "epoch_log": EPOCH_LOG,
