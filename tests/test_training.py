@@ -28,9 +28,9 @@ def test_embed_images_matches_the_network_applied_in_numpy(spark, small):
         np.testing.assert_allclose(got[r.path], want, rtol=1e-5, atol=1e-6)
 
 
-def test_train_run_writes_its_tables_and_gives_a_board_row(spark, small, tmp_path):
-    files = spark.read.parquet(f"{small}/image_files.parquet")
-    export = spark.read.parquet(f"{small}/lesion_export.parquet")
+def test_train_run_writes_its_tables_and_gives_a_board_row(spark, sf001, tmp_path):
+    files = spark.read.parquet(f"{sf001}/image_files.parquet")
+    export = spark.read.parquet(f"{sf001}/lesion_export.parquet")
     (row,) = jobs.train_run(spark, files, export, str(tmp_path), image_size=16, epochs=6).collect()
     assert row.run_name == "head_pooled_projection" and row["rank"] == 1
     assert 0.0 <= row.macro_f1 <= 1.0 and 0.0 <= row.roc_auc <= 1.0

@@ -77,16 +77,16 @@ def leaderboard(train_runs: DataFrame, epochs: DataFrame) -> DataFrame:
         F.coalesce(F.col("best_epoch"), F.lit(-1)).cast("int").alias("best_epoch"),
         "git_hash", config_hash(F.col("config_yaml")).alias("config_hash"),
     )
-    return rank_by_f1(board)
+    return rank_descending(board, "macro_f1")
 
 
-def rank_by_f1(board: DataFrame) -> DataFrame:
-    """rank = 1 + runs with a strictly greater macro_f1; NaN ranks last, tied.
+def rank_descending(board: DataFrame, column: str) -> DataFrame:
+    """rank = 1 + rows with a strictly greater value of ``column``; NaN ranks last, tied.
 
     Scores are rounded to 4 places, so there are at most ~10⁴ distinct values (plus −1 and
     NaN): ranks come from a table of distinct values, joined back, not from a global sort.
     """
-    f = F.col("macro_f1")
+    f = F.col(column)
     values = board.groupBy(f.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     non_nan = values.filter(~F.isnan("_v"))
     higher = Window.orderBy(F.col("_v").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -94,7 +94,7 @@ def rank_by_f1(board: DataFrame) -> DataFrame:
     total = non_nan.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_all"))
     nan_rank = total.select(F.lit(float("nan")).alias("_v"), (1 + F.col("_all")).alias("_rank"))
     table = F.broadcast(ranks.unionByName(nan_rank))
-    return board.join(table, board["macro_f1"].eqNullSafe(table["_v"]), "left").drop("_v").withColumn(
+    return board.join(table, board[column].eqNullSafe(table["_v"]), "left").drop("_v").withColumn(
         "rank", F.col("_rank").cast("int")
     ).drop("_rank")
 

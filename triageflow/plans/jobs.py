@@ -234,7 +234,7 @@ def leaderboard_job(spark: SparkSession, train_runs: DataFrame, epochs: DataFram
     board, old = HI.leaderboard(train_runs, epochs), store.read_current(spark, table)
     if old is not None:
         others = old.join(board.select("run_name"), "run_name", "left_anti")
-        board = HI.rank_by_f1(others.unionByName(board).drop("rank"))
+        board = HI.rank_descending(others.unionByName(board).drop("rank"), "macro_f1")
     store.commit(spark, table, {"data": board})
     return store.read_current(spark, table)
 

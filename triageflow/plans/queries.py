@@ -17,6 +17,7 @@ from triageflow.operators import history as HI
 from triageflow.operators import images as I
 from triageflow.operators import manifest as MF
 from triageflow.operators import metrics as M
+from triageflow.operators import review as R
 from triageflow.operators import scoring as S
 from triageflow.operators import splits as SP
 from triageflow.operators.head_fit import Loss
@@ -24,7 +25,7 @@ from triageflow.plans import jobs, store
 from triageflow.session import fresh_dir
 from triageflow.sources import epochs as EP
 from triageflow.sources import export as EX
-from triageflow.functions.text import strip_unicode
+from triageflow.functions.text import null_tokens, strip_unicode
 from triageflow.sources.tables import read_table
 from triageflow.streaming import epochs as SE
 from triageflow.streaming import uploads as SU
@@ -435,6 +436,16 @@ def train_run(spark: SparkSession, d: str) -> DataFrame:
     return jobs.train_run(spark, _t(spark, d, "image_files"), _t(spark, d, "lesion_export"), fresh_dir(spark, "training"))
 
 
+def label_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    return R.label_conflicts(EX.normalize_export(_t(spark, d, "lesion_export")), _t(spark, d, "image_features"))
+
+
+def patient_worklist(spark: SparkSession, d: str) -> DataFrame:
+    """Rank patients by the stored predictions of their images."""
+    patients = MF.dedup_first(_t(spark, d, "lesion_export")).withColumn("patient_id", null_tokens(F.col("patient_id")))
+    return R.patient_worklist(batch_inference(spark, d), patients)
+
+
 # ------------------------------------------------------------------ streams
 
 
