@@ -21,7 +21,7 @@ def test_prepare_manifest_job_writes_and_reports(spark, sf001):
     stored = store.read_current(spark, out)
     assert rows_of_spark(stored) == rows_of_spark(Q.prepare_manifest(spark, sf001))
     assert report["repeats_removed"] == report["rows_in"] - report["rows_out"] > 0
-    assert sum(report["per_diagnosis"].values()) == report["rows_out"]
+    assert store.read_current(spark, out, "diagnoses").agg(F.sum("count")).first()[0] == report["rows_out"]
     jobs.prepare_manifest_job(spark, export, out)
     assert store.current_version(spark, out) == 2
     with pytest.raises(ValueError, match="diagnosis"):
@@ -89,18 +89,19 @@ def test_image_ingest_only_new_paths(spark, sf001):
     jobs.ingest_images_job(spark, half, table)
     index = jobs.ingest_images_job(spark, files, table)
     assert rows_of_spark(index) == rows_of_spark(Q.ingest_image_files(spark, sf001))
-    q, images = jobs.quarantined_files(spark, table), jobs.ingested_images(spark, table)
+    q, images = store.read_all(spark, table, "quarantine"), store.read_all(spark, table, "images")
     assert q.filter(F.col("error").isNull()).count() == 0
     assert q.count() + images.count() == files.count()
     assert images.filter(F.length("pixels") != F.col("height") * F.col("width") * F.col("n_channels")).count() == 0
+    assert rows_of_spark(jobs.ingest_images_job(spark, files, table)) == rows_of_spark(index)
 
 
 def test_image_ingest_after_a_stop_between_writing_and_committing(spark, sf001):
     table = tempfile.mkdtemp(prefix="images-")
     files = read_table(spark, sf001, "image_files").limit(20).persist()
-    files.write.parquet(f"{table}/v=1/data")
+    files.write.parquet(f"{table}/v=1/images")
     assert jobs.ingest_images_job(spark, files, table).count() == 20
-    assert jobs.ingested_images(spark, table).count() + jobs.quarantined_files(spark, table).count() == 20
+    assert store.read_all(spark, table, "images").count() + store.read_all(spark, table, "quarantine").count() == 20
 
 
 def test_evaluation_rerun_with_fewer_errors_leaves_none_behind(spark, sf001):

@@ -303,24 +303,19 @@ def train_validated_heads(spark: SparkSession, rows: DataFrame, out: str, loss:
 def ingest_images_job(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
     """Decode files not ingested yet and add them to ``table``; returns its index of all files.
 
-    Each run commits one version with only the new files, images and quarantined files in folders
-    of their own, so a stopped run leaves nothing behind and the next one does its files again.
+    Each run commits one version that holds only the new files: their index, the decoded images with
+    pixels and the quarantined files. A stopped run commits nothing, and the next one does its files again.
     """
-    done = store.read_all(spark, table)
+    done = store.read_all(spark, table, "index")
     todo = files if done is None else files.join(done.select("path"), "path", "left_anti")
-    folder = F.when(F.col("is_image"), "images").otherwise("quarantine")
-    store.commit(spark, table, {"data": I.ingest_image_files(todo).withColumn("folder", folder)}, {"data": ["folder"]})
-    return store.read_all(spark, table).drop("pixels", "folder")
-
-
-def ingested_images(spark: SparkSession, table: str) -> DataFrame:
-    """Decoded images with their pixels."""
-    return store.read_all(spark, table).where("folder = 'images'").drop("error", "folder")
-
-
-def quarantined_files(spark: SparkSession, table: str) -> DataFrame:
-    """Files that are no complete image, with the reason."""
-    return store.read_all(spark, table).where("folder = 'quarantine'").select("path", "name", "length", "error")
+    decoded = I.ingest_image_files(todo).persist()
+    store.commit(spark, table, {
+        "images": decoded.where("is_image").drop("error"),
+        "quarantine": decoded.where(~F.col("is_image")).select("path", "name", "length", "error"),
+        "index": decoded.drop("pixels"),
+    })
+    decoded.unpersist()
+    return store.read_all(spark, table, "index")
 
 
 def batch_inference_job(spark: SparkSession, features: DataFrame, head_weights: DataFrame, table: str) -> DataFrame:

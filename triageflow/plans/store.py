@@ -53,7 +53,7 @@ def read_all(spark: SparkSession, table: str, part: str = "data") -> DataFrame |
     versions = _versions(spark, table)
     if not versions:
         return None
-    return spark.read.option("basePath", table).parquet(*[f"{table}/v={v}/{part}" for v in versions]).drop("v")
+    return spark.read.parquet(*[f"{table}/v={v}/{part}" for v in versions])
 
 
 def commit(spark: SparkSession, table: str, parts: dict[str, DataFrame],
