@@ -167,7 +167,7 @@ def _validation(cells: np.ndarray, loss: float) -> dict[str, float]:
 
 
 def fit_heads(rows: DataFrame, weights: DataFrame, loss: Loss, vec: str = "feature", max_passes: int = 500,
-              tol: float = 1e-6, must_settle: bool = True) -> dict[str, Head]:
+              tol: float = 5e-6, must_settle: bool = True) -> dict[str, Head]:
     """Fit one head per backbone; rows need backbone, ``vec`` (array of numbers) and label (0-2).
 
     Rows whose optional column ``held`` is true only validate. A head settles when no partial

@@ -83,7 +83,7 @@ def head_rows(spark: SparkSession, chosen: dict[str, tuple[Head, Pass]]) -> Data
 
 
 def train_head(rows: DataFrame, weights: DataFrame, vec: str = "feature", loss: Loss = Loss(),
-               max_passes: int = 500, tol: float = 1e-6) -> DataFrame:
+               max_passes: int = 500, tol: float = 5e-6) -> DataFrame:
     """Fit one linear softmax head per backbone; rows need backbone, ``vec`` (array) and label.
 
     Returns (backbone, class_index, bias, weight, n_train, objective).
