@@ -30,7 +30,7 @@ DISCLAIMER = "Research use only; not a diagnostic device."
 
 
 def latest_extraction(features: DataFrame, cols: Sequence[str] = ("feature", "label")) -> DataFrame:
-    """One row per (image_id, backbone): the latest extraction; ties to the smallest feature array."""
+    """One row per (image_id, backbone): the latest extraction; ties to the smallest ``cols``, in their order."""
     key = F.struct((-F.unix_micros("extracted_at")).alias("_t"), *[F.col(c) for c in cols],
                    F.col("extracted_at"))
     return features.groupBy("image_id", "backbone").agg(F.min(key).alias("_r")).select(
@@ -39,9 +39,12 @@ def latest_extraction(features: DataFrame, cols: Sequence[str] = ("feature", "la
     )
 
 
-def training_rows(features: DataFrame) -> DataFrame:
-    """Latest extraction per image and backbone, with a label in 0-2."""
-    return latest_extraction(features).filter(F.col("label").between(0, 2))
+def training_rows(features: DataFrame, cols: Sequence[str] = ("label", "feature")) -> DataFrame:
+    """Latest extraction per image and backbone, with a label in 0-2.
+
+    Ties go by label first, so that ``cols`` can leave the feature out where only labels count.
+    """
+    return latest_extraction(features, cols).filter(F.col("label").between(0, 2))
 
 
 def class_weights(train_rows: DataFrame) -> DataFrame:
@@ -151,21 +154,21 @@ def stored_heads(head_weights: DataFrame) -> DataFrame:
     )
 
 
-def score_features(features: DataFrame, heads: DataFrame, t_high: float = DEFAULT_T_HIGH,
-                   t_low: float = DEFAULT_T_LOW, disclaimer: str = DISCLAIMER) -> DataFrame:
-    """Prediction rows for every feature row whose backbone has a head."""
-    hp = pivot_heads(heads)
+def class_probabilities(features: DataFrame, heads: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """(image_id, backbone, kept..., _p0, _p1, _p2) of every feature row whose backbone has a head."""
     x = F.col("feature").cast("array<double>")
-    scored = features.join(hp, "backbone").select(
-        "image_id", "backbone",
-        (F.col("_b0") + _dot(x, F.col("_w0v"))).alias("_z0"),
-        (F.col("_b1") + _dot(x, F.col("_w1v"))).alias("_z1"),
-        (F.col("_b2") + _dot(x, F.col("_w2v"))).alias("_z2"),
-    )
+    scored = features.join(pivot_heads(heads), "backbone").select(
+        "image_id", "backbone", *kept, *[(F.col(f"_b{c}") + _dot(x, F.col(f"_w{c}v"))).alias(f"_z{c}") for c in range(K)])
     m = F.greatest("_z0", "_z1", "_z2")
     e = [F.exp(F.col(f"_z{c}") - m) for c in range(K)]
     s = e[0] + e[1] + e[2]
-    probs = scored.select("image_id", "backbone", *[(e[c] / s).alias(f"_p{c}") for c in range(K)])
+    return scored.select("image_id", "backbone", *kept, *[(e[c] / s).alias(f"_p{c}") for c in range(K)])
+
+
+def score_features(features: DataFrame, heads: DataFrame, t_high: float = DEFAULT_T_HIGH,
+                   t_low: float = DEFAULT_T_LOW, disclaimer: str = DISCLAIMER) -> DataFrame:
+    """Prediction rows for every feature row whose backbone has a head."""
+    probs = class_probabilities(features, heads)
     decision = triage_decision(F.col("_p0"), t_high, t_low)
     return probs.select(
         "image_id", "backbone", F.concat("image_id", F.lit(".jpg")).alias("image_path"),

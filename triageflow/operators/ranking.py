@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-N_BUCKETS = 1 << 20
+N_BUCKETS = 1 << 12
 
 
 def score_counts(scored: DataFrame, by: Sequence[str], score: str = "p_urgent",

@@ -23,7 +23,9 @@ from triageflow.operators import scoring as S
 from triageflow.operators import splits as SP
 from triageflow.operators.head_fit import Loss, best_pass, fit_heads
 from triageflow.plans import store
+from triageflow.session import cut_lineage
 from triageflow.sources import epochs as EP
+from triageflow.sources.csv_files import read_export_files
 from triageflow.sources.export import MANIFEST_COLUMNS, check_dialect
 from triageflow.sources.tables import EPOCH_LOG
 
@@ -49,6 +51,22 @@ def prepare_manifest_job(spark: SparkSession, export: DataFrame, table: str) ->
     return report
 
 
+def ingest_export_files_job(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
+    """Read whole CSV files and write the export table, replacing the previous one; returns it.
+
+    Beside it, in the same commit, are ``bad_files`` with the reason why each gives no rows, and
+    ``bad_records`` with more values than their file has columns.
+    """
+    read = read_export_files(files).persist()
+    store.commit(spark, table, {
+        "data": read.where("problem is null").drop("problem", "n_values"),
+        "bad_files": read.where("record_no is null").select("path", F.col("problem").alias("reason")),
+        "bad_records": read.where("problem is not null and record_no is not null").select("path", "record_no", "n_values"),
+    })
+    read.unpersist()
+    return store.read_current(spark, table)
+
+
 def batch_names(export: DataFrame) -> list[str]:
     """Export batch names in order of their first export."""
     rows = export.groupBy("export_batch").agg(F.min("exported_at").alias("t")).orderBy("t", "export_batch")
@@ -89,6 +107,7 @@ def split_dataset_job(spark: SparkSession, manifest: DataFrame, out: str, seed:
     A missing column or a null path fails the job; null diagnoses are reported and labelled
     uncertain like any other unmapped diagnosis.
     """
+    manifest = cut_lineage(manifest)
     nulls = MF.check_required(manifest, nulls_allowed=("diagnosis",))
     if nulls.get("diagnosis"):
         log.warning("%d manifest rows have no diagnosis; they are labelled uncertain", nulls["diagnosis"])

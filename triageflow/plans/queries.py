@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from triageflow.operators import bootstrap as B
 from triageflow.operators import calibration as C
+from triageflow.operators import ensemble as EN
 from triageflow.operators import heads as H
 from triageflow.operators import history as HI
 from triageflow.operators import images as I
 from triageflow.operators import manifest as MF
 from triageflow.operators import metrics as M
+from triageflow.operators import near_photos as NP
 from triageflow.operators import review as R
 from triageflow.operators import scoring as S
 from triageflow.operators import splits as SP
@@ -26,7 +28,7 @@ from triageflow.session import fresh_dir
 from triageflow.sources import epochs as EP
 from triageflow.sources import export as EX
 from triageflow.functions.text import null_tokens, strip_unicode
-from triageflow.sources.tables import read_table
+from triageflow.sources.tables import read_table, table_path
 from triageflow.streaming import epochs as SE
 from triageflow.streaming import uploads as SU
 
@@ -45,12 +47,18 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
+def _export(spark: SparkSession, d: str) -> DataFrame:
+    """The raw export; fails if the stored table itself lacks a column that every export needs."""
+    EX.check_dialect(spark.read.parquet(table_path(d, "lesion_export")))
+    return _t(spark, d, "lesion_export")
+
+
 def _scored(spark: SparkSession, d: str) -> DataFrame:
     return S.scored_rows(_t(spark, d, "eval_logits"))
 
 
 def _manifest(spark: SparkSession, d: str) -> DataFrame:
-    return MF.prepare_manifest(_t(spark, d, "lesion_export"))
+    return MF.prepare_manifest(_export(spark, d))
 
 
 def _labelled(spark: SparkSession, d: str) -> DataFrame:
@@ -73,7 +81,7 @@ def read_manifest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def normalize_export(spark: SparkSession, d: str) -> DataFrame:
-    return EX.normalize_export(_t(spark, d, "lesion_export")).select(
+    return EX.normalize_export(_export(spark, d)).select(
         "image_id", "exported_at", "image_path", "diagnosis", "patient_id", "age", "sex", "anatom_site"
     )
 
@@ -81,10 +89,15 @@ def normalize_export(spark: SparkSession, d: str) -> DataFrame:
 def prepare_manifest(spark: SparkSession, d: str) -> DataFrame:
     """Build the manifest with the preparation job (checks, write, report) and read it back."""
     table = fresh_dir(spark, "manifest")
-    jobs.prepare_manifest_job(spark, _t(spark, d, "lesion_export"), table)
+    jobs.prepare_manifest_job(spark, _export(spark, d), table)
     return store.read_current(spark, table)
 
 
+def ingest_export_files(spark: SparkSession, d: str) -> DataFrame:
+    """Read whole CSV files into the export table, quarantine the rest, and return the table."""
+    return jobs.ingest_export_files_job(spark, _t(spark, d, "export_files"), fresh_dir(spark, "exports"))
+
+
 def dedup_first(spark: SparkSession, d: str) -> DataFrame:
     return MF.dedup_first(_t(spark, d, "lesion_export"))
 
@@ -221,6 +234,10 @@ def photo_statistics(spark: SparkSession, d: str) -> DataFrame:
     return photos
 
 
+def near_duplicate_photos(spark: SparkSession, d: str) -> DataFrame:
+    return NP.near_duplicate_photos(_t(spark, d, "photo_files"))
+
+
 # ------------------------------------------------------------------ scoring and evaluation
 
 
@@ -384,7 +401,7 @@ def live_best_epoch(spark: SparkSession, d: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, d: str) -> DataFrame:
-    return H.class_weights(H.training_rows(_t(spark, d, "image_features")))
+    return H.class_weights(H.training_rows(_t(spark, d, "image_features"), ["label"]))
 
 
 def invalid_labels(spark: SparkSession, d: str) -> DataFrame:
@@ -424,6 +441,10 @@ def score_batch(spark: SparkSession, d: str) -> DataFrame:
     return H.score_features(_t(spark, d, "image_features"), heads)
 
 
+def ensemble_gain(spark: SparkSession, d: str) -> DataFrame:
+    return EN.ensemble_gain(_t(spark, d, "image_features"), H.stored_heads(_t(spark, d, "head_weights")))
+
+
 def batch_inference(spark: SparkSession, d: str) -> DataFrame:
     """Upsert predictions of the latest extractions, partitioned by backbone, and read them back."""
     table = fresh_dir(spark, "predictions")

@@ -90,6 +90,16 @@ def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """``df`` dealt out evenly when it is read in fewer tasks than the session has cores.
+
+    For costly work on each row of a small table, such as one file of images. A table read in more
+    tasks stays where it is, so large inputs are never shuffled. Rows are the same either way.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 _STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
