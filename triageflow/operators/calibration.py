@@ -14,6 +14,7 @@ points under t_high. No pair enumeration over rows, and no rescans.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,8 @@ from triageflow.operators import metrics as M
 from triageflow.operators.scoring import scored_rows
 from triageflow.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 T_MIN, T_MAX = 0.01, 100.0
 
 
@@ -43,8 +46,8 @@ def loss_rows(eval_logits: DataFrame, eval_set: str | None = "val") -> DataFrame
     return rows.select("run_name", z0.alias("z0"), z1.alias("z1"), z2.alias("z2"), F.col("label").alias("y"))
 
 
-def _moments(rows: DataFrame, beta: F.Column, extra: Sequence[str] = ()) -> DataFrame:
-    """Per run: n, mean loss L(β), gradient dL/dβ and curvature d²L/dβ² at β (a column)."""
+def _at(beta: Column) -> tuple[Column, Column, Column]:
+    """Mean loss L(β), gradient dL/dβ and curvature d²L/dβ², as aggregates."""
     z = [F.col("z0"), F.col("z1"), F.col("z2")]
     bz = [beta * zc for zc in z]
     m = F.greatest(*bz)
@@ -53,101 +56,69 @@ def _moments(rows: DataFrame, beta: F.Column, extra: Sequence[str] = ()) -> Data
     ez = (e[0] * z[0] + e[1] * z[1] + e[2] * z[2]) / s
     var = (e[0] * (z[0] - ez) ** 2 + e[1] * (z[1] - ez) ** 2 + e[2] * (z[2] - ez) ** 2) / s
     zy = F.when(F.col("y") == 0, z[0]).when(F.col("y") == 1, z[1]).otherwise(z[2])
-    loss = -(beta * zy - m - F.log(s))
-    return rows.groupBy("run_name", *extra).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(loss).alias("loss"),
-        F.avg(ez - zy).alias("grad"), F.avg(var).alias("curv"),
-    )
+    return F.avg(-(beta * zy - m - F.log(s))), F.avg(ez - zy), F.avg(var)
 
 
 def mean_log_loss(rows: DataFrame, temperature) -> DataFrame:
     """Per run: (n, mean −log softmax(z / T)_y); ``temperature`` is a number or a column."""
     t = temperature if isinstance(temperature, F.Column) else F.lit(float(temperature))
-    return _moments(rows, 1.0 / F.greatest(t, F.lit(1e-6))).select("run_name", "n", "loss")
+    loss, _, _ = _at(1.0 / F.greatest(t, F.lit(1e-6)))
+    return rows.groupBy("run_name").agg(F.count(F.lit(1)).alias("n"), loss.alias("loss"))
 
 
-def _settled(tol: float, newton_tol: float) -> Column:
-    """A run's fit is final: fixed on a bound, zero gradient, closed bracket or a tiny Newton step."""
-    return (
-        F.col("fixed").isNotNull() | (F.abs(F.col("g")) <= tol)
-        | (F.col("hi") / F.col("lo") - 1.0 <= tol)
-        | ((F.col("h") > 0) & (F.abs(F.col("g") / F.col("h")) <= newton_tol * F.col("beta")))
-    )
+# Values of β = 1/T that the first pass measures; the outer ones are the bounds.
+FIRST_POINTS = (1.0 / T_MAX, 0.1, 0.3, 0.6, 1.0, 2.0, 5.0, 1.0 / T_MIN)
+
 
+def _with_next(state: DataFrame, tol: float, newton_tol: float) -> DataFrame:
+    """Add the next point to measure: Newton's inside the bracket, else the bracket's geometric middle.
 
-# Candidate tables up to this many rows (runs still fitting × candidates) are broadcast.
-MAX_BROADCAST_CANDIDATES = 200_000
+    A run is ``done`` on a bound, with no gradient, in a closed bracket, or at a tiny Newton step.
+    """
+    newton = F.col("beta") - F.col("g") / F.col("h")
+    inside = (F.col("h") > 0) & (newton > F.col("lo")) & (newton < F.col("hi"))
+    done = (
+        F.col("fixed").isNotNull() | F.isnan("g") | (F.abs(F.col("g")) <= tol) | (F.col("hi") / F.col("lo") - 1.0 <= tol)
+        | ((F.col("h") > 0) & (F.abs(F.col("g") / F.col("h")) <= newton_tol * F.col("beta")))
+    )
+    return state.withColumn("next", F.when(inside, newton).otherwise(F.sqrt(F.col("lo") * F.col("hi")))).withColumn("done", done)
 
 
 def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1e-10,
-                    newton_tol: float = 1e-7) -> DataFrame:
+                    newton_tol: float = 1e-5) -> DataFrame:
     """Per run: the T in [0.01, 100] minimising validation log-loss, and the loss at 1 and at T.
 
-    A run is settled when its bracket or gradient is within ``tol``, or when its Newton step is
-    at most ``newton_tol`` of β: Newton's method converges quadratically, so one more step, taken
-    without another pass, leaves a relative error of order ``newton_tol``².
+    The first pass measures all runs at ``FIRST_POINTS``, which brackets each optimum; every later one
+    measures each open run at one point. A run is settled when its bracket or gradient is within
+    ``tol``, or when its Newton step is at most ``newton_tol`` of β: Newton's method converges
+    quadratically, so one more step, taken without another pass, leaves a relative error of order
+    ``newton_tol``². Runs still open after ``max_passes`` are logged.
     """
     rows = loss_rows(eval_logits, "val").persist()
-    b_lo, b_hi = 1.0 / T_MAX, 1.0 / T_MIN
-    # One pass at 17 quarter-decade points from β = 1/100 to 1/0.01 brackets every run's root
-    # within a factor of 1.78 and settles the cases where the optimum lies on a bound.
-    probes_b = [10.0 ** (k / 4.0 - 2.0) for k in range(17)]
-    probes = rows.withColumn("_beta", F.explode(F.array(*[F.lit(b) for b in probes_b])))
-    start = _moments(probes, F.col("_beta"), ["_beta"]).withColumnRenamed("_beta", "beta")
-    neg = F.col("grad") < 0
-    first = start.groupBy("run_name").agg(
-        F.first("n").alias("n"),
-        F.max(F.when(F.col("beta") == 1.0, F.col("loss"))).alias("loss_at_1"),
-        F.max(F.when(neg, F.col("beta"))).alias("lo"),
-        F.min(F.when(~neg, F.col("beta"))).alias("hi"),
-        F.max_by(F.struct("beta", "grad", "curv"), -F.abs(F.col("grad"))).alias("_best"),
-        F.max(F.when(F.col("beta") == b_lo, F.col("grad"))).alias("g_lo"),
-        F.max(F.when(F.col("beta") == b_hi, F.col("grad"))).alias("g_hi"),
-    )
-    # State: bracket [lo, hi] around the root of the gradient, current β, its gradient and curvature.
+    points = {b: _at(F.lit(b)) for b in FIRST_POINTS}
+    first = rows.groupBy("run_name").agg(
+        F.count(F.lit(1)).alias("n"), points[1.0][0].alias("loss_at_1"),
+        F.array(*[F.struct(F.lit(b).alias("b"), g.alias("g"), h.alias("h")) for b, (_, g, h) in points.items()]).alias("at"))
+    best = F.array_min(F.transform("at", lambda p: F.struct(F.abs(p["g"]).alias("size"), p.alias("p"))))["p"]
+    low, high = F.col("at")[0], F.col("at")[len(FIRST_POINTS) - 1]
     state = first.select(
-        "run_name", "n", "loss_at_1",
-        F.when(F.col("g_hi") <= 0, F.lit(b_hi)).when(F.col("g_lo") >= 0, F.lit(b_lo))
-        .otherwise(F.lit(None).cast("double")).alias("fixed"),
-        F.coalesce(F.col("lo"), F.lit(b_lo)).alias("lo"),
-        F.coalesce(F.col("hi"), F.lit(b_hi)).alias("hi"),
-        F.col("_best.beta").alias("beta"), F.col("_best.grad").alias("g"), F.col("_best.curv").alias("h"),
-    )
-    state = cut_lineage(state.withColumn("done", _settled(tol, newton_tol)))
-    per_run = 16
+        "run_name", "n", "loss_at_1", best["b"].alias("beta"), best["g"].alias("g"), best["h"].alias("h"),
+        F.coalesce(F.array_max(F.filter("at", lambda p: p["g"] < 0))["b"], low["b"]).alias("lo"),
+        F.coalesce(F.array_min(F.filter("at", lambda p: p["g"] >= 0))["b"], high["b"]).alias("hi"),
+        F.when(high["g"] <= 0, high["b"]).when(low["g"] >= 0, low["b"]).alias("fixed"))
+    state = cut_lineage(_with_next(state, tol, newton_tol))
     for _ in range(max_passes):
-        open_runs = state.filter(~F.col("done")).count()
-        if open_runs == 0:
+        still = state.where(~F.col("done"))
+        if still.isEmpty():
             break
-        # Candidates: the Newton point when it stays inside the bracket, and 15 geometric
-        # subdivisions of the bracket, so the bracket shrinks at least 16-fold every pass.
-        newton = F.col("beta") - F.col("g") / F.col("h")
-        inside = (F.col("h") > 0) & (newton > F.col("lo")) & (newton < F.col("hi"))
-        ratio = F.col("hi") / F.col("lo")
-        grid = [F.col("lo") * F.pow(ratio, F.lit(k / 16.0)) for k in range(1, 16)]
-        todo = state.filter(~F.col("done")).select(
-            "run_name", F.explode(F.array(F.when(inside, newton), *grid)).alias("_b")
-        ).filter(F.col("_b").isNotNull())
-        # The candidate table has at most 16 rows per open run: broadcast it only when that bound is small.
-        if open_runs * per_run <= MAX_BROADCAST_CANDIDATES:
-            todo = F.broadcast(todo)
-        mom = _moments(rows.join(todo, "run_name"), F.col("_b"), ["_b"])
-        step = mom.groupBy("run_name").agg(
-            F.max(F.when(F.col("grad") < 0, F.col("_b"))).alias("_lo"),
-            F.min(F.when(F.col("grad") >= 0, F.col("_b"))).alias("_hi"),
-            F.max_by(F.struct(F.col("_b").alias("b"), F.col("grad").alias("g"), F.col("curv").alias("h")),
-                     -F.abs(F.col("grad"))).alias("_best"),
-        )
-        state = state.join(step, "run_name", "left").select(
-            "run_name", "n", "loss_at_1", "fixed",
-            F.greatest(F.col("lo"), F.coalesce(F.col("_lo"), F.col("lo"))).alias("lo"),
-            F.least(F.col("hi"), F.coalesce(F.col("_hi"), F.col("hi"))).alias("hi"),
-            F.coalesce(F.col("_best.b"), F.col("beta")).alias("beta"),
-            F.coalesce(F.col("_best.g"), F.col("g")).alias("g"),
-            F.coalesce(F.col("_best.h"), F.col("h")).alias("h"),
-            "done",
-        )
-        state = cut_lineage(state.withColumn("done", F.col("done") | _settled(tol, newton_tol)))
+        _, g, h = _at(F.col("next"))
+        at = rows.join(still.select("run_name", "next"), "run_name").groupBy("run_name").agg(g.alias("g"), h.alias("h"))
+        moved = still.drop("beta", "g", "h").withColumnRenamed("next", "beta").join(at, "run_name")
+        moved = moved.withColumn("lo", F.when(F.col("g") < 0, F.col("beta")).otherwise(F.col("lo"))).withColumn(
+            "hi", F.when(F.col("g") >= 0, F.col("beta")).otherwise(F.col("hi")))
+        state = cut_lineage(state.where("done").unionByName(_with_next(moved, tol, newton_tol)))
+    else:
+        log.warning("temperature not settled after %d passes for %d runs", max_passes, state.where(~F.col("done")).count())
     newton = F.col("beta") - F.col("g") / F.col("h")
     polished = F.when((F.col("h") > 0) & (newton >= F.col("lo")) & (newton <= F.col("hi")), newton).otherwise(F.col("beta"))
     beta = F.coalesce(F.col("fixed"), polished)
