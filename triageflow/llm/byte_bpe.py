@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
+import sys
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -135,17 +136,25 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.ranks, self.words, self.split = ranks, PerfectHash(ranks), regex.compile(pattern)
         self.tokens = {i: token for token, i in ranks.items()}
-        self.merged = RecentWords(self._word_ids)
+        self.marks = RecentWords(self._word_ids, limit=20_000)
         self.first = RecentWords(self._encode, limit=20_000)
-        self.later = RecentWords(lambda word: self._encode(" " + word))
+        self.later = RecentWords(self._encode_later, limit=200_000)
 
     def _word_ids(self, word: str) -> bytes:
         raw = word.encode()
         rank = self.words.get(raw)
-        return array("i", [rank] if rank is not None else merge_bytes(raw, self.ranks)).tobytes()
+        return rank.to_bytes(4, sys.byteorder) if rank is not None else array("i", merge_bytes(raw, self.ranks)).tobytes()
 
     def _encode(self, text: str) -> bytes:
-        return b"".join(map(self.merged.__getitem__, self.split.findall(text)))
+        return b"".join([self.later[t[1:]] if t[0] == " " and len(t) > 1 else self.marks[t] for t in self.split.findall(text)])
+
+    def _encode_later(self, word: str) -> bytes:
+        """Ids of a word and the space before it. Letters are one pre-token, which needs no pattern."""
+        spaced = " " + word
+        if word.isalpha():
+            return self._word_ids(spaced)
+        found = self.split.findall(spaced)
+        return self._word_ids(spaced) if len(found) == 1 else self._encode(spaced)
 
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit integers.
