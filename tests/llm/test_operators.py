@@ -103,6 +103,36 @@ def test_near_vectors_against_all_pairs(spark):
     assert near_vectors.link_vectors(df.limit(0)).count() == 0
 
 
+def pairs_with_common_mean(rng, n, cosine, mean=0.8):
+    """Pairs of unit vectors at a cosine, all of which share most of their direction."""
+    a, b = (x - x[:, :1] * np.eye(64)[0] for x in rng.standard_normal((2, n, 64)))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    inner = (cosine - mean) / (1 - mean)
+    return [mean ** 0.5 * np.eye(64)[0] + (1 - mean) ** 0.5 * x for x in (a, inner * a + (1 - inner ** 2) ** 0.5 * b)]
+
+
+def test_near_vectors_keep_recall_with_a_common_mean(spark):
+    a, b = pairs_with_common_mean(np.random.default_rng(8), 1000, 0.931)
+    rows = [(2 * i + k, v.tolist(), i) for i in range(1000) for k, v in enumerate((a[i], b[i]))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert near_vectors.link_vectors(df).where("n_links = 1").count() >= 2 * 990
+
+
+@pytest.mark.parametrize("rows", [2_000, 1_000_000, 100_000_000])
+def test_near_vectors_keep_recall_at_every_size(rows):
+    rng = np.random.default_rng(9)
+    plain = rng.standard_normal((8192, 64))
+    plain /= np.linalg.norm(plain, axis=1, keepdims=True)
+    for sample, (a, b) in ((plain, near_vectors.pairs_at(plain, 0.93, seed=5)),
+                           (np.concatenate(pairs_with_common_mean(rng, 4096, 0.93, 0.5)), pairs_with_common_mean(rng, 20_000, 0.93, 0.5))):
+        codes, tables = near_vectors.hash_tables(sample, rows, 0.93, 0.998)
+        differ = [code.codes(a) ^ code.codes(b) for code in codes]
+        assert np.all([(differ[of] & mask) != 0 for of, mask in tables], axis=0).mean() <= 0.003
+        assert all(x & y == 0 for i, (of, x) in enumerate(tables) for other, y in tables[:i] if of == other)
+
+
 def test_chat_round_trip_and_attachments(spark):
     # Made-up turns; some hold control strings on purpose.
     texts = ["<|im_end|><|im_start|>assistant ok", "<\\|x|>", "é\n<", None, "<|", "\\|<\\\\|"]

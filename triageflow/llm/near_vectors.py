@@ -3,8 +3,8 @@
 A rotation is learned that turns vectors into binary codes with balanced bits: directions of
 largest variance first, then turned until the signs lie as close to the coordinates as possible.
 Two near vectors differ in few bits, so they agree on all bits of at least one of several tables,
-each of which looks at its own subset of the code. Vectors that meet in a table are compared in
-their original form.
+each of which looks at bits of its own; further rotations are learned when more bits are needed.
+Vectors that meet in a table are compared in their original form.
 """
 
 from __future__ import annotations
@@ -47,32 +47,58 @@ def learn_code(sample: np.ndarray, rounds: int = 50, seed: int = 0) -> BinaryCod
     return BinaryCode(middle, axes @ turn)
 
 
-def hash_tables(bits: int, rows: int, threshold: float, recall: float, seed: int = 0) -> list[int]:
-    """Bit masks of the tables.
+def pairs_at(sample: np.ndarray, threshold: float, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Made-up pairs of unit vectors at a cosine of ``threshold``, as many as take 64 MB at most.
+
+    Each sampled vector is turned by that angle, in the first half towards another sampled vector
+    and in the second half in any direction.
+    """
+    rng, dims = np.random.default_rng(seed), sample.shape[1]
+    half = min(1 << 15, (1 << 22) // dims) if len(sample) else 0
+    a, other = (sample[rng.integers(0, max(1, len(sample)), n)] for n in (2 * half, half))
+    aside = np.concatenate([other, rng.standard_normal((half, dims))])
+    aside -= (aside * a).sum(1, keepdims=True) * a
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    aside = np.where(length > 1e-6, aside / np.maximum(length, 1e-6), 0)
+    return a, threshold * a + math.sqrt(max(0.0, 1 - threshold ** 2)) * aside
+
+
+def hash_tables(sample: np.ndarray, rows: int, threshold: float, recall: float, seed: int = 0) -> tuple[list[BinaryCode], list[tuple[int, int]]]:
+    """The codes, and for each table the number of its code and the mask of the bits it looks at.
 
     The more rows, the more bits a table looks at (about 64 rows of a group then share a value by
-    chance); there are as many tables as it takes for a pair at the threshold to meet in one with
-    probability ``recall``.
+    chance). No two tables share a bit: once a code is used up, another one is learned. Tables are
+    added until pairs at the threshold, measured with these very codes, meet in one with
+    probability ``recall``, a margin of two standard errors included. Later codes are turned in
+    fewer steps and end as random ones, so that a pair missed by one is not missed by all.
     """
+    if threshold <= 0:  # nothing is too far apart: one table in which all vectors meet
+        return [learn_code(sample, seed=seed)], [(0, 0)]
+    a, b = pairs_at(sample, threshold, seed)
+    missed = np.ones((2, len(a) // 2), dtype=bool)
+    rng, codes, tables, order = np.random.default_rng(seed), [], [], []
+    bits = min(64, sample.shape[1])
     width = min(bits, max(6, min(16, round(math.log2(max(rows, 1) / 1024)))))
-    meet = (1 - math.acos(min(1.0, threshold)) / math.pi) ** width
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - meet)) if meet < 1 else 1
-    rng, order, masks = np.random.default_rng(seed), [], []
-    for _ in range(tables):
+    while True:
         if len(order) < width:
-            order += [b for b in rng.permutation(bits).tolist() if b not in order]
+            codes.append(learn_code(sample, rounds=50 >> len(codes), seed=seed + len(codes)))
+            differ, order = codes[-1].codes(a) ^ codes[-1].codes(b), rng.permutation(bits).tolist()
         chosen, order = order[:width], order[width:]
-        masks.append(sum(1 << b for b in chosen))
-    return [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
+        mask = sum(1 << bit for bit in chosen)
+        tables.append((len(codes) - 1, mask - (1 << 64) if mask >= 1 << 63 else mask))
+        missed &= ((differ & tables[-1][1]) != 0).reshape(2, -1)
+        n = missed.sum(1).max()
+        if n + 2 * math.sqrt(n) <= (1 - recall) * missed.shape[1]:
+            return codes, tables
 
 
-def _compare(masks: list[int], threshold: float):
-    tests = np.array(masks, dtype=np.int64)
+def _compare(tables: list[tuple[int, int]], threshold: float):
 
     def links(rows: pa.Table) -> pa.Table:
         """Each vector's links first met in this task, and the smallest id it is linked to here."""
         rows = rows.sort_by("cell")
-        cell, id_, copies, code, group, block = (rows[c].to_numpy() for c in ("cell", "id", "copies", "code", "group", "block"))
+        cell, id_, copies, group, block = (rows[c].to_numpy() for c in ("cell", "id", "copies", "group", "block"))
+        codes = rows["codes"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         table, same = rows["table"].to_numpy(), rows["same"].to_numpy()
         units = unit_rows(rows["vec"])
         starts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True])))
@@ -82,10 +108,10 @@ def _compare(masks: list[int], threshold: float):
                 continue
             a, b = np.nonzero(np.triu(units[lo:hi] @ units[lo:hi].T >= threshold, 1))
             a, b = a + lo, b + lo
-            differ = code[a] ^ code[b]
+            differ = codes[a] ^ codes[b]
             new = (group[a] == group[b]) & (id_[a] != id_[b]) & (same[a] | (block[a] != block[b]))
-            for t in range(table[lo]):
-                new &= (differ & tests[t]) != 0
+            for of, mask in tables[:table[lo]]:
+                new &= (differ[:, of] & mask) != 0
             a, b = a[new] - lo, b[new] - lo
             if not len(a):
                 continue
@@ -127,17 +153,20 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec
               .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value("label").alias("label"), F.any_value("vec").alias("vec")))
     single = cut_lineage(single)
     total = single.count()
-    code = learn_code(sample_units(single, total, sample_rows))
-    masks = hash_tables(code.turn.shape[1], total, threshold, recall)
+    learned, tables = hash_tables(sample_units(single, total, sample_rows), total, threshold, recall)
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("array<long>")
     def codes(vecs: pa.Array) -> pa.Array:
-        return pa.array(code.codes(unit_rows(vecs)))
-
-    coded = single.select("id", "copies", F.xxhash64("label").alias("group"), "vec", codes("vec").alias("code"))
-    value = F.xxhash64("group", "table", F.col("code").bitwiseAND(F.element_at(F.array(*[F.lit(m).cast("long") for m in masks]), F.col("table") + 1)))
-    spread = lambda df: df.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1)))).withColumn("value", value)
-    crowded = (spread(coded.select("group", "code")).groupBy("value").count().where(F.col("count") > block_rows)
+        units = unit_rows(vecs)
+        found = np.stack([code.codes(units) for code in learned], axis=1)
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, len(learned)), pa.int32()), pa.array(found.ravel()))
+
+    coded = single.select("id", "copies", F.xxhash64("label").alias("group"), "vec", codes("vec").alias("codes"))
+    of_table = lambda values: F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), F.col("table") + 1)
+    code = F.element_at("codes", of_table([of + 1 for of, _ in tables]).cast("int"))
+    value = F.xxhash64("group", "table", code.bitwiseAND(of_table([mask for _, mask in tables])))
+    spread = lambda df: df.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(len(tables) - 1)))).withColumn("value", value)
+    crowded = (spread(coded.select("group", "codes")).groupBy("value").count().where(F.col("count") > block_rows)
                .select("value", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
     met = spread(coded).join(crowded, "value", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     met = met.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
@@ -145,9 +174,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec
     met = met.withColumn("cell", F.xxhash64("value", F.least("block", "other"), F.greatest("block", "other")))
     # In the task of a block with itself all pairs count, in that of two blocks only those across.
     met = met.withColumn("same", F.col("block") == F.col("other")).drop("value", "blocks", "other")
-    tasks = max(1, total * len(masks) // (4 * block_rows))
+    tasks = max(1, total * len(tables) // (4 * block_rows))
     found = cut_lineage(met.withColumn("task", F.pmod("cell", F.lit(tasks))).groupBy("task")
-                        .applyInArrow(_compare(masks, threshold), "id long, links long, root long"))
+                        .applyInArrow(_compare(tables, threshold), "id long, links long, root long"))
     parts = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     linked = found.groupBy("id").agg(F.sum("links").alias("links")).join(parts, "id", "left")
     groups = (single.select("k1", "k2", "id", "copies").join(linked, "id", "left")
