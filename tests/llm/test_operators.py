@@ -221,6 +221,19 @@ def test_credentials_by_owner(spark):
     assert masked[8] == 'é [credential] and Api_Key: "[credential]"'
 
 
+def test_credentials_of_few_owners_are_live(spark):
+    # Made-up credentials, none of them real.
+    copied, busy, example = ("ghp_" + x * 12 for x in ("Zx9", "Qw3", "Er5"))
+    rows = [(f"one text with {copied}", f"owner{i % 2}") for i in range(4)] + [(f"text {i} with {busy}", "owner3") for i in range(9)]
+    rows += [(f"text {i} with {example}", f"owner{i}") for i in range(9)]
+    # Three texts of one owner, each copied by two others.
+    spread = "ghp_" + "Ty7" * 12
+    rows += [(f"text {i} with {spread}", owner) for i in range(3) for owner in ("a", f"b{i}", f"c{i}")]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, source string")
+    masked = [r["text"] for r in credentials.mask_live_credentials(df).orderBy("doc_id").collect()]
+    assert masked == [t if example in t else t[:t.index("ghp_")] + "[credential]" for t, _ in rows]
+
+
 def test_shards_have_exact_sizes(spark):
     df = spark.range(1003).select((F.col("id") % 7).alias("v"), "id", F.lit(None).cast("string").alias("part")).repartition(5)
     got = sharding.shuffle_to_shards(df, 8, seed=3, rows_per_slice=20).collect()

@@ -1,8 +1,9 @@
 """Secret scan with corpus-wide ownership frequency.
 
 Patterns find candidate credentials in every text. A candidate's value is then looked up across
-the whole corpus: how many repositories and owners have it. A value that many share is a copied
-example (documentation, test fixtures); one that a single owner has looks live.
+the whole corpus: how many repositories and owners have it. A value that clearly many share is a
+copied example (documentation, test fixtures); one that a single owner or a few have looks live,
+however often they use it.
 """
 
 from __future__ import annotations
@@ -55,23 +56,32 @@ def _candidates(texts: pd.Series) -> pd.Series:
 
 
 def value_owners(candidates: DataFrame) -> DataFrame:
-    """Distinct ``repositories`` and ``owners`` of each ``value``; null ones count as one.
+    """``repositories`` and ``owners`` of each ``value``; null ones count as one.
 
-    Counted in three steps, so that a value that very many share is never gathered in one task.
+    Distinct texts are counted: one with copies elsewhere counts for its first owner and repository
+    only, so a few copies of a text do not make its secrets common. If a single text has more
+    owners than that gives, it is public itself, and its own numbers hold.
+
+    Counted in steps, so that a value that very many share is never gathered in one task.
     """
-    seen = candidates.select("value", "owner", "repository").distinct()
-    by_owner = seen.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
-    return by_owner.groupBy("value").agg(F.sum("n").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+    seen = candidates.select("value", "text_key", "owner", "repository").distinct()
+    by_owner = seen.groupBy("value", "text_key", "owner").agg(F.count(F.lit(1)).alias("n"), F.min("repository").alias("repository"))
+    by_text = by_owner.groupBy("value", "text_key").agg(
+        F.sum("n").alias("repositories"), F.count(F.lit(1)).alias("owners"), F.min(F.struct("owner", "repository")).alias("first"))
+    most = [F.max(c).alias(c) for c in ("repositories", "owners")]
+    by_first = by_text.groupBy("value", "first").agg(*most).groupBy("value", "first.owner").agg(F.count(F.lit(1)).alias("n"), *most)
+    return by_first.groupBy("value").agg(F.greatest(F.sum("n"), F.max("repositories")).alias("repositories"),
+                                         F.greatest(F.count(F.lit(1)), F.max("owners")).alias("owners"))
 
 
 def scan_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository: Column | None = None,
-                     owner: Column | None = None, max_owners: int = 1, max_repositories: int = 5) -> DataFrame:
+                     owner: Column | None = None, max_owners: int = 5, max_repositories: int = 5) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_key`` and ``spans``.
 
     ``spans`` is an array of ``(start, kind, end, value_start, live)``, by start and kind; ``kind``
-    numbers ``KINDS`` and places are code points, the end exclusive. A value is ``live`` if at most
-    ``max_owners`` owners and ``max_repositories`` repositories have it. Base kinds are always
-    reported, further kinds only when live. ``repository`` defaults to the document and ``owner``
+    numbers ``KINDS`` and places are code points, the end exclusive. A value is ``live`` unless more
+    than ``max_owners`` owners and more than ``max_repositories`` repositories have it. Base kinds
+    are always reported, further kinds only when live. ``repository`` defaults to the document and ``owner``
     to its ``source``. A null or empty text has no spans. ``text_key`` identifies the text.
     The patterns run once; what they find is checkpointed.
     """
@@ -80,8 +90,8 @@ def scan_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         (F.col(id_col) if repository is None else repository).cast("string").alias("repository"),
         (F.col("source") if owner is None else owner).cast("string").alias("owner"),
         F.pandas_udf(_candidates, SPAN)(F.col(text_col)).alias("spans")).withColumn("row", F.monotonically_increasing_id()))
-    each = found.select("row", "repository", "owner", F.explode("spans").alias("s")).select("*", "s.*").drop("s")
-    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    each = found.select("row", "text_key", "repository", "owner", F.explode("spans").alias("s")).select("*", "s.*").drop("s")
+    live = (F.col("owners") <= max_owners) | (F.col("repositories") <= max_repositories)
     judged = (each.join(value_owners(each), "value").withColumn("live", live)
               .where((F.col("kind") < len(BASE_KINDS)) | F.col("live"))
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "value_start", "live"))).alias("spans")))
