@@ -56,6 +56,15 @@ def test_language_on_held_out_texts(spark):
     nothing = language.fit_languages(docs.limit(0), "text", "lang", "doc_id")
     assert {r[0]["lang"] for r in docs.select(language.language_of(nothing, F.col("text"))).collect()} == {"und"}
     assert language.keep_known_languages(docs, model).columns == docs.columns
+    assert language.keep_known_languages(docs, nothing).count() == docs.count()
+
+
+def test_texts_in_several_languages_stay(spark):
+    grams = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
+    weights = np.stack([language.presence([text])[0][0] for text in grams.values()], axis=1)
+    texts = [" ".join(grams.values()), "abcde", "12 !", "", None, "xyz"]
+    kept = language.keep_known_languages(documents(spark, texts), language.LanguageModel(list(grams), weights))
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1}
 
 
 def vectors(spark, rng, n):

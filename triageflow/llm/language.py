@@ -159,8 +159,9 @@ def language_of(model: LanguageModel, text: Column) -> Column:
     return predict(text)
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.4) -> DataFrame:
-    """The rows of ``docs`` whose text has a language: not ``und``, and claimed with ``min_score``."""
-    found = "_language_found"
-    return (docs.withColumn(found, language_of(model, F.col(text_col)))
-            .where((F.col(f"{found}.lang") != UNKNOWN) & (F.col(f"{found}.score") >= min_score)).drop(found))
+def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has letters and is claimed by a language, however many claim it.
+
+    A model without languages can tell nothing about a text, so all rows stay.
+    """
+    return docs.where(language_of(model, F.col(text_col))["score"] > 0) if model.languages else docs
