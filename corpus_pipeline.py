@@ -23,17 +23,21 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies.
 
-    Rows with one id are one document, of which any one row stays. Rows without an id stay.
+    Rows with one id and equal texts are one document, of which any one row stays. Different texts
+    under one id are judged each for itself. Rows without an id stay.
     """
     ship_package(spark)
-    linked = shingle_join.link_documents(docs).where(F.col("doc_id").isNotNull())
-    found = linked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("component_id"))
+    key = ["doc_id", "_text_hash"]
+    found = (shingle_join.group_documents(docs).where(F.col("doc_id").isNotNull()).withColumnRenamed("text_hash", "_text_hash")
+             .groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), F.min("group").alias("group")))
+    firsts = found.where(F.col("group").isNotNull()).groupBy("group").agg(F.min(F.struct(*key)).alias("first"))
+    stays = F.coalesce(F.struct(*key) == F.col("first"), F.lit(True))
     path = fresh_dir(spark, "near-copies")
-    found.where((F.col("rows") > 1) | (F.col("component_id") != F.col("doc_id"))).write.parquet(path)
+    found.join(firsts, "group", "left").select(*key, "rows", stays.alias("stays")).where((F.col("rows") > 1) | ~F.col("stays")).write.parquet(path)
     marked = spark.read.parquet(path)
-    repeated = marked.where(F.col("component_id") == F.col("doc_id")).select("doc_id")
-    single = docs.join(broadcast_if_small(marked.select("doc_id"), 1 << 20), "doc_id", "left_anti")
-    once = docs.join(broadcast_if_small(repeated, 1 << 20), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("_text_hash", shingle_join.text_hash(F.col("text")))
+    single = keyed.join(broadcast_if_small(marked.select(*key), 1 << 20), key, "left_anti")
+    once = keyed.join(broadcast_if_small(marked.where("stays").select(*key), 1 << 20), key, "left_semi").dropDuplicates(key)
     return single.select(*docs.columns).union(once.select(*docs.columns))
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from triageflow.llm import byte_bpe, chat, credentials, language, near_vectors, neighbours, packing, sharding, shingle_join, url_rules
 from triageflow.llm.components import connected_components
 from triageflow.llm.queries import RANK_FILE, SPLIT_PATTERN, WORD_TOKENIZER
@@ -216,6 +217,15 @@ def test_shingle_join_against_all_pairs(spark):
     assert shingle_join.link_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    rng = random.Random(11)
+    a, b, c, d = (words(rng, 60) for _ in range(4))
+    rows = [(1, a), (2, a + " end"), (2, b), (2, c), (2, c), (3, b + " end"), (3, d), (None, a), (4, None), (4, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, df, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (2, c), (3, d), (None, a), (4, None), (4, "")], key=str)
+
+
 def test_credentials_by_owner(spark):
     # Made-up credentials, none of them real.
     copied, own = "a1b2c3d4e5f6a7b8c9d0e1f2a3b4", "ghp_" + "Zx9" * 12

@@ -59,12 +59,12 @@ def text_blocks(texts: pa.Array, size: int = 2_000_000) -> Iterator[list[bytes]]
         yield block
 
 
-def _id_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Blocks of texts with the values of the first column that belong to them."""
+def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Blocks of texts with the rows that belong to them."""
     for batch in batches:
         at = 0
         for block in text_blocks(batch["text"]):
-            yield batch.column(0)[at:at + len(block)], block
+            yield batch.slice(at, len(block)), block
             at += len(block)
 
 
@@ -169,13 +169,31 @@ def _entity(raw: bytes) -> int:
     return xxhash.xxh3_64_intdigest(raw) - (1 << 63)
 
 
+def text_hash(text: Column) -> Column:
+    """Tells apart the texts of rows that share an id."""
+    return F.xxhash64(text.cast("string"))
+
+
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
+    Documents link as in ``group_documents``; ``component_id`` is the smallest id reachable by
+    links, itself included. Rows with one id and equal texts are one document.
+    """
+    member = group_documents(docs, size, percent, id_col, text_col)
+    smallest = member.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    return (member.join(smallest, "group", "left")
+            .select("doc_id", F.col("n").cast("long").alias("n_shingles"),
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")).alias("component_id")))
+
+
+def group_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``doc_id``, ``text_hash``, its number of shingles ``n`` and its ``group``.
+
     A document's set holds its distinct shingles of ``size`` words (a shorter text is one
     shingle). Two documents link when their sets have a Jaccard similarity of ``percent`` or more;
-    ``component_id`` is the smallest id reachable by links, itself included. A document without
-    words, and one without an id, links with nothing. Rows with one id and equal texts are one document.
+    a group holds all that links reach. A document without words has none, and one without an id
+    links with nothing but equal sets.
 
     Documents with equal sets are handled as one from the start.
     """
@@ -184,7 +202,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     classes = spark.sparkContext.broadcast(word_classes(rows))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, block in _id_blocks(batches):
+        for own, block in _row_blocks(batches):
             n, entities, prefixes, seen = [], [], [], set()
             for tokens, common in shingle_sets(block, size, classes.value):
                 n.append(len(tokens))
@@ -198,9 +216,11 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
                     prefixes.append(tokens[order[:prefix_length(len(tokens), percent)]])
             ends = np.cumsum([0] + [len(p) for p in prefixes]).astype(np.int32)
             prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(n, pa.int32()), pa.array(entities, pa.int64()), prefix], ["doc_id", "n", "entity", "prefix"])
+            yield pa.RecordBatch.from_arrays([own["doc_id"], own["text_hash"], pa.array(n, pa.int32()), pa.array(entities, pa.int64()), prefix],
+                                             ["doc_id", "text_hash", "n", "entity", "prefix"])
 
-    signed = cut_lineage(rows.mapInArrow(sign, "doc_id long, n int, entity long, prefix array<long>"))
+    signed = cut_lineage(rows.withColumn("text_hash", text_hash(F.col("text")))
+                         .mapInArrow(sign, "doc_id long, text_hash long, n int, entity long, prefix array<long>"))
     tokens = signed.where(F.col("doc_id").isNotNull()).select(F.struct("entity", "n").alias("set"), F.explode("prefix").alias("token"))
     same = Window.partitionBy("token")
     counted = tokens.repartition("token").distinct().withColumn("held", F.count(F.lit(1)).over(same)).where("held > 1")
@@ -227,12 +247,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: st
     more = _alike_pairs(across, sets, percent)
     joined = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
-    member = (signed.select("doc_id", "n", "entity").join(joined, F.col("entity") == F.col("id"), "left")
-              .select("doc_id", "n", F.coalesce("component", "entity").alias("group")))
-    smallest = member.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    return (member.join(smallest, "group", "left")
-            .select("doc_id", F.col("n").cast("long").alias("n_shingles"),
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")).alias("component_id")))
+    return (signed.select("doc_id", "text_hash", "n", "entity").join(joined, F.col("entity") == F.col("id"), "left")
+            .select("doc_id", "text_hash", "n", F.coalesce("component", "entity").alias("group")))
 
 
 def _sets_of(rows: DataFrame, signed: DataFrame, shared: DataFrame, size: int) -> DataFrame:
@@ -243,8 +259,8 @@ def _sets_of(rows: DataFrame, signed: DataFrame, shared: DataFrame, size: int) -
     matters to a pair exactly at the threshold.
     """
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for wanted, block in _id_blocks(batches):
-            found = zip(wanted.to_pylist(), shingle_sets(block, size), strict=True)
+        for own, block in _row_blocks(batches):
+            found = zip(own["entity"].to_pylist(), shingle_sets(block, size), strict=True)
             rows = [(e, (s >> np.uint64(32)).astype(np.uint32).tobytes()) for e, (s, _) in found if _entity(s.tobytes()) == e]
             yield pa.RecordBatch.from_arrays([pa.array([e for e, _ in rows], pa.int64()), pa.array([f for _, f in rows], pa.binary())], ["entity", "tokens"])
 
