@@ -217,6 +217,14 @@ def test_shingle_join_against_all_pairs(spark):
     assert shingle_join.link_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_of_a_text_without_id_keep_their_links(spark):
+    text = words(random.Random(10), 60)
+    rows = [(None, text), (1, text), (2, text + " end"), (3, text)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.link_documents(df).collect()}
+    assert got == {None: None, 1: 1, 2: 1, 3: 1}
+
+
 def test_texts_that_share_an_id_are_told_apart(spark):
     rng = random.Random(11)
     a, b, c, d = (words(rng, 60) for _ in range(4))

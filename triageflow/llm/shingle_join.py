@@ -204,11 +204,11 @@ def group_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, block in _row_blocks(batches):
             n, entities, prefixes, seen = [], [], [], set()
-            for tokens, common in shingle_sets(block, size, classes.value):
+            for has_id, (tokens, common) in zip(own["doc_id"].is_valid().to_pylist(), shingle_sets(block, size, classes.value), strict=True):
                 n.append(len(tokens))
                 entity = _entity(tokens.tobytes()) if len(tokens) else None
                 entities.append(entity)
-                if entity is None or entity in seen:  # copies within a block need one prefix only
+                if entity is None or not has_id or entity in seen:  # copies within a block need one prefix only
                     prefixes.append(np.zeros(0, dtype=np.uint64))
                 else:
                     seen.add(entity)
