@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triageflow.llm import byte_bpe, chat, credentials, language, near_vectors, neighbours, packing, sharding, shingle_join, url_rules
+from triageflow.llm import byte_bpe, chat, credentials, language, near_vectors, neighbours, packing, periodic, sharding, shingle_join, spellings, url_rules, winnowing
 from triageflow.llm.url_rules import UrlRule
 from triageflow.session import ship_package
 
@@ -114,3 +114,30 @@ def assign_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"))
     return sharding.shuffle_to_shards(docs, 24).select("*", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def find_leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats ten or more words of a benchmark item, and of which items."""
+    found = winnowing.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of at least six letters and five occurrences, with their likely correct spellings."""
+    ship_package(docs.sparkSession)
+    return spellings.group_spellings(spellings.count_words(docs))
+
+
+def repetition_digest(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text: their number, the longest one, and checksums of all runs and of the collapsed text."""
+    ship_package(docs.sparkSession)
+    found = periodic.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    return found.select("doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+                        F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
