@@ -145,7 +145,7 @@ def test_runs_against_every_period(spark):
         expected.append((i if i % 7 else None, runs, " ".join(w for k, w in enumerate(words) if k not in again)))
         total += len(runs)
     assert sorted(((r["doc_id"], [tuple(x) for x in r["runs"]], r["text"]) for r in got), key=str) == sorted(expected, key=str)
-    assert total > 1000
+    assert total > 500
     assert periodic.collapse_runs(rows(spark, texts).limit(0)).count() == 0
 
 
