@@ -1,69 +1,73 @@
-"""Decoding PNG and JPEG, against known pixels and Java's own image reader."""
+"""Images from tables and folders, against known pixels and Java's own image reader."""
 
 from __future__ import annotations
 
+import os
 import struct
+import uuid
 import zlib
 
 import numpy as np
 import pytest
 
-from triageflow.functions import imagecodec
+from pyspark.sql import functions as F
+
 from triageflow.operators import bootstrap as B
 from triageflow.operators import images as I
 from triageflow.plans import queries as Q
+from triageflow.sources.image_files import PNG_START, decode_images, read_image_folder
+from triageflow.streaming import uploads as SU
 
-PASSES = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
-
-
-def _png(samples: np.ndarray, depth: int, colour: int, filters=(0, 1, 2, 3, 4), interlaced: bool = False, extra: bytes = b"") -> bytes:
-    """Encode samples (height, width, channels), lines filtered in turn by ``filters``."""
+def png(pixels: np.ndarray) -> bytearray:
+    """An 8-bit PNG image of (height, width, channels): grey, RGB or RGBA."""
     def chunk(kind: bytes, body: bytes) -> bytes:
         return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
 
-    height, width, channels = samples.shape
-    step, raw = max(1, channels * depth // 8), bytearray()
-    for y0, x0, dy, dx in PASSES if interlaced else [(0, 0, 1, 1)]:
-        part = samples[y0::dy, x0::dx]
-        if not part.size:
-            continue
-        before = None
-        for y, line in enumerate(part.reshape(len(part), -1)):
-            bits = "".join(f"{v:0{depth}b}" for v in line)
-            cur = [int(bits[i:i + 8].ljust(8, "0"), 2) for i in range(0, len(bits), 8)]
-            before = before or [0] * len(cur)
-            kind = filters[y % len(filters)]
-            raw.append(kind)
-            for i, v in enumerate(cur):
-                a, b, c = cur[i - step] if i >= step else 0, before[i], before[i - step] if i >= step else 0
-                paeth = min((abs(b - c), 0, a), (abs(a - c), 1, b), (abs(a + b - 2 * c), 2, c))[2]
-                raw.append((v - (0, a, b, (a + b) // 2, paeth)[kind]) % 256)
-            before = cur
-    header = struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlaced)
-    return imagecodec.PNG_SIGNATURE + chunk(b"IHDR", header) + extra + chunk(b"IDAT", zlib.compress(bytes(raw))) + chunk(b"IEND", b"")
-
-
-@pytest.mark.parametrize("shape", [(9, 13), (1, 7), (6, 1), (1, 1), (16, 5)])
-@pytest.mark.parametrize("interlaced", [False, True])
-@pytest.mark.parametrize(("depth", "colour", "channels"), [
-    (1, 0, 1), (2, 0, 1), (4, 0, 1), (8, 0, 1), (16, 0, 1), (8, 2, 3), (16, 2, 3), (8, 4, 2), (8, 6, 4), (16, 6, 4)])
-def test_png_of_every_layout_and_filter(shape, interlaced, depth, colour, channels):
-    samples = np.random.default_rng(depth + colour).integers(0, 1 << depth, (*shape, channels))
-    data = _png(samples, depth, colour, interlaced=interlaced)
-    want = samples >> 8 if depth == 16 else samples * (255 // ((1 << depth) - 1))
-    np.testing.assert_array_equal(imagecodec.decode(data), want)
-    assert imagecodec.probe(data) == (True, *shape, channels)
-    assert imagecodec.probe(data[:-9]) == (False, None, None, None)
-    with pytest.raises(imagecodec.ImageError):
-        imagecodec.decode(data[:-9])
-
-
-def test_png_palette():
-    colours = bytes(range(12))
-    chunk = struct.pack(">I", 12) + b"PLTE" + colours + struct.pack(">I", zlib.crc32(b"PLTE" + colours))
-    places = np.array([[[0], [1], [2]], [[3], [3], [0]]])
-    want = np.frombuffer(colours, np.uint8).reshape(4, 3)[places[..., 0]]
-    np.testing.assert_array_equal(imagecodec.decode(_png(places, 2, 3, extra=chunk)), want)
+    height, width, channels = pixels.shape
+    lines = b"".join(b"\0" + line.tobytes() for line in pixels.astype(np.uint8))
+    header = struct.pack(">IIBBBBB", width, height, 8, {1: 0, 3: 2, 4: 6}[channels], 0, 0, 0)
+    return bytearray(PNG_START + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(lines)) + chunk(b"IEND", b""))
+
+
+def test_bytes_and_folders_decode_alike(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    images = {f"file:/x y/{name}": rng.integers(0, 256, shape) for name, shape in
+              {"a b.png": (9, 13, 3), "50%+1.JPG": (1, 7, 1), "é&?#.png": (6, 1, 4), "n" * 190 + "%2B.png": (5, 5, 3)}.items()}
+    whole = {path: bytes(png(p)) for path, p in images.items()}
+    bad = {"file:/x y/cut.png": whole["file:/x y/a b.png"][:-9], "file:/x y/text.png": b"text", "file:/x y/none.png": b""}
+    rows = [(path, bytearray(content)) for path, content in (whole | bad).items()] + [("null", None)]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    found = {r.path: r for r in decode_images(files).collect()}
+    assert set(found) == set(images)
+    for path, pixels in images.items():
+        r = found[path]
+        want = np.repeat(pixels, 3, axis=2) if pixels.shape[2] == 1 else pixels[..., :3]
+        assert (r.height, r.width, r.n_channels) == pixels.shape
+        np.testing.assert_allclose(I.rgb_pixels(r.height, r.width, r.n_channels, r.data) * 255, want, atol=1e-4)
+    assert decode_images(files.limit(0)).count() == 0
+
+    folder = tmp_path / "some photos"
+    for i, (path, content) in enumerate((whole | bad).items()):
+        (folder / str(i % 2)).mkdir(parents=True, exist_ok=True)
+        (folder / str(i % 2) / path.rsplit("/", 1)[1]).write_bytes(content)
+    read = {r.path.rsplit("/", 1)[1]: bytes(r.data) for r in read_image_folder(spark, str(folder)).collect()}
+    assert read == {path.rsplit("/", 1)[1]: bytes(r.data) for path, r in found.items()}
+
+
+def test_one_rule_tells_what_is_an_image(spark, sf001):
+    photos = [bytes(r.content) for r in spark.read.parquet(f"{sf001}/photo_files.parquet").collect() if r.content.endswith(b"\xff\xd9")][:6]
+    cut = [p[:len(p) * 2 // 3] for p in photos]
+    made = photos + cut + [p + b"\xff\xd9" for p in cut] + [b"", b"\xff\xd8\xff\xd9"]
+    files = spark.createDataFrame([(str(i), len(c), bytearray(c)) for i, c in enumerate(made)], "path string, length long, content binary")
+    ingested = {r.path: r.is_image for r in I.index_images(files, decode_images(files)).collect()}
+    assert all(ingested[str(i)] for i in range(6)) and not any(ingested[str(i)] for i in range(6, 12))
+    manifest = files.select(F.col("path").alias("image_path"))
+    read = I.read_images(manifest, files, root="").collect()
+    assert {r.image_path: r.status == "ok" for r in read} == ingested
+    uploads = files.select(F.col("path").cast("long").alias("upload_id"), F.lit(0).cast("timestamp").alias("received_at"), F.lit("n").alias("file_name"),
+                           F.lit("image/jpeg").alias("content_type"), F.col("content").alias("body"))
+    assert {str(r.upload_id): r.status == "scored" for r in SU.upload_status(uploads).collect()} == ingested
+    assert {str(r.upload_id): r.feature is not None for r in SU.embed_uploads(uploads, 32).collect()} == ingested
 
 
 def _java_pixels(spark, content: bytes) -> np.ndarray | None:
@@ -101,7 +105,7 @@ def test_photos_look_as_java_decodes_them(spark, sf001):
 
 def test_collection_statistics_cover_all_pixels(spark):
     photos = [np.full((2, 3, 3), 51), np.random.default_rng(1).integers(0, 256, (5, 4, 3))]
-    files = spark.createDataFrame([(str(i), bytearray(_png(p, 8, 2))) for i, p in enumerate(photos)] + [("bad", bytearray(b"x"))],
+    files = spark.createDataFrame([(str(i), png(p)) for i, p in enumerate(photos)] + [("bad", bytearray(b"x"))],
                                   "path string, content binary")
     pixels = np.concatenate([p.reshape(-1, 3) for p in photos]) / 255
     got = {r.channel: (r["mean"], r.sd) for r in I.collection_statistics(I.photo_statistics(files)).collect()}
@@ -111,18 +115,43 @@ def test_collection_statistics_cover_all_pixels(spark):
 
 def test_augmented_copies_are_seeded_and_differ(spark):
     image = np.random.default_rng(2).integers(0, 256, (12, 12, 3))
-    files = spark.createDataFrame([("a", bytearray(_png(image, 8, 2))), ("bad", bytearray())], "path string, content binary")
+    files = spark.createDataFrame([("a", png(image)), ("bad", bytearray())], "path string, content binary")
     first, again = ([r.tensor for r in I.augment_images(files, 3, 16).orderBy("copy").collect()] for _ in range(2))
     assert first == again and len(first) == 3 and first[0] != first[1] != first[2]
 
 
 def test_preprocessed_values_of_a_plain_image(spark):
-    files = spark.createDataFrame([("a", bytearray(_png(np.full((5, 9, 3), (255, 0, 51)), 8, 2)))], "path string, content binary")
+    files = spark.createDataFrame([("a", png(np.full((5, 9, 3), (255, 0, 51))))], "path string, content binary")
     (row,) = I.preprocess_images(files, 8).collect()
     want = [(1 - 0.485) / 0.229, (0 - 0.456) / 0.224, (0.2 - 0.406) / 0.225]
     np.testing.assert_allclose(np.array(row.tensor).reshape(3, 64), np.repeat(want, 64).reshape(3, 64), rtol=1e-5)
 
 
+def test_resizing_counts_every_pixel(spark):
+    # Five pixels become two: r = 2.5, so shares fall off over 2.5 pixels around 1.25 and 3.75.
+    shares = np.array([[0.7, 0.9, 0.5, 0.1, 0.0], [0.0, 0.1, 0.5, 0.9, 0.7]]) / 2.2
+    np.testing.assert_allclose(I.resize_weights(5, 2), shares, atol=1e-6)
+    image = np.random.default_rng(3).random((5, 5, 3))
+    np.testing.assert_allclose(I.resize_bilinear(image, 2), np.einsum("iy,yxc,jx->ijc", shares, image, shares), atol=1e-6)
+    np.testing.assert_allclose(I.resize_weights(2, 4), [[1, 0], [0.75, 0.25], [0.25, 0.75], [0, 1]])
+    for pixels, size in ((7, 3), (300, 224), (224, 224), (3, 8), (1000, 7)):
+        assert (I.resize_weights(pixels, size).sum(axis=0) > 0).all()
+
+
+def test_each_worker_loads_the_network_once(spark, tmp_path):
+    files = spark.createDataFrame([(str(i), png(np.full((4, 4, 3), i))) for i in range(40)], "path string, content binary")
+    log = str(tmp_path)
+
+    def load():
+        with open(f"{log}/{os.getpid()}-{uuid.uuid4().hex}", "w"):
+            pass
+        return lambda batch: batch[:, :2]
+
+    assert I.embed_images(files.repartition(8), 8, load).repartition(40).count() == 40
+    workers = [name.split("-")[0] for name in os.listdir(log)]
+    assert workers and len(workers) == len(set(workers))
+
+
 @pytest.mark.parametrize("m", [1, 100, 100_000, 10_000_000])
 def test_resampling_weights_follow_one_law_at_every_cell_size(m):
     draws = B.stratified_poisson(np.random.default_rng(0), np.array([m]), 4000)[0]

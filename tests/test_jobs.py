@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,10 +90,10 @@ def test_image_ingest_only_new_paths(spark, sf001):
     jobs.ingest_images_job(spark, half, table)
     index = jobs.ingest_images_job(spark, files, table)
     assert rows_of_spark(index) == rows_of_spark(Q.ingest_image_files(spark, sf001))
-    q, images = store.read_all(spark, table, "quarantine"), store.read_all(spark, table, "images")
+    q, images = store.read_current(spark, table, "quarantine"), store.read_current(spark, table, "images")
     assert q.filter(F.col("error").isNull()).count() == 0
     assert q.count() + images.count() == files.count()
-    assert images.filter(F.length("pixels") != F.col("height") * F.col("width") * F.col("n_channels")).count() == 0
+    assert images.filter(F.length("data") != F.col("height") * F.col("width") * F.col("n_channels")).count() == 0
     assert rows_of_spark(jobs.ingest_images_job(spark, files, table)) == rows_of_spark(index)
 
 
@@ -101,7 +102,7 @@ def test_image_ingest_after_a_stop_between_writing_and_committing(spark, sf001):
     files = read_table(spark, sf001, "image_files").limit(20).persist()
     files.write.parquet(f"{table}/v=1/images")
     assert jobs.ingest_images_job(spark, files, table).count() == 20
-    assert store.read_all(spark, table, "images").count() + store.read_all(spark, table, "quarantine").count() == 20
+    assert store.read_current(spark, table, "images").count() + store.read_current(spark, table, "quarantine").count() == 20
 
 
 def test_evaluation_rerun_with_fewer_errors_leaves_none_behind(spark, sf001):
@@ -126,3 +127,42 @@ def test_validation_findings(spark, sf001):
     assert findings.filter("repeated_path").count() == summary.n_duplicate_paths
     assert findings.filter(F.size("reasons") == 0).count() == 0
     assert MF is not None
+
+
+def test_an_upsert_writes_only_its_rows_and_groups_are_replaced_whole(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = lambda *r: spark.createDataFrame(r, "run string, k int, x double")
+    stored = lambda: sorted(tuple(r) for r in store.read_current(spark, table).collect())
+    store.upsert(spark, table, rows(("a", 1, 1.0), ("a", 2, 2.0), ("b", 1, 3.0), (None, 1, 0.5)), ["run"])
+    v = store.upsert(spark, table, rows(("a", 3, 9.0)), ["run"])
+    assert spark.read.parquet(f"{table}/v={v}/data").count() == 1
+    store.upsert(spark, table, rows((None, 7, 7.0)), ["run"])
+    assert sorted(map(str, store.read_current(spark, table).collect())) == sorted(map(str, rows(("a", 3, 9.0), ("b", 1, 3.0), (None, 7, 7.0)).collect()))
+    store.upsert(spark, table, rows(("c", 1, 1.0)), ["run"], replaced=rows(("b", 0, 0.0), (None, 0, 0.0)))
+    assert stored() == [("a", 3, 9.0), ("c", 1, 1.0)]
+    store.compact(spark, table)
+    store.upsert(spark, table, rows(("c", 2, 2.0)), ["run"])
+    assert stored() == [("a", 3, 9.0), ("c", 2, 2.0)]
+
+
+def test_writers_at_once_lose_nothing(spark, tmp_path):
+    table, row = str(tmp_path / "t"), lambda i: spark.createDataFrame([(i % 30, i)], "k int, x int")
+    with ThreadPoolExecutor(8) as pool:
+        versions = list(pool.map(lambda i: store.upsert(spark, table, row(i), ["k"]), range(40)))
+    assert len(set(versions)) == 40
+    last = {}
+    for i, v in enumerate(versions):
+        last[i % 30] = max(last.get(i % 30, (0, 0)), (v, i))
+    assert {r.k: r.x for r in store.read_current(spark, table).collect()} == {k: i for k, (_, i) in last.items()}
+    assert store.read_current(spark, table).count() == 30
+
+
+def test_a_late_commit_counts_after_its_neighbours_were_merged(spark, tmp_path, monkeypatch):
+    table, row = str(tmp_path / "t"), lambda k, x: spark.createDataFrame([(k, x)], "k int, x int")
+    store.upsert(spark, table, row(1, 1), ["k"])
+    late = store._claim(spark, table)
+    store.upsert(spark, table, row(2, 2), ["k"])
+    store.compact(spark, table)
+    monkeypatch.setattr(store, "_claim", lambda *_: late)
+    store.upsert(spark, table, row(1, 5).union(row(2, 5)), ["k"])
+    assert sorted(tuple(r) for r in store.read_current(spark, table).collect()) == [(1, 5), (2, 2)]

@@ -2,35 +2,21 @@
 
 from __future__ import annotations
 
-import struct
-import zlib
-
 import numpy as np
 import pytest
 
-from triageflow.functions import imagecodec
+from pyspark.sql import DataFrame
+
+from test_images import png
 from triageflow.operators import near_photos as N
+from triageflow.operators.images import rgb_pixels
 from triageflow.plans import queries as Q
+from triageflow.sources.image_files import decode_images
 
 
-def _png(pixels: np.ndarray) -> bytearray:
-    def chunk(kind: bytes, body: bytes) -> bytes:
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
-
-    height, width, _ = pixels.shape
-    lines = b"".join(b"\0" + line.tobytes() for line in pixels.astype(np.uint8))
-    return bytearray(imagecodec.PNG_SIGNATURE + chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0))
-                     + chunk(b"IDAT", zlib.compress(lines)) + chunk(b"IEND", b""))
-
-
-def _check(found: list, files: list) -> int:
+def _check(found: list, files: DataFrame) -> int:
     """Compare with all pairs; returns how many photos must be listed."""
-    means = {}
-    for path, content in files:
-        try:
-            means[path] = N.grid_means(imagecodec.decode_rgb(content))
-        except imagecodec.ImageError:
-            pass
+    means = {path: N.grid_means(rgb_pixels(*image)) for path, *image in decode_images(files).collect()}
     got = {r.path: r.near_of for r in found}
     assert len(got) == len(found)
     names = sorted(means, key=str.encode)
@@ -44,7 +30,7 @@ def _check(found: list, files: list) -> int:
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_given_photos(spark, data_root, folder):
-    files = spark.read.parquet(f"{data_root}/{folder}/photo_files.parquet").select("path", "content").collect()
+    files = spark.read.parquet(f"{data_root}/{folder}/photo_files.parquet").select("path", "content")
     assert _check(Q.near_duplicate_photos(spark, f"{data_root}/{folder}").collect(), files) > 0
 
 
@@ -54,9 +40,9 @@ def test_groups_of_copies_at_every_distance(spark):
     images = [base] * 40 + [np.clip(base + rng.integers(-s, s + 1, base.shape) + rng.integers(-2, 3), 0, 255)
                             for s in (1, 3, 6, 10) for _ in range(30)]
     images += [rng.integers(0, 256, (16, 16, 3)) for _ in range(30)]
-    files = [(f"{i * 7919 % 1000:03}", _png(p)) for i, p in enumerate(images)] + [("bad", bytearray(b"x")), ("none", None)]
-    found = N.near_duplicate_photos(spark.createDataFrame(files, "path string, content binary")).collect()
-    assert _check(found, files) > 100
+    files = [(f"{i * 7919 % 1000:03}", png(p)) for i, p in enumerate(images)] + [("bad", bytearray(b"x")), ("none", None)]
+    files = spark.createDataFrame(files, "path string, content binary")
+    assert _check(N.near_duplicate_photos(files).collect(), files) > 100
 
 
 def test_grid_means_weigh_pixels_by_area():

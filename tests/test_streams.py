@@ -100,8 +100,7 @@ def test_epoch_ingest_job_is_incremental(spark, sf001):
         os.rename(f, f"{src}/p{i}.parquet")
         jobs.ingest_epoch_logs_job(spark, src, f"{work}/table", f"{work}/ckpt")
     jobs.ingest_epoch_logs_job(spark, src, f"{work}/table", f"{work}/ckpt")
-    from triageflow.plans import store
-    table = store.read_current(spark, f"{work}/table/epochs").select(*EP.EPOCH_COLUMNS)
+    table = jobs.read_epoch_table(spark, f"{work}/table").select(*EP.EPOCH_COLUMNS)
     batch = EP.ingest_epoch_logs(read_table(spark, sf001, "epoch_log"))
     assert rows_of_spark(table) == rows_of_spark(batch)
     quarantine = spark.read.parquet(f"{work}/table/_quarantine")

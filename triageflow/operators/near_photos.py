@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triageflow.functions import imagecodec
-from triageflow.session import cut_lineage, ship_package, use_all_cores
+from triageflow.operators.images import decoded_pixels
+from triageflow.session import cut_lineage, ship_package
+from triageflow.sources.image_files import decode_images
 
 GRID = 8
 # Every photo with a copy at this distance is found.
@@ -60,11 +61,8 @@ def grid_means(rgb: np.ndarray) -> np.ndarray:
 def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
-        for path, content in zip(pdf["path"], pdf["content"], strict=True):
-            try:
-                means = grid_means(imagecodec.decode_rgb(content))
-            except imagecodec.ImageError:
-                continue
+        for path, rgb in decoded_pixels([pdf]):
+            means = grid_means(rgb)
             sums = WEIGHTS @ means / means.size
             rows.append((path, np.floor(sums / WIDTH).astype(np.int32), sums, means))
         yield pd.DataFrame(rows, columns=["path", "cell", "sums", "means"])
@@ -95,7 +93,7 @@ def near_duplicate_photos(files: DataFrame) -> DataFrame:
     ship_package(files.sparkSession)
     photos = "path string, cell array<int>, sums array<double>, means array<double>"
     # Ranges are cut by sampling, so the photos they are cut from must not change.
-    measured = cut_lineage(use_all_cores(files.select("path", "content")).mapInPandas(_measured, photos))
+    measured = cut_lineage(decode_images(files).mapInPandas(_measured, photos))
     ranged = measured.repartitionByRange("cell", "path").sortWithinPartitions("cell", "path")
     rows = cut_lineage(ranged.mapInPandas(_thinned, f"{photos}, near_of string"))
     stayed = rows.where("near_of is null")

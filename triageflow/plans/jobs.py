@@ -16,6 +16,7 @@ from triageflow.functions.probs import DEFAULT_T_HIGH, DEFAULT_T_LOW
 from triageflow.operators import bootstrap as B
 from triageflow.operators import calibration as C
 from triageflow.operators import heads as H
+from triageflow.operators import history as HI
 from triageflow.operators import images as I
 from triageflow.operators import manifest as MF
 from triageflow.operators import metrics as M
@@ -27,6 +28,7 @@ from triageflow.session import cut_lineage
 from triageflow.sources import epochs as EP
 from triageflow.sources.csv_files import read_export_files
 from triageflow.sources.export import MANIFEST_COLUMNS, check_dialect
+from triageflow.sources.image_files import decode_images
 from triageflow.sources.tables import EPOCH_LOG
 
 log = logging.getLogger(__name__)
@@ -73,29 +75,27 @@ def batch_names(export: DataFrame) -> list[str]:
     return [r[0] for r in rows.collect()]
 
 
+def _first_per_path(rows: DataFrame) -> DataFrame:
+    return MF.first_per_key(rows, "image_path", MF.MANIFEST_ORDER, rows.columns)
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, table: str, name: str) -> bool:
-    """Merge one export batch into the stored manifest; False if it was merged before.
+    """Add one export batch to the stored manifest; False if it was merged before.
 
-    The stored table keeps the ordering fields, so a later batch replaces a stored row only
-    when it comes earlier in manifest order. The new version (rows and the list of merged
-    batches) becomes visible only when committed; until then readers see the previous one.
+    Only the batch's own rows are written. They keep their ordering fields, by which
+    ``read_manifest_table`` finds the first row of each path, in whatever order batches arrive. Batches may be
+    merged at the same time, and the same one twice.
     """
     merged = store.read_current(spark, table, "batches")
     if merged is not None and merged.filter(F.col("export_batch") == name).limit(1).count():
         return False
-    new = MF.prepare_manifest(batch, keep_order_columns=True)
-    cur = store.read_current(spark, table, "data")
-    rows = new if cur is None else cur.unionByName(new.select(*cur.columns))
-    first = MF.first_per_key(rows, "image_path", MF.MANIFEST_ORDER, MANIFEST_COLUMNS)
     names = spark.createDataFrame([(name,)], "export_batch string")
-    batches = names if merged is None else merged.unionByName(names)
-    store.commit(spark, table, {"data": first, "batches": batches})
+    store.append(spark, table, {"data": MF.prepare_manifest(batch, keep_order_columns=True), "batches": names}, {"data": _first_per_path})
     return True
 
 
 def read_manifest_table(spark: SparkSession, table: str) -> DataFrame:
-    data = store.read_current(spark, table, "data")
-    return data.select(*MANIFEST_COLUMNS)
+    return _first_per_path(store.read_current(spark, table)).select(*MANIFEST_COLUMNS)
 
 
 # ------------------------------------------------------------------ splits
@@ -210,11 +210,10 @@ def evaluate_job(spark: SparkSession, eval_logits: DataFrame, calibration_table:
 
 def ingest_epoch_logs_job(spark: SparkSession, source: str, table: str, checkpoint: str,
                           pattern: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Parse log lines that arrived since the last run; upsert epochs, quarantine bad lines.
+    """Parse log lines that arrived since the last run; add their epochs, quarantine bad lines.
 
-    The file-stream checkpoint records which files were read, so a rerun reads only new lines
-    and a restart resumes without duplicating epochs (the upsert is keyed by run and epoch, and
-    replaying a micro-batch writes the same version content again).
+    The file-stream checkpoint records which files were read, so a rerun reads only new lines.
+    ``read_epoch_table`` takes the last copy of each epoch, so a micro-batch that is replayed changes nothing.
     """
     reader = spark.readStream.schema(EPOCH_LOG)
     if pattern:
@@ -226,14 +225,7 @@ def ingest_epoch_logs_job(spark: SparkSession, source: str, table: str, checkpoi
         parsed = EP.parse_epoch_lines(batch).persist()
         bad = parsed.filter(~F.col("usable")).select("run_name", "line_no", "ingested_at", "reason")
         bad.write.mode("overwrite").parquet(f"{table}/_quarantine/batch_id={batch_id}")
-        fresh = EP.latest_epochs(parsed, keep_extra=True)
-        cur = store.read_current(spark, f"{table}/epochs")
-        if cur is not None:
-            payload = [c for c in fresh.columns if c not in ("run_name", "epoch", "logged_at", "line_no")]
-            fresh = cur.unionByName(fresh).groupBy("run_name", "epoch").agg(
-                F.max_by(F.struct("logged_at", "line_no", *payload), F.struct("logged_at", "line_no")).alias("_b")
-            ).select("run_name", "epoch", "_b.*")
-        store.commit(spark, f"{table}/epochs", {"data": fresh})
+        store.append(spark, f"{table}/epochs", {"data": EP.latest_epochs(parsed, keep_extra=True)}, {"data": EP.last_copies})
         parsed.unpersist()
 
     q = (
@@ -243,19 +235,20 @@ def ingest_epoch_logs_job(spark: SparkSession, source: str, table: str, checkpoi
     q.awaitTermination()
 
 
+def read_epoch_table(spark: SparkSession, table: str) -> DataFrame:
+    """The last logged copy of every epoch that ``ingest_epoch_logs_job`` stored."""
+    return EP.last_copies(store.read_current(spark, f"{table}/epochs"))
+
+
 def leaderboard_job(spark: SparkSession, train_runs: DataFrame, epochs: DataFrame, table: str) -> DataFrame:
-    """Build the leaderboard and upsert it into ``table`` by run_name; return the stored table.
+    """Build the leaderboard and upsert it into ``table`` by run_name; return the stored table."""
+    store.upsert(spark, table, HI.leaderboard(train_runs, epochs).drop("rank"), ["run_name"])
+    return read_leaderboard(spark, table)
 
-    Ranks are those of the merged table, so they stay right when runs are added later.
-    """
-    from triageflow.operators import history as HI
 
-    board, old = HI.leaderboard(train_runs, epochs), store.read_current(spark, table)
-    if old is not None:
-        others = old.join(board.select("run_name"), "run_name", "left_anti")
-        board = HI.rank_descending(others.unionByName(board).drop("rank"), "macro_f1")
-    store.commit(spark, table, {"data": board})
-    return store.read_current(spark, table)
+def read_leaderboard(spark: SparkSession, table: str) -> DataFrame:
+    """All stored runs, ranked when read, so that ranks stay right whichever runs are added."""
+    return HI.rank_descending(store.read_current(spark, table), "macro_f1")
 
 
 def train_head_job(spark: SparkSession, features: DataFrame, table: str, version: str = "v1",
@@ -322,19 +315,20 @@ def train_validated_heads(spark: SparkSession, rows: DataFrame, out: str, loss:
 def ingest_images_job(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
     """Decode files not ingested yet and add them to ``table``; returns its index of all files.
 
-    Each run commits one version that holds only the new files: their index, the decoded images with
-    pixels and the quarantined files. A stopped run commits nothing, and the next one does its files again.
+    Each run adds only the new files: their index, the decoded images with pixels and the quarantined
+    files. A stopped run commits nothing, and the next one does its files again.
     """
-    done = store.read_all(spark, table, "index")
+    done = store.read_current(spark, table, "index")
     todo = files if done is None else files.join(done.select("path"), "path", "left_anti")
-    decoded = I.ingest_image_files(todo).persist()
-    store.commit(spark, table, {
-        "images": decoded.where("is_image").drop("error"),
-        "quarantine": decoded.where(~F.col("is_image")).select("path", "name", "length", "error"),
-        "index": decoded.drop("pixels"),
+    images = decode_images(todo).persist()
+    index = I.index_images(todo, images)
+    store.append(spark, table, {
+        "images": images,
+        "quarantine": index.where(~F.col("is_image")).select("path", "name", "length", "error"),
+        "index": index,
     })
-    decoded.unpersist()
-    return store.read_all(spark, table, "index")
+    images.unpersist()
+    return store.read_current(spark, table, "index")
 
 
 def batch_inference_job(spark: SparkSession, features: DataFrame, head_weights: DataFrame, table: str) -> DataFrame:
@@ -376,4 +370,4 @@ def train_run(spark: SparkSession, files: DataFrame, export: DataFrame, out: str
     I.embed_images(files, image_size, model_loader, copies, seed).write.mode("overwrite").parquet(f"{out}/features")
     rows = spark.read.parquet(f"{out}/features").join(keyed, "path").where(F.col("copy").isNull() | (F.col("split") == "train"))
     train_validated_heads(spark, rows.withColumn("backbone", F.lit(backbone)), out, epochs=epochs)
-    return store.read_current(spark, f"{out}/leaderboard").where(F.col("run_name") == f"head_{backbone}")
+    return read_leaderboard(spark, f"{out}/leaderboard").where(F.col("run_name") == f"head_{backbone}")

@@ -414,10 +414,10 @@ SELECT *, (CASE WHEN isnan(p_urgent) THEN 2 WHEN p_urgent <= t_low THEN 1 WHEN p
   AS decision FROM p
 """
 
-SPLIT_LEAKAGE_SQL = """
+SPLIT_LEAKAGE_SQL = f"""
 WITH m AS (
-  SELECT DISTINCT l.run_name, l.eval_set, x.patient_id FROM eval_logits l
-  JOIN lesion_export x ON x.image_id || '.jpg' = l.image_path WHERE x.patient_id IS NOT NULL
+  SELECT DISTINCT l.run_name, l.eval_set, {_nt("x.patient_id")} AS patient_id FROM eval_logits l
+  JOIN lesion_export x ON x.image_id || '.jpg' = l.image_path WHERE {_nt("x.patient_id")} IS NOT NULL
 ), pairs AS (
   SELECT a.run_name, a.eval_set AS split_a, b.eval_set AS split_b, a.patient_id
   FROM m a JOIN m b ON a.run_name = b.run_name AND a.patient_id = b.patient_id AND a.eval_set < b.eval_set

@@ -158,9 +158,10 @@ def split_dataset(spark: SparkSession, d: str) -> DataFrame:
 
 
 def split_leakage(spark: SparkSession, d: str) -> DataFrame:
+    """Patients in two sets of a run; a missing-value token in the export is no patient."""
     export = _t(spark, d, "lesion_export")
-    owners = export.select(F.concat("image_id", F.lit(".jpg")).alias("image_path"), "patient_id")
-    members = _t(spark, d, "eval_logits").select("run_name", "eval_set", "image_path").join(owners, "image_path")
+    owners = export.select(F.concat("image_id", F.lit(".jpg")).alias("image_path"), null_tokens(F.col("patient_id")).alias("patient_id"))
+    members = _t(spark, d, "eval_logits").select("run_name", "eval_set", "image_path").join(owners.where("patient_id is not null"), "image_path")
     return SP.split_leakage(members)
 
 
@@ -371,7 +372,7 @@ def ingest_epoch_logs(spark: SparkSession, d: str) -> DataFrame:
     """Ingest the log lines with the resumable job (quarantine, upsert) and read the epoch table."""
     work = fresh_dir(spark, "epochs")
     jobs.ingest_epoch_logs_job(spark, _stream_path(d, "epoch_log"), f"{work}/table", f"{work}/checkpoint")
-    return store.read_current(spark, f"{work}/table/epochs").select(*EP.EPOCH_COLUMNS)
+    return jobs.read_epoch_table(spark, f"{work}/table").select(*EP.EPOCH_COLUMNS)
 
 
 def best_epoch(spark: SparkSession, d: str) -> DataFrame:
@@ -471,11 +472,14 @@ def patient_worklist(spark: SparkSession, d: str) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, d: str) -> DataFrame:
-    """Train a classifier on the labelled images, then score the upload stream with it."""
+    """Score the upload stream with the stored head of ``efficientnet_b3``.
+
+    No pretrained network comes with this library, so its stand-in makes the features; a deployment
+    passes ``model_loader`` to ``run_score_stream``.
+    """
     work = fresh_dir(spark, "score-stream")
-    jobs.train_run(spark, _t(spark, d, "image_files"), _t(spark, d, "lesion_export"), f"{work}/training", copies=0)
-    heads = H.stored_heads(store.read_current(spark, f"{work}/training/heads"))
-    SU.run_score_stream(spark, _stream_path(d, "uploads"), heads, f"{work}/out", f"{work}/checkpoint")
+    heads = H.stored_heads(_t(spark, d, "head_weights"))
+    SU.run_score_stream(spark, _stream_path(d, "uploads"), heads, f"{work}/out", f"{work}/checkpoint", "efficientnet_b3")
     return spark.read.parquet(f"{work}/out")
 
 

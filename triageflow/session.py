@@ -33,6 +33,7 @@ def local_session(cores: int = 8, app: str = "triageflow", checkpoint_dir: str |
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.default.parallelism", str(cores))
+        .config("spark.sql.files.openCostInBytes", str(1 << 16))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -117,15 +118,6 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(_STATE_PROVIDER_KEY, _DISK_STATE)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 

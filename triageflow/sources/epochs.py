@@ -79,6 +79,13 @@ def latest_epochs(parsed: DataFrame, keep_extra: bool = False) -> DataFrame:
     )
 
 
+def last_copies(epochs: DataFrame) -> DataFrame:
+    """The last logged row of each epoch among rows of ``latest_epochs`` from several batches of lines."""
+    payload = F.struct(*[c for c in epochs.columns if c not in ("run_name", "epoch")])
+    last = epochs.groupBy("run_name", "epoch").agg(F.max_by(payload, F.struct("logged_at", "line_no")).alias("_b"))
+    return last.select("run_name", "epoch", "_b.*")
+
+
 def ingest_epoch_logs(epoch_log: DataFrame) -> DataFrame:
     """The epoch metrics table of all runs."""
     return latest_epochs(parse_epoch_lines(epoch_log)).select(*EPOCH_COLUMNS)
