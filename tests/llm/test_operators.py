@@ -217,6 +217,18 @@ def test_shingle_join_against_all_pairs(spark):
     assert shingle_join.link_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("apart", [False, True])
+def test_long_texts_at_the_threshold(spark, apart):
+    """Pairs of texts whose shingles are shared to exactly three quarters, or one shingle less."""
+    texts, shared, own = [], 60_000, 10_000
+    for pair in range(4):
+        word = lambda *at: "w" + "x".join(map(str, (pair, *at)))
+        both = [word(i) for i in range(shared + 4 - (apart and pair % 2))]
+        texts += [" ".join(both + [word(side, i) for i in range(own + (apart and pair % 2))]) for side in range(2)]
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.link_documents(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 if not (apart and i // 2 % 2) else i for i in range(8)}
+
+
 def test_copies_of_a_text_without_id_keep_their_links(spark):
     text = words(random.Random(10), 60)
     rows = [(None, text), (1, text), (2, text + " end"), (3, text)]

@@ -23,7 +23,7 @@ GRAM_SIZES = (2, 3, 4)
 BUCKETS = 1 << 15
 UNKNOWN = "und"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK = 256
+_BLOCK = 64
 
 
 @functools.lru_cache(maxsize=1)

@@ -127,12 +127,12 @@ class WordTokenizer(dict):
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
-def _blocks(texts: list[str | None], size: int = 4_000_000) -> Iterator[list[str | None]]:
+def _blocks(texts: pa.Array, size: int = 1_000_000) -> Iterator[list[str | None]]:
     """Runs of texts of about ``size`` characters."""
     block, total = [], 0
     for t in texts:
-        block.append(t)
-        total += len(t or "")
+        block.append(t.as_py())
+        total += len(block[-1] or "")
         if total >= size:
             yield block
             block, total = [], 0
@@ -199,7 +199,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, width: int
     @F.arrow_udf("array<double>")
     def coordinates(texts: pa.Array) -> pa.Array:
         own = tokenizer()
-        found = [project([np.frombuffer(i, dtype=own.dtype) for i in own.encode(b)]) for b in _blocks(texts.to_pylist())]
+        found = [project([np.frombuffer(i, dtype=own.dtype) for i in own.encode(b)]) for b in _blocks(texts)]
         return pa.array([row for f in found for row in f.tolist()], pa.list_(pa.float64()))
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
@@ -221,13 +221,13 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, width: int
     @F.arrow_udf("ids binary, place long, slice int")
     def placed(texts: pa.Array, ties: pa.Array) -> pa.Array:
         own, ids, found = tokenizer(), [], []
-        for block in _blocks(texts.to_pylist()):
+        for block in _blocks(texts):
             encoded = own.encode(block)
-            ids += encoded
+            ids.append(pa.array(encoded, pa.binary()))
             found.append(project([np.frombuffer(i, dtype=own.dtype) for i in encoded]))
         place = places(np.concatenate(found) if found else np.zeros((0, DIMENSIONS)), ties.to_numpy())
         to = np.searchsorted(borders, place, side="right").astype(np.int32)
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(place), pa.array(to)], ["ids", "place", "slice"])
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids or [pa.array([], pa.binary())]), pa.array(place), pa.array(to)], ["ids", "place", "slice"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, first = tokenizer(), TaskContext.get().partitionId() << 40

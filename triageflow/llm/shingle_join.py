@@ -45,7 +45,7 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def text_blocks(texts: pa.Array, size: int = 2_000_000) -> Iterator[list[bytes]]:
+def text_blocks(texts: pa.Array, size: int = 500_000) -> Iterator[list[bytes]]:
     """The texts as UTF-8 bytes, in runs of about ``size`` bytes; a null text is empty."""
     block, total = [], 0
     for t in texts:
@@ -124,8 +124,25 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1 if n else 0
 
 
-def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets reach ``percent`` of Jaccard similarity.
+def reaches(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of ``a`` and ``b`` tokens with so many shared ones reach ``percent`` of Jaccard similarity."""
+    return (100 + percent) * shared >= percent * (a + b)
+
+
+def miscounts(a: np.ndarray, b: np.ndarray, repeats: np.ndarray, kind: type) -> np.ndarray:
+    """How far the number of shared tokens may be off when sets of ``a`` and ``b`` tokens are compared by part of each hash.
+
+    ``repeats`` counts the tokens that can't be told from others of their own set. Tokens of
+    different sets that look equal are rare: their expected number, and far more than chance adds to it.
+    """
+    if kind is np.uint64:
+        return np.zeros(np.broadcast_shapes(np.shape(a), np.shape(b)))
+    expected = a / 2.0**32 * b
+    return repeats + np.ceil(3 + expected + 10 * np.sqrt(expected))
+
+
+def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool | None:
+    """Whether two sorted sets reach ``percent`` of Jaccard similarity; None if halved hashes can't tell.
 
     Rising and falling hash value are two token orders, whose prefixes are the arrays' two ends;
     both must meet before the sets are intersected.
@@ -139,7 +156,10 @@ def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
             return False
     at = np.searchsorted(b, a)
     shared = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-    return 100 * shared >= percent * (len(a) + len(b) - shared)
+    repeats = int((a[1:] == a[:-1]).sum() + (b[1:] == b[:-1]).sum())
+    off = float(miscounts(len(a), len(b), repeats, a.dtype.type))
+    sure, possible = (bool(reaches(shared + d, len(a), len(b), percent)) for d in (-off, off))
+    return sure if sure == possible else None
 
 
 def word_classes(docs: DataFrame) -> np.ndarray:
@@ -226,13 +246,14 @@ def group_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     counted = tokens.repartition("token").distinct().withColumn("held", F.count(F.lit(1)).over(same)).where("held > 1")
     shared = cut_lineage(counted)
 
-    sets = _sets_of(rows, signed, shared, size)
+    sets_of = lambda entities, kind: _sets_of(rows, signed, entities, size, kind)
+    sets = sets_of(shared.select("set.entity"), np.uint32)
     # A text that many others were copied from shares more tokens than any of its copies do.
     weights = shared.groupBy("set").agg(F.sum("held").alias("weight"))
     leading = shared.join(weights, "set").withColumn("first", F.max(F.struct("weight", "set")).over(same)["set"])
     often = leading.groupBy(F.col("set.entity").alias("entity"), F.col("first.entity").alias("hub")).count()
     hubs = cut_lineage(often.groupBy("entity").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
-    groups = cut_lineage(connected_components(_links_around_hubs(hubs, sets, percent)))
+    groups = cut_lineage(connected_components(_links_around_hubs(hubs, sets, sets_of, percent)))
 
     grouped = (shared.select("token", "set", F.col("set.entity").alias("entity")).join(hubs, "entity")
                .join(groups, F.col("entity") == F.col("id"), "left")
@@ -244,28 +265,29 @@ def group_documents(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     across = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group")) & (F.col("x.hub") != F.col("y.hub"))
                      & (F.col("x.set.entity") < F.col("y.set.entity")) & near(F.col("x.set"), F.col("y.set")))
               .select(F.col("x.set.entity").alias("a"), F.col("y.set.entity").alias("b")).distinct())
-    more = _alike_pairs(across, sets, percent)
+    more = _alike_pairs(across, sets, sets_of, percent)
     joined = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     return (signed.select("doc_id", "text_hash", "n", "entity").join(joined, F.col("entity") == F.col("id"), "left")
             .select("doc_id", "text_hash", "n", F.coalesce("component", "entity").alias("group")))
 
 
-def _sets_of(rows: DataFrame, signed: DataFrame, shared: DataFrame, size: int) -> DataFrame:
-    """The shingle set of every entity that shares a prefix token: ``entity`` and ``tokens``.
+def _sets_of(rows: DataFrame, signed: DataFrame, entities: DataFrame, size: int, kind: type) -> DataFrame:
+    """The shingle set of each of ``entities``: ``entity`` and ``tokens``, the hashes in order.
 
-    ``tokens`` keeps the upper half of each hash, in order. That halves what is moved; two sets of
-    a thousand shingles then seem to share one too many in one case of four thousand, which only
-    matters to a pair exactly at the threshold.
+    Of kind ``uint32`` are the upper halves of the hashes, which halves what is moved. They decide
+    all pairs but those so close to the threshold that two hashes with equal halves might matter.
     """
+    shift = np.uint64(64 - 8 * np.dtype(kind).itemsize)
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, block in _row_blocks(batches):
             found = zip(own["entity"].to_pylist(), shingle_sets(block, size), strict=True)
-            rows = [(e, (s >> np.uint64(32)).astype(np.uint32).tobytes()) for e, (s, _) in found if _entity(s.tobytes()) == e]
+            rows = [(e, (s >> shift).astype(kind).tobytes()) for e, (s, _) in found if _entity(s.tobytes()) == e]
             yield pa.RecordBatch.from_arrays([pa.array([e for e, _ in rows], pa.int64()), pa.array([f for _, f in rows], pa.binary())], ["entity", "tokens"])
 
     one_each = signed.groupBy("entity").agg(F.min("doc_id").alias("doc_id"))
-    wanted = cut_lineage(one_each.join(shared.select("set.entity").distinct(), "entity").select("doc_id", "entity"))
+    wanted = cut_lineage(one_each.join(entities.distinct(), "entity").select("doc_id", "entity"))
     texts = rows.join(broadcast_if_small(wanted, 1 << 20), "doc_id")
     return cut_lineage(texts.select("entity", "text").mapInArrow(whole, "entity long, tokens binary"))
 
@@ -288,54 +310,82 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _links_around_hubs(hubs: DataFrame, sets: DataFrame, percent: int, block_rows: int = 256) -> DataFrame:
+def linked_rows(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, bool]:
+    """For each set the first one that similar sets lead to, and whether halved hashes leave open if more are linked."""
+    n, shared = np.array([len(s) for s in sets]), shared_counts(sets)
+    repeats = np.array([int((s[1:] == s[:-1]).sum()) for s in sets])
+    off = miscounts(n[:, None], n[None, :], repeats[:, None] + repeats[None, :], sets[0].dtype.type)
+    a, b = np.nonzero(np.triu(reaches(shared - off, n[:, None], n[None, :], percent), 1))
+    root = np.arange(len(sets))
+    while True:
+        before, low = root.copy(), np.minimum(root[a], root[b])
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+        if (root == before).all():
+            break
+    possible = reaches(shared + off, n[:, None], n[None, :], percent)
+    return root, bool((possible & (root[:, None] != root[None, :])).any())
+
+
+def _links_around_hubs(hubs: DataFrame, sets: DataFrame, sets_of, percent: int, block_rows: int = 256) -> DataFrame:
     """Links ``a``, ``b`` that join all similar sets with one hub into groups.
 
     A hub with very many sets is cut into blocks, and pairs of blocks are compared in separate tasks.
+    Blocks that halved hashes can't decide are compared again by whole ones.
     """
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("cell")
-        cell, entity = rows["cell"].to_numpy(), rows["entity"].to_numpy()
-        tokens = rows["tokens"].combine_chunks()
-        starts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True]))).tolist()
-        out = []
-        for lo, hi in zip(starts[:-1], starts[1:], strict=True):
-            if hi - lo < 2:
-                continue
-            own = [np.frombuffer(t.as_buffer(), dtype=np.uint32) for t in tokens[lo:hi]]
-            n, shared = np.array([len(s) for s in own]), shared_counts(own)
-            a, b = np.nonzero(np.triu(100 * shared >= percent * (n[:, None] + n[None, :] - shared), 1))
-            root = entity[lo:hi].copy()
-            while True:
-                before, low = root.copy(), np.minimum(root[a], root[b])
-                np.minimum.at(root, a, low)
-                np.minimum.at(root, b, low)
-                if (root == before).all():
-                    break
-            linked = root != entity[lo:hi]
-            out.append((entity[lo:hi][linked], root[linked]))
-        a, b = (np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.zeros(0, dtype=np.int64),) * 2
-        return pa.table({"a": a, "b": b})
+    def compare(kind: type):
+        def run(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("cell")
+            cell, entity = rows["cell"].to_numpy(), rows["entity"].to_numpy()
+            tokens = rows["tokens"].combine_chunks()
+            starts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True]))).tolist()
+            out, open_cells = [np.zeros((0, 2), dtype=np.int64)], []
+            for lo, hi in zip(starts[:-1], starts[1:], strict=True):
+                if hi - lo > 1:
+                    root, undecided = linked_rows([np.frombuffer(t.as_buffer(), dtype=kind) for t in tokens[lo:hi]], percent)
+                    linked = root != np.arange(hi - lo)
+                    out.append(np.stack((entity[lo:hi][linked], entity[lo:hi][root[linked]]), axis=1))
+                    open_cells += [cell[lo]] * undecided
+            a, b = np.concatenate(out).T
+            none = pa.nulls(len(open_cells), pa.int64())
+            return pa.table({"a": pa.chunked_array([pa.array(a), none]), "b": pa.chunked_array([pa.array(b), none]),
+                             "cell": pa.chunked_array([pa.nulls(len(a), pa.int64()), pa.array(open_cells, pa.int64())])})
+        return run
+
+    def compared(placed: DataFrame, sets: DataFrame, kind: type) -> DataFrame:
+        tasks = max(1, placed.count() // 1000)
+        return (sets.join(broadcast_if_small(placed, 1 << 20), "entity").withColumn("task", F.pmod("cell", F.lit(tasks)))
+                .groupBy("task").applyInArrow(compare(kind), "a long, b long, cell long"))
 
     sizes = hubs.groupBy("hub").count().where("count > 1").select("hub", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
     placed = hubs.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("entity"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = cut_lineage(placed.select("entity", F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
-    tasks = max(1, placed.count() // 1000)
-    return (sets.join(broadcast_if_small(placed, 1 << 20), "entity").withColumn("task", F.pmod("cell", F.lit(tasks)))
-            .groupBy("task").applyInArrow(compare, "a long, b long"))
-
-
-def _alike_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar."""
-    @F.arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        tokens = lambda v: np.frombuffer(v.as_buffer(), dtype=np.uint32)
-        return pa.array([alike(tokens(x), tokens(y), percent) for x, y in zip(a, b, strict=True)], pa.bool_())
-
-    pairs = cut_lineage(pairs)
-    needed = broadcast_if_small(pairs.select(F.col("a").alias("entity")).union(pairs.select("b")).distinct(), 1 << 20)
-    sets = sets.join(needed, "entity", "left_semi")
-    left = sets.select(F.col("entity").alias("a"), F.col("tokens").alias("of_a"))
-    right = sets.select(F.col("entity").alias("b"), F.col("tokens").alias("of_b"))
-    return pairs.join(left, "a").join(right, "b").where(similar("of_a", "of_b")).select("a", "b")
+    found = cut_lineage(compared(placed, sets, np.uint32))
+    links, undecided = found.where("cell is null").select("a", "b"), found.where("cell is not null").select("cell")
+    if undecided.isEmpty():
+        return links
+    again = cut_lineage(placed.join(undecided, "cell", "left_semi"))
+    return links.union(compared(again, sets_of(again.select("entity"), np.uint64), np.uint64).select("a", "b"))
+
+
+def _alike_pairs(pairs: DataFrame, sets: DataFrame, sets_of, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar; whole hashes decide where halved ones can't."""
+    def judged(pairs: DataFrame, sets: DataFrame, kind: type) -> DataFrame:
+        @F.arrow_udf("boolean")
+        def similar(a: pa.Array, b: pa.Array) -> pa.Array:
+            tokens = lambda v: np.frombuffer(v.as_buffer(), dtype=kind)
+            return pa.array([alike(tokens(x), tokens(y), percent) for x, y in zip(a, b, strict=True)], pa.bool_())
+
+        needed = broadcast_if_small(pairs.select(F.col("a").alias("entity")).union(pairs.select("b")).distinct(), 1 << 20)
+        sets = sets.join(needed, "entity", "left_semi")
+        left = sets.select(F.col("entity").alias("a"), F.col("tokens").alias("of_a"))
+        right = sets.select(F.col("entity").alias("b"), F.col("tokens").alias("of_b"))
+        return pairs.join(left, "a").join(right, "b").select("a", "b", similar("of_a", "of_b").alias("alike"))
+
+    found = cut_lineage(judged(cut_lineage(pairs), sets, np.uint32))
+    links, undecided = found.where("alike").select("a", "b"), found.where("alike is null").select("a", "b")
+    if undecided.isEmpty():
+        return links
+    entities = undecided.select(F.col("a").alias("entity")).union(undecided.select("b"))
+    return links.union(judged(undecided, sets_of(entities, np.uint64), np.uint64).where("alike").select("a", "b"))
