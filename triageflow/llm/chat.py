@@ -6,7 +6,8 @@ attachment record with its reference and the number of tokens the placeholder ex
 
 A formatted turn reads ``<|im_start|>role<|im_sep|>content<|im_end|>``. All control strings begin
 with ``<|``; inside roles and texts a backslash is put between these two characters (one more if
-there are some already), so no text can forge a border and every text can be read back exactly.
+there are some already). Neighbouring text parts are joined first, and placeholders come from a
+fixed list, so neither texts nor types can forge a border, and everything can be read back exactly.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ START, SEP, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 PART_TYPE = "array<struct<type:string,text:string,ref:string,units:int>>"
 #: Tokens for each unit of a part: image tiles, seconds of audio, document pages.
 TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 768}
+#: Parts of any other type share one placeholder; their attachment records keep the type.
+OTHER = "attachment"
+_KINDS = "|".join([*TOKENS_PER_UNIT, OTHER])
 
 
 def escape(text: Column) -> Column:
@@ -35,9 +39,18 @@ def text_parts(text: Column) -> Column:
 
 
 def _content(parts: Column) -> Column:
-    visit = lambda p: F.when(p["type"] == "text", escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), escape(F.coalesce(p["type"], F.lit("unknown"))), F.lit("|>")))
-    return F.array_join(F.transform(parts, visit), "")
+    """Escaped texts and placeholders in order.
+
+    While all parts are one string, to be escaped as a whole, a placeholder stands between the
+    characters 1 and 2; a 1 in a text is told apart by a dot after it.
+    """
+    text = lambda p: F.coalesce(p["text"], F.lit(""))
+    kind = lambda p: F.when(p["type"].isin(*TOKENS_PER_UNIT), p["type"]).otherwise(OTHER)
+    mixed = F.array_join(F.transform(parts, lambda p: F.when(p["type"] == "text", F.replace(text(p), F.lit("\x01"), F.lit("\x01."))).otherwise(
+        F.concat(F.lit("\x01"), kind(p), F.lit("\x02")))), "")
+    placed = F.replace(F.regexp_replace(escape(mixed), f"\x01({_KINDS})\x02", "<|$1|>"), F.lit("\x01."), F.lit("\x01"))
+    only_text = F.forall(parts, lambda p: p["type"].eqNullSafe("text"))
+    return F.when(only_text, escape(F.array_join(F.transform(parts, text), ""))).otherwise(placed)
 
 
 def _attachments(parts: Column) -> Column:
@@ -90,3 +103,16 @@ def read_turns(formatted: Column) -> Column:
     turns = F.slice(F.split(formatted, r"<\|im_start\|>"), 2, 1 << 30)
     inner = lambda t: F.split(F.substring_index(t, END, 1), r"<\|im_sep\|>", 2)
     return F.transform(turns, lambda t: F.struct(unescape(inner(t)[0]).alias("role"), unescape(inner(t)[1]).alias("text")))
+
+
+def read_parts(formatted: Column) -> Column:
+    """Read a formatted conversation back as typed content: an array of ``(role, parts)``.
+
+    ``parts`` lists ``(type, text)`` in order; only texts have a text. A text that looks like a placeholder is a text.
+    """
+    turns = F.slice(F.split(formatted, r"<\|im_start\|>"), 2, 1 << 30)
+    inner = lambda t: F.split(F.substring_index(t, END, 1), r"<\|im_sep\|>", 2)
+    pieces = lambda t: F.filter(F.split(inner(t)[1], rf"(?=<\|(?:{_KINDS})\|>)|(?<=<\|(?:{_KINDS})\|>)"), lambda x: x != "")
+    kind = lambda x: F.regexp_extract(x, rf"^<\|({_KINDS})\|>$", 1)
+    part = lambda x: F.struct(F.when(kind(x) != "", kind(x)).otherwise("text").alias("type"), F.when(kind(x) == "", unescape(x)).alias("text"))
+    return F.transform(turns, lambda t: F.struct(unescape(inner(t)[0]).alias("role"), F.transform(pieces(t), part).alias("parts")))
