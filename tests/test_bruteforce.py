@@ -11,8 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from triageflow.operators import bootstrap as B
 from triageflow.operators import heads as H
+from triageflow.operators import images as I
 from triageflow.operators import metrics as M
+from triageflow.operators import scoring as S
 from triageflow.plans import queries as Q
 
 
@@ -394,3 +397,49 @@ def test_threshold_stability_invariants(spark, sf001):
         assert r.t_high_lower <= r.t_high_median <= r.t_high_upper
         assert r.t_low_lower <= r.t_low_median <= r.t_low_upper
         assert min(grid) <= r.t_high_lower and r.t_high_upper <= max(grid)
+
+
+def test_every_replicate_draws_as_many_rows_as_there_are():
+    m = np.array([3, 1, 50, 0, 946, 10**9])
+    for cells in (m[:5], m):
+        draws = B.resampled_counts(np.random.default_rng(1), cells, 4000)
+        assert (draws.sum(axis=0) == cells.sum()).all() and (draws >= 0).all()
+        spread = np.sqrt(cells * (1 - cells / cells.sum())) + 1e-9
+        assert (abs(draws.mean(axis=1) - cells) < 5 * spread / 4000 ** 0.5 + 1e-6).all()
+        np.testing.assert_allclose(draws.std(axis=1), spread, rtol=0.1, atol=0.05)
+
+
+def test_metric_suite_against_numpy(spark):
+    rng = np.random.default_rng(6)
+    rows = [("a" if i % 3 else "b", "test", f"i{i}", rng.standard_normal(3).tolist(), int(rng.integers(0, 3)), None) for i in range(400)]
+    logits = spark.createDataFrame(rows, "run_name string, eval_set string, image_path string, logits array<double>, label int, scored_at timestamp")
+    got = {r.run_name: r for r in M.metric_suite(S.scored_rows(logits)).collect()}
+    for run in ("a", "b"):
+        z, y = np.array([r[3] for r in rows if r[0] == run]), np.array([r[4] for r in rows if r[0] == run])
+        p = np.exp(z) / np.exp(z).sum(1, keepdims=True)
+        urgent, best = p[:, 0], p.argmax(1)
+        decided = np.where(urgent <= 0.3, 1, np.where(urgent >= 0.6, 0, 2))
+        f1 = [2 * ((best == c) & (y == c)).sum() / ((best == c).sum() + (y == c).sum()) for c in range(3)]
+        auc = np.mean([(a > b) + (a == b) / 2 for a in urgent[y == 0] for b in urgent[y != 0]])
+        steps = np.unique(urgent)[::-1]
+        recall = np.array([0.0, *[((urgent >= s) & (y == 0)).sum() / (y == 0).sum() for s in steps]])
+        precision = np.array([((urgent >= s) & (y == 0)).sum() / (urgent >= s).sum() for s in steps])
+        bins = (urgent * 15).astype(int)
+        gap = sum(abs(urgent[bins == b].mean() - (y[bins == b] == 0).mean()) * (bins == b).mean() for b in np.unique(bins))
+        r = got[run]
+        assert (r.n, r.n_false_negative, r.n_false_positive) == (len(y), ((y == 0) & (decided != 0)).sum(), ((y != 0) & (decided == 0)).sum())
+        want = [(best == y).mean(), np.mean(f1), (decided[y == 0] == 0).mean(), (decided[y != 0] != 0).mean(), (decided == 2).mean(), auc,
+                (np.diff(recall) * precision).sum(), gap]
+        np.testing.assert_allclose([r.accuracy, r.macro_f1, r.sensitivity, r.specificity, r.abstain_rate, r.roc_auc, r.average_precision, r.ece], want, atol=1e-9)
+
+
+def test_image_set_summary_against_python(spark):
+    root, names = "file:/r/", ["a", "b", "c", "d", "d", None, "gone"]
+    kinds = ["malignant", "benign", "odd", "benign", "benign", "malignant", None]
+    rows = spark.createDataFrame([(n, k) for n, k in zip(names, kinds, strict=True)], "image_path string, diagnosis string")
+    files = spark.createDataFrame([(root + n, bytearray(c)) for n, c in {"a": b"1", "b": b"2", "c": b"1", "d": b"3", "other": b"1"}.items()], "path string, content binary")
+    r = I.validate_image_set(rows, files, root).first().asDict()
+    assert r == {"total": 7, "n_missing": 2, "n_invalid_labels": 0, "n_duplicate_paths": 7 - 5, "n_content_duplicates": 1, "n_urgent": 2, "n_monitor": 3,
+                 "n_uncertain": 2, "is_valid": False}
+    good = rows.where("image_path in ('a', 'b')")
+    assert I.validate_image_set(good, files, root).first().is_valid

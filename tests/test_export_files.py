@@ -54,3 +54,26 @@ def test_given_files(spark, data_root, folder):
                 want.add((f.path, number, *[None if v in MISSING_TOKENS else v for v in cells]))
     got = [tuple(r) for r in Q.ingest_export_files(spark, f"{data_root}/{folder}").collect()]
     assert len(got) >= len(want) > 0 and set(got) == want
+
+
+def test_a_folder_gives_the_same_rows_and_large_files_are_split(spark, sf001, tmp_path, monkeypatch):
+    folder = tmp_path / "some exports"
+    (folder / "more").mkdir(parents=True)
+    given = spark.read.parquet(f"{sf001}/export_files.parquet").select("path", "content").collect()
+    contents = {f"a+b%20 {i}.csv": bytes(r.content) for i, r in enumerate(given)} | {f"more/{k}.csv": v for k, v in MADE_UP.items()}
+    lines = "".join(f'\n{" " if i % 50 else ""}\nL{i},"a, ""{i}""",nevus{",x" * (i % 97 == 0)}' for i in range(20_000))
+    contents["large.csv"] = ("\ufeffimage_id,attribution,diagnosis" + lines).encode()
+    contents = {k: v for k, v in contents.items() if v}
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    monkeypatch.setattr(C, "use_all_cores", lambda df: df)
+    files = spark.createDataFrame([(f"file:{folder}/{k}", bytearray(v)) for k, v in contents.items()], "path string, content binary")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert spark.read.text(f"{folder}/large.csv").rdd.getNumPartitions() > 3
+        got = [tuple(r) for r in C.read_export_folder(spark, str(folder)).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [tuple(r) for r in C.read_export_files(files).collect()]
+    assert len(want) > 20_000 and sorted(got, key=str) == sorted(want, key=str)

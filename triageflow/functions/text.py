@@ -59,3 +59,8 @@ def normalize_label_text(col: Column) -> Column:
 def decimal_or_null(col: Column) -> Column:
     """The text as a double when it is a plain decimal number, else null."""
     return F.when(col.rlike(_DECIMAL), F.trim(col).cast("double"))
+
+
+def plain_path(uri: Column) -> Column:
+    """The path that a URI names, percent signs decoded (a plus sign is no space), with one slash after the scheme."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([a-z0-9]+):/+", "$1:/")

@@ -1,12 +1,11 @@
 """Percentile bootstrap intervals for macro F1, urgent sensitivity and ROC AUC.
 
-A replicate resamples the n scored rows with replacement. In its large-n (Poisson) form every
-row is drawn Poisson(1) times, independently; rows that agree on label, arg-max, decision and
-score bin are interchangeable for all three metrics, and the sum of m independent Poisson(1)
-counts is Poisson(m). So Spark first aggregates the rows of each group into such cells (a
-map-side pre-aggregated count, whatever the data size), and one Arrow-batched task per group
-draws Poisson(m) weights for each cell and replicate (stratified over replicates) and evaluates
-all replicates as NumPy array operations. The work per group is bounded by the number of cells (at most
+A replicate draws n of the n scored rows with replacement. Rows that agree on label, arg-max,
+decision and score bin are interchangeable for all three metrics, so a replicate is known by how
+many of its draws fall on each such cell: a multinomial draw of n. Spark first aggregates the rows of
+each group into cells (a map-side pre-aggregated count, whatever the data size), and one
+Arrow-batched task per group draws the counts of all replicates, cell after cell, and evaluates
+them as NumPy array operations. The work per group is bounded by the number of cells (at most
 classes × predictions × decisions × bins), not by the number of rows, and all three metrics of a
 replicate share one draw. Draws come from a generator seeded by (seed, group), over cells in a
 fixed order, so they do not depend on partitioning.
@@ -66,6 +65,20 @@ def stratified_poisson(rng: np.random.Generator, m: np.ndarray, n_boot: int) ->
     return out
 
 
+def resampled_counts(rng: np.random.Generator, m: np.ndarray, n_boot: int) -> np.ndarray:
+    """(cells, n_boot) numbers of draws on cells of ``m`` rows when each replicate draws as many rows as there are.
+
+    Each cell takes a binomial share of the draws that the cells before it left over, which
+    makes every replicate exact, with no row index and no row of its own for any draw.
+    """
+    left, rows = np.full(n_boot, int(m.sum())), int(m.sum())
+    out = np.empty((len(m), n_boot), dtype=np.int64)
+    for i, own in enumerate(m.tolist()):
+        out[i] = rng.binomial(left, min(1.0, own / rows))
+        left, rows = left - out[i], rows - own
+    return out
+
+
 def _cells(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     p = F.col("p_urgent")
     b = F.when(F.isnan(p), F.lit(-1)).otherwise(
@@ -115,7 +128,7 @@ def _interval_fn(by: Sequence[str], n_boot: int, seed: int, alpha: float):
         cells = cells.sort_values(["label", "y_pred", "decision", "bin"], kind="mergesort").reset_index(drop=True)
         key = "\u0000".join(str(cells[c].iloc[0]) for c in by)
         rng = np.random.default_rng([seed, zlib.crc32(key.encode("utf-8"))])
-        weights = stratified_poisson(rng, cells["m"].to_numpy(), n_boot)
+        weights = resampled_counts(rng, cells["m"].to_numpy(), n_boot)
         out = {k: [] for k in ("macro_f1", "sensitivity", "roc_auc")}
         for start in range(0, n_boot, _CHUNK):
             for k, v in _replicate_metrics(cells, weights[:, start:start + _CHUNK]).items():

@@ -26,7 +26,7 @@ from triageflow.operators.head_fit import Loss, best_pass, fit_heads
 from triageflow.plans import store
 from triageflow.session import cut_lineage
 from triageflow.sources import epochs as EP
-from triageflow.sources.csv_files import read_export_files
+from triageflow.sources.csv_files import read_export_files, read_export_folder
 from triageflow.sources.export import MANIFEST_COLUMNS, check_dialect
 from triageflow.sources.image_files import decode_images
 from triageflow.sources.tables import EPOCH_LOG
@@ -53,13 +53,14 @@ def prepare_manifest_job(spark: SparkSession, export: DataFrame, table: str) ->
     return report
 
 
-def ingest_export_files_job(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
-    """Read whole CSV files and write the export table, replacing the previous one; returns it.
+def ingest_export_files_job(spark: SparkSession, files: DataFrame | str, table: str) -> DataFrame:
+    """Read CSV exports and write the export table, replacing the previous one; returns it.
 
-    Beside it, in the same commit, are ``bad_files`` with the reason why each gives no rows, and
-    ``bad_records`` with more values than their file has columns.
+    ``files`` is a table of whole files or the folder that holds them. Beside the table, in the same
+    commit, are ``bad_files`` with the reason why each gives no rows, and ``bad_records`` with more
+    values than their file has columns.
     """
-    read = read_export_files(files).persist()
+    read = (read_export_folder(spark, files) if isinstance(files, str) else read_export_files(files)).persist()
     store.commit(spark, table, {
         "data": read.where("problem is null").drop("problem", "n_values"),
         "bad_files": read.where("record_no is null").select("path", F.col("problem").alias("reason")),

@@ -1,31 +1,29 @@
 """Live best epoch per run while epoch-log lines stream in.
 
-A custom stateful operator (``applyInPandasWithState``) keyed by run keeps, per run, the latest
-copy of every epoch seen so far (epochs per run are bounded by the training schedule). Each
-micro-batch folds the run's epochs in order to its best epoch and emits the run only when that
-changes, so a re-logged epoch that arrives late replaces its earlier copy and a file ingested
+A stateful processor keyed by run keeps, per run, the latest copy of every epoch seen so far, each as
+a state entry of its own, so a new line writes one entry (epochs per run are bounded by the
+training schedule). Each micro-batch folds the run's epochs in order to its best epoch and emits the
+run only when that changes, so a re-logged epoch that arrives late replaces its earlier copy and a file ingested
 twice changes nothing. State lives in the checkpoint, so a restart neither loses nor repeats
 lines. Results go to an append-only change log; readers take the last row per run.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from triageflow.plans.store import latest_by_key
 from triageflow.sources.epochs import parse_epoch_lines
 from triageflow.sources.tables import EPOCH_LOG
-from triageflow.session import ship_package
+from triageflow.session import ship_package, use_disk_state
 
 OUTPUT = "run_name string, best_epoch int, best_sensitivity double, best_macro_f1 double"
-STATE = "epochs string, emitted string"
+COPY = "logged_us long, line_no int, sensitivity double, macro_f1 double"
 
 
 def _num(x) -> float:
@@ -48,44 +46,38 @@ def fold_best(epochs: dict[int, list]) -> tuple[int, float, float]:
     return be, bs, bf
 
 
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    run = key[0]
-    if state.exists:
-        epochs_json, emitted = state.get
-        epochs = {int(k): v for k, v in json.loads(epochs_json).items()}
-    else:
-        epochs, emitted = {}, ""
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            e = int(row.epoch)
-            cand = [int(row.logged_us), int(row.line_no),
-                    _cell(row.val_sensitivity), _cell(row.val_macro_f1)]
-            old = epochs.get(e)
-            if old is None or (cand[0], cand[1]) > (old[0], old[1]):
-                epochs[e] = cand
-    be, bs, bf = fold_best(epochs)
-    result = json.dumps([be, repr(bs), repr(bf)])
-    state.update((json.dumps({str(k): v for k, v in epochs.items()}, allow_nan=True), result))
-    if result != emitted:
-        yield pd.DataFrame({"run_name": [run], "best_epoch": [be], "best_sensitivity": [bs], "best_macro_f1": [bf]})
-
-
-def _cell(x) -> float:
-    return float(x)
+class BestEpoch(StatefulProcessor):
+    """Per run, a map from epoch to its latest copy, and the best epoch reported last."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.epochs = handle.getMapState("epochs", "epoch int", COPY)
+        self.reported = handle.getValueState("reported", "text string")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        for row in rows:
+            entry, new = (row.epoch,), (row.logged_us, row.line_no, row.val_sensitivity, row.val_macro_f1)
+            if not self.epochs.containsKey(entry) or new[:2] > tuple(self.epochs.getValue(entry))[:2]:
+                self.epochs.updateValue(entry, new)
+        best = fold_best({epoch[0]: copy for epoch, copy in self.epochs.iterator()})
+        if not self.reported.exists() or self.reported.get()[0] != repr(best):
+            self.reported.update((repr(best),))
+            yield Row(run_name=key[0], best_epoch=best[0], best_sensitivity=best[1], best_macro_f1=best[2])
+
+    def close(self) -> None:
+        pass
 
 
 def live_best_epoch_stream(lines: DataFrame) -> DataFrame:
     """Streaming best-epoch updates from a stream of raw epoch-log lines."""
     ship_package(lines.sparkSession)
+    use_disk_state(lines.sparkSession)
     parsed = parse_epoch_lines(lines).filter("usable").select(
         "run_name", "epoch", F.unix_micros("logged_at").alias("logged_us"), "line_no",
         # Null metrics count as -1.0; done here because pandas cannot tell null from NaN.
         F.coalesce("val_sensitivity", F.lit(-1.0)).alias("val_sensitivity"),
         F.coalesce("val_macro_f1", F.lit(-1.0)).alias("val_macro_f1"),
     )
-    return parsed.groupBy("run_name").applyInPandasWithState(
-        _update, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    return parsed.groupBy("run_name").transformWithState(BestEpoch(), OUTPUT, "Update", "None")
 
 
 def run_live_best_epoch(spark: SparkSession, source: str, changelog: str, checkpoint: str,
