@@ -80,6 +80,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str = "stored") -> DataFrame:
+    """``df`` written to the shared work folder and read again.
+
+    As ``cut_lineage``, but the optimizer then knows the table's size in bytes, by which it chooses joins.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``limit`` rows, else left to the planner.
 
