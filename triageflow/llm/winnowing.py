@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from triageflow.llm.credentials import text_key
 from triageflow.llm.url_rules import LOWER, UPPER
+from triageflow.session import stored
 
 #: Everything between two words: ASCII other than letters and digits.
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -105,7 +106,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, group: int =
     if near is None:
         return rows.select("doc_id", F.size("words").alias("n_words"), none[0].alias("spans"), none[1].alias("items"))
 
-    near = near.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("near"))
+    # Few texts hold passages as a rule. Their keys are stored, so that joins can tell and leave all other texts in place.
+    near = stored(near.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("near")))
     passage = lambda start, length: F.array_join(F.slice("words", start + 1, length), " ")
     cut = lambda places: F.transform(places, lambda p: F.struct(p["start"].alias("start"), passage(p["start"], p["length"]).alias("passage")))
     around = (texts.join(near, "key").groupBy("key").agg(F.first("words").alias("words"), F.first("near").alias("near"))
@@ -120,6 +122,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, group: int =
     hits = hits.select("key", "items", F.sort_array(F.array_distinct(covered)).alias("covered"))
     starts = F.filter("covered", lambda w, i: (i == 0) | (F.get("covered", i - 1) != w - 1))
     ends = F.filter("covered", lambda w, i: (i == F.size("covered") - 1) | (F.get("covered", i + 1) != w + 1))
-    hits = hits.select("key", "items", F.zip_with(starts, ends, lambda s, e: F.struct(s.alias("start"), (e + 1).alias("end"))).alias("spans"))
+    hits = stored(hits.select("key", "items", F.zip_with(starts, ends, lambda s, e: F.struct(s.alias("start"), (e + 1).alias("end"))).alias("spans")))
     return (rows.select("doc_id", "key", F.size("words").alias("n_words")).join(hits, "key", "left")
             .select("doc_id", "n_words", F.coalesce("spans", none[0]).alias("spans"), F.coalesce("items", none[1]).alias("items")))
