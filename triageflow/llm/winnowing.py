@@ -17,6 +17,8 @@ from triageflow.session import stored
 
 #: Everything between two words: ASCII other than letters and digits.
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same for texts that aren't lower-cased.
+PLAIN_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A fingerprint holds a hash in its upper bits and the place of its first word in the lower ones.
 PLACE_BITS = 31
 
@@ -89,8 +91,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, group: int =
     one without an id marks words only. Rows with equal texts are looked up once; ids play no part, so they
     may repeat or be null. Extra columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("key"), words_of(F.col(text_col)).alias("words"))
-    texts = rows.where(F.col("key.n") > 0)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("key"), F.size(F.array_remove(F.split(text, PLAIN_BREAK), "")).alias("n_words"))
+    texts = docs.select(text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text")).where(F.col("key.n") > 0)
+    words = texts.select("key", words_of(F.col("text")).alias("words"))
     tests = items.select(F.col(item_col).cast("string").alias("key"), words_of(F.col(item_text_col)).alias("words")).where(F.size("words") > 0)
     lengths = [r[0] for r in tests.select(F.least(F.size("words"), F.lit(window))).distinct().collect()]
 
@@ -98,30 +102,32 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, group: int =
     for length in lengths:
         same = tests.where(F.size("words") >= window if length == window else F.size("words") == length)
         wanted = fingerprints(same, length, window, group).select("print").distinct()
-        met = fingerprints(texts, length, window, group).join(wanted, "print", "left_semi")
+        met = fingerprints(words, length, window, group).join(wanted, "print", "left_semi")
         first = F.greatest(F.col("place") - (window - group if length == window else 0), F.lit(0))
         met = met.select("key", F.explode(F.sequence(first, "place")).alias("start"), F.lit(length).alias("length"))
         near = met if near is None else near.union(met)
     none = F.array().cast("array<struct<start:int,end:int>>"), F.array().cast("array<string>")
     if near is None:
-        return rows.select("doc_id", F.size("words").alias("n_words"), none[0].alias("spans"), none[1].alias("items"))
+        return rows.select("doc_id", "n_words", none[0].alias("spans"), none[1].alias("items"))
 
-    # Few texts hold passages as a rule. Their keys are stored, so that joins can tell and leave all other texts in place.
+    # Few texts hold passages as a rule. Their keys are stored on their own, a small table that the optimizer
+    # sends to the texts, so that all others stay in place.
     near = stored(near.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("near")))
     passage = lambda start, length: F.array_join(F.slice("words", start + 1, length), " ")
     cut = lambda places: F.transform(places, lambda p: F.struct(p["start"].alias("start"), passage(p["start"], p["length"]).alias("passage")))
-    around = (texts.join(near, "key").groupBy("key").agg(F.first("words").alias("words"), F.first("near").alias("near"))
+    held = texts.join(stored(near.select("key")), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    around = (held.join(near, "key").select("key", words_of(F.col("text")).alias("words"), "near")
               .select("key", F.explode(F.when(F.size("words") > 0, cut(F.col("near")))).alias("at")).select("key", "at.*"))
     own = tests.select("key", F.least(F.size("words"), F.lit(window)).alias("length"), "words")
     starts = F.transform(F.sequence(F.lit(0), F.size("words") - F.col("length")), lambda s: passage(s, F.col("length")))
-    held = own.select(F.col("key").alias("item"), "length", F.explode(starts).alias("passage")).distinct()
+    windows = own.select(F.col("key").alias("item"), "length", F.explode(starts).alias("passage")).distinct()
 
-    hits = around.join(held, "passage").groupBy("key").agg(
+    hits = around.join(windows, "passage").groupBy("key").agg(
         F.collect_set(F.struct("start", "length")).alias("hits"), F.sort_array(F.collect_set("item")).alias("items"))
     covered = F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1)))
     hits = hits.select("key", "items", F.sort_array(F.array_distinct(covered)).alias("covered"))
     starts = F.filter("covered", lambda w, i: (i == 0) | (F.get("covered", i - 1) != w - 1))
     ends = F.filter("covered", lambda w, i: (i == F.size("covered") - 1) | (F.get("covered", i + 1) != w + 1))
     hits = stored(hits.select("key", "items", F.zip_with(starts, ends, lambda s, e: F.struct(s.alias("start"), (e + 1).alias("end"))).alias("spans")))
-    return (rows.select("doc_id", "key", F.size("words").alias("n_words")).join(hits, "key", "left")
+    return (rows.join(hits, "key", "left")
             .select("doc_id", "n_words", F.coalesce("spans", none[0]).alias("spans"), F.coalesce("items", none[1]).alias("items")))
