@@ -127,7 +127,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col: str = "v
     own neighbour. Vectors that cannot be compared take no part, neither as queries nor as
     neighbours. Rows with one id count once. A query visits enough parts to find ``k`` neighbours
     wherever the table has them. The index is fitted on about ``sample_rows`` vectors and holds
-    all; the number of parts grows with the root of the table. Equal vectors are compared once:
+    all; the number of parts grows with the root of the table, up to 64. Equal vectors are compared once:
     the ``k + 1`` smallest ids stand for all copies. Parts are split so that no task holds more
     than about ``task_rows`` vectors.
     """
