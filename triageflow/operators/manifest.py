@@ -1,9 +1,9 @@
 """Manifest preparation and audit: first-row de-duplication, labels, distributions, encodings.
 
 "Keep the first row per key" is written as ``min(struct(order..., payload...))`` grouped by the
-key: a hash aggregation with a map-side partial step, so a key repeated many times never gathers
-its rows into one task, and no sort is needed. Struct comparison orders nulls first, which is
-the tie rule the manifest uses.
+key: an aggregation with a map-side partial step, so a key repeated many times never gathers its
+rows into one task. Each task sorts its own rows by key for it, as the structs hold texts. Struct
+comparison orders nulls first, which is the tie rule the manifest uses.
 """
 
 from __future__ import annotations

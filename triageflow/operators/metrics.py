@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triageflow.functions.probs import log_softmax_at, softmax3
+from triageflow.functions.probs import log_softmax_at
 from triageflow.operators import ranking
 
 BY = ("run_name", "eval_set")
@@ -500,7 +500,3 @@ def cohort_metrics(scored: DataFrame, by: Sequence[str] = ("run_name", "eval_set
     return tri.join(auc, by, "left").select(
         *by, "n", "sensitivity", "specificity", "abstain_rate", "roc_auc"
     )
-
-
-def probabilities(eval_logits: DataFrame, temperature=1.0) -> tuple[Column, Column, Column]:
-    return softmax3(F.col("logits"), temperature)
