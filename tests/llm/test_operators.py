@@ -77,9 +77,10 @@ def vectors(spark, rng, n):
     return base, spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int, links int")
 
 
-def test_nearest_against_all_pairs(spark):
+@pytest.mark.parametrize("task_rows", [1 << 16, 9])
+def test_nearest_against_all_pairs(spark, task_rows):
     base, df = vectors(spark, np.random.default_rng(2), 600)
-    got = neighbours.nearest(df.where("vec_id % 20 = 0"), df, k=5).collect()
+    got = neighbours.nearest(df.where("vec_id % 20 = 0"), df, k=5, task_rows=task_rows).collect()
     unit = np.concatenate([base, base[:1]])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     ids, hits = [*range(600), 604], 0

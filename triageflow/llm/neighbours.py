@@ -1,14 +1,16 @@
 """Approximate nearest neighbours with learned partitions.
 
-A sample of the vectors is joined into a neighbour graph, and the graph is cut into parts of equal
-size that keep neighbours together. A small classifier learns which part a vector belongs to. It
-places every vector of the table, and sends a query to the parts it finds most probable; there the
-original vectors are compared. How many parts a query visits is set by measurement on the sample.
+A sample of the vectors is joined into a neighbour graph, and the graph is cut into regions of equal
+size that keep neighbours together; a sample of each region is cut into parts in the same way. Small
+classifiers learn where a vector belongs. They place every vector of the table, and send a query to
+the parts they find most probable; there the original vectors are compared. How many parts a query
+visits is set by measurement against the whole table.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 from triageflow.llm.vectors import sample_units, unit_rows, usable_vectors
 from triageflow.session import cut_lineage
 
+#: The bias of a part that does not occur.
+ABSENT = -1e30
+
 
 def nearest_rows(points: np.ndarray, among: np.ndarray, k: int, skip_self: bool) -> np.ndarray:
     """Row numbers of the ``k`` most similar vectors of ``among`` for each point."""
@@ -57,42 +62,144 @@ def balanced_parts(neighbours: np.ndarray, parts: int, seed: int = 0) -> np.ndar
     return part
 
 
-@dataclass
-class Router:
-    """A linear softmax classifier from a vector to the parts of the index."""
-
-    weights: np.ndarray
-    bias: np.ndarray
-    visits: int
-
-    def scores(self, units: np.ndarray) -> np.ndarray:
-        return units @ self.weights + self.bias
+def learn_parts(units: np.ndarray, parts: int, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and biases of a softmax classifier from a vector to balanced parts of the sample's neighbour graph.
 
-
-def train_router(units: np.ndarray, parts: int, k: int, recall: float, steps: int = 200) -> Router:
-    """Learn the parts from a sample; an eighth of it measures how many parts a query must visit."""
+    A sample too small to be cut is one part; parts that do not occur have a bias of ``ABSENT``.
+    """
+    weights, bias = np.zeros((units.shape[1], parts)), np.full(parts, ABSENT)
     if len(units) < 4 * parts:
-        return Router(np.zeros((units.shape[1], 1)), np.zeros(1), 1)
-    held, fit = units[: len(units) // 8], units[len(units) // 8:]
-    near = nearest_rows(fit, fit, 10, True)
+        bias[0] = 0
+        return weights, bias
+    near = nearest_rows(units, units, 10, True)
     part = balanced_parts(near, parts)
     parts = part.max() + 1
     target = (np.eye(parts)[part] * 2 + np.eye(parts)[part[near]].mean(1)) / 3
-    w, b = np.zeros((fit.shape[1], parts)), np.zeros(parts)
-    m, v = np.zeros((fit.shape[1] + 1, parts)), np.zeros((fit.shape[1] + 1, parts))
-    x = np.concatenate([fit, np.ones((len(fit), 1))], axis=1)
+    w, b = np.zeros((units.shape[1], parts)), np.zeros(parts)
+    m, v = np.zeros((units.shape[1] + 1, parts)), np.zeros((units.shape[1] + 1, parts))
+    x = np.concatenate([units, np.ones((len(units), 1))], axis=1)
     for step in range(1, steps + 1):
-        z = fit @ w + b
-        p = np.exp(z - z.max(1, keepdims=True))
-        g = x.T @ (p / p.sum(1, keepdims=True) - target) / len(fit)
+        g = x.T @ (np.exp(log_shares(units @ w + b)) - target) / len(units)
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         move = 0.3 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
         w, b = w - move[:-1], b - move[-1]
-    placed = (fit @ w + b).argmax(1)
-    truth = placed[nearest_rows(held, fit, k, False)]
-    rank = np.argsort(np.argsort(-(held @ w + b), axis=1), axis=1)
-    needed = np.take_along_axis(rank, truth, axis=1).ravel() + 1
-    return Router(w, b, int(np.sort(needed)[math.ceil(recall * len(needed)) - 1]))
+    weights[:, :parts], bias[:parts] = w, b
+    return weights, bias
+
+
+def log_shares(scores: np.ndarray) -> np.ndarray:
+    """Logarithms of the softmax over the last axis."""
+    scores = scores - scores.max(-1, keepdims=True)
+    return scores - np.log(np.exp(scores).sum(-1, keepdims=True))
+
+
+@dataclass
+class Router:
+    """Classifiers in two steps: from a vector to a region, and to a part within it.
+
+    ``top`` holds weights (dimensions x regions) and biases, ``inner`` weights (regions x dimensions
+    x parts of a region) and biases (regions x parts of a region).
+    """
+
+    top: tuple[np.ndarray, np.ndarray]
+    inner: tuple[np.ndarray, np.ndarray]
+
+    @property
+    def parts(self) -> int:
+        return self.inner[1].size
+
+    def region(self, units: np.ndarray) -> np.ndarray:
+        return (units @ self.top[0] + self.top[1]).argmax(1)
+
+    def place(self, units: np.ndarray) -> np.ndarray:
+        """The part that holds each vector."""
+        region, part = self.region(units), np.zeros(len(units), dtype=np.int64)
+        for r in np.unique(region):
+            mine = region == r
+            part[mine] = r * self.inner[1].shape[1] + (units[mine] @ self.inner[0][r] + self.inner[1][r]).argmax(1)
+        return part
+
+    def order(self, units: np.ndarray) -> np.ndarray:
+        """All parts for each vector, the most probable ones first."""
+        within = log_shares((units @ self.inner[0]).transpose(1, 0, 2) + self.inner[1])
+        both = log_shares(units @ self.top[0] + self.top[1])[:, :, None] + within
+        return np.argsort(-both.reshape(len(units), -1), axis=1, kind="stable")
+
+
+def _looked_up(values: np.ndarray):
+    """A function of a column of places in ``values``."""
+    @F.arrow_udf("long")
+    def value(at: pa.Array) -> pa.Array:
+        return pa.array(values[at.to_numpy()].astype(np.int64))
+
+    return value
+
+
+def learn_router(rows: DataFrame, total: int, regions: int, parts: int, sample_rows: int) -> Router:
+    """Learn ``regions`` from a sample of the table, then ``parts`` in each from a sample of that region.
+
+    The regions are cut by Spark tasks, one each, so that only classifiers reach the driver.
+    """
+    top = learn_parts(sample_units(rows, total, sample_rows), regions)
+
+    @F.arrow_udf("int")
+    def region_of(vecs: pa.Array) -> pa.Array:
+        return pa.array((unit_rows(vecs) @ top[0] + top[1]).argmax(1).astype(np.int32))
+
+    def learn(taught: pa.Table) -> pa.Table:
+        taught = taught.sort_by("id")
+        weights, bias = learn_parts(unit_rows(taught["vec"]), parts)
+        return pa.table({"region": taught["region"][:1], "weights": pa.array([weights.ravel()], pa.list_(pa.float32())),
+                         "bias": pa.array([bias], pa.list_(pa.float32()))})
+
+    placed, sizes = rows.select("id", "vec", region_of("vec").alias("region")), np.ones(regions)
+    for r in placed.groupBy("region").count().collect():
+        sizes[r["region"]] = r["count"]
+    share = _looked_up(np.minimum(1.0, sample_rows / sizes) * (1 << 30))
+    taught = placed.where(F.pmod(F.xxhash64(F.lit("region"), "id"), F.lit(1 << 30)) <= share("region"))
+    weights, bias = np.zeros((regions, len(top[0]), parts)), np.full((regions, parts), ABSENT)
+    bias[:, 0] = 0
+    found = taught.groupBy("region").applyInArrow(learn, "region int, weights array<float>, bias array<float>").toArrow()
+    for r, w, b in zip(found["region"].to_pylist(), found["weights"], found["bias"], strict=True):
+        weights[r], bias[r] = w.values.to_numpy().reshape(-1, parts), b.values.to_numpy()
+    return Router(top, (weights, bias))
+
+
+def parts_to_visit(index: DataFrame, probes: pa.Table, router: Router, k: int, recall: float) -> int:
+    """How many parts, the most probable ones first, hold the share ``recall`` of the probes' true neighbours.
+
+    Each probe (``id``, ``vec``) is compared with the whole index (``id``, ``vec``, ``part``). Without probes: all parts.
+    """
+    if not len(probes):
+        return router.parts
+    own, units = probes["id"].to_numpy(), unit_rows(probes["vec"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, part = np.full((len(own), k), -2.0), np.full((len(own), k), -1)
+        for batch in batches:
+            for i in range(0, len(batch), 4096):
+                rows = batch.slice(i, 4096)
+                scores = units @ unit_rows(rows["vec"]).T
+                scores[own[:, None] == rows["id"].to_numpy()] = -2
+                best = np.concatenate([best, scores], axis=1)
+                part = np.concatenate([part, np.broadcast_to(rows["part"].to_numpy(), scores.shape)], axis=1)
+                top = np.argpartition(-best, k - 1, axis=1)[:, :k]
+                best, part = np.take_along_axis(best, top, axis=1), np.take_along_axis(part, top, axis=1)
+        probe = np.repeat(np.arange(len(own)), k)[best.ravel() > -2]
+        yield pa.RecordBatch.from_pydict({"probe": probe, "score": best[best > -2], "part": part[best > -2]})
+
+    near = Window.partitionBy("probe").orderBy(F.desc("score"), "part")
+    true = (index.select("id", "vec", "part").mapInArrow(scan, "probe long, score double, part long")
+            .withColumn("rank", F.row_number().over(near)).where(F.col("rank") <= k).toArrow())
+    if not len(true):
+        return router.parts
+    needed = np.zeros(len(true), dtype=np.int64)
+    probe, part = true["probe"].to_numpy(), true["part"].to_numpy()
+    for i in range(0, len(own), 64):
+        place = np.argsort(router.order(units[i:i + 64]), axis=1)
+        mine = (probe >= i) & (probe < i + 64)
+        needed[mine] = place[probe[mine] - i, part[mine]] + 1
+    return int(np.sort(needed)[math.ceil(recall * len(needed)) - 1])
 
 
 def _search(k: int):
@@ -120,16 +227,20 @@ def _search(k: int):
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-            recall: float = 0.97, sample_rows: int = 8192, task_rows: int = 1 << 16) -> DataFrame:
+            recall: float = 0.97, sample_rows: int = 8192, probe_rows: int = 512, task_rows: int = 1 << 16) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest vectors found.
 
     Nearness is the cosine in double precision; ties go to the smaller id, and a query is not its
     own neighbour. Vectors that cannot be compared take no part, neither as queries nor as
     neighbours. Rows with one id count once. A query visits enough parts to find ``k`` neighbours
-    wherever the table has them. The index is fitted on about ``sample_rows`` vectors and holds
-    all; the number of parts grows with the root of the table, up to 64. Equal vectors are compared once:
-    the ``k + 1`` smallest ids stand for all copies. Parts are split so that no task holds more
-    than about ``task_rows`` vectors.
+    wherever the table has them.
+
+    The index holds all vectors. Its number of parts grows with the root of the table, without an
+    upper end; each classifier is fitted on about ``sample_rows`` vectors. How many parts a query
+    visits is measured: about ``probe_rows`` vectors, from which nothing is learned, are compared
+    with the whole table. Equal vectors are compared once: the ``k + 1`` smallest ids stand for all
+    copies. Parts, and the queries that visit one, are split so that no task holds more than about
+    ``task_rows`` of either.
     """
     rows = usable_vectors(vectors, id_col, vector_col)
     copies = Window.partitionBy("vec").orderBy("id")
@@ -137,35 +248,40 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col: str = "v
              .groupBy("vec").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     index = cut_lineage(index.withColumn("id", F.col("ids")[0]))
     total = index.count()
-    parts = 1 << min(6, max(2, round(math.log2(max(total, 1) ** 0.5 / 4))))
-    router = train_router(sample_units(index, total, sample_rows), parts, k, recall)
+    bits = max(2, round(math.log2(max(total, 1) ** 0.5 / 4)))
+    probe = F.pmod(F.xxhash64(F.lit("probe"), "id"), F.lit(1 << 30)) < int(min(1 / 8, probe_rows / max(total, 1)) * (1 << 30))
+    router = learn_router(index.where(~probe), total, 1 << (bits + 1) // 2, 1 << bits // 2, sample_rows)
 
     @F.arrow_udf("int")
     def part_of(vecs: pa.Array) -> pa.Array:
-        return pa.array(router.scores(unit_rows(vecs)).argmax(1).astype(np.int32))
+        return pa.array(router.place(unit_rows(vecs)).astype(np.int32))
 
     index = cut_lineage(index.withColumn("part", part_of("vec")))
-    sizes = {r["part"]: (r["rows"], r["ids"]) for r in
-             index.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("ids")).alias("ids")).collect()}
-    blocks = [max(1, -(-sizes.get(p, (0, 0))[0] // task_rows)) for p in range(len(router.bias))]
-    first = np.concatenate(([0], np.cumsum(blocks))).tolist()
-    held = np.array([sizes.get(p, (0, 0))[1] for p in range(len(router.bias))])
+    visits = parts_to_visit(index, index.where(probe).select("id", "vec").toArrow(), router, k, recall)
+    size, held = np.zeros((2, router.parts), dtype=np.int64)
+    for r in index.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("ids")).alias("ids")).collect():
+        size[r["part"]], held[r["part"]] = r["rows"], r["ids"]
+    blocks = np.maximum(1, -(-size // task_rows))
+    first = np.concatenate(([0], np.cumsum(blocks)))
 
     @F.arrow_udf("array<int>")
     def cells_of(vecs: pa.Array) -> pa.Array:
-        order = np.argsort(-router.scores(unit_rows(vecs)), axis=1, kind="stable")
-        enough = (np.cumsum(held[order], axis=1) <= k).sum(1) + 1
-        return pa.array([[c for p in row[:max(router.visits, n)].tolist() for c in range(first[p], first[p + 1])]
-                         for row, n in zip(order, enough.tolist(), strict=True)], pa.list_(pa.int32()))
-
-    asked = usable_vectors(queries, id_col, vector_col).dropDuplicates(["id"])
-    slices = max(1, -(-asked.count() // task_rows))
-    asked = asked.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int")).withColumn("cell", F.explode(cells_of("vec")))
-    at = lambda values: F.array(*[F.lit(int(v)) for v in values])[F.col("part")]
-    placed = (index.withColumn("cell", at(first) + F.pmod(F.xxhash64("id"), at(blocks)).cast("int"))
-              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
-    found = (asked.select("cell", "slice", "id", "vec").groupBy("cell", "slice")
-             .cogroup(placed.select("cell", "slice", "ids", "vec").groupBy("cell", "slice"))
+        units, found = unit_rows(vecs), []
+        for i in range(0, len(units), 64):
+            order = router.order(units[i:i + 64])
+            enough = np.maximum(visits, (np.cumsum(held[order], axis=1) <= k).sum(1) + 1)
+            found += [[c for p in row[:n].tolist() for c in range(first[p], first[p + 1])] for row, n in zip(order, enough, strict=True)]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    asked = cut_lineage(usable_vectors(queries, id_col, vector_col).dropDuplicates(["id"]).withColumn("cells", cells_of("vec")))
+    slices = np.ones(first[-1], dtype=np.int64)
+    for r in asked.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect():
+        slices[r["cell"]] = -(-r["count"] // task_rows)
+    slices_of = _looked_up(slices)
+    asked = asked.select("id", "vec", F.explode("cells").alias("cell")).withColumn("slice", F.pmod(F.xxhash64("id"), slices_of("cell")))
+    placed = (index.withColumn("cell", (_looked_up(first)("part") + F.pmod(F.xxhash64("id"), _looked_up(blocks)("part"))).cast("int"))
+              .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), slices_of("cell") - 1))))
+    found = (asked.groupBy("cell", "slice").cogroup(placed.select("cell", "slice", "ids", "vec").groupBy("cell", "slice"))
              .applyInArrow(_search(k), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
