@@ -170,14 +170,17 @@ def fit_heads(rows: DataFrame, weights: DataFrame, loss: Loss, vec: str = "featu
               tol: float = 5e-6, must_settle: bool = True) -> dict[str, Head]:
     """Fit one head per backbone; rows need backbone, ``vec`` (array of numbers) and label (0-2).
 
+    An optional array column ``trains`` names the heads that a row trains, in place of its backbone.
     Rows whose optional column ``held`` is true only validate. A head settles when no partial
     derivative exceeds ``tol``. Passes stop at ``max_passes``: an unsettled head is then an error,
     unless ``must_settle`` is false, as in training for a given number of epochs.
     """
     ship_package(rows.sparkSession)
     held = F.coalesce(F.col("held"), F.lit(False)) if "held" in rows.columns else F.lit(False)
-    data = rows.select("backbone", F.col(vec).cast("array<double>").alias("x"), F.col("label").cast("long").alias("y"),
+    name = "trains" if "trains" in rows.columns else "backbone"
+    kept = rows.select(name, F.col(vec).cast("array<double>").alias("x"), F.col("label").cast("long").alias("y"),
                        held.alias("held")).persist()
+    data = kept.select(F.explode(name).alias("backbone"), "x", "y", "held") if name == "trains" else kept
     by_class: dict[str, np.ndarray] = {}
     for r in weights.select("backbone", "class_index", "weight").collect():
         by_class.setdefault(r.backbone, np.ones(K))[r.class_index] = r.weight
@@ -194,7 +197,7 @@ def fit_heads(rows: DataFrame, weights: DataFrame, loss: Loss, vec: str = "featu
             for name, total in found.items():
                 _advance(name, heads[name], total, loss, tol)
     finally:
-        data.unpersist()
+        kept.unpersist()
     unsettled = [name for name, h in heads.items() if not h.settled]
     if unsettled and must_settle:
         raise RuntimeError(f"heads not settled after {max_passes} passes: {', '.join(unsettled)}")

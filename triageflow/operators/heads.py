@@ -135,12 +135,17 @@ def pivot_heads(heads: DataFrame) -> DataFrame:
     )
 
 
+def pivoted_logits() -> Column:
+    """Logits of a ``feature`` by the head beside it, in the columns of ``pivot_heads``."""
+    x = F.col("feature").cast("array<double>")
+    return F.array(*[F.col(f"_b{c}") + _dot(x, F.col(f"_w{c}v")) for c in range(K)])
+
+
 def head_logits(rows: DataFrame, heads: DataFrame) -> DataFrame:
     """Logits of each row's head, in the layout of evaluation logits; ``split`` becomes eval_set."""
-    x = F.col("feature").cast("array<double>")
     return rows.join(pivot_heads(heads), "backbone").select(
         F.concat(F.lit("head_"), "backbone").alias("run_name"), F.col("split").alias("eval_set"), "image_path",
-        F.array(*[F.col(f"_b{c}") + _dot(x, F.col(f"_w{c}v")) for c in range(K)]).alias("logits"),
+        pivoted_logits().alias("logits"),
         F.col("label").cast("int").alias("label"), F.current_timestamp().alias("scored_at"),
     )
 

@@ -12,10 +12,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triageflow.functions.probs import DEFAULT_T_HIGH, DEFAULT_T_LOW
+from triageflow.functions.probs import DEFAULT_T_HIGH, DEFAULT_T_LOW, decision_name, softmax3, triage_decision
 from triageflow.operators import bootstrap as B
 from triageflow.operators import calibration as C
 from triageflow.operators import heads as H
+from triageflow.operators import held_out as HO
 from triageflow.operators import history as HI
 from triageflow.operators import images as I
 from triageflow.operators import manifest as MF
@@ -310,6 +311,46 @@ def train_validated_heads(spark: SparkSession, rows: DataFrame, out: str, loss:
     return store.read_current(spark, f"{out}/logits").join(runs.select("run_name"), "run_name", "left_semi")
 
 
+def release_heads(spark: SparkSession, features: DataFrame, splits: DataFrame, out: str, loss: Loss = Loss(), epochs: int = 30) -> DataFrame:
+    """The whole triage job: train, calibrate, tune and test a head per backbone, then score every image.
+
+    ``splits`` has image_path and split. Validation rows set temperature and thresholds, test rows only
+    measure. Under ``out`` the job writes ``training`` (see ``train_validated_heads``), ``calibration``,
+    ``evaluation`` (see ``evaluate_job``), ``released`` (each head with its temperature and thresholds)
+    and ``scored``, which is replaced last, when all other steps have succeeded.
+    """
+    path = F.concat("image_id", F.lit(".jpg"))
+    rows = H.training_rows(features).withColumn("image_path", path).join(splits.select("image_path", "split"), "image_path")
+    logits = train_validated_heads(spark, rows, f"{out}/training", loss, epochs)
+    calibrate_job(spark, logits, f"{out}/calibration")
+    evaluate_job(spark, logits, f"{out}/calibration", f"{out}/evaluation")
+    run = F.concat(F.lit("head_"), "backbone")
+    settings = store.read_current(spark, f"{out}/calibration").select("run_name", "temperature", "t_high", "t_low")
+    heads = store.read_current(spark, f"{out}/training/heads").withColumn("run_name", run).join(logits.select("run_name").distinct(), "run_name", "left_semi")
+    store.commit(spark, f"{out}/released", {"data": heads.join(settings, "run_name").drop("run_name")})
+
+    released = store.read_current(spark, f"{out}/released")
+    settings = released.select("backbone", "temperature", "t_high", "t_low").distinct()
+    label = F.when(F.col("label").between(0, 2), F.col("label")).cast("int")
+    scored = (H.latest_extraction(features).withColumn("image_path", path).join(splits.select("image_path", "split"), "image_path", "left")
+              .join(H.pivot_heads(released), "backbone").join(settings, "backbone")
+              .select("image_id", "backbone", "split", label.alias("label"), H.pivoted_logits().alias("logits"), "temperature", "t_high", "t_low"))
+    scored = scored.withColumn("p_urgent", softmax3(F.col("logits"), F.col("temperature"))[0])
+    decision = decision_name(triage_decision(F.col("p_urgent"), F.col("t_high"), F.col("t_low")))
+    store.commit(spark, f"{out}/scored", {"data": scored.withColumn("triage_decision", decision)})
+    return store.read_current(spark, f"{out}/scored")
+
+
+def external_validation_job(spark: SparkSession, rows: DataFrame, export: DataFrame, out: str) -> DataFrame:
+    """Test heads at institutions they never saw; writes their logits to ``out`` in the layout of evaluation logits."""
+    scored = cut_lineage(HO.external_logits(rows, export))
+    store.commit(spark, out, {"data": scored.select(
+        F.concat(F.lit("head_"), "head").alias("run_name"), F.lit("test").alias("eval_set"),
+        F.concat("image_id", F.lit(".jpg")).alias("image_path"), "logits", F.col("label").cast("int").alias("label"),
+        F.current_timestamp().alias("scored_at"))})
+    return HO.external_validation(scored)
+
+
 # ------------------------------------------------------------------ images and inference
 
 

@@ -14,12 +14,14 @@ from triageflow.operators import bootstrap as B
 from triageflow.operators import calibration as C
 from triageflow.operators import ensemble as EN
 from triageflow.operators import heads as H
+from triageflow.operators import held_out as HO
 from triageflow.operators import history as HI
 from triageflow.operators import images as I
 from triageflow.operators import manifest as MF
 from triageflow.operators import metrics as M
 from triageflow.operators import near_photos as NP
 from triageflow.operators import review as R
+from triageflow.operators import run_comparison as RC
 from triageflow.operators import scoring as S
 from triageflow.operators import splits as SP
 from triageflow.operators.head_fit import Loss
@@ -398,6 +400,18 @@ def live_best_epoch(spark: SparkSession, d: str) -> DataFrame:
     return SE.read_live_best_epoch(spark, f"{work}/changes")
 
 
+def run_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Each study's research log: the settings every run changed, and what that did to its metrics."""
+    return RC.run_changes(_t(spark, d, "train_runs"), _board(spark, d))
+
+
+def compare_runs(spark: SparkSession, d: str) -> DataFrame:
+    """Every two runs of a study on shared test images, each at its own calibration and thresholds."""
+    logits = _t(spark, d, "eval_logits")
+    scored = jobs.scored_test_rows(logits.withColumn("_scored_at", F.col("scored_at")), C.calibrate(logits))
+    return RC.compare_runs(scored, _t(spark, d, "train_runs"))
+
+
 # ------------------------------------------------------------------ models
 
 
@@ -468,6 +482,24 @@ def patient_worklist(spark: SparkSession, d: str) -> DataFrame:
     return R.patient_worklist(batch_inference(spark, d), patients)
 
 
+def suspect_labels(spark: SparkSession, d: str) -> DataFrame:
+    return HO.suspect_labels(H.training_rows(_t(spark, d, "image_features")), _t(spark, d, "lesion_export"))
+
+
+def learning_curve(spark: SparkSession, d: str) -> DataFrame:
+    return HO.learning_curve(H.training_rows(_t(spark, d, "image_features")), _t(spark, d, "lesion_export"))
+
+
+def external_validation(spark: SparkSession, d: str) -> DataFrame:
+    rows = H.training_rows(_t(spark, d, "image_features"))
+    return jobs.external_validation_job(spark, rows, _t(spark, d, "lesion_export"), fresh_dir(spark, "external-logits"))
+
+
+def release_heads(spark: SparkSession, d: str) -> DataFrame:
+    """Train, calibrate, tune and test a head per backbone, and return every image scored with the result."""
+    return jobs.release_heads(spark, _t(spark, d, "image_features"), split_dataset(spark, d), fresh_dir(spark, "release"))
+
+
 # ------------------------------------------------------------------ streams
 
 
