@@ -15,19 +15,14 @@ from triageflow.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
-def tables(data_root) -> str:
-    return f"{data_root}/sf0.001"
+def rows(spark, sf001):
+    return H.training_rows(read_table(spark, sf001, "image_features")).collect()
 
 
 @pytest.fixture(scope="module")
-def rows(spark, tables):
-    return H.training_rows(read_table(spark, tables, "image_features")).collect()
-
-
-@pytest.fixture(scope="module")
-def exports(spark, tables):
+def exports(spark, sf001):
     known = lambda text: None if text in MISSING_TOKENS else text
-    return {r.image_id: (known(r.patient_id), known(r.attribution)) for r in Q.dedup_first(spark, tables).collect()}
+    return {r.image_id: (known(r.patient_id), known(r.attribution)) for r in Q.dedup_first(spark, sf001).collect()}
 
 
 def number(exports, image):
@@ -44,8 +39,8 @@ def probabilities(spark, train, test):
     return e / e.sum(1, keepdims=True)
 
 
-def test_suspect_labels(spark, tables, rows, exports):
-    got = Q.suspect_labels(spark, tables).collect()
+def test_suspect_labels(spark, sf001, rows, exports):
+    got = Q.suspect_labels(spark, sf001).collect()
     assert len(got) == len({(r.image_id, r.backbone) for r in got}) == len(rows)
     for r in got:
         assert r["rank"] == 1 + sum(o.p_label < r.p_label for o in got if o.backbone == r.backbone)
@@ -58,8 +53,8 @@ def test_suspect_labels(spark, tables, rows, exports):
         assert own.max() - own[found[r.image_id, r.backbone].predicted] < 0.02
 
 
-def test_learning_curve(spark, tables, rows, exports):
-    got = {(r.backbone, r.share): r for r in Q.learning_curve(spark, tables).collect()}
+def test_learning_curve(spark, sf001, rows, exports):
+    got = {(r.backbone, r.share): r for r in Q.learning_curve(spark, sf001).collect()}
     want, h = {}, {r.image_id: number(exports, r.image_id) for r in rows}
     for backbone in {r.backbone for r in rows}:
         test = [r for r in rows if r.backbone == backbone and h[r.image_id] % 5 == 0]
@@ -73,7 +68,7 @@ def test_learning_curve(spark, tables, rows, exports):
     assert {k: (r.n_train, r.n_urgent, r.n_test) for k, r in got.items()} == want
 
 
-def test_external_validation(spark, tables, rows, exports):
+def test_external_validation(spark, sf001, rows, exports):
     place = {i: (a or "").split(":")[0].strip() for i, (_, a) in exports.items()}
     seen = defaultdict(Counter)
     for image, (patient, _) in exports.items():
@@ -88,7 +83,7 @@ def test_external_validation(spark, tables, rows, exports):
             train, test = [y for y, pair in mine if name not in pair], [y for y, pair in mine if pair == (name, name)]
             if train and test:
                 want[backbone, name] = (len(train), len(test), test.count(0))
-    got = Q.external_validation(spark, tables).collect()
+    got = Q.external_validation(spark, sf001).collect()
     assert {(r.backbone, r.institution): (r.n_train, r.n_test, r.n_urgent) for r in got} == want
 
 

@@ -21,8 +21,6 @@ from triageflow.session import cut_lineage
 FOLDS = 5
 #: Shares of the training patients, in sixteenths.
 SIXTEENTHS = (1, 2, 4, 8, 16)
-#: Largest slope of a settled head. Heads that are only judged need fewer digits than stored ones.
-SETTLED = 5e-5
 
 
 def _head(part: Column) -> Column:
@@ -46,7 +44,7 @@ def held_out_logits(rows: DataFrame, *kept: str) -> DataFrame:
     training = rows.where(F.size("trains") > 0)
     taught = training.select(F.explode("trains").alias("backbone"), "label")
     sizes = taught.groupBy(F.col("backbone").alias("head")).agg(F.count(F.lit(1)).alias("n_train"), F.count_if(F.col("label") == 0).alias("n_urgent"))
-    heads = H.pivot_heads(H.train_head(training, H.class_weights(taught), tol=SETTLED)).withColumnRenamed("backbone", "head")
+    heads = H.pivot_heads(H.train_head(training, H.class_weights(taught))).withColumnRenamed("backbone", "head")
     tests = rows.select("image_id", "backbone", *kept, "label", "feature", F.explode("tests").alias("head"))
     return tests.join(heads, "head").join(sizes, "head").select(
         "image_id", "backbone", *kept, "head", "label", H.pivoted_logits().alias("logits"), "n_train", "n_urgent")
