@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from triageflow.operators import bootstrap as B
 from triageflow.operators import images as I
 from triageflow.plans import queries as Q
+from triageflow.session import work_dir
 from triageflow.sources.image_files import PNG_START, decode_images, read_image_folder
 from triageflow.streaming import uploads as SU
 
@@ -54,6 +55,14 @@ def test_bytes_and_folders_decode_alike(spark, tmp_path):
     assert read == {path.rsplit("/", 1)[1]: bytes(r.data) for path, r in found.items()}
 
 
+def test_decoding_a_table_writes_no_files(spark):
+    before = sorted(os.listdir(work_dir(spark)))
+    content = bytearray(png(np.zeros((4, 6, 3))))
+    files = spark.range(500).select(F.concat(F.lit("file:/many/"), "id").alias("path"), F.lit(content).alias("content"))
+    assert decode_images(files).where("height = 4 and width = 6").count() == 500
+    assert sorted(os.listdir(work_dir(spark))) == before
+
+
 def test_one_rule_tells_what_is_an_image(spark, sf001):
     photos = [bytes(r.content) for r in spark.read.parquet(f"{sf001}/photo_files.parquet").collect() if r.content.endswith(b"\xff\xd9")][:6]
     cut = [p[:len(p) * 2 // 3] for p in photos]
