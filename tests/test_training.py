@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from triageflow.operators import heads as H
 from triageflow.operators import images as I
-from triageflow.operators.head_fit import Loss
+from triageflow.operators.head_fit import Loss, _packed
+from triageflow.operators.held_out import held_out_logits
 from triageflow.plans import jobs, store
 
 
@@ -72,3 +75,26 @@ def test_fitted_heads_have_no_slope_left(spark, small, gamma):
         move = np.zeros_like(theta)
         move[place] = 1e-4
         assert abs(objective(theta + move) - objective(theta - move)) / 2e-4 < 1e-5
+
+
+def test_rows_that_train_many_heads_are_kept_once():
+    heads, x = [["a", "b", "c"]] * 5 + [["b"]] * 2, np.arange(14.0).reshape(7, 2)
+    batch = pa.RecordBatch.from_arrays([pa.array(heads), pa.array(x.tolist()), pa.array([0, 1, 2, 0, 1, 2, 0]), pa.array([False] * 7)], ["heads", "x", "y", "held"])
+    blocks = [b for found in _packed(iter([batch])) for b in found.to_pylist()]
+    assert [b["heads"] for b in blocks] == [["a", "b", "c"], ["b"]]
+    assert b"".join(b["x"] for b in blocks) == x.tobytes()
+
+
+def test_no_task_takes_all_rows_of_a_head(spark):
+    """Rows meet their head where they are, also when the planner knows no sizes."""
+    rows = spark.range(60).select(F.col("id").cast("string").alias("image_id"), F.lit("a").alias("backbone"), F.lit("val").alias("split"), F.lit("p").alias("image_path"),
+                                  (F.col("id") % 3).alias("label"), F.array((F.col("id") % 7).cast("double"), (F.col("id") % 4).cast("double")).alias("feature"))
+    heads = spark.createDataFrame([("a", c, 0.0, [1.0, 0.5 * c], 60, 1.0) for c in range(3)], H.HEAD_SCHEMA)
+    tested = rows.withColumn("trains", F.array(F.lit("a/0"))).withColumn("tests", F.array(F.lit("a/0")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found in (H.head_logits(rows, heads), held_out_logits(tested)):
+            assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+            assert found.count() == 60
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

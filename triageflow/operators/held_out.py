@@ -46,7 +46,8 @@ def held_out_logits(rows: DataFrame, *kept: str) -> DataFrame:
     sizes = taught.groupBy(F.col("backbone").alias("head")).agg(F.count(F.lit(1)).alias("n_train"), F.count_if(F.col("label") == 0).alias("n_urgent"))
     heads = H.pivot_heads(H.train_head(training, H.class_weights(taught))).withColumnRenamed("backbone", "head")
     tests = rows.select("image_id", "backbone", *kept, "label", "feature", F.explode("tests").alias("head"))
-    return tests.join(heads, "head").join(sizes, "head").select(
+    # A head has one row and very many tests, which stay where they are.
+    return tests.join(F.broadcast(heads.join(F.broadcast(sizes), "head")), "head").select(
         "image_id", "backbone", *kept, "head", "label", H.pivoted_logits().alias("logits"), "n_train", "n_urgent")
 
 
@@ -114,7 +115,7 @@ def external_logits(rows: DataFrame, export: DataFrame) -> DataFrame:
     rows = with_institutions(rows, export)
     own = F.col("institution") == F.col("home")
     tested = rows.where(own).groupBy("backbone").agg(F.sort_array(F.collect_set("institution")).alias("_tested"))
-    rows = rows.join(tested, "backbone")
+    rows = rows.join(F.broadcast(tested), "backbone")
     elsewhere = F.array_except("_tested", F.array("institution", "home"))
     none = F.array().cast("array<string>")
     return held_out_logits(rows.withColumn("trains", F.transform(elsewhere, _head))
