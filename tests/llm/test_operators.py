@@ -15,7 +15,7 @@ from triageflow.llm import byte_bpe, chat, credentials, language, near_vectors,
 from triageflow.llm.components import connected_components
 from triageflow.llm.queries import RANK_FILE, SPLIT_PATTERN, WORD_TOKENIZER
 from triageflow.llm.url_rules import UrlRule
-from triageflow.session import ship_package
+from triageflow.session import ship_package, work_dir
 
 
 @pytest.fixture(scope="module")
@@ -316,3 +316,25 @@ def test_components(spark):
     root = components_of(range(201), pairs)
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert got == {i: root[i] for p in pairs for i in p if any(i in q and q[0] != q[1] for q in pairs)}
+
+
+def test_texts_with_one_common_phrase_are_not_fetched_for_comparison(spark):
+    """Each text shares one phrase with its neighbour; what is stored on the way stays close to the number of prefix tokens."""
+    folder, n, size = work_dir(spark), 1200, 204
+    stored = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+    texts = [" ".join([f"p{i // 2}w{k}" for k in range(5)] + [f"t{i}w{k}" for k in range(size - 5)]) for i in range(n)]
+    df, before = documents(spark, texts).repartition(4).localCheckpoint(), stored()
+    got = shingle_join.group_documents(df)
+    assert stored() - before < 10 * n * (size // 4 + 8)
+    assert got.select("group").distinct().count() == n
+
+
+def test_similar_sets_share_as_many_prefix_tokens_as_are_asked_for():
+    rng = np.random.default_rng(3)
+    for _ in range(2000):
+        n = int(rng.integers(1, 60))
+        x = set(rng.permutation(200)[:n].tolist())
+        y = set(list(x)[:n - int(rng.integers(0, n // 4 + 1))]) | set(rng.integers(0, 200, int(rng.integers(0, n // 4 + 1))).tolist())
+        if 100 * len(x & y) >= 75 * len(x | y):
+            first = lambda s: set(sorted(s)[:shingle_join.prefix_length(len(s), 75) + shingle_join.LONGER])
+            assert len(first(x) & first(y)) >= min(1 + shingle_join.LONGER, -(-75 * max(len(x), len(y)) // 100))
