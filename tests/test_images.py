@@ -6,6 +6,7 @@ import os
 import struct
 import uuid
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -166,3 +167,20 @@ def test_resampling_weights_follow_one_law_at_every_cell_size(m):
     draws = B.stratified_poisson(np.random.default_rng(0), np.array([m]), 4000)[0]
     assert draws.mean() == pytest.approx(m, abs=0.02 * m ** 0.5 + 0.01)
     assert draws.var() == pytest.approx(m, rel=0.05)
+
+
+@pytest.mark.parametrize("query", [Q.preprocess_images])
+def test_stored_tensors_take_a_fraction_of_their_size(spark, tmp_path, query):
+    """Made-up photos with soft shapes and noise, each 600 KB as a tensor."""
+    rng, at = np.random.default_rng(4), np.linspace(0, 3, 90)
+    photos = [127 + 100 * np.sin(np.add.outer(at * rng.random(), at))[..., None] + rng.normal(0, 4, (90, 90, 3)) for _ in range(6)]
+    rows = [(f"file:/{i}", None, 1, bytearray(png(np.clip(p, 0, 255)))) for i, p in enumerate(photos)]
+    schema = "path string, modification_time timestamp, length long, content binary"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "image_files.parquet"))
+    index = query(spark, str(tmp_path)).collect()
+    table = index[0].tensor_table
+    assert sum(f.stat().st_size for f in Path(table).glob("*.parquet")) < len(index) * 3 * 224 * 224 * 4 / 3
+    for r in spark.read.parquet(table).select("tensor").collect():
+        levels = (np.array(r.tensor).reshape(3, -1) * np.array(I.STD_RGB)[:, None] + np.array(I.MEAN_RGB)[:, None]) * 255
+        erased = np.array(r.tensor).reshape(3, -1) == 0
+        assert len(r.tensor) == 3 * 224 * 224 and np.abs(levels - np.rint(levels))[~erased].max() < 1e-3
