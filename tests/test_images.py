@@ -169,7 +169,7 @@ def test_resampling_weights_follow_one_law_at_every_cell_size(m):
     assert draws.var() == pytest.approx(m, rel=0.05)
 
 
-@pytest.mark.parametrize("query", [Q.preprocess_images])
+@pytest.mark.parametrize("query", [Q.preprocess_images, Q.augment_images])
 def test_stored_tensors_take_a_fraction_of_their_size(spark, tmp_path, query):
     """Made-up photos with soft shapes and noise, each 600 KB as a tensor."""
     rng, at = np.random.default_rng(4), np.linspace(0, 3, 90)
