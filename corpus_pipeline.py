@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triageflow.llm import credentials, language, queries, shingle_join
-from triageflow.session import broadcast_if_small, fresh_dir, ship_package
+from triageflow.session import broadcast_if_small, fresh_dir, ship_package, use_small_batches
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: no text, no letters, or a text no language claims."""
     ship_package(spark)
+    use_small_batches(spark)
     model = language.fit_languages(docs.where(~queries.held_out("doc_id")), "text", "lang", "doc_id")
     return language.keep_known_languages(docs, model)
 
@@ -27,6 +28,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     under one id are judged each for itself. Rows without an id stay.
     """
     ship_package(spark)
+    use_small_batches(spark)
     key = ["doc_id", "_text_hash"]
     found = (shingle_join.group_documents(docs).where(F.col("doc_id").isNotNull()).withColumnRenamed("text_hash", "_text_hash")
              .groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), F.min("group").alias("group")))
@@ -44,6 +46,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mask_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials that look live; copied examples and all documents stay."""
     ship_package(spark)
+    use_small_batches(spark)
     masked = credentials.mask_live_credentials(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
@@ -51,6 +54,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the texts into sequences of 2048 tokens, similar documents next to each other."""
     ship_package(spark)
+    use_small_batches(spark)
     return queries.packed_documents(docs)
 
 

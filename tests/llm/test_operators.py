@@ -15,7 +15,7 @@ from triageflow.llm import byte_bpe, chat, credentials, language, near_vectors,
 from triageflow.llm.components import connected_components
 from triageflow.llm.queries import RANK_FILE, SPLIT_PATTERN, WORD_TOKENIZER
 from triageflow.llm.url_rules import UrlRule
-from triageflow.session import ship_package, work_dir
+from triageflow.session import ship_package, use_small_batches, work_dir
 
 
 @pytest.fixture(scope="module")
@@ -338,3 +338,15 @@ def test_similar_sets_share_as_many_prefix_tokens_as_are_asked_for():
         if 100 * len(x & y) >= 75 * len(x | y):
             first = lambda s: set(sorted(s)[:shingle_join.prefix_length(len(s), 75) + shingle_join.LONGER])
             assert len(first(x) & first(y)) >= min(1 + shingle_join.LONGER, -(-75 * max(len(x), len(y)) // 100))
+
+
+def test_text_batches_are_small_unless_the_session_chose_a_size(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        for chosen, want in (("10000", "1000"), ("500", "500")):
+            spark.conf.set(key, chosen)
+            use_small_batches(spark)
+            assert spark.conf.get(key) == want
+    finally:
+        spark.conf.set(key, before)
