@@ -399,6 +399,34 @@ def test_threshold_stability_invariants(spark, sf001):
         assert min(grid) <= r.t_high_lower and r.t_high_upper <= max(grid)
 
 
+def test_best_pairs_against_all_pairs():
+    """Every column of weights gets the pair that a search over all pairs of grid points finds."""
+    from triageflow.operators import calibration as C
+
+    rng, grid = np.random.default_rng(8), M.threshold_grid(steps=12)
+    hi = rng.integers(0, 13, 40)
+    cells = pd.DataFrame({"_hi": hi, "_lo": np.maximum(0, hi - rng.integers(0, 2, 40)), "_pos": rng.integers(0, 2, 40)})
+    weights = rng.integers(0, 4, (40, 60)).astype(float)
+    weights[:, 0] = 0
+    weights[cells["_pos"] == 1, 1] = 0
+    for target in (0.5, 0.9):
+        got = C.best_pairs(cells, weights, grid, target)
+        for b, w in enumerate(weights.T):
+            pos = cells["_pos"].to_numpy() == 1
+            pairs = []
+            for high in range(1, 12):
+                above = cells["_hi"].to_numpy() > high
+                sens = w[pos & above].sum() / max(w[pos].sum(), 1)
+                spec = w[~pos & ~above].sum() / max(w[~pos].sum(), 1)
+                pairs += [(w.sum() - w[above].sum() - w[cells["_lo"] <= low].sum(), -spec, high, low) for low in range(high) if sens >= target]
+            best = min(pairs, default=None)
+            found = best is not None and not (best[0] == w.sum() and best[1] == 0)
+            assert got["found"][b] == found
+            if found:
+                assert (got["t_high"][b], got["t_low"][b]) == (grid[best[2]], grid[best[3]])
+                assert got["specificity"][b] == -best[1] and got["abstain_rate"][b] == best[0] / w.sum()
+
+
 def test_every_replicate_draws_as_many_rows_as_there_are():
     m = np.array([3, 1, 50, 0, 946, 10**9])
     for cells in (m[:5], m):

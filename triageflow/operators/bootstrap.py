@@ -25,7 +25,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triageflow.functions.probs import DEFAULT_T_HIGH, DEFAULT_T_LOW
+from triageflow.operators import calibration as C
 from triageflow.operators import metrics as M
+from triageflow.session import ship_package
 
 N_BINS = 2048
 _CHUNK = 100
@@ -146,8 +149,6 @@ def _interval_fn(by: Sequence[str], n_boot: int, seed: int, alpha: float):
 def bootstrap_ci(scored: DataFrame, by: Sequence[str] = ("run_name",), n_boot: int = 500,
                  seed: int = 42, alpha: float = 0.05) -> DataFrame:
     """(by..., metric, value, lower, upper) for macro_f1, sensitivity and roc_auc."""
-    from triageflow.session import ship_package
-
     by = list(by)
     ship_package(scored.sparkSession)
     cells = M.cell_counts(scored, by)
@@ -172,20 +173,31 @@ def bootstrap_ci(scored: DataFrame, by: Sequence[str] = ("run_name",), n_boot: i
     return point_long.join(bounds, [*by, "metric"], "left").select(*by, "metric", "value", "lower", "upper")
 
 
-def _replicate_cells_fn(by: Sequence[str], n_boot: int, seed: int):
+# How the tuned thresholds of a run vary over its replicates.
+SPREAD = {"n_replicates": "bigint", "tuned_share": "double",
+          **{f"{t}_{at}": "double" for t in ("t_high", "t_low") for at in ("lower", "median", "upper")}}
+
+
+def _spread(values: np.ndarray, alpha: float) -> list[float]:
+    """Lower bound, median and upper bound of ``values``, between neighbours in proportion."""
+    ordered, out = np.sort(values), []
+    for q in (alpha / 2, 0.5, 1 - alpha / 2):
+        place = (len(ordered) - 1) * q
+        below, above = math.floor(place), math.ceil(place)
+        same = ordered[below] == ordered[above]
+        out.append(float(ordered[below] if same else (above - place) * ordered[below] + (place - below) * ordered[above]))
+    return out
+
+
+def _replicate_pairs_fn(by: Sequence[str], n_boot: int, seed: int, grid: Sequence[float], target: float, alpha: float):
     def fn(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values(["_hi", "_lo", "_pos"], kind="mergesort").reset_index(drop=True)
         key = "\u0000".join(str(cells[c].iloc[0]) for c in by)
         rng = np.random.default_rng([seed, zlib.crc32(("thresholds\u0000" + key).encode("utf-8"))])
-        w = stratified_poisson(rng, cells["_n"].to_numpy(), n_boot).T.ravel()
-        k = len(cells)
-        out = {c: np.repeat(cells[c].iloc[0], n_boot * k) for c in by}
-        out["replicate"] = np.repeat(np.arange(n_boot, dtype=np.int32), k)
-        out["_hi"] = np.tile(cells["_hi"].to_numpy(), n_boot)
-        out["_lo"] = np.tile(cells["_lo"].to_numpy(), n_boot)
-        out["_n"] = w
-        out["_np"] = w * np.tile(cells["_pos"].to_numpy(), n_boot)
-        return pd.DataFrame(out)
+        best = C.best_pairs(cells, stratified_poisson(rng, cells["_n"].to_numpy(), n_boot).astype(np.float64), grid, target)
+        high = _spread(best["t_high"].where(best["found"], DEFAULT_T_HIGH).to_numpy(), alpha)
+        low = _spread(best["t_low"].where(best["found"], DEFAULT_T_LOW).to_numpy(), alpha)
+        return pd.DataFrame([[*[cells[c].iloc[0] for c in by], n_boot, best["found"].mean(), *high, *low]], columns=[*by, *SPREAD])
     return fn
 
 
@@ -194,43 +206,19 @@ def threshold_stability(scored_val: DataFrame, by: Sequence[str] = ("run_name",)
     """Per run: the tuned threshold pair, and how it varies when the validation set is resampled.
 
     Validation rows are placed on the tuning grid and pre-aggregated into cells (grid place and
-    label); one Arrow-batched task per run draws seeded, stratified Poisson weights for each cell
-    and replicate, as ``bootstrap_ci`` does, so the work per run is bounded by its cells, not its
-    rows. Spark then tunes every (run, replicate) with the same grid counts and pair search as
-    ``calibration.tune_thresholds``. A replicate where no pair qualifies uses the default pair.
+    label). For each run, seeded, stratified Poisson weights are drawn for each cell and replicate,
+    and every replicate is tuned at once by the pair search of ``calibration.tune_thresholds``, so
+    the work per run is bounded by its cells, not its rows, and draws are never stored. A replicate
+    where no pair qualifies uses the default pair.
     Returns the point pair and tuned flag, the number of replicates, the share of them that found
     a pair, and the 2.5 / 50 / 97.5 percentiles of t_high and t_low over replicates.
     """
-    from triageflow.functions.probs import DEFAULT_T_HIGH, DEFAULT_T_LOW
-    from triageflow.operators import calibration as C
-    from triageflow.session import cut_lineage, ship_package
-
     by = list(by)
     ship_package(scored_val.sparkSession)
     grid = M.threshold_grid()
     placed = M.place_on_grid(scored_val, by, grid, by_label=True)
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in scored_val.select(*by).schema.fields]
-                       + ["replicate int", "_hi int", "_lo int", "_n bigint", "_np bigint"])
-    # Materialised once: the grid sums read the draws in several branches.
-    draws = cut_lineage(placed.groupBy(*by).applyInPandas(_replicate_cells_fn(by, n_boot, seed), schema))
-    keys = [*by, "replicate"]
-    best = C.best_pairs(M.expand_grid(draws, keys, grid), keys, grid, target_sensitivity)
-    used = draws.select(*keys).distinct().join(best.select(*keys, "t_high", "t_low"), keys, "left").select(
-        *keys, F.col("t_high").isNotNull().alias("_tuned"),
-        F.coalesce(F.col("t_high"), F.lit(DEFAULT_T_HIGH)).alias("t_high"),
-        F.coalesce(F.col("t_low"), F.lit(DEFAULT_T_LOW)).alias("t_low"),
-    )
-    q = [alpha / 2, 0.5, 1 - alpha / 2]
-    spread = used.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_replicates"),
-        F.avg(F.col("_tuned").cast("double")).alias("tuned_share"),
-        F.percentile("t_high", q).alias("_th"), F.percentile("t_low", q).alias("_tl"),
-    )
+                       + [f"{c} {kind}" for c, kind in SPREAD.items()])
+    spread = placed.groupBy(*by).applyInPandas(_replicate_pairs_fn(by, n_boot, seed, grid, target_sensitivity, alpha), schema)
     point = C.tune_thresholds(scored_val, target_sensitivity, grid, by)
-    return point.select(*by, "t_high", "t_low", "tuned").join(spread, by).select(
-        *by, "t_high", "t_low", "tuned", F.col("n_replicates").cast("long"), "tuned_share",
-        F.col("_th")[0].alias("t_high_lower"), F.col("_th")[1].alias("t_high_median"),
-        F.col("_th")[2].alias("t_high_upper"),
-        F.col("_tl")[0].alias("t_low_lower"), F.col("_tl")[1].alias("t_low_median"),
-        F.col("_tl")[2].alias("t_low_upper"),
-    )
+    return point.select(*by, "t_high", "t_low", "tuned").join(spread, by)

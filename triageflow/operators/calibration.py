@@ -9,7 +9,8 @@ plan never grows with the number of passes.
 Thresholds. Sensitivity and specificity depend only on t_high, and abstentions are
 n − #(p >= t_high) − #(p <= t_low). One pass places each row on the 50-point grid; then for each
 t_high the best t_low is simply the lowest grid point with the most rows at or below it among
-points under t_high. No pair enumeration over rows, and no rescans.
+points under t_high. No pair enumeration over rows, and no rescans. A run then has at most two counts per
+grid place, whatever its rows, and one small task step per run compares its pairs.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triageflow.functions.probs import DEFAULT_T_HIGH, DEFAULT_T_LOW, logit_columns
 from triageflow.operators import metrics as M
 from triageflow.operators.scoring import scored_rows
-from triageflow.session import cut_lineage
+from triageflow.session import cut_lineage, ship_package
 
 log = logging.getLogger(__name__)
 
@@ -134,44 +137,51 @@ def fit_temperature(eval_logits: DataFrame, max_passes: int = 40, tol: float = 1
     return out
 
 
-def best_pairs(gc: DataFrame, by: Sequence[str], grid: Sequence[float], target: float) -> DataFrame:
-    """Per group of a grid count table: the pair t_low < t_high reaching ``target`` sensitivity with
-    the fewest abstentions (then highest specificity, lowest t_high, lowest t_low), with its
-    sensitivity, specificity and abstain rate; groups where none qualifies, or where the best
-    abstains on everything with zero specificity, have no row.
+# What ``best_pairs`` tells of a pair.
+PAIR = "t_high double, t_low double, sensitivity double, specificity double, abstain_rate double, found boolean"
+
+
+def best_pairs(cells: pd.DataFrame, weights: np.ndarray, grid: Sequence[float], target: float) -> pd.DataFrame:
+    """The best thresholds of one group for each column of ``weights``, the rows on each of its grid ``cells``.
+
+    That is the pair t_low < t_high reaching ``target`` sensitivity with the fewest abstentions (then
+    highest specificity, lowest t_high, lowest t_low), with its sensitivity, specificity and abstain
+    rate. ``found`` is false where none qualifies, or where the best abstains on everything with zero
+    specificity.
 
     For each t_high the best t_low is the lowest grid point with the most rows at or below it
     among points under t_high, so only one candidate per t_high is compared.
     """
-    by = list(by)
-    w = Window.partitionBy(*by).orderBy("i")
-    first_same = F.min("i").over(Window.partitionBy(*by, "n_le"))
-    gc = gc.withColumn("_first_le", first_same)
-    cand = gc.select(
-        *by, "i", "n", "n_pos", "n_neg", "threshold", "n_ge", "pos_ge",
-        F.lag("n_le").over(w).alias("_prev_le"), F.lag("_first_le").over(w).alias("_b"),
-    ).filter(F.col("i") >= 1)
-    neg_ge = F.col("n_ge") - F.col("pos_ge")
-    cand = cand.select(
-        *by, "n",
-        F.col("threshold").alias("t_high"),
-        F.element_at(F.array(*[F.lit(float(x)) for x in grid]), F.col("_b") + 1).alias("t_low"),
-        F.col("i").alias("_a"), F.col("_b"),
-        M._ratio(F.col("pos_ge"), F.col("n_pos")).alias("sensitivity"),
-        M._ratio(F.col("n_neg") - neg_ge, F.col("n_neg")).alias("specificity"),
-        (F.col("n") - F.col("n_ge") - F.col("_prev_le")).alias("_abstain"),
-    )
-    best = (
-        cand.filter(F.col("sensitivity") >= target)
-        .groupBy(*by).agg(F.min(F.struct(
-            F.col("_abstain"), -F.col("specificity"), F.col("_a"), F.col("_b"),
-            "t_high", "t_low", "sensitivity", "specificity", "n",
-        )).alias("_best"))
-        .select(*by, "_best.*")
-        .withColumn("abstain_rate", M._ratio(F.col("_abstain"), F.col("n")))
-    )
-    best = best.filter(~((F.col("abstain_rate") == 1.0) & (F.col("specificity") == 0.0)))
-    return best
+    at = np.arange(len(grid))[:, None]
+    pos = weights * cells["_pos"].to_numpy()[:, None]
+    above = (cells["_hi"].to_numpy() > at).astype(np.float64)
+    n, n_pos = weights.sum(axis=0), pos.sum(axis=0)
+    n_neg, n_ge, pos_ge = n - n_pos, above @ weights, above @ pos
+    n_le = (cells["_lo"].to_numpy() <= at).astype(np.float64) @ weights
+    sensitivity = np.where(n_pos > 0, pos_ge / np.maximum(n_pos, 1), 0.0)
+    specificity = np.where(n_neg > 0, (n_neg - (n_ge - pos_ge)) / np.maximum(n_neg, 1), 0.0)
+
+    # Of the points under t_high, the last has the most rows at or below it; the lowest with as many is t_low.
+    abstain = n - n_ge[1:] - n_le[:-1]
+    fewest = np.where(sensitivity[1:] >= target, abstain, np.inf)
+    ties = fewest == fewest.min(axis=0)
+    high = 1 + np.where(ties, specificity[1:], -1.0).argmax(axis=0)
+    each = np.arange(weights.shape[1])
+    low = (n_le == n_le[high - 1, each]).argmax(axis=0)
+    rate = abstain[high - 1, each] / np.maximum(n, 1)
+    chosen = specificity[high, each]
+    points = np.asarray(grid)
+    return pd.DataFrame({
+        "t_high": points[high], "t_low": points[low], "sensitivity": sensitivity[high, each], "specificity": chosen,
+        "abstain_rate": rate, "found": np.isfinite(fewest.min(axis=0)) & ~((rate == 1.0) & (chosen == 0.0)),
+    })
+
+
+def _tuned_fn(by: Sequence[str], grid: Sequence[float], target: float):
+    def fn(cells: pd.DataFrame) -> pd.DataFrame:
+        best = best_pairs(cells, cells[["_n"]].to_numpy(np.float64), grid, target)
+        return pd.DataFrame({c: cells[c].iloc[:1] for c in by}).reset_index(drop=True).join(best)
+    return fn
 
 
 def tune_thresholds(scored_val: DataFrame, target_sensitivity: float = 0.90,
@@ -185,7 +195,11 @@ def tune_thresholds(scored_val: DataFrame, target_sensitivity: float = 0.90,
     """
     by = list(by)
     grid = list(grid) if grid is not None else M.threshold_grid()
-    best = best_pairs(M.grid_counts(scored_val, by, grid), by, grid, target_sensitivity)
+    ship_package(scored_val.sparkSession)
+    placed = M.place_on_grid(scored_val, by, grid, by_label=True)
+    best = placed.groupBy(*by).applyInPandas(
+        _tuned_fn(by, grid, target_sensitivity),
+        ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in placed.select(*by).schema.fields], PAIR])).where("found")
     decided = scored_val.withColumn(
         "decision",
         M_decision(F.col("p_urgent"), default_high, default_low),
