@@ -427,6 +427,18 @@ def test_best_pairs_against_all_pairs():
                 assert got["specificity"][b] == -best[1] and got["abstain_rate"][b] == best[0] / w.sum()
 
 
+def test_tuning_makes_no_row_for_each_grid_point(spark):
+    """A run goes through tuning as its few cells, not as fifty sorted rows in window after window."""
+    from triageflow.operators import calibration as C
+
+    rows = [("a", "val", f"i{i}", [float(i % 7), 1.0, 2.0], i % 3, None) for i in range(60)]
+    logits = spark.createDataFrame(rows, "run_name string, eval_set string, image_path string, logits array<double>, label int, scored_at timestamp")
+    for tuned in (C.tune_thresholds(S.scored_rows(logits)), B.threshold_stability(S.scored_rows(logits), n_boot=20)):
+        plan = tuned._jdf.queryExecution().optimizedPlan().toString()
+        assert "Window" not in plan and "explode" not in plan
+        assert tuned.count() == 1
+
+
 def test_every_replicate_draws_as_many_rows_as_there_are():
     m = np.array([3, 1, 50, 0, 946, 10**9])
     for cells in (m[:5], m):
