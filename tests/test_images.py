@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+import tracemalloc
 import uuid
 import zlib
 from pathlib import Path
@@ -184,3 +185,21 @@ def test_stored_tensors_take_a_fraction_of_their_size(spark, tmp_path, query):
         levels = (np.array(r.tensor).reshape(3, -1) * np.array(I.STD_RGB)[:, None] + np.array(I.MEAN_RGB)[:, None]) * 255
         erased = np.array(r.tensor).reshape(3, -1) == 0
         assert len(r.tensor) == 3 * 224 * 224 and np.abs(levels - np.rint(levels))[~erased].max() < 1e-3
+
+
+def test_images_are_augmented_in_the_same_memory():
+    size, rng = 128, np.random.default_rng(3)
+    images = [(f"p{i}", rng.random((9, 7, 3), np.float32)) for i in range(6)]
+    block = np.empty((4, 3 * size * size), np.float32)
+    filled = I._filled(block, iter(images), copies=1, size=size, seed=5)
+    assert next(filled) == [("p0", None), ("p0", 0), ("p1", None), ("p1", 0)]
+    np.testing.assert_array_equal(block[2], I.to_tensor(images[1][1], size))
+    copies = [tensor for *_, tensor in I._augmented(iter(images), 1, size, 5)]
+    np.testing.assert_array_equal(block[[1, 3]], copies[:2])
+    tracemalloc.start()
+    try:
+        next(filled)
+        assert tracemalloc.get_traced_memory()[1] < block[0].nbytes
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(block[[1, 3]], copies[2:4])
