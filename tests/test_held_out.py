@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
 
 from triageflow.functions.text import MISSING_TOKENS
 from triageflow.operators import heads as H
+from triageflow.operators import held_out as HO
 from triageflow.plans import queries as Q
-from triageflow.sources.tables import read_table
+from triageflow.sources.tables import LESION_EXPORT, read_table
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +105,14 @@ def test_release_heads(spark, sf001):
         p = e[0] / e.sum()
         assert r.p_urgent == pytest.approx(p)
         assert r.triage_decision == ("monitor" if r.p_urgent <= r.t_low else "urgent" if r.p_urgent >= r.t_high else "uncertain")
+
+
+def test_rows_are_joined_to_their_patients_and_institutions_once(spark):
+    rows = spark.createDataFrame([("a", "b", 0, [1.0]), ("c", "b", 1, [2.0])], "image_id string, backbone string, label int, feature array<float>")
+    day = datetime(2025, 1, 1)
+    export = spark.createDataFrame(
+        [{"image_id": "a", "export_batch": "1", "exported_at": day, "patient_id": "P1", "attribution": "Clinic: ward"},
+         {"image_id": "c", "export_batch": "1", "exported_at": day}], LESION_EXPORT)
+    for found, ids in ((HO.with_patients(rows, export), ["a", "c"]), (HO.with_institutions(rows, export), ["a"])):
+        assert sorted(r.image_id for r in found.collect()) == ids
+        assert found.inputFiles() and "Join" not in found._jdf.queryExecution().toString()

@@ -98,3 +98,15 @@ def test_no_task_takes_all_rows_of_a_head(spark):
             assert found.count() == 60
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("gamma", [None, 2.0])
+def test_slopes_are_those_of_the_loss(gamma):
+    rng, loss, step = np.random.default_rng(1), Loss(gamma), 1e-6
+    z, y, w = rng.standard_normal((3, 40)), rng.integers(0, 3, 40), np.array([0.5, 1.0, 3.0])
+    _, slope, p = loss.rows(z, y, w)
+    np.testing.assert_allclose(p.sum(axis=0), 1)
+    for c in range(3):
+        moved = np.zeros((3, 1))
+        moved[c] = step
+        np.testing.assert_allclose(slope[c], (loss.rows(z + moved, y, w)[0] - loss.rows(z - moved, y, w)[0]) / (2 * step), atol=1e-7)

@@ -16,7 +16,7 @@ from triageflow.operators import heads as H
 from triageflow.operators import metrics as M
 from triageflow.operators import ranking
 from triageflow.operators.manifest import dedup_first
-from triageflow.session import cut_lineage
+from triageflow.session import cut_lineage, stored
 
 FOLDS = 5
 #: Shares of the training patients, in sixteenths.
@@ -28,11 +28,14 @@ def _head(part: Column) -> Column:
 
 
 def with_patients(rows: DataFrame, export: DataFrame) -> DataFrame:
-    """``rows`` with ``h``, a number that all images of a patient share; an image without one stands for itself."""
+    """``rows`` with ``h``, a number that all images of a patient share; an image without one stands for itself.
+
+    They are stored, as training, sizes and tests each read them.
+    """
     owners = dedup_first(export).select("image_id", null_tokens(F.col("patient_id")).alias("_patient"))
     owner = F.encode(F.coalesce("_patient", "image_id"), "UTF-8")
-    return rows.join(owners, "image_id", "left").withColumn(
-        "h", F.conv(F.substring(F.md5(owner), 1, 8), 16, 10).cast("long")).drop("_patient")
+    return stored(rows.join(owners, "image_id", "left").withColumn(
+        "h", F.conv(F.substring(F.md5(owner), 1, 8), 16, 10).cast("long")).drop("_patient"), "patients")
 
 
 def held_out_logits(rows: DataFrame, *kept: str) -> DataFrame:
@@ -97,6 +100,7 @@ def with_institutions(rows: DataFrame, export: DataFrame) -> DataFrame:
 
     The institution is the attribution up to its first colon. A patient's home is the institution with most
     of their images, ties to the smallest name; an image without a patient is at home where it was taken.
+    The rows are stored, as training, sizes and tests each read them.
     """
     name = strip_unicode(F.substring_index(null_tokens(F.col("attribution")), ":", 1))
     images = dedup_first(export).select("image_id", null_tokens(F.col("patient_id")).alias("_patient"), F.nullif(name, F.lit("")).alias("institution"))
@@ -104,7 +108,7 @@ def with_institutions(rows: DataFrame, export: DataFrame) -> DataFrame:
     counts = images.where("_patient is not null").groupBy("_patient", "institution").count()
     homes = counts.groupBy("_patient").agg(F.min(F.struct(-F.col("count"), "institution")).alias("_first")).select("_patient", F.col("_first.institution").alias("home"))
     images = images.join(homes, "_patient", "left").withColumn("home", F.coalesce("home", "institution"))
-    return rows.join(images.drop("_patient"), "image_id")
+    return stored(rows.join(images.drop("_patient"), "image_id"), "institutions")
 
 
 def external_logits(rows: DataFrame, export: DataFrame) -> DataFrame:
