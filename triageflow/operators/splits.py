balanced_subset: find each image's row once and sort only near the cut

Symptom: The subset moved several times its input between tasks: 56 MB written to shuffles and 105 MB read, for an export of about 0.01 GB.
Evidence: The plan kept the first row of each image path twice, once to count classes and once to choose rows, read that shuffle again for each branch, and then moved every monitor row to rank it.
Fix: The labelled rows are stored once and read from there. Only the hash bucket that the quota divides is moved and sorted; a small table of bucket sizes, at most 1,024 rows per class, decides all other buckets in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 549 -> 404 s, shuffle 0.59 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 1883 -> 804 s, shuffle 3.47 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.04 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 644 -> 388 s, shuffle 0.59 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 168 -> 117 MB.

@@ -4,7 +4,8 @@ Membership is decided by ranking units on a seeded hash of their key, so it is t
 same input and seed however the data is partitioned. Ranks inside a stratum are computed without
 a window over the whole stratum (there are only three strata, which would mean three tasks):
 units are spread over hash buckets, each bucket is ranked on its own, and the sizes of the
-earlier buckets (a table of at most 1,024 rows per stratum) are added as offsets.
+earlier buckets (a table of at most 1,024 rows per stratum) are added as offsets. A quota divides
+one bucket at most, so only that bucket's units are moved and sorted; all others stay where they are.
 
 Quotas follow these rules: ``h = ceil((val + test) × n)`` units are held out and
 ``ceil(test / (val + test) × h)`` of those go to test. Each stratum's count in each split is
@@ -17,18 +18,25 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triageflow.functions.hashing import seeded_hash
+from triageflow.session import stored
 
 SPLITS = ("train", "val", "test")
 _BUCKET_BITS = 10
 
 
 def hash_rank(df: DataFrame, group: Sequence[str], key: str, seed: int, salt: str,
-              out: str = "_rank") -> DataFrame:
-    """Add ``out``: the 1-based rank of each row within ``group`` by (seeded hash of key, key)."""
+              out: str = "_rank", cuts: Sequence[Column] | None = None) -> DataFrame:
+    """Add ``out``: the 1-based rank of each row within ``group`` by (seeded hash of key, key).
+
+    Groups are few, such as classes. Callers that only ask whether a rank is at most one of a few
+    ``cuts`` name them: then only buckets that a cut divides are sorted, and the rows of any other
+    bucket all get the rank of its first row, which is on the same side of every cut. ``df`` is read
+    several times.
+    """
     group = list(group)
     h = seeded_hash(seed, salt, F.col(key))
     d = df.withColumn("_h", h).withColumn(
@@ -38,13 +46,15 @@ def hash_rank(df: DataFrame, group: Sequence[str], key: str, seed: int, salt: st
     d = d.withColumn("_hb", F.when(F.col("_h") < 0, F.col("_hb") - (1 << _BUCKET_BITS)).otherwise(F.col("_hb")))
     sizes = d.groupBy(*group, "_hb").agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.partitionBy(*group).orderBy("_hb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_hb", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
+    offsets = sizes.select(*group, "_hb", "_bn", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy(*group, "_hb").orderBy("_h", key)
-    return (
-        d.join(offsets, [*group, "_hb"])
-        .withColumn(out, F.col("_off") + F.row_number().over(inside))
-        .drop("_h", "_hb", "_off")
-    )
+    placed = d.join(F.broadcast(offsets), [*group, "_hb"])
+    divided = F.lit(cuts is None)
+    for cut in cuts or ():
+        divided = divided | F.coalesce((cut > F.col("_off")) & (cut < F.col("_off") + F.col("_bn")), F.lit(False))
+    whole = placed.filter(~divided).withColumn(out, F.col("_off") + 1)
+    ranked = placed.filter(divided).withColumn(out, F.col("_off") + F.row_number().over(inside))
+    return whole.unionByName(ranked).drop("_h", "_hb", "_off", "_bn")
 
 
 def split_sizes(n: int, val_frac: float = 0.15, test_frac: float = 0.15) -> dict[str, int]:
@@ -220,11 +230,16 @@ def sample_cap(df: DataFrame, by: Sequence[str] = ("run_name", "eval_set"), n: i
 
 
 def balanced_subset(labelled: DataFrame, ratio: float = 5, seed: int = 42) -> DataFrame:
-    """All urgent and uncertain rows, plus min(n1, ratio × (n0 + n2)) seeded monitor rows."""
+    """All urgent and uncertain rows, plus min(n1, ratio × (n0 + n2)) seeded monitor rows.
+
+    The rows are stored first, as they are counted before they are chosen.
+    """
+    labelled = stored(labelled.select("image_path", "patient_id", "label"), "labelled")
     counts = {r[0]: r[1] for r in labelled.groupBy("label").count().collect()}
     n1 = counts.get(1, 0)
     keep = min(n1, int(ratio * (counts.get(0, 0) + counts.get(2, 0))))
     rare = labelled.filter(F.col("label").isin(0, 2))
-    monitor = hash_rank(labelled.filter(F.col("label") == 1), ["label"], "image_path", seed, "balance")
+    monitor = hash_rank(labelled.filter(F.col("label") == 1), ["label"], "image_path", seed, "balance",
+                        cuts=[F.lit(keep)])
     monitor = monitor.filter(F.col("_rank") <= keep).drop("_rank")
     return rare.unionByName(monitor).select("image_path", "patient_id", "label")
