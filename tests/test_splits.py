@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from counting import counted
 from pyspark.sql import functions as F
 
 from triageflow.functions.hashing import seeded_hash
@@ -13,18 +14,6 @@ from triageflow.operators import splits as SP
 LABELLED = "image_path string, patient_id string, label int"
 
 
-def counted(rows):
-    """``rows``, and an accumulator of how many of them have been worked out so far."""
-    seen = rows.sparkSession.sparkContext.accumulator(0)
-
-    def passed(batches):
-        for batch in batches:
-            seen.add(len(batch))
-            yield batch
-
-    return rows.mapInPandas(passed, rows.schema), seen
-
-
 @pytest.fixture(scope="module")
 def odd_rows(spark):
     """Three classes of very different size, with paths that are null or come many times."""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from triageflow.functions.probs import log_softmax_at
 from triageflow.operators import ranking
+from triageflow.session import stored
 
 BY = ("run_name", "eval_set")
 N_BINS = 15
@@ -493,8 +494,13 @@ def metric_suite(scored: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def cohort_metrics(scored: DataFrame, by: Sequence[str] = ("run_name", "eval_set", "cohort")) -> DataFrame:
-    """Triage metrics and AUC within each cohort of each group."""
+    """Triage metrics and AUC within each cohort of each group.
+
+    The rows are stored first with the few columns that the metrics read, as each count table scans
+    them anew and finding a row's cohort takes joins.
+    """
     by = list(by)
+    scored = stored(scored.select(*by, "label", "y_pred", "decision", "p_urgent"), "cohorts")
     tri = triage_metrics(cell_counts(scored, by), by)
     auc = roc_auc(scored, by).select(*by, "roc_auc")
     return tri.join(auc, by, "left").select(
