@@ -1,4 +1,4 @@
-"""Ranks by a seeded hash, and the samples chosen with them."""
+"""Ranks by a seeded hash, and the splits and samples chosen with them."""
 
 from __future__ import annotations
 
@@ -54,3 +54,32 @@ def test_balanced_subset_of_no_rows(spark):
     assert SP.balanced_subset(spark.createDataFrame([], LABELLED)).count() == 0
     only = spark.createDataFrame([("a.jpg", None, 1)], LABELLED)
     assert SP.balanced_subset(only).count() == 0
+
+
+def test_row_split_works_out_its_rows_once(odd_rows):
+    labelled, seen = counted(odd_rows)
+    got = Counter(r.split for r in SP.row_split(labelled).collect())
+    assert got == SP.split_sizes(odd_rows.count())
+    assert seen.value == odd_rows.count()
+
+
+def test_row_split_with_repeated_and_missing_paths(odd_rows):
+    rows = odd_rows.where("label is not null")
+    got = Counter((r.label, r.split) for r in SP.row_split(rows).collect())
+    sizes = SP.split_sizes(rows.count())
+    for split, size in sizes.items():
+        assert sum(got[label, split] for label in range(3)) == size
+        for label, n in {0: 151, 1: 3700, 2: 151}.items():
+            assert abs(got[label, split] - n * size / 4002) < 1
+
+
+def test_stratified_split_leaves_out_rows_without_a_label(spark, odd_rows):
+    unlabelled = spark.createDataFrame([(f"none{i}.jpg", None, None) for i in range(5)], LABELLED)
+    rows = odd_rows.where("label is not null").union(unlabelled)
+    got = SP.row_split(rows).collect()
+    assert len(got) == 4002 and all(r.label is not None for r in got)
+
+
+def test_unit_splits_without_strata(odd_rows):
+    got = Counter(r.split for r in SP.assign_splits(odd_rows, "image_path", None).collect())
+    assert got == SP.split_sizes(odd_rows.count())

row_split: find each image's row once and sort only near the quotas

Symptom: Splitting images into train, val and test moved several times the input between tasks: 58 MB written to shuffles and 83 MB read, for an export of about 0.01 GB.
Evidence: The plan kept the first row of each image path twice, once to count classes and once to split, and then moved and sorted every image to rank it, though a rank only matters near a quota.
Fix: The units are stored once and counted and split from there, also for splits by patient. Only the hash buckets that a quota divides, at most two per class, are moved and sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 564 -> 427 s, shuffle 0.59 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 143 -> 117 MB; at 6 GB of input CPU 1419 -> 856 s, shuffle 3.46 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.93 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 528 -> 407 s, shuffle 0.59 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 143 -> 117 MB.

@@ -106,8 +106,10 @@ def assign_splits(units: DataFrame, key: str, stratum: str | None, seed: int = 4
     """Add ``split`` to a table of units (one row per ``key``), stratified by ``stratum``.
 
     Falls back to an unstratified split with the same totals when a stratum has one unit or a
-    side would get fewer units than there are strata.
+    side would get fewer units than there are strata. The units are stored first, as they are
+    counted before they are split.
     """
+    units = stored(units, "units")
     if stratum is not None:
         counts = {r[0]: r[1] for r in units.groupBy(stratum).count().collect()}
     else:
@@ -122,8 +124,8 @@ def assign_splits(units: DataFrame, key: str, stratum: str | None, seed: int = 4
         table = controlled_rounding({str(s): c for s, c in counts.items()},
                                     {"test": sizes["test"], "val": sizes["val"], "train": sizes["train"]})
     if table is None:
-        ranked = hash_rank(units.withColumn("_s", F.lit(0)), ["_s"], key, seed, "split")
         t, v = sizes["test"], sizes["val"]
+        ranked = hash_rank(units.withColumn("_s", F.lit(0)), ["_s"], key, seed, "split", cuts=[F.lit(t), F.lit(t + v)])
         return ranked.withColumn(
             "split",
             F.when(F.col("_rank") <= t, "test").when(F.col("_rank") <= t + v, "val").otherwise("train"),
@@ -135,7 +137,7 @@ def assign_splits(units: DataFrame, key: str, stratum: str | None, seed: int = 4
     for s, t, v in quotas:
         q_test = F.when(sc == s, F.lit(t)).otherwise(q_test)
         q_val = F.when(sc == s, F.lit(v)).otherwise(q_val)
-    ranked = hash_rank(units, [stratum], key, seed, "split")
+    ranked = hash_rank(units, [stratum], key, seed, "split", cuts=[q_test, q_test + q_val])
     return ranked.withColumn(
         "split",
         F.when(F.col("_rank") <= q_test, "test")
